@@ -1,0 +1,272 @@
+"""Reports on how sound a load of trips is. They describe the data and never change it."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from curbline.functions import times
+from curbline.functions.casts import to_decimal
+from curbline.operators import checks, profiling, sampling, sketches, timeline
+from curbline.operators.columns import overflow_tests
+from curbline.operators.joins import union_all
+from curbline.plans import trips
+
+# The documented values of the coded columns.
+ACCEPTED_CODES = {
+    "vendor_id": (1, 2),
+    "payment_type": (1, 2, 3, 4),
+    "store_and_fwd_flag": ("Y", "N"),
+}
+
+DRIFT_COLUMNS = (
+    "vendor_id",
+    "passenger_count",
+    "rate_code_id",
+    "store_and_fwd_flag",
+    "pu_location_id",
+    "do_location_id",
+    "payment_type",
+    "fare_amount",
+)
+
+LIMIT_COLUMNS = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
+
+
+def unexpected_codes(staged: DataFrame) -> DataFrame:
+    """Each value of a coded column that is not documented, as text, with its rows."""
+    return union_all(
+        [
+            checks.unexpected_values(staged, column, accepted).select(
+                F.lit(column).alias("column_name"), F.col("value").cast("string"), "n_records"
+            )
+            for column, accepted in ACCEPTED_CODES.items()
+        ]
+    )
+
+
+def unknown_locations(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each location id at either end of a trip that the zone table lacks, with its rows."""
+    ends = [
+        F.struct(F.lit(column).alias("column_name"), F.col(column).alias("location_id"))
+        for column in trips.ROUTE
+    ]
+    used = (
+        staged.select(trips.is_valid().alias("valid"), F.inline(F.array(*ends)))
+        .where("location_id IS NOT NULL")
+        .groupBy("column_name", "location_id")
+        .agg(F.count("*").alias("n_records"), F.count_if("valid").alias("n_valid"))
+    )
+    return used.join(zones, "location_id", "anti").select(used.columns)
+
+
+def totals_that_differ(clean: DataFrame) -> DataFrame:
+    """The trips whose total is missing or is not the exact sum of their charges."""
+    charges = " + ".join(f"coalesce({name}, 0.00)" for name in trips.CHARGES)
+    return (
+        clean.selectExpr("trip_id", "total_amount", f"CAST({charges} AS decimal(12,2)) AS charges")
+        .where("total_amount IS DISTINCT FROM charges")
+        .withColumn("difference", F.col("total_amount") - F.col("charges"))
+    )
+
+
+def oversized_values(valid: DataFrame) -> DataFrame:
+    """Each amount or distance that would fail the clean build, with its trip."""
+    decimals = {n: t for n, t in trips.CLEAN_TYPES.items() if isinstance(t, T.DecimalType)}
+    tests = overflow_tests(valid, decimals)
+    values = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("double").alias("raw_value"),
+            test.alias("overflows"),
+        )
+        for name, test in tests.items()
+    ]
+    return (
+        valid.where(F.greatest(*tests.values()))
+        .select("trip_id", F.inline(F.array(*values)))
+        .where("overflows")
+        .drop("overflows")
+    )
+
+
+def rounding_audit(staged: DataFrame) -> DataFrame:
+    """For each column whose clean type is coarser, how many valid values the cast changes."""
+    coarser = {
+        field.name: field.clean_type
+        for field in trips.FIELDS
+        if field.source_type in (trips.REAL, trips.TIME)
+    }
+    return profiling.rounding_effects(trips.keep_valid(staged), coarser)
+
+
+def mixed_epochs(raw: DataFrame) -> DataFrame:
+    """Both stored times of each row, with the unit that their size suggests and the time meant."""
+    ends = {"pickup": "pickup_datetime", "dropoff": "dropoff_datetime"}
+    return trips.standardize(raw).select(
+        *(
+            column
+            for end, count in ends.items()
+            for column in (
+                F.col(count).alias(f"{end}_raw"),
+                times.epoch_scale(count).alias(f"{end}_scale"),
+                times.from_mixed_epoch(count).alias(count),
+            )
+        )
+    )
+
+
+def layer_balance(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows and money per pickup location in each table, and whether the split is ``balanced``.
+
+    A total too large for cents can only belong to a rejected row, and is left out on both sides.
+    """
+    cents = to_decimal("total_amount", trips.MONEY.precision, trips.MONEY.scale, strict=False)
+    amounts = {
+        "raw": trips.standardize(raw).select("pu_location_id", cents.alias("amount")),
+        "clean": clean.select("pu_location_id", F.col("total_amount").alias("amount")),
+        "rejected": rejected.select("pu_location_id", cents.alias("amount")),
+    }
+    totals = union_all(
+        [
+            rows.groupBy("pu_location_id").agg(
+                F.lit(layer).alias("layer"), F.count("*").alias("n"), F.sum("amount").alias("amount")
+            )
+            for layer, rows in amounts.items()
+        ]
+    )
+    side_by_side = totals.groupBy("pu_location_id").agg(
+        *(F.expr(f"sum(IF(layer = '{layer}', n, 0)) AS {layer}_rows") for layer in amounts),
+        *(
+            F.expr(f"coalesce(max(IF(layer = '{layer}', amount, NULL)), 0.00) AS {layer}_amount")
+            for layer in amounts
+        ),
+    )
+    return side_by_side.selectExpr(
+        "*",
+        "raw_rows = clean_rows + rejected_rows"
+        " AND raw_amount = clean_amount + rejected_amount AS balanced",
+    )
+
+
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, distinct trip keys and columns of each table, also of an empty one."""
+    return union_all(
+        [
+            rows.agg(
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("n_rows"),
+                F.count_distinct("trip_id").alias("n_keys"),
+                F.lit(len(rows.columns)).alias("n_columns"),
+            )
+            for name, rows in tables.items()
+        ]
+    )
+
+
+def rows_per_day(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of each table per pickup date, for comparing tables that should agree."""
+    return union_all(
+        [
+            rows.groupBy(F.lit(name).alias("table_name"), trips.pickup_date(rows)).agg(
+                F.count("*").alias("n_rows")
+            )
+            for name, rows in tables.items()
+        ]
+    )
+
+
+def rejection_rates(staged: DataFrame) -> DataFrame:
+    """Per pickup date and vendor, the rows under each verdict and the share that is rejected."""
+    reason = F.col("reason_flag")
+    counts = staged.groupBy(trips.pickup_date(staged), "vendor_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(trips.is_valid()).alias("n_valid"),
+        *(F.count_if(reason == rule.label).alias(f"n_{rule.name}") for rule in trips.RULES),
+    )
+    return counts.withColumn("reject_rate", F.expr("(n_rows - n_valid) / n_rows"))
+
+
+def rule_overlaps(staged: DataFrame) -> DataFrame:
+    """Per vendor, the rows for each combination of broken rules; the reason shows only one."""
+    broken = [rule.broken.alias(rule.name) for rule in trips.RULES]
+    return staged.groupBy("vendor_id", *broken, "reason_flag").agg(F.count("*").alias("n_rows"))
+
+
+def implausible_trips(valid: DataFrame, month: date) -> DataFrame:
+    """The valid trips that look wrong for a file of the given month, with what is wrong."""
+    pickup_month = F.trunc(trips.pickup_date(valid), "month")
+    marks: dict[str, Column] = {
+        "ends_before_start": F.expr("dropoff_datetime < pickup_datetime"),
+        "negative_fare": F.expr("(fare_amount < 0) IS TRUE"),
+        "no_passengers": F.expr("(passenger_count <= 0) IS TRUE"),
+        "outside_month": pickup_month != F.lit(month.replace(day=1)),
+    }
+    marked = valid.select("trip_id", *(mark.alias(name) for name, mark in marks.items()))
+    return marked.where(" OR ".join(marks))
+
+
+def reporting_gaps(labelled: DataFrame, longer_than: int = times.HOUR) -> DataFrame:
+    """The stretches between two pickups of a vendor, valid or not, that suggest an outage."""
+    reported = labelled.where("vendor_id IS NOT NULL")
+    return timeline.silent_gaps(reported, ["vendor_id"], "pickup_datetime", longer_than)
+
+
+def load_drift(old_source: DataFrame, new_source: DataFrame) -> DataFrame:
+    """How far the mix of codes, places and fares, in whole units, differs between two loads."""
+    # A double this large has no fraction, and would not fit the integer that floor returns.
+    whole_fare = F.expr("IF(abs(fare_amount) < 1e18, double(floor(fare_amount)), fare_amount)")
+    old, new = (
+        trips.widened(trips.standardize(source)).withColumn("fare_amount", whole_fare)
+        for source in (old_source, new_source)
+    )
+    return profiling.drift(old, new, DRIFT_COLUMNS)
+
+
+def run_summary(staged: DataFrame) -> DataFrame:
+    """One row: the sizes of the three bronze tables and the repeated keys in each."""
+    per_key = staged.groupBy("trip_id").agg(
+        F.count("*").alias("n"), F.count_if(trips.is_valid()).alias("valid")
+    )
+    return per_key.selectExpr(
+        "coalesce(sum(n), 0) AS n_rows",
+        "coalesce(sum(valid), 0) AS n_clean",
+        "coalesce(sum(n - valid), 0) AS n_rejected",
+        "count_if(n > 1) AS repeated_staged",
+        "count_if(valid > 1) AS repeated_clean",
+        "count_if(n - valid > 1) AS repeated_rejected",
+        "count_if(n > 1) = 0 AS passed",
+    )
+
+
+def distinct_keys_per_day(standardized: DataFrame) -> DataFrame:
+    """Rows beside estimated distinct keys, per day and in all. A double load halves the ratio."""
+    dated = trips.with_pickup_date(standardized)
+    counts = sketches.distinct_counts(dated, "pickup_date", trips.KEY_COLUMNS)
+    return counts.selectExpr(
+        "IF(overall, 'all', 'day') AS grain", "pickup_date", "n_rows", "approx_keys"
+    )
+
+
+def zone_quantiles(valid: DataFrame) -> DataFrame:
+    """The usual range of distances and amounts per pickup zone, from which to set limits."""
+    levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    return sketches.quantiles(valid, ["pu_location_id"], LIMIT_COLUMNS, levels)
+
+
+def dominant_values(staged: DataFrame, share: float = 0.001) -> DataFrame:
+    """The trip ids and pickup zones with at least ``share`` of all rows, such as placeholders."""
+    watched = {name: F.col(name) for name in ("trip_id", "pu_location_id")}
+    return sketches.frequent_values(staged, watched, share)
+
+
+def inspection_sample(labelled: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
+    """A repeatable sample of equal size for each vendor and verdict, to be read by a person."""
+    group = ["vendor_id", "reason_flag"]
+    shown = [*trips.TIME_COLUMNS, *trips.ROUTE, "trip_distance", "total_amount"]
+    drawn = sampling.sample_per_group(labelled.select(*group, *shown), group, size, seed)
+    return drawn.select(*group, "group_rows", *shown)
