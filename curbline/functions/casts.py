@@ -1,8 +1,8 @@
 """Strict numeric casts.
 
-A number is rounded as it prints, halves away from zero, so 1.005 becomes 1.01. NaN becomes null.
-A value that does not fit, infinity included, raises an error that names the column, whether or
-not the session runs in ANSI mode.
+A number is rounded as it prints, halves away from zero, so 1.005 becomes 1.01. Null stays null.
+A value that does not fit, infinity and NaN included, raises an error that names the column,
+whether or not the session runs in ANSI mode.
 
 The expressions are kept short on purpose. Spark generates one method for all the casts of a row,
 and the JVM interprets a method of over 8,000 bytes instead of compiling it.
@@ -26,16 +26,16 @@ def to_decimal(column: str, precision: int, scale: int, *, strict: bool = True)
     """The named column as ``decimal(precision, scale)``; unless ``strict``, overflow gives null."""
     target = f"decimal({precision},{scale})"
     overflows = _reaches(column, _decimal_limit(precision, scale))
-    instead = _failure(column, target) if strict else "NULL"
+    instead = _on_overflow(column, target, strict)
     return F.expr(f"IF({overflows}, {instead}, CAST({quoted(column)} AS {target}))")
 
 
-def to_whole(column: str) -> Column:
+def to_whole(column: str, *, strict: bool = True) -> Column:
     """The named floating-point column as ``bigint``. A plain cast would truncate 1.7 to 1."""
     value = quoted(column)
     return F.expr(
         f"CASE WHEN abs({value}) < 1e15 AND rint({value}) = {value} THEN floor({value})"
-        f" WHEN {_reaches(column, _BIGINT_LIMIT)} THEN {_failure(column, 'bigint')}"
+        f" WHEN {_reaches(column, _BIGINT_LIMIT)} THEN {_on_overflow(column, 'bigint', strict)}"
         f" ELSE CAST(CAST({value} AS decimal(19,0)) AS bigint) END"
     ).cast("bigint")
 
@@ -58,9 +58,9 @@ def _decimal_limit(precision: int, scale: int) -> float:
 
 
 def _reaches(column: str, limit: float) -> str:
-    value = f"CAST({quoted(column)} AS double)"
-    return f"abs({value}) >= {limit!r}D AND NOT isnan({value})"
+    return f"abs(CAST({quoted(column)} AS double)) >= {limit!r}D"
 
 
-def _failure(column: str, target: str) -> str:
-    return f"raise_error({text_literal(f'a value of {column} does not fit {target}')})"
+def _on_overflow(column: str, target: str, strict: bool) -> str:
+    message = text_literal(f"a value of {column} does not fit {target}")
+    return f"raise_error({message})" if strict else "NULL"

@@ -51,15 +51,15 @@ class Bronze:
         self.build_clean()
         self.build_rejected()
 
-    def build_staged(self, raw: DataFrame, run_id: str | None = None) -> None:
-        self.staged.replace(trips.stage(raw), run_id=run_id)
+    def build_staged(self, raw: DataFrame, stamp: str | None = None) -> None:
+        self.staged.replace(trips.stage(raw), stamp=stamp)
 
-    def build_clean(self, run_id: str | None = None) -> None:
+    def build_clean(self, stamp: str | None = None) -> None:
         """Fails if a valid trip holds a value that is too large for its clean type."""
-        self.clean.replace(trips.clean(self.staged.read()), run_id=run_id)
+        self.clean.replace(trips.clean(self.staged.read()), stamp=stamp)
 
-    def build_rejected(self, run_id: str | None = None) -> None:
-        self.rejected.replace(trips.rejected(self.staged.read()), run_id=run_id)
+    def build_rejected(self, stamp: str | None = None) -> None:
+        self.rejected.replace(trips.rejected(self.staged.read()), stamp=stamp)
 
     def try_build_clean(self, source: DataFrame) -> BuildError | None:
         """Rebuild the clean table straight from a source, and return the error if that fails."""
@@ -70,11 +70,11 @@ class Bronze:
             return error
         return None
 
-    def build_clean_with_quarantine(self, run_id: str | None = None) -> None:
+    def build_clean_with_quarantine(self, stamp: str | None = None) -> None:
         """Like ``build_clean``, but trips that would fail it go to the quarantine table."""
         fitting, oversized = trips.split_uncastable(self.staged.read())
-        self.quarantine.replace(oversized, run_id=run_id)
-        self.clean.replace(fitting, run_id=run_id)
+        self.quarantine.replace(oversized, stamp=stamp)
+        self.clean.replace(fitting, stamp=stamp)
 
     def build_distinct(self, clean: DataFrame) -> CheckReport:
         """Store one row per trip id of ``clean``, and check the stored table for repeats."""

@@ -37,7 +37,7 @@ def raw_table(warehouse: Warehouse, name: str = trips.RAW_TABLE) -> Table:
 
 
 def load_file(
-    warehouse: Warehouse, path: str, table: str = trips.RAW_TABLE, *, run_id: str | None = None
+    warehouse: Warehouse, path: str, table: str = trips.RAW_TABLE, *, stamp: str | None = None
 ) -> LoadReport:
     """Replace a raw table by the file at ``path``: all its rows and columns, under its own names.
 
@@ -46,7 +46,7 @@ def load_file(
     """
     target, read = raw_table(warehouse, table), Observation()
     landed = read_file(warehouse.spark, path).observe(read, F.count("*").alias("rows"))
-    target.replace(encode_raw(landed), run_id=run_id)
+    target.replace(encode_raw(landed), stamp=stamp)
     report = LoadReport(rows_read=read.get.get("rows", 0), rows_loaded=target.read().count())
     log.info("loaded %s into %s: %s", path, target, report)
     if not report.counts_match:

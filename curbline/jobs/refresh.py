@@ -26,9 +26,9 @@ class RefreshReport:
 class Refresh:
     """One run of the refresh.
 
-    Each table is stamped with the ``run_id`` that built it. Starting again with the id of a run
-    that stopped keeps the tables that it finished and builds the others. With ``quarantine``,
-    trips with oversized values are set aside instead of failing the run.
+    Each table is stamped with the run that built it. Starting again with the ``run_id`` and the
+    file of a run that stopped keeps the tables that it finished and builds the others. With
+    ``quarantine``, trips with oversized values are set aside instead of failing the run.
     """
 
     def __init__(
@@ -58,11 +58,11 @@ class Refresh:
         steps = self._steps()
         if stop_after not in (None, *(table.name for table, _ in steps)):
             raise ValueError(f"the refresh builds no table named {stop_after!r}")
-        input_changed = False
+        stamp, input_changed = f"{self.run_id} of {self.path}", False
         for table, build in steps:
             current = table.current()
-            if input_changed or current is None or current.run_id != self.run_id:
-                build(self.run_id)
+            if input_changed or current is None or current.stamp != stamp:
+                build(stamp)
                 input_changed = True
             else:
                 log.info("run %s has already built %s", self.run_id, table)
@@ -74,10 +74,10 @@ class Refresh:
         build_clean = bronze.build_clean_with_quarantine if self.quarantine else bronze.build_clean
         return [
             (self.raw, self._load_raw),
-            (bronze.staged, lambda run_id: bronze.build_staged(self.raw.read(), run_id)),
+            (bronze.staged, lambda stamp: bronze.build_staged(self.raw.read(), stamp)),
             (bronze.clean, build_clean),
             (bronze.rejected, bronze.build_rejected),
         ]
 
-    def _load_raw(self, run_id: str) -> None:
-        self._load = load_file(self.warehouse, self.path, run_id=run_id)
+    def _load_raw(self, stamp: str) -> None:
+        self._load = load_file(self.warehouse, self.path, stamp=stamp)

@@ -39,30 +39,33 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
-def encode_times(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Turn the timestamps among ``columns`` (by default, all) into epoch nanoseconds."""
-    encoded = {}
-    for name in rows.columns if columns is None else columns:
-        kind = rows.schema[name].dataType
-        if isinstance(kind, T.TimestampNTZType):
-            encoded[name] = times.epoch_nanos(quoted(name))
-        elif isinstance(kind, T.TimestampType):
-            encoded[name] = times.epoch_nanos(times.utc_wall_clock(quoted(name)))
-    return replace_columns(rows, encoded)
+def without_time_zones(rows: DataFrame) -> DataFrame:
+    """Turn times with a zone into the wall-clock times of UTC, whatever the session's zone."""
+    zoned = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampType)]
+    return replace_columns(rows, {name: times.utc_wall_clock(quoted(name)) for name in zoned})
+
+
+def encode_times(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Turn the wall-clock times among ``columns`` into epoch nanoseconds."""
+    timed = [name for name in columns if isinstance(rows.schema[name].dataType, T.TimestampNTZType)]
+    return replace_columns(rows, {name: times.epoch_nanos(quoted(name)) for name in timed})
 
 
 def encode_raw(rows: DataFrame) -> DataFrame:
     """The form in which the raw layer holds a file: nanosecond times, and null for NaN."""
-    return encode_times(nan_to_null(rows))
+    return encode_times(without_time_zones(nan_to_null(rows)), rows.columns)
 
 
-def cast_columns(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
-    """Convert the named columns strictly; whole numbers that become times are nanoseconds."""
+def cast_columns(rows: DataFrame, types: Mapping[str, T.DataType], strict: bool = True) -> DataFrame:
+    """Convert the named columns; whole numbers that become times are nanoseconds.
+
+    A number that does not fit is an error, or null unless ``strict``.
+    """
     schema = rows.schema
     return replace_columns(
         rows,
         {
-            name: _convert(name, schema[name].dataType, target)
+            name: _convert(name, schema[name].dataType, target, strict)
             for name, target in types.items()
             if schema[name].dataType != target
         },
@@ -105,13 +108,11 @@ def _is_rounded_to_whole(source: T.DataType, target: T.DataType) -> bool:
     return isinstance(target, T.LongType) and isinstance(source, T.FractionalType)
 
 
-def _convert(name: str, source: T.DataType, target: T.DataType) -> Column:
+def _convert(name: str, source: T.DataType, target: T.DataType, strict: bool) -> Column:
     if isinstance(target, T.DecimalType):
-        return casts.to_decimal(name, target.precision, target.scale)
+        return casts.to_decimal(name, target.precision, target.scale, strict=strict)
     if _is_rounded_to_whole(source, target):
-        return casts.to_whole(name)
+        return casts.to_whole(name, strict=strict)
     if isinstance(target, T.TimestampNTZType) and isinstance(source, T.IntegralType):
         return times.from_epoch(quoted(name))
-    if isinstance(target, T.TimestampNTZType) and isinstance(source, T.TimestampType):
-        return times.utc_wall_clock(quoted(name))
     return F.expr(f"CAST({quoted(name)} AS {target.simpleString()})")

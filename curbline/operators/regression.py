@@ -70,10 +70,10 @@ class MedianRegression:
         scale = np.linalg.norm(design / np.average(design, axis=0, weights=size), axis=1)
         weight, floor = size / scale, 0.005 * np.average(target, weights=size)
         pooled, curvature = _least_absolute(design, target, weight, floor)
-        prior = (pooled, curvature * _PRIOR_ROWS / size.sum())
+        pull = curvature * _PRIOR_ROWS / size.sum()
         members = (segment == number for number in range(self.segments))
         return np.array(
-            [_least_absolute(design[m], target[m], weight[m], floor, prior)[0] for m in members]
+            [_fit_segment(design[m], target[m], weight[m], floor, pooled, pull) for m in members]
         )
 
     def predict(self, coefficients: np.ndarray) -> Column:
@@ -108,6 +108,25 @@ def _terms(features: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), features, np.sqrt(features)])
 
 
+def _fit_segment(
+    design: np.ndarray,
+    target: np.ndarray,
+    weight: np.ndarray,
+    floor: float,
+    pooled: np.ndarray,
+    pull: np.ndarray,
+) -> np.ndarray:
+    """Shift and stretch the pooled curve to the segment, then refine it where the data allows.
+
+    Leaning on the pooled curve as it is would give a flat segment slopes that its rows cannot
+    refute, wherever they hold two features in a fixed ratio.
+    """
+    basis = np.column_stack([np.eye(len(pooled))[0], pooled])
+    unchanged = (np.array([0.0, 1.0]), basis.T @ pull @ basis)
+    stretch, _ = _least_absolute(design @ basis, target, weight, floor, unchanged)
+    return _least_absolute(design, target, weight, floor, (basis @ stretch, pull))[0]
+
+
 def _least_absolute(
     design: np.ndarray,
     target: np.ndarray,

@@ -67,11 +67,11 @@ def unknown_locations(staged: DataFrame, zones: DataFrame) -> DataFrame:
 def totals_that_differ(clean: DataFrame) -> DataFrame:
     """The trips whose total is missing or is not the exact sum of their charges."""
     charges = " + ".join(f"coalesce({name}, 0.00)" for name in trips.CHARGES)
-    return (
-        clean.selectExpr("trip_id", "total_amount", f"CAST({charges} AS decimal(12,2)) AS charges")
-        .where("total_amount IS DISTINCT FROM charges")
-        .withColumn("difference", F.col("total_amount") - F.col("charges"))
-    )
+    summed = clean.withColumn("charges", F.expr(charges).cast("decimal(12,2)"))
+    # Spark would push a filter below any casts that make ``clean``, and so run all of them twice.
+    if_different = "IF(total_amount <=> charges, NULL, array(struct(total_amount, charges)))"
+    differing = summed.selectExpr("trip_id", f"inline({if_different})")
+    return differing.withColumn("difference", F.col("total_amount") - F.col("charges"))
 
 
 def oversized_values(valid: DataFrame) -> DataFrame:

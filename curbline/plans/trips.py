@@ -93,7 +93,7 @@ FILE_SCHEMA = T.StructType([T.StructField(f.source_name, f.source_type) for f in
 def standardize(source: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The trip columns under their staged names, with null for NaN, and the ``carry`` columns."""
     names = STAGED_NAMES | {name: name for name in carry}
-    return columns.nan_to_null(columns.rename_columns(source, names))
+    return columns.without_time_zones(columns.nan_to_null(columns.rename_columns(source, names)))
 
 
 def stage(source: DataFrame, carry: Sequence[str] = (), *, widen: bool = False) -> DataFrame:
@@ -156,9 +156,10 @@ def split_uncastable(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     tests = columns.overflow_tests(staged, CLEAN_TYPES)
     overflows = F.greatest(*tests.values())
+    fitting = keep_valid(staged).where(~overflows).select("trip_id", *TRIP_COLUMNS)
     uncastable = keep_valid(staged).where(overflows).select(*STAGED_COLUMNS)
     return (
-        _clean(staged, is_valid() & ~overflows),
+        columns.cast_columns(fitting, CLEAN_TYPES, strict=False),
         uncastable.withColumn("failed_columns", names_where(tests)),
     )
 

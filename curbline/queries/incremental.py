@@ -69,8 +69,9 @@ def refresh_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     staged = _staged_month(inputs)
     totals = incremental.daily_totals_table(staged.warehouse)
-    incremental.build_daily_totals(staged, totals)
-    incremental.refresh_daily_totals(staged, totals, inputs.read(FEED))
+    incremental.update_daily_totals(staged, totals)
+    touched = incremental.merge_deliveries(staged, inputs.read(FEED))
+    incremental.update_daily_totals(staged, totals, touched)
     return _first(totals.read(), "pickup_date")
 
 

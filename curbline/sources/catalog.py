@@ -8,6 +8,12 @@ from pyspark.sql import types as T
 from curbline.functions.names import quoted, text_literal
 
 
+def is_managed(spark: SparkSession, layer: str, name: str) -> bool:
+    """Whether the name is taken by a view, or by a table whose data the catalog itself owns."""
+    table = f"{quoted(layer)}.{quoted(name)}"
+    return spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL"
+
+
 def register(
     spark: SparkSession,
     layer: str,
@@ -24,8 +30,8 @@ def register(
     columns = [(field.name, field.dataType.simpleString()) for field in schema]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise RuntimeError(f"the catalog entry {layer}.{name} belongs to someone else")
+        if is_managed(spark, layer, name):
+            raise ValueError(f"{table} is not an external table")
         known = spark.catalog.listColumns(table)
         same_columns = [(column.name, column.dataType) for column in known] == columns
         if same_columns and not partition_by and not any(column.isPartition for column in known):

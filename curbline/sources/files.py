@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from curbline.operators.columns import cast_columns
+from curbline.operators.columns import without_time_zones
 from curbline.sources.folders import Folder
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
@@ -26,8 +26,7 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
             raise
         spark.conf.set(_NANOS_AS_LONG, "true")
         rows = spark.read.parquet(path)
-    zoned = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampType)]
-    return cast_columns(rows, dict.fromkeys(zoned, T.TimestampNTZType()))
+    return without_time_zones(rows)
 
 
 def follow_files(

@@ -47,12 +47,13 @@ class Build:
 
     Its ``origin`` is "batch", "stream" if a file sink owns its files, or "adopted" if they lie at
     ``adopted_path`` and belong to someone else. Only writers of the same origin may add to it.
+    ``stamp`` is any text by which a job wants to recognize its own build.
     """
 
     folder: str
     schema: T.StructType
     partition_by: str | None = None
-    run_id: str | None = None
+    stamp: str | None = None
     origin: str = "batch"
     adopted_path: str | None = None
 
@@ -116,14 +117,19 @@ class Table:
                 return Build(folder=f"{self._folder.path}/{name}", **fields)
         return None
 
+    def require(self) -> Build:
+        """The latest finished build, which must exist."""
+        build = self.current()
+        if build is None:
+            raise LookupError(f"table {self} has not been built")
+        return build
+
     def exists(self) -> bool:
         return self.current() is not None
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, or only those whose partition value is one of ``partitions``."""
-        build = self.current()
-        if build is None:
-            raise LookupError(f"table {self} has not been built")
+        build = self.require()
         rows = self.spark.read.schema(build.schema).parquet(build.path)
         if partitions is None:
             return rows
@@ -132,7 +138,7 @@ class Table:
         return rows.where(wanted | column.isNull() if None in partitions else wanted)
 
     def replace(
-        self, rows: DataFrame, *, partition_by: str | None = None, run_id: str | None = None
+        self, rows: DataFrame, *, partition_by: str | None = None, stamp: str | None = None
     ) -> None:
         """Make ``rows`` the whole table, schema included, all at once or not at all."""
         folder = self._new_build_folder()
@@ -142,7 +148,7 @@ class Table:
         except BuildError:
             folder.remove()
             raise
-        self._publish(folder, rows.schema, partition_by=partition_by, run_id=run_id)
+        self._publish(folder, rows.schema, partition_by=partition_by, stamp=stamp)
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet files the table, without copying them. They are never changed."""
@@ -159,6 +165,8 @@ class Table:
 
     def replace_partition(self, rows: DataFrame, column: str, value: str | int) -> None:
         """Make ``rows``, which lack ``column``, the contents of one partition. Needs no shuffle."""
+        if value == "":
+            raise ValueError(f"{column} must not be empty")
         self._overwrite(rows.withColumn(column, F.lit(value)), column, [value])
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Collection = ()) -> None:
@@ -241,6 +249,8 @@ class Table:
         return [name for name in self._folder.names() if re.fullmatch(r"\d{8}-\w+", name)]
 
     def _new_build_folder(self) -> NewFolder:
+        if self.warehouse.in_catalog and catalog.is_managed(self.spark, self.layer, self.name):
+            raise BuildError(f"the catalog entry {self} belongs to someone else")
         number = max((int(name[:8]) for name in self._build_names()), default=0) + 1
         return NewFolder(self.spark, f"{self._folder.path}/{number:08d}-{uuid.uuid4().hex[:8]}")
 

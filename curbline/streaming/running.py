@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbline.sources.scratch import scratch_scope
+from curbline.sources.scratch import materialize, scratch_scope
 from curbline.sources.warehouse import Warehouse
 
 MICRO_BATCH = "micro_batch"
@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping this count costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -55,18 +57,14 @@ class Runner:
         """Pass each micro-batch's new or changed rows, and its number, to ``store``.
 
         After a failure the same rows come again under the same number, so ``store`` must be safe
-        to repeat. The rows are cached, since reading them twice would update the state twice.
+        to repeat. The rows are written down first, since every read would update the state again.
         """
 
-        def store_cached(rows: DataFrame, number: int) -> None:
-            rows.persist()
-            try:
-                with scratch_scope(rows.sparkSession):
-                    store(rows, number)
-            finally:
-                rows.unpersist()
+        def store_written(rows: DataFrame, number: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                store(materialize(rows), number)
 
-        return self.start(name, stream.writeStream.outputMode("update").foreachBatch(store_cached))
+        return self.start(name, stream.writeStream.outputMode("update").foreachBatch(store_written))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -44,7 +44,16 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
         table = table.toArrow()
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     table = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(values.to_pylist() for values in table.columns)))
+
+
+def column(table: DataFrame, name: str) -> list:
+    """One column's values in ascending order, nulls last."""
+    return [value for (value,) in rows_of(table.select(name))]
+
+
+def records(table: DataFrame) -> list[dict]:
+    return table.toArrow().to_pylist()
 
 
 def assert_same(actual: DataFrame, wanted: pa.Table) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from curbline import Warehouse, build_session
+from tests.building import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +53,13 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> Path:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), size=800)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> Path:
+    return write_inputs(tmp_path_factory.mktemp("empty"), size=0)
