@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbline.sources.scratch import materialize
 
 # The most edges that are ever held in one process.
-MAX_EDGES_IN_MEMORY = 1_000_000
+MAX_EDGES_IN_MEMORY = 200_000
 
 
 def connected_components(
@@ -61,11 +61,12 @@ def _contraction(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         nodes = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)).sort()
         src, dst = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
         root = np.arange(len(nodes))
-        while (root[src] != root[dst]).any():
-            ends = root[src], root[dst]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while len(src):
+            np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
             while (root != root[root]).any():
                 root = root[root]
+            apart = root[src] != root[dst]
+            src, dst = root[src[apart]], root[dst[apart]]
         return pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
     def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

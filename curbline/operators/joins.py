@@ -1,9 +1,9 @@
 """Joins on keys that may be null or hot.
 
-No join in this library carries a broadcast hint. Spark broadcasts a side whose measured size is
-under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution
-splits the skewed partitions. It can split them only if the other side is not itself an aggregate
-on the join key, which is why such a side is materialized first.
+Joins carry no broadcast hint unless a side has a fixed bound. Spark broadcasts a side whose
+measured size is under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and
+adaptive execution splits the skewed partitions. It can split them only if the other side is not
+itself an aggregate on the join key, which is why such a side is materialized first.
 """
 
 from __future__ import annotations

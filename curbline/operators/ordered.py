@@ -7,6 +7,7 @@ carries what a slice needs to know about its neighbours.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from curbline.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 50_000
 
+_MAX_SLICES = 10_000
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -38,15 +40,17 @@ class Ordering:
         """
         whole = F.lit(None).cast("int")
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        large = materialize(sizes.where(F.col("_rows") > self.max_group_rows).drop("_rows"))
-        if large.isEmpty():
+        large = materialize(sizes.where(F.col("_rows") > self.max_group_rows))
+        (large_rows,) = large.agg(F.sum("_rows")).first()
+        if not large_rows:
             return transform(rows.withColumn(_SLICE, whole)).drop(_SLICE)
+        slices = min(math.ceil(large_rows / self.max_group_rows), _MAX_SLICES)
         small = join_nulls_equal(rows, large, self.keys, "anti").withColumn(_SLICE, whole)
         # Range bounds come from a sample, so the slices are written down to keep them fixed.
         sliced = materialize(
             join_nulls_equal(rows, large, self.keys, "semi")
             .distinct()
-            .repartitionByRange(*self.keys, *self.order)
+            .repartitionByRange(slices, *self.keys, *self.order)
             .withColumn(_SLICE, F.spark_partition_id())
         )
         return transform(small).unionByName(transform(sliced)).drop(_SLICE)
@@ -90,8 +94,14 @@ class Ordering:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     def _carried(self, rows: DataFrame, summary: Column, across: Column) -> DataFrame:
+        """What each slice gets from the others of its group, if the group has others.
+
+        Each cut divides at most one group, so there are fewer than two rows per slice.
+        """
         slices = rows.where(F.col(_SLICE).isNotNull()).groupBy(*self.keys, _SLICE)
-        return slices.agg(summary.alias(_CARRIED)).withColumn(_CARRIED, across)
+        divided = F.count("*").over(Window.partitionBy(*self.keys)) > 1
+        carried = slices.agg(summary.alias(_CARRIED)).withColumns({_CARRIED: across, "_cut": divided})
+        return F.broadcast(carried.where("_cut").drop("_cut"))
 
     def _attach(self, rows: DataFrame, carried: DataFrame, name: str, value: Column) -> DataFrame:
         joined = join_nulls_equal(rows, carried, [*self.keys, _SLICE], "left")

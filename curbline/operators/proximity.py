@@ -20,7 +20,7 @@ from curbline.sources.scratch import materialize
 _STEPS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
 # Links within a square of this many cells a side are contracted together.
-_TILE = 256
+_TILE = 128
 
 
 def with_company(points: DataFrame, block: Sequence[str], x: Column, reach: int) -> DataFrame:
@@ -57,7 +57,7 @@ def proximity_groups(
     cells = materialize(
         located.select(
             name,
-            F.md5(F.to_json(F.struct(*block))).alias("block"),
+            F.unhex(F.md5(F.to_json(F.struct(*block)))).alias("block"),
             floor_div("x", reach).alias("cell_x"),
             floor_div("y", reach).alias("cell_y"),
             F.pmod("x", F.lit(reach)).alias("offset_x"),
@@ -115,4 +115,5 @@ def _links_between_cells(cells: DataFrame) -> DataFrame:
 
 
 def _cell_name(x: str, y: str) -> Column:
-    return F.expr(f"md5(concat_ws(' ', block, CAST({x} AS string), CAST({y} AS string)))")
+    place = f"encode(concat_ws(' ', string({x}), string({y})), 'UTF-8')"
+    return F.expr(f"unhex(md5(block || {place}))")

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 _STEPS = 2**20
 _ITERATIONS = 40
 
-# A segment leans on the fit to all segments as if that were this many rows of its own.
+# A segment leans on the fit to all segments as if that were a few rows of its own, which are
+# spread over typical points of the grid.
 _PRIOR_ROWS = 5
+_PRIOR_POINTS = 64
 
 
 @dataclass(frozen=True)
@@ -69,12 +71,26 @@ class MedianRegression:
         # Cells far out in the features would otherwise have the leverage to tilt the whole fit.
         scale = np.linalg.norm(design / np.average(design, axis=0, weights=size), axis=1)
         weight, floor = size / scale, 0.005 * np.average(target, weights=size)
-        pooled, curvature = _least_absolute(design, target, weight, floor)
-        pull = curvature * _PRIOR_ROWS / size.sum()
-        members = (segment == number for number in range(self.segments))
-        return np.array(
-            [_fit_segment(design[m], target[m], weight[m], floor, pooled, pull) for m in members]
-        )
+        pooled = _least_absolute(design, target, weight, floor)
+        spread = (np.arange(_PRIOR_POINTS) + 0.5) / _PRIOR_POINTS * size.sum()
+        typical = np.searchsorted(np.cumsum(size), spread)
+        prior_weight = _PRIOR_ROWS / _PRIOR_POINTS / scale[typical]
+
+        def fit_segment(own: np.ndarray) -> np.ndarray:
+            """Shift and stretch the pooled curve to a segment, then refine it where its rows can.
+
+            Leaning on the unstretched curve would give a flat segment slopes that its rows cannot
+            refute, wherever they hold two features in a fixed ratio.
+            """
+            points = np.vstack([design[own], design[typical]])
+            weights = np.concatenate([weight[own], prior_weight])
+            curve = pooled
+            for basis in (np.column_stack([np.eye(len(pooled))[0], pooled]), np.eye(len(pooled))):
+                wanted = np.concatenate([target[own], design[typical] @ curve])
+                curve = basis @ _least_absolute(points @ basis, wanted, weights, floor)
+            return curve
+
+        return np.array([fit_segment(segment == number) for number in range(self.segments)])
 
     def predict(self, coefficients: np.ndarray) -> Column:
         values = [feature.clipped() for feature in self.features]
@@ -108,39 +124,12 @@ def _terms(features: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), features, np.sqrt(features)])
 
 
-def _fit_segment(
-    design: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray,
-    floor: float,
-    pooled: np.ndarray,
-    pull: np.ndarray,
-) -> np.ndarray:
-    """Shift and stretch the pooled curve to the segment, then refine it where the data allows.
-
-    Leaning on the pooled curve as it is would give a flat segment slopes that its rows cannot
-    refute, wherever they hold two features in a fixed ratio.
-    """
-    basis = np.column_stack([np.eye(len(pooled))[0], pooled])
-    unchanged = (np.array([0.0, 1.0]), basis.T @ pull @ basis)
-    stretch, _ = _least_absolute(design @ basis, target, weight, floor, unchanged)
-    return _least_absolute(design, target, weight, floor, (basis @ stretch, pull))[0]
-
-
 def _least_absolute(
-    design: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray,
-    floor: float,
-    prior: tuple[np.ndarray, np.ndarray] | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Iteratively reweighted least squares; also returns the last normal matrix."""
-    width = design.shape[1]
-    centre, pull = prior or (np.zeros(width), np.zeros((width, width)))
-    coefficients = centre
+    design: np.ndarray, target: np.ndarray, weight: np.ndarray, floor: float
+) -> np.ndarray:
+    """Iteratively reweighted least squares, in which errors below ``floor`` count as ``floor``."""
+    coefficients = np.zeros(design.shape[1])
     for _ in range(_ITERATIONS):
         weighted = design.T * (weight / np.maximum(np.abs(target - design @ coefficients), floor))
-        normal = weighted @ design + pull
-        shift = np.linalg.lstsq(normal, weighted @ (target - design @ centre), rcond=1e-12)[0]
-        coefficients = centre + shift
-    return coefficients, normal
+        coefficients = np.linalg.lstsq(weighted @ design, weighted @ target, rcond=1e-12)[0]
+    return coefficients

@@ -17,11 +17,6 @@ from tests.comparing import rows_of
 GROUP_LIMITS = [MAX_GROUP_ROWS, 20]
 
 
-@pytest.fixture(autouse=True)
-def many_slices(settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
 def hot_key(chance: random.Random):
     return chance.choice([1, 1, None, chance.randrange(2, 40)])
 
