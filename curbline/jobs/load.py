@@ -47,7 +47,7 @@ def load_file(
     target, read = raw_table(warehouse, table), Observation()
     landed = read_file(warehouse.spark, path).observe(read, F.count("*").alias("rows"))
     target.replace(encode_raw(landed), stamp=stamp)
-    report = LoadReport(rows_read=read.get.get("rows", 0), rows_loaded=target.read().count())
+    report = LoadReport(rows_read=read.get["rows"], rows_loaded=target.read().count())
     log.info("loaded %s into %s: %s", path, target, report)
     if not report.counts_match:
         raise LoadError(f"{target} does not match {path}: {report}")

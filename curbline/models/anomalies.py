@@ -7,11 +7,13 @@ kind of fault that rules on single columns miss.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.functions.keys import fingerprint
 from curbline.plans import trips
 from curbline.sources.scratch import materialize_parts
 
@@ -23,31 +25,26 @@ _PER_BAND = 0.25
 
 
 class Signal(NamedTuple):
-    """SQL for the columns that form the context, and for the value's whole-numbered band."""
+    """A value's whole-numbered ``band`` in its ``context``; ``ordered`` if far bands are worse."""
 
-    context: tuple[str, ...]
-    band: str
+    name: str
+    context: Sequence[Column | str]
+    band: Column
     ordered: bool = True
 
 
-def _band(value: str, unit: float) -> str:
-    """Bands that widen by about 40% each, on both sides of zero."""
-    return f"int(signum({value}) * least(rint(2 * log2(1 + abs({value}) / {unit}D)), {_MAX_BAND}))"
-
-
-_DISTANCE = _band("trip_distance", 0.25)
-_CHARGES = " + ".join(f"coalesce({name}, 0D)" for name in trips.CHARGES)
-
-SIGNALS = {
-    "duration_for_distance": Signal((_DISTANCE,), _band("duration_seconds", 60)),
-    "fare_for_distance": Signal((_DISTANCE, "rate_code_id"), _band("fare_amount", 1)),
-    "distance_for_route": Signal(trips.ROUTE, _DISTANCE),
-    "tip_for_payment": Signal(
-        ("payment_type",), _band("nanvl(try_divide(tip_amount, abs(fare_amount)), NULL)", 0.1)
-    ),
-    "total_for_charges": Signal(("0",), _band(f"nanvl(total_amount - ({_CHARGES}), NULL)", 0.25)),
-    "hour_for_zone": Signal(("pu_location_id",), "hour(pickup_datetime)", ordered=False),
-}
+def signals() -> list[Signal]:
+    distance = _band("trip_distance", unit=0.25)
+    tip_share = _band("try_divide(tip_amount, abs(fare_amount))", unit=0.1)
+    charges = " + ".join(f"coalesce({name}, 0D)" for name in trips.CHARGES)
+    return [
+        Signal("duration_for_distance", [distance], _band("duration_seconds", unit=60)),
+        Signal("fare_for_distance", [distance, "rate_code_id"], _band("fare_amount", unit=1)),
+        Signal("distance_for_route", trips.ROUTE, distance),
+        Signal("tip_for_payment", ["payment_type"], tip_share),
+        Signal("total_for_charges", [], _band(f"total_amount - ({charges})", unit=0.25)),
+        Signal("hour_for_zone", ["pu_location_id"], F.hour("pickup_datetime"), ordered=False),
+    ]
 
 
 def with_anomaly_score(valid: DataFrame) -> DataFrame:
@@ -55,40 +52,52 @@ def with_anomaly_score(valid: DataFrame) -> DataFrame:
 
     A signal contributes the logarithm of how much rarer the trip's band is than the most common
     one in its context. A context with few trips therefore cannot make a trip look very unusual.
+    One scan counts the bands, and a second looks up each trip's.
     """
-    placed = valid.withColumn("duration_seconds", trips.duration_seconds())
-    for name, signal in SIGNALS.items():
-        placed = placed.selectExpr(
-            "*",
-            f"xxhash64({', '.join(signal.context)}, isnull({signal.context[0]})) AS {name}_context",
-            f"coalesce({signal.band}, {_NO_VALUE}) AS {name}_band",
-        )
+    asked = signals()
+    names = [signal.name for signal in asked]
+    placed = valid.withColumn("duration_seconds", trips.duration_seconds()).select(
+        *valid.columns,
+        *(fingerprint(signal.context).alias(f"{signal.name}_context") for signal in asked),
+        *(F.coalesce(signal.band, F.lit(_NO_VALUE)).alias(f"{signal.name}_band") for signal in asked),
+    )
     scored = placed
-    for name, surprises in materialize_parts(_surprises(placed), "signal", SIGNALS).items():
+    for name, surprises in materialize_parts(_surprises(placed, asked), "signal", names).items():
         keys = [f"{name}_context", f"{name}_band"]
         scored = scored.join(surprises.toDF(*keys, name), keys, "left")
-    causes = ", ".join(f"struct({name} AS surprise, '{name}' AS name)" for name in SIGNALS)
-    return scored.selectExpr(
+    worst = F.greatest(*names)
+    cause = F.coalesce(*(F.when(F.col(name) == worst, name) for name in names))
+    return scored.select(
         *valid.columns,
-        f"{' + '.join(SIGNALS)} AS anomaly_score",
-        f"IF(greatest({', '.join(SIGNALS)}) > 0, greatest({causes}).name, NULL) AS main_cause",
+        F.expr(" + ".join(names)).alias("anomaly_score"),
+        F.when(worst > 0, cause).alias("main_cause"),
     )
 
 
-def _surprises(placed: DataFrame) -> DataFrame:
-    """The ``surprise`` of each band of each context. The windows run over a context's bands."""
-    cells = ", ".join(
-        f"struct({index} AS signal, {name}_context AS context, {name}_band AS band)"
-        for index, name in enumerate(SIGNALS)
-    )
-    counts = placed.selectExpr(f"inline(array({cells}))").groupBy("signal", "context", "band").count()
+def _band(value: str, unit: float) -> Column:
+    """Bands of the SQL ``value`` that widen by about 40% each, on both sides of zero."""
+    size = f"least(rint(2 * log2(1 + abs({value}) / {unit}D)), {_MAX_BAND})"
+    return F.expr(f"int(nanvl(signum({value}) * {size}, NULL))")
+
+
+def _surprises(placed: DataFrame, asked: Sequence[Signal]) -> DataFrame:
+    """The ``surprise`` of each band of each context. The window runs over a context's bands."""
+    cells = [
+        F.struct(
+            F.lit(signal.name).alias("signal"),
+            F.lit(signal.ordered).alias("ordered"),
+            F.col(f"{signal.name}_context").alias("context"),
+            F.col(f"{signal.name}_band").alias("band"),
+        )
+        for signal in asked
+    ]
+    counts = placed.select(F.inline(F.array(*cells))).groupBy("signal", "ordered", "context", "band")
     usual = F.max(F.struct("count", "band")).over(Window.partitionBy("signal", "context"))
-    ordered = ", ".join(str(signal.ordered) for signal in SIGNALS.values())
-    names = ", ".join(f"'{name}'" for name in SIGNALS)
-    apart = f"IF(array({ordered})[signal] AND {_NO_VALUE} NOT IN (band, usual.band), band - usual.band, 0)"
-    return counts.withColumn("usual", usual).selectExpr(
-        f"array({names})[signal] AS signal",
-        "context",
-        "band",
-        f"ln(usual.count / count) + {_PER_BAND}D * abs({apart}) AS surprise",
+    comparable = F.expr(f"ordered AND {_NO_VALUE} NOT IN (band, usual.band)")
+    bands_apart = F.when(comparable, F.expr("abs(band - usual.band)")).otherwise(0)
+    surprise = F.expr("ln(usual.count / count)") + _PER_BAND * bands_apart
+    return (
+        counts.count()
+        .withColumn("usual", usual)
+        .select("signal", "context", "band", surprise.alias("surprise"))
     )

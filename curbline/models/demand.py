@@ -15,104 +15,113 @@ from curbline.sources.scratch import materialize
 _HISTORY_DAYS = 56
 _HORIZON_DAYS = 7
 
+# Days and hours are counted from 1970-01-01, a Thursday; weekdays from Monday as 0.
+_FIRST_WEEKDAY = 3
+_SATURDAY = 5
+
 # How many expected trips it takes before a zone's own pattern outweighs the coarser one.
 _HOUR_PRIOR = 5
 _WEEKEND_PRIOR = 20
 
+# A day with less than this share of a usual day's trips is taken to be missing from the data.
+_MISSING_DAY = 0.25
+
 
 def forecast_week(valid: DataFrame, zones: DataFrame, first_day: date) -> DataFrame:
     """Per zone and hour of the week from ``first_day``: ``forecast_trips`` and ``actual_trips``.
 
     The forecast uses the eight weeks before that day. It is the city's usual volume for the hour
     of the week times the zone's share of it. A zone has few trips in any one hour, so its overall
-    share is refined only as far as its counts support: by hour of day, then by kind of day.
+    share is refined only as far as its counts support: by hour of day, and then by slot, which
+    tells that hour on working days (0 to 23) from the same hour on weekends (24 to 47).
     """
     day_one = (first_day - date(1970, 1, 1)).days
-    hour = times.floor_div(times.epoch_micros("pickup_datetime"), times.HOUR).alias("hour")
-    counts = materialize(
-        valid.select(F.col("pu_location_id").alias("location_id"), hour)
-        .where(f"hour >= {24 * (day_one - _HISTORY_DAYS)} AND hour < {24 * (day_one + _HORIZON_DAYS)}")
-        .groupBy("location_id", "hour")
-        .agg(F.count("*").alias("trips"))
-    )
+    counts = materialize(_hourly_counts(valid, day_one - _HISTORY_DAYS, day_one + _HORIZON_DAYS))
     history = counts.where(F.col("hour") < 24 * day_one)
     city = np.zeros((_HISTORY_DAYS, 24))
-    for past_hour, total in history.groupBy("hour").sum("trips").collect():
-        city[past_hour // 24 - day_one + _HISTORY_DAYS, past_hour % 24] = total
-
-    slot = F.expr("pmod(hour, 24) + IF(pmod(floor(hour / 24) + 3, 7) >= 5, 24, 0)").alias("slot")
-    patterns = (
-        history.groupBy("location_id", slot)
-        .agg(F.sum("trips").alias("trips"))
-        .groupBy("location_id")
-        .agg(
-            (F.sum("trips") / max(city.sum(), 1.0)).alias("share"),
-            F.expr("map_from_entries(collect_list(struct(slot, trips))) AS per_slot"),
-        )
+    for hour, total in history.groupBy("hour").sum("trips").collect():
+        city[hour // 24 - day_one + _HISTORY_DAYS, hour % 24] = total
+
+    weekend = F.pmod(times.floor_div("hour", 24) + _FIRST_WEEKDAY, F.lit(7)) >= _SATURDAY
+    slot = F.pmod("hour", F.lit(24)) + 24 * weekend.cast("int")
+    per_slot = history.groupBy("location_id", slot.alias("slot")).agg(F.sum("trips").alias("trips"))
+    hours = (
+        zones.select("location_id")
+        .join(_as_arrays(per_slot, "location_id", slots=48), "location_id", "left")
+        .select("*", F.inline(_calendar(city, day_one)))
     )
-    seen = "coalesce(try_element_at(per_slot, bigint({})), 0)".format
-    by_hour = (
-        f"share * ({seen('slot % 24')} + {seen('slot % 24 + 24')} + {_HOUR_PRIOR})"
-        f" / (share * city_in_hour + {_HOUR_PRIOR})"
+    share = F.col("trips") / max(city.sum(), 1.0)
+    in_hour = F.expr("per_slot[slot % 24] + per_slot[slot % 24 + 24]")
+    share = _refined(share, in_hour, F.col("city_in_hour"), _HOUR_PRIOR)
+    share = _refined(share, F.expr("per_slot[slot]"), F.col("city_in_slot"), _WEEKEND_PRIOR)
+    forecast = hours.select("location_id", "hour", (share * F.col("volume")).alias("forecast"))
+    return forecast.join(counts, ["location_id", "hour"], "left").select(
+        "location_id",
+        times.from_micros(F.col("hour") * times.HOUR).alias("hour_start"),
+        F.coalesce("trips", F.lit(0)).alias("actual_trips"),
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast_trips"),
+    )
+
+
+def rhythm_clusters(valid: DataFrame, clusters: int = 4) -> DataFrame:
+    """Pickup zones grouped by how their trips spread over the day; busy zones weigh more."""
+    per_hour = (
+        valid.where("pu_location_id IS NOT NULL")
+        .groupBy("pu_location_id", F.hour("pickup_datetime").alias("slot"))
+        .agg(F.count("*").alias("trips"))
     )
-    by_slot = (
-        f"share * ({seen('slot')} + {_WEEKEND_PRIOR}) / (share * city_in_slot + {_WEEKEND_PRIOR})"
+    profiles = _as_arrays(per_hour, "pu_location_id", slots=24).select(
+        "pu_location_id", "trips", F.expr("transform(per_slot, n -> n / trips) AS shares")
     )
+    return kmeans(materialize(profiles), "shares", "trips", clusters).drop("shares")
+
+
+def _hourly_counts(valid: DataFrame, from_day: int, until_day: int) -> DataFrame:
+    hour = times.floor_div(times.epoch_micros("pickup_datetime"), times.HOUR)
     return (
-        zones.select("location_id")
-        .join(patterns, "location_id", "left")
-        .select("*", F.inline(_calendar(city, day_one)))
-        .withColumn("share", F.expr(by_hour))
-        .withColumn("share", F.expr(by_slot))
-        .join(counts, ["location_id", "hour"], "left")
-        .select(
-            "location_id",
-            times.from_micros(F.col("hour") * times.HOUR).alias("hour_start"),
-            F.expr("coalesce(trips, 0) AS actual_trips"),
-            F.expr("coalesce(share * volume, 0D) AS forecast_trips"),
-        )
+        valid.groupBy(F.col("pu_location_id").alias("location_id"), hour.alias("hour"))
+        .agg(F.count("*").alias("trips"))
+        .where(F.col("hour").between(24 * from_day, 24 * until_day - 1))
     )
 
 
+def _as_arrays(counts: DataFrame, zone: str, slots: int) -> DataFrame:
+    """Each zone's ``trips`` in all and ``per_slot``, from one row per zone and slot."""
+    per_zone = counts.groupBy(zone).agg(
+        F.sum("trips").alias("trips"),
+        F.expr("map_from_entries(collect_list(struct(int(slot), trips))) AS seen"),
+    )
+    dense = f"transform(sequence(0, {slots - 1}), slot -> coalesce(try_element_at(seen, slot), 0))"
+    return per_zone.select(zone, "trips", F.expr(dense).alias("per_slot"))
+
+
+def _refined(share: Column, zone_trips: Column, city_trips: Column, prior: int) -> Column:
+    """``share`` scaled by the ratio of seen to expected trips, damped while both are few."""
+    return share * (zone_trips + prior) / (share * city_trips + prior)
+
+
 def _calendar(city: np.ndarray, day_one: int) -> Column:
     """For each hour to forecast, the city's expected ``volume`` and its past trips in such hours.
 
-    ``city`` holds the trips per hour of each day before ``day_one``. Days far below the usual, such
-    as those before the data begins, do not count; a median absorbs the odd outage.
+    ``city`` holds the trips per hour of each day before ``day_one``. A day's volume is the median
+    for its weekday, which absorbs the odd outage.
     """
-    weekdays = (np.arange(day_one - len(city), day_one) + 3) % 7
+    weekdays = (np.arange(day_one - len(city), day_one) + _FIRST_WEEKDAY) % 7
     totals = city.sum(axis=1)
-    usual = totals >= 0.25 * (totals**2).sum() / max(totals.sum(), 1)
-    per_kind = np.array([city[weekdays < 5].sum(axis=0), city[weekdays >= 5].sum(axis=0)])
+    usual_total = (totals**2).sum() / max(totals.sum(), 1)
+    present = totals >= _MISSING_DAY * usual_total
+    per_kind = np.array([city[(weekdays >= _SATURDAY) == kind].sum(axis=0) for kind in (0, 1)])
     per_hour = per_kind.sum(axis=0)
     hours = []
     for day in range(day_one, day_one + _HORIZON_DAYS):
-        weekday = (day + 3) % 7
-        kind, alike = int(weekday >= 5), usual & (weekdays == weekday)
+        weekday = (day + _FIRST_WEEKDAY) % 7
+        kind, alike = int(weekday >= _SATURDAY), present & (weekdays == weekday)
         shape = per_kind[kind] + 24 * _WEEKEND_PRIOR * per_hour / max(per_hour.sum(), 1)
-        volumes = np.median(totals[alike if alike.any() else usual]) * shape / max(shape.sum(), 1)
+        volumes = np.median(totals[alike if alike.any() else present]) * shape / max(shape.sum(), 1)
         hours += [
-            f"struct({24 * day + h}L AS hour, {24 * kind + h} AS slot, {volumes[h]:.17g}D AS volume,"
+            f"struct({24 * day + h}L AS hour, {24 * kind + h} AS slot,"
+            f" {volumes[h]:.17g}D AS volume,"
             f" {per_hour[h]:.0f}D AS city_in_hour, {per_kind[kind, h]:.0f}D AS city_in_slot)"
             for h in range(24)
         ]
     return F.expr(f"array({', '.join(hours)})")
-
-
-def rhythm_clusters(valid: DataFrame, clusters: int = 4) -> DataFrame:
-    """Pickup zones grouped by how their trips spread over the day; busy zones weigh more."""
-    per_hour = (
-        valid.where("pu_location_id IS NOT NULL")
-        .groupBy("pu_location_id", F.hour("pickup_datetime").alias("hour"))
-        .agg(F.count("*").alias("n"))
-    )
-    profiles = (
-        per_hour.groupBy("pu_location_id")
-        .agg(F.expr("sum(n) AS trips"), F.expr("map_from_entries(collect_list(struct(hour, n))) AS n"))
-        .selectExpr(
-            "pu_location_id",
-            "trips",
-            "transform(sequence(0, 23), hour -> coalesce(try_element_at(n, hour), 0) / trips) AS shares",
-        )
-    )
-    return kmeans(materialize(profiles), "shares", "trips", clusters).drop("shares")

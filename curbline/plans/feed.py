@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbline.functions import times
-from curbline.functions.casts import to_decimal
 from curbline.functions.lists import names_where
 from curbline.operators import ordered, versions
 from curbline.plans import trips
@@ -115,10 +114,9 @@ def daily_totals(merged: DataFrame) -> DataFrame:
 
     ``touched`` marks the groups in which a row, valid or not, came from the feed.
     """
-    cents = to_decimal("total_amount", trips.MONEY.precision, trips.MONEY.scale)
     totals = merged.groupBy("pickup_date", "pu_location_id").agg(
         F.count_if(trips.is_valid()).alias("trips"),
-        F.sum(F.when(trips.is_valid(), cents)).alias("total_amount"),
+        F.sum(trips.valid_total()).alias("total_amount"),
         F.expr("bool_or(delivery_id IS NOT NULL) AS touched"),
     )
     return totals.where("trips > 0")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbline.functions import times
+from curbline.functions.casts import to_decimal
 from curbline.functions.keys import surrogate_key
 from curbline.functions.lists import names_where
 from curbline.functions.rules import VALID, Rule, first_failure, passes
@@ -183,6 +184,11 @@ def is_valid() -> Column:
     return F.col("reason_flag") == VALID
 
 
+def valid_total() -> Column:
+    """A staged row's total in exact cents if the trip is valid, and null otherwise."""
+    return F.when(is_valid(), to_decimal("total_amount", MONEY.precision, MONEY.scale))
+
+
 def with_timestamps(trips: DataFrame) -> DataFrame:
     return columns.cast_columns(trips, dict.fromkeys(TIME_COLUMNS, TIME))
 

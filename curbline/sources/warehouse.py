@@ -128,14 +128,17 @@ class Table:
         return self.current() is not None
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows, or only those whose partition value is one of ``partitions``."""
+        """The stored rows, or those of the given ``partitions``, without listing the others."""
         build = self.require()
-        rows = self.spark.read.schema(build.schema).parquet(build.path)
+        reader = self.spark.read.schema(build.schema)
         if partitions is None:
-            return rows
-        column = F.col(build.partition_by)
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+            return reader.parquet(build.path)
+        paths = self._partition_paths(build, partitions)
+        return reader.option("basePath", build.path).parquet(*paths)
+
+    def partitions(self) -> list[str | None]:
+        """The values that the table has a partition for, as text."""
+        return list(self._partition_folders(self.require()))
 
     def replace(
         self, rows: DataFrame, *, partition_by: str | None = None, stamp: str | None = None
@@ -199,17 +202,26 @@ class Table:
             writer = _writer(rows_seen, column).option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").parquet(build.path)
             # Spark leaves a partition alone if it gets no rows, so those are emptied one by one.
-            written = {row[0] for row in seen.get.get("partitions", [])}
-            for path in self._partition_paths(build, set(values) - written):
+            written = {row[0] for row in seen.get["partitions"]}
+            emptied = set(values) - written
+            for path in self._partition_paths(build, emptied) if emptied else ():
                 rows.drop(column).limit(0).write.mode("overwrite").parquet(path)
         self._refresh(build)
 
     def _partition_paths(self, build: Build, values: Collection) -> list[str]:
-        if not values:
-            return []
-        wanted = {f"{build.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
-        names = Folder(self.spark, build.path).names()
-        return [f"{build.path}/{name}" for name in names if unquote(name) in wanted]
+        wanted = {None if value is None else str(value) for value in values}
+        return [path for value, path in self._partition_folders(build).items() if value in wanted]
+
+    def _partition_folders(self, build: Build) -> dict[str | None, str]:
+        if build.partition_by is None:
+            raise ValueError(f"table {self} is not partitioned")
+        folders = {}
+        for name in Folder(self.spark, build.path).names():
+            column, _, value = name.partition("=")
+            if column == build.partition_by:
+                key = None if value == _NULL_PARTITION else unquote(value)
+                folders[key] = f"{build.path}/{name}"
+        return folders
 
     def _build_for(
         self, schema: T.StructType, partition_by: str | None, origin: str = "batch"

@@ -2,19 +2,18 @@
 
 A watermark on pickup times cannot do this: one trip dated years ahead would close every hour, and
 Spark discards late rows where they should be kept. Time is therefore told by the feed's own
-clock, the latest ``received_at`` read so far. An hour closes when that clock passes its end plus
-the allowance. Each delivery is either accepted for its hour or set aside, never both.
+clock, the latest ``received_at`` read so far. An hour closes when that clock passes its deadline,
+which is its end plus the allowance. Each delivery is accepted for its hour or else set aside.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.functions import times
-from curbline.functions.casts import to_decimal
 from curbline.operators.versions import latest_per_key
 from curbline.plans import trips
 from curbline.plans.feed import DELIVERY_ORDER, LATE_AFTER
@@ -25,53 +24,50 @@ from curbline.streaming.running import MICRO_BATCH, Runner, first_arrivals, per_
 _BEFORE_ALL_TIME = -(2**62)
 _CLOCK_COLUMNS = "clock bigint"
 _TOTALS_COLUMNS = "hour_start timestamp_ntz, trips bigint, revenue decimal(20,2)"
+_DUE_DAY = "due_day"
 
 
 class HourCloser:
-    """The job and its tables; ``allowance`` is in microseconds and must stay the same on restart.
+    """The job and its tables. ``allowance``, in microseconds, must stay the same on a restart.
 
-    Every table has one partition per micro-batch. A micro-batch depends only on its own rows and
-    on the partitions of earlier ones, so running it again writes the same.
+    A micro-batch owns one partition of the published, set-aside and clock tables, and writes the
+    same again if it is repeated. Accepted deliveries are appended by the day of their deadline,
+    so that closing an hour reads only that day; the copies that a repeat adds there do not count.
     """
 
     def __init__(self, warehouse: Warehouse, allowance: int = LATE_AFTER):
         self.allowance = allowance
-        self.published = warehouse.table("closed_hours", "gold")
-        self.set_aside = warehouse.table("late_deliveries", "monitoring")
-        self.accepted = warehouse.table("on_time_deliveries", "silver")
-        self.clock = warehouse.table("feed_clock", "monitoring")
+        self.published = warehouse.table("gold.closed_hours")
+        self.set_aside = warehouse.table("monitoring.late_deliveries")
+        self.accepted = warehouse.table("monitoring.accepted_deliveries")
+        self.clock = warehouse.table("monitoring.feed_clock")
 
     def start(self, runner: Runner, feed: DataFrame) -> StreamingQuery:
-        hour_start = times.floor_time("pickup_datetime", times.HOUR)
         deliveries = trips.labelled(feed, carry=DELIVERY_ORDER).select(
             *DELIVERY_ORDER,
             "trip_id",
-            hour_start.alias("hour_start"),
-            (times.epoch_micros(hour_start) + (times.HOUR + self.allowance)).alias("deadline"),
-            trips.is_valid().alias("valid"),
+            times.floor_time("pickup_datetime", times.HOUR).alias("hour_start"),
+            "reason_flag",
             "total_amount",
         )
-        schemas = {
-            self.accepted: deliveries.schema,
-            self.set_aside: deliveries.schema,
-            self.published: T.StructType.fromDDL(_TOTALS_COLUMNS),
-            self.clock: T.StructType.fromDDL(_CLOCK_COLUMNS),
-        }
-        for table, schema in schemas.items():
+        self.accepted.create(self._with_due_day(deliveries).schema, partition_by=_DUE_DAY)
+        for table, schema in (
+            (self.set_aside, deliveries.schema),
+            (self.published, T.StructType.fromDDL(_TOTALS_COLUMNS)),
+            (self.clock, T.StructType.fromDDL(_CLOCK_COLUMNS)),
+        ):
             table.create(per_micro_batch(schema), partition_by=MICRO_BATCH)
         return runner.for_each_batch(self.published.name, first_arrivals(deliveries), self._store)
 
     def summary(self) -> DataFrame:
-        """Per pickup hour: its published totals, if any, and the deliveries waiting or set aside."""
-        clock = self._clock_before(None)
-        waiting = self.accepted.read().where(F.col("deadline") >= clock)
-        parts = [
-            self.published.read().select("hour_start", "trips", "revenue"),
-            waiting.select("hour_start", F.lit(1).alias("waiting")),
-            self.set_aside.read().select("hour_start", F.lit(1).alias("set_aside")),
-        ]
-        rows = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
-        closed = times.epoch_micros("hour_start") + (times.HOUR + self.allowance) < clock
+        """Per pickup hour: its published totals, and its deliveries that wait or were set aside."""
+        closed = self._deadline() < _latest_reading(self.clock.read())
+        waiting = self.accepted.read().where(~closed).select("hour_start", "delivery_id").distinct()
+        rows = (
+            self.published.read()
+            .unionByName(waiting.selectExpr("hour_start", "1 AS waiting"), True)
+            .unionByName(self.set_aside.read().selectExpr("hour_start", "1 AS set_aside"), True)
+        )
         return rows.groupBy("hour_start").agg(
             F.coalesce(closed, F.lit(False)).alias("closed"),
             F.max("trips").alias("trips"),
@@ -81,31 +77,34 @@ class HourCloser:
         )
 
     def _store(self, new: DataFrame, number: int) -> None:
-        before = self._clock_before(number)
-        arrival, deadline = times.epoch_micros("received_at"), F.col("deadline")
-        now = new.agg(F.greatest(F.max(arrival), F.lit(before))).first()[0]
+        arrival, deadline = times.epoch_micros("received_at"), self._deadline()
+        before = _latest_reading(self.clock.read([number - 1]))
+        (now,) = new.agg(F.greatest(F.max(arrival), F.lit(before))).first()
         on_time = F.coalesce((arrival <= deadline) & (deadline >= before), F.lit(False))
-        self.accepted.replace_partition(new.where(on_time), MICRO_BATCH, number)
+        self.accepted.append(self._with_due_day(new.where(on_time)), partition_by=_DUE_DAY)
         self.set_aside.replace_partition(new.where(~on_time), MICRO_BATCH, number)
-        due = self.accepted.read().where((deadline >= before) & (deadline < now))
+
+        days = [int(day) for day in self.accepted.partitions()]
+        days = [day for day in days if before // times.DAY <= day <= now // times.DAY]
+        due = self.accepted.read(days).where((deadline >= before) & (deadline < now))
         self.published.replace_partition(_totals(due), MICRO_BATCH, number)
         reading = small_frame(self.clock.spark, [(now,)], _CLOCK_COLUMNS)
         self.clock.replace_partition(reading, MICRO_BATCH, number)
 
-    def _clock_before(self, number: int | None) -> int:
-        """The clock as the micro-batch ``number`` found it, or as it stands now."""
-        readings = self.clock.read(None if number is None else [number - 1])
-        return readings.agg(F.coalesce(F.max("clock"), F.lit(_BEFORE_ALL_TIME))).first()[0]
+    def _deadline(self) -> Column:
+        return times.epoch_micros("hour_start") + (times.HOUR + self.allowance)
+
+    def _with_due_day(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.withColumn(_DUE_DAY, times.floor_div(self._deadline(), times.DAY))
+
+
+def _latest_reading(readings: DataFrame) -> int:
+    return readings.agg(F.coalesce(F.max("clock"), F.lit(_BEFORE_ALL_TIME))).first()[0]
 
 
 def _totals(deliveries: DataFrame) -> DataFrame:
     """Valid trips and revenue per hour, each trip counted once, as it was last delivered."""
-    cents = to_decimal("total_amount", trips.MONEY.precision, trips.MONEY.scale)
-    return (
-        latest_per_key(deliveries, "trip_id", DELIVERY_ORDER)
-        .groupBy("hour_start")
-        .agg(
-            F.count_if("valid").alias("trips"),
-            F.sum(F.when(F.col("valid"), cents)).alias("revenue"),
-        )
+    latest = latest_per_key(deliveries, "trip_id", DELIVERY_ORDER)
+    return latest.groupBy("hour_start").agg(
+        F.count_if(trips.is_valid()).alias("trips"), F.sum(trips.valid_total()).alias("revenue")
     )

@@ -126,7 +126,8 @@ def test_batches_complete_whichever_side_comes_first(site):
 def test_every_delivery_is_accepted_or_set_aside(site):
     closer = HourCloser(site.warehouse)
     site.run_through(lambda runner: [closer.start(runner, site.follow(FEED))])
-    handled = closer.accepted.read().unionByName(closer.set_aside.read())
+    accepted = closer.accepted.read().select("delivery_id").distinct()
+    handled = accepted.union(closer.set_aside.read().select("delivery_id"))
     distinct = expected("stream_dedupe_deliveries", site.inputs)["delivery_id"].to_pylist()
     assert column(handled, "delivery_id") == sorted(distinct)
     hours = column(closer.published.read(), "hour_start")
