@@ -116,7 +116,8 @@ class Commands:
         bronze, options = self._bronze(), self.options
         lookups = self._read(options.zones), self._read(options.codes)
         inputs = marts.MartInputs(bronze.clean.read(), *lookups)
-        marts.build_marts(bronze.warehouse, inputs, options.only or marts.MARTS)
+        for name in options.only or marts.MARTS:
+            marts.build_mart(bronze.warehouse, name, inputs)
 
     def follow_files(self) -> None:
         """Split landing trip files as they come, and keep repeated keys and zone demand current."""

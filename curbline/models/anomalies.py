@@ -54,12 +54,12 @@ def with_anomaly_score(valid: DataFrame) -> DataFrame:
     one in its context. A context with few trips therefore cannot make a trip look very unusual.
     One scan counts the bands, and a second looks up each trip's.
     """
-    asked = signals()
+    asked, no_value = signals(), F.lit(_NO_VALUE)
     names = [signal.name for signal in asked]
     placed = valid.withColumn("duration_seconds", trips.duration_seconds()).select(
         *valid.columns,
         *(fingerprint(signal.context).alias(f"{signal.name}_context") for signal in asked),
-        *(F.coalesce(signal.band, F.lit(_NO_VALUE)).alias(f"{signal.name}_band") for signal in asked),
+        *(F.coalesce(signal.band, no_value).alias(f"{signal.name}_band") for signal in asked),
     )
     scored = placed
     for name, surprises in materialize_parts(_surprises(placed, asked), "signal", names).items():
@@ -91,13 +91,14 @@ def _surprises(placed: DataFrame, asked: Sequence[Signal]) -> DataFrame:
         )
         for signal in asked
     ]
-    counts = placed.select(F.inline(F.array(*cells))).groupBy("signal", "ordered", "context", "band")
     usual = F.max(F.struct("count", "band")).over(Window.partitionBy("signal", "context"))
     comparable = F.expr(f"ordered AND {_NO_VALUE} NOT IN (band, usual.band)")
     bands_apart = F.when(comparable, F.expr("abs(band - usual.band)")).otherwise(0)
     surprise = F.expr("ln(usual.count / count)") + _PER_BAND * bands_apart
     return (
-        counts.count()
+        placed.select(F.inline(F.array(*cells)))
+        .groupBy("signal", "ordered", "context", "band")
+        .count()
         .withColumn("usual", usual)
         .select("signal", "context", "band", surprise.alias("surprise"))
     )

@@ -62,9 +62,8 @@ def _lloyd(
 
 
 def _settle(points: DataFrame, vector: str, weight: str, centres: np.ndarray) -> np.ndarray:
-    means = [
-        F.sum(F.col(vector)[axis] * F.col(weight)) / F.sum(weight) for axis in range(centres.shape[1])
-    ]
+    axes = range(centres.shape[1])
+    means = [F.sum(F.col(vector)[axis] * F.col(weight)) / F.sum(weight) for axis in axes]
     for _ in range(_MAX_ITERATIONS):
         moved = centres.copy()
         for cluster, *mean in points.groupBy(_nearest(vector, centres)).agg(*means).collect():

@@ -56,7 +56,9 @@ def encode_raw(rows: DataFrame) -> DataFrame:
     return encode_times(without_time_zones(nan_to_null(rows)), rows.columns)
 
 
-def cast_columns(rows: DataFrame, types: Mapping[str, T.DataType], strict: bool = True) -> DataFrame:
+def cast_columns(
+    rows: DataFrame, types: Mapping[str, T.DataType], *, strict: bool = True
+) -> DataFrame:
     """Convert the named columns; whole numbers that become times are nanoseconds.
 
     A number that does not fit is an error, or null unless ``strict``.

@@ -138,7 +138,9 @@ def _scores_by_joins(
     scores = nodes.withColumn("score", F.lit(1 / size))
     stranded = nodes.where("weight_out = 0").count() / size
     for _ in _iterations(damping, tolerance):
-        senders = scores.where("weight_out > 0").selectExpr("node AS src", "score / weight_out AS rate")
+        senders = scores.where("weight_out > 0").selectExpr(
+            "node AS src", "score / weight_out AS rate"
+        )
         received = (
             edges.join(senders, "src")
             .groupBy(F.col("dst").alias("node"))

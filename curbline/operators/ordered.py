@@ -100,7 +100,8 @@ class Ordering:
         """
         slices = rows.where(F.col(_SLICE).isNotNull()).groupBy(*self.keys, _SLICE)
         divided = F.count("*").over(Window.partitionBy(*self.keys)) > 1
-        carried = slices.agg(summary.alias(_CARRIED)).withColumns({_CARRIED: across, "_cut": divided})
+        summaries = slices.agg(summary.alias(_CARRIED))
+        carried = summaries.withColumns({_CARRIED: across, "_cut": divided})
         return F.broadcast(carried.where("_cut").drop("_cut"))
 
     def _attach(self, rows: DataFrame, carried: DataFrame, name: str, value: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from curbline.functions.names import quoted, text_literal
 from curbline.operators.columns import cast_columns, encode_times, replace_columns
+from curbline.sources.literals import small_frame
 
 # Values of every type share one table by taking the slot that holds them exactly.
 _SLOTS = {"whole": "bigint", "real": "double", "time": "timestamp_ntz", "text": "string"}
@@ -62,6 +63,33 @@ def drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _named(figures, columns).fillna(0, ["n_new_classes", "n_lost_classes"])
 
 
+def schema_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per column of either table: its name, type and non-null values in each, and the ``change``.
+
+    Columns match ignoring case, and ``column_name`` is in lower case. The change is the first of
+    "added", "dropped", "retyped" and "respelled" that applies, or else "none".
+    """
+
+    def described(rows: DataFrame, side: str) -> DataFrame:
+        columns = ", ".join(
+            f"struct({text_literal(name.lower())} AS column_name,"
+            f" {text_literal(name)} AS {side}_name, {text_literal(kind)} AS {side}_type,"
+            f" count({quoted(name)}) AS {side}_values)"
+            for name, kind in rows.dtypes
+        )
+        return rows.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+
+    change = (
+        F.when(F.col("old_name").isNull(), "added")
+        .when(F.col("new_name").isNull(), "dropped")
+        .when(F.expr("old_type != new_type"), "retyped")
+        .when(F.expr("old_name != new_name"), "respelled")
+        .otherwise("none")
+    )
+    both = described(old, "old").join(described(new, "new"), "column_name", "full")
+    return both.withColumn("change", change)
+
+
 def rounding_effects(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
     """Per column of ``types``: its values, those the cast changes, and those it turns to zero.
 
@@ -120,6 +148,6 @@ def _slot_of(kind: T.DataType) -> str:
 
 def _named(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures under their ``column_name``, with a row of nulls for a column that has none."""
-    listed = ", ".join(map(text_literal, columns))
-    names = figures.sparkSession.sql(f"SELECT posexplode(array({listed})) AS (position, column_name)")
+    spark = figures.sparkSession
+    names = small_frame(spark, enumerate(columns), "position int, column_name string")
     return names.join(figures, "position", "left").drop("position")

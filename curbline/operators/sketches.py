@@ -47,12 +47,12 @@ def quantiles(
 
     An estimate is one of the group's values, within ``rank_error * n_values`` places of the truth.
     """
-    accuracy = math.ceil(1 / rank_error)
+    shares, accuracy = list(levels.values()), math.ceil(1 / rank_error)
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n_values"),
-            F.percentile_approx(F.col(name).cast("double"), [*levels.values()], accuracy).alias("at"),
+            F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias("at"),
         )
         for name in columns
     ]
@@ -87,11 +87,9 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, Column], share: float
             *(F.expr(f"approx_top_k_accumulate(c{i}, {tracked}) AS c{i}") for i in indexes),
         )
     )
+    top = f"approx_top_k_estimate(approx_top_k_combine(c{{}}, {tracked}), {listed})"
     tops = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(c{i}, {tracked}), {listed}) AS top"),
-        )
+        F.struct(F.lit(name).alias("column_name"), F.expr(top.format(i)).alias("top"))
         for i, name in enumerate(columns)
     ]
     # Grouping by a constant gives no row for an empty table, which the merge could not handle.

@@ -22,7 +22,7 @@ def silent_gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: in
 
     Such a gap cannot lie inside a slot of that width, so each slot's first and last time suffice.
     """
-    instants = rows.where(F.col(time).isNotNull()).select(*keys, times.epoch_micros(time).alias("at"))
+    instants = rows.where(F.col(time).isNotNull()).withColumn("at", times.epoch_micros(time))
     slots = instants.groupBy(*keys, times.floor_div("at", longer_than).alias("slot")).agg(
         F.min("at").alias("first"), F.max("at").alias("last")
     )

@@ -5,6 +5,8 @@ A delivery holds the whole trip as it now stands. Rows that share a ``delivery_i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,9 @@ NOTICE_SCHEMA = T.StructType(
 
 LATE_AFTER = 24 * times.HOUR
 
+# The lateness allowances, in hours, that are worth comparing.
+ALLOWANCES = (0, 1, 6, 24, 72, 168, 720)
+
 
 def staged_deliveries(feed: DataFrame) -> DataFrame:
     """Every delivery as a staged trip, with its ``delivery_id`` and ``received_at``."""
@@ -90,7 +95,7 @@ def merge_preview(staged: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def mended_trips(latest: DataFrame, rejected: DataFrame, clean: DataFrame) -> DataFrame:
-    """The valid latest deliveries of rejected trips, with ``rejected_rows`` and ``already_clean``."""
+    """Rejected trips' valid latest deliveries, with ``rejected_rows`` and ``already_clean``."""
     rejections = rejected.groupBy("trip_id").agg(F.count("*").alias("rejected_rows"))
     accepted = clean.select("trip_id").distinct().withColumn("already_clean", F.lit(True))
     return (
@@ -127,7 +132,7 @@ def batch_reconciliation(feed: DataFrame, notices: DataFrame) -> DataFrame:
     arrived = feed.groupBy("batch_id").agg(
         F.count("*").alias("rows_received"), F.count_distinct("delivery_id").alias("deliveries")
     )
-    declared = notices.select("batch_id", "vendor_id", "declared_rows", F.lit(True).alias("noticed"))
+    declared = notices.selectExpr("batch_id", "vendor_id", "declared_rows", "true AS noticed")
     both = declared.join(arrived, "batch_id", "full").fillna(0, ["rows_received", "deliveries"])
     status = (
         F.when(F.col("noticed").isNull(), "no_notice")
@@ -149,6 +154,33 @@ def completed_batches(deliveries: DataFrame, notices: DataFrame) -> DataFrame:
     return found.where("n >= declared_rows").drop("n")
 
 
+def lateness(feed: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
+    """Per vendor and allowance in hours, the share of trips that are first delivered within it.
+
+    The wait runs from the end of the pickup hour, as it does when hours are closed.
+    """
+    hour_end = times.epoch_micros(times.floor_time("pickup_datetime", times.HOUR)) + times.HOUR
+    waits = (
+        trips.labelled(feed, carry=["received_at"])
+        .where("pickup_datetime IS NOT NULL")
+        .groupBy("trip_id", "vendor_id")
+        .agg(F.min(times.epoch_micros("received_at") - hour_end).alias("wait"))
+    )
+    within = [
+        F.struct(
+            F.lit(hours).alias("allowance_hours"),
+            F.count_if(F.col("wait") <= hours * times.HOUR).alias("on_time"),
+        )
+        for hours in allowances
+    ]
+    return (
+        waits.groupBy("vendor_id")
+        .agg(F.count("*").alias("trips"), F.array(*within).alias("within"))
+        .selectExpr("vendor_id", "trips", "inline(within)")
+        .withColumn("on_time_share", F.expr("on_time / trips"))
+    )
+
+
 def delivery_health(feed: DataFrame) -> DataFrame:
     """For each delivery: its vendor and hour of arrival, and whether it is rejected or late."""
     return trips.labelled(feed, carry=DELIVERY_ORDER).select(

@@ -131,7 +131,10 @@ def zone_hourly_flow(clean: DataFrame) -> DataFrame:
         clean.select(F.inline(F.array(*ends)))
         .where("location_id IS NOT NULL")
         .groupBy("location_id", "hour")
-        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
+        .agg(
+            F.expr("count_if(is_pickup) AS pickups"),
+            F.expr("count_if(NOT is_pickup) AS dropoffs"),
+        )
     )
     return counts.select(
         "location_id",
@@ -157,11 +160,12 @@ def zone_weekly_trend(clean: DataFrame) -> DataFrame:
             "trips_week_ago": F.coalesce(week_ago, F.lit(0)),
         }
     )
-    return compared.withColumn("growth", F.expr("try_divide(trips - trips_week_ago, trips_week_ago)"))
+    growth = F.expr("try_divide(trips - trips_week_ago, trips_week_ago)")
+    return compared.withColumn("growth", growth)
 
 
 def peak_fleet(clean: DataFrame) -> DataFrame:
-    """The most trips that a vendor had under way at any pickup of a day, and when that first was."""
+    """The most trips that a vendor had under way at a pickup of each day, and when that was."""
     peaks = timeline.daily_peaks(clean, ["vendor_id"], *trips.TIME_COLUMNS)
     return peaks.selectExpr(
         "vendor_id", "date AS pickup_date", "starts AS trips", "peak AS peak_trips", "peak_at"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,7 +134,9 @@ def layer_balance(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> Data
     totals = union_all(
         [
             rows.groupBy("pu_location_id").agg(
-                F.lit(layer).alias("layer"), F.count("*").alias("n"), F.sum("amount").alias("amount")
+                F.lit(layer).alias("layer"),
+                F.count("*").alias("n"),
+                F.sum("amount").alias("amount"),
             )
             for layer, rows in amounts.items()
         ]
@@ -216,6 +218,32 @@ def reporting_gaps(labelled: DataFrame, longer_than: int = times.HOUR) -> DataFr
     return timeline.silent_gaps(reported, ["vendor_id"], "pickup_datetime", longer_than)
 
 
+def daily_volumes(labelled: DataFrame, month: date, tolerance: float = 0.15) -> DataFrame:
+    """Each vendor's valid trips on every day of a month, beside the median for that weekday.
+
+    A day without trips counts as 0. A day is ``unusual`` if it is off by more than ``tolerance``
+    of the median and also by more than chance explains, taken as four square roots of it.
+    """
+    first = F.lit(month.replace(day=1))
+    counts = (
+        labelled.where("vendor_id IS NOT NULL")
+        .groupBy("vendor_id", trips.pickup_date(labelled))
+        .agg(F.count_if(trips.is_valid()).alias("trips"))
+        .where(F.trunc("pickup_date", "month") == first)
+    )
+    days = (
+        counts.groupBy("vendor_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(pickup_date, trips))) AS per_day"))
+        .withColumn("pickup_date", F.explode(F.sequence(first, F.last_day(first))))
+        .selectExpr("vendor_id", "pickup_date", "coalesce(per_day[pickup_date], 0) AS trips")
+    )
+    usual = F.median("trips").over(Window.partitionBy("vendor_id", F.weekday("pickup_date")))
+    allowed = f"greatest({tolerance} * usual_trips, 4 * sqrt(usual_trips), 4)"
+    return days.withColumn("usual_trips", usual).withColumn(
+        "unusual", F.expr(f"abs(trips - usual_trips) > {allowed}")
+    )
+
+
 def load_drift(old_source: DataFrame, new_source: DataFrame) -> DataFrame:
     """How far the mix of codes, places and fares, in whole units, differs between two loads."""
     # A double this large has no fraction, and would not fit the integer that floor returns.

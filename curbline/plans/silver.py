@@ -9,7 +9,7 @@ from curbline.plans import trips
 
 
 def with_zone(rows: DataFrame, zones: DataFrame, location: str, **names: str) -> DataFrame:
-    """Add columns of the zone at ``location``, given as ``new_name="zone column"``; null if none."""
+    """Add the columns ``new_name="zone column"`` of the zone at ``location``, null if unknown."""
     wanted = [F.col(column).alias(name) for name, column in names.items()]
     return rows.join(zones.select(F.col("location_id").alias(location), *wanted), location, "left")
 
@@ -25,8 +25,9 @@ def enriched_trips(clean: DataFrame, zones: DataFrame, codes: DataFrame) -> Data
     """Every clean trip with the names of its zones and payment, its duration and its speed."""
     named = with_zone(clean, zones, "pu_location_id", pu_borough="borough", pu_zone="zone_name")
     named = with_zone(named, zones, "do_location_id", do_borough="borough", do_zone="zone_name")
-    timed = with_payment_label(named, codes).withColumn("duration_seconds", trips.duration_seconds())
-    return timed.selectExpr(
+    named = with_payment_label(named, codes)
+    speed = "IF(duration_seconds > 0, double(trip_distance * 3600) / duration_seconds, NULL)"
+    return named.withColumn("duration_seconds", trips.duration_seconds()).selectExpr(
         "trip_id",
         "pickup_datetime",
         "pu_borough",
@@ -37,5 +38,5 @@ def enriched_trips(clean: DataFrame, zones: DataFrame, codes: DataFrame) -> Data
         "trip_distance",
         "total_amount",
         "duration_seconds",
-        "IF(duration_seconds > 0, double(trip_distance * 3600) / duration_seconds, NULL) AS speed_mph",
+        f"{speed} AS speed_mph",
     )

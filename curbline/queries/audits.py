@@ -101,6 +101,17 @@ def drift_between_loads(spark: SparkSession, folder: str) -> DataFrame:
     return quality.load_drift(inputs.read(EARLIER_LOAD), inputs.read(MONTH))
 
 
+def detect_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that the next month's file adds, drops, retypes or spells differently."""
+    inputs = Inputs(spark, folder)
+    return profiling.schema_changes(inputs.read(MONTH), inputs.read(NEXT_MONTH))
+
+
+def check_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's valid trips per day, marked where they are far from those of like weekdays."""
+    return quality.daily_volumes(Inputs(spark, folder).labelled(), MONTH_START)
+
+
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows beside estimated distinct trip keys, per day and overall, to spot a double load."""
     return quality.distinct_keys_per_day(trips.standardize(Inputs(spark, folder).read(MONTH)))

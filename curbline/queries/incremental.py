@@ -41,6 +41,15 @@ def merge_trip_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return staged.read().select(*trips.STAGED_COLUMNS, "delivery_id")
 
 
+def rebuild_clean_after_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into the month's staged table, split it again and return the clean table."""
+    inputs = Inputs(spark, folder)
+    staged = _staged_month(inputs)
+    bronze = Bronze(staged.warehouse)
+    incremental.split_dates(bronze, incremental.merge_deliveries(staged, inputs.read(FEED)))
+    return bronze.clean.read().drop(incremental.DATE)
+
+
 def preview_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the feed would do to each trip that it delivers."""
     inputs = Inputs(spark, folder)
@@ -61,7 +70,9 @@ def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = Inputs(spark, folder).read(FEED)
     history = incremental.build_version_history(Warehouse.scratch(spark), deliveries).read()
     corrected = ["passenger_count", "trip_distance", "payment_type"]
-    return history.select("trip_id", "version_no", "delivery_id", *corrected, "valid_from", "valid_to")
+    return history.select(
+        "trip_id", "version_no", "delivery_id", *corrected, "valid_from", "valid_to"
+    )
 
 
 def refresh_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +92,11 @@ def reconcile_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
     return feed.batch_reconciliation(inputs.read(FEED), inputs.read(NOTICES))
 
 
+def compare_lateness_allowances(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each vendor's delivered trips that various allowances would wait for."""
+    return feed.lateness(Inputs(spark, folder).read(FEED))
+
+
 def _staged_month(inputs: Inputs) -> Table:
     staged = Bronze(Warehouse.scratch(inputs.spark)).staged
     incremental.store_staged(staged, inputs.read(MONTH))

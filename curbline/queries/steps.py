@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.functions import casts, times
 from curbline.functions.rules import first_failure
@@ -32,8 +33,9 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
     """A query's result, the month's trips per route, stored in the default layer and read back."""
     table = Warehouse.scratch(spark).table("trips_per_route")
-    table.replace(trips.standardize(Inputs(spark, folder).read(MONTH)).groupBy(*trips.ROUTE).count())
-    return table.read().withColumnRenamed("count", "trips")
+    rows = trips.standardize(Inputs(spark, folder).read(MONTH))
+    table.replace(rows.groupBy(*trips.ROUTE).agg(F.count("*").alias("trips")))
+    return table.read()
 
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +80,11 @@ def cast_integer(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_decimal(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid raw trip's distance and amounts beside the decimals that they round to."""
-    types = {name: trips.CLEAN_TYPES[name] for name in ("trip_distance", "fare_amount", "tip_amount")}
-    exact = [casts.to_decimal(n, t.precision, t.scale).alias(f"exact_{n}") for n, t in types.items()]
+    types = {"trip_distance": trips.MILES, "fare_amount": trips.MONEY, "tip_amount": trips.MONEY}
+    exact = [
+        casts.to_decimal(name, kind.precision, kind.scale).alias(f"exact_{name}")
+        for name, kind in types.items()
+    ]
     return Inputs(spark, folder).valid(EARLIER_LOAD).select(*types, *exact)
 
 

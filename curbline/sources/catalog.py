@@ -11,7 +11,9 @@ from curbline.functions.names import quoted, text_literal
 def is_managed(spark: SparkSession, layer: str, name: str) -> bool:
     """Whether the name is taken by a view, or by a table whose data the catalog itself owns."""
     table = f"{quoted(layer)}.{quoted(name)}"
-    return spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL"
+    if not spark.catalog.tableExists(table):
+        return False
+    return spark.catalog.getTable(table).tableType != "EXTERNAL"
 
 
 def register(

@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_parts(rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, DataFrame]:
-    """Like ``materialize``, but gives the rows for each value of ``column`` as a table of its own."""
+    """Like ``materialize``, but the rows for each value of ``column`` are a table of their own."""
     spark, rest = rows.sparkSession, rows.drop(column)
     folder = NewFolder(spark, scratch_path(spark))
     rows.write.partitionBy(column).parquet(folder.path)

@@ -121,7 +121,7 @@ def complete_batches(runner: Runner, feed: DataFrame, notices: DataFrame) -> Str
         .unionByName(notices.select("batch_id", "vendor_id", "declared_rows"), True)
         .withColumn("shelf", shelf)
     )
-    ledger, table = warehouse.table("batch_ledger", "monitoring"), completed_batches_table(warehouse)
+    ledger, table = warehouse.table("monitoring.batch_ledger"), completed_batches_table(warehouse)
     table.create(T.StructType.fromDDL(_COMPLETION_COLUMNS), partition_by="shelf")
 
     def store(new: DataFrame, _: int) -> None:

@@ -83,7 +83,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def per_micro_batch(schema: T.StructType) -> T.StructType:
-    """The schema of a table in which each micro-batch owns, and on a retry replaces, a partition."""
+    """The schema of a table in which each micro-batch owns a partition, which a retry replaces."""
     return T.StructType([*schema, T.StructField(MICRO_BATCH, T.IntegerType())])
 
 

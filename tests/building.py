@@ -136,7 +136,8 @@ def awkward_trips(chance: random.Random, count: int) -> list[dict]:
     for _ in range(count):
         pickup = chance.choice(starts) + timedelta(seconds=chance.choice([0, 0, 5, 10, 10.000001]))
         seconds = chance.choice([600, 600, 600, 595, 5, 0, -0.5, 3 * 86400])
-        changes = {"pickup_datetime": pickup, "dropoff_datetime": pickup + timedelta(seconds=seconds)}
+        dropoff = pickup + timedelta(seconds=seconds)
+        changes = {"pickup_datetime": pickup, "dropoff_datetime": dropoff}
         for name in list(changes):
             if chance.random() < 0.06:
                 changes[name] = None

@@ -85,5 +85,6 @@ def test_streams_run_side_by_side(run, spark, awkward_folder, tmp_path, settings
 
 def test_a_query_writes_its_result(spark, awkward_folder, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["query", "rule_overlap_counts", str(awkward_folder), "--output", output], spark) == 0
+    arguments = ["query", "rule_overlap_counts", str(awkward_folder), "--output", output]
+    assert main(arguments, spark) == 0
     assert_same(spark.read.parquet(output), expected("rule_overlap_counts", awkward_folder))

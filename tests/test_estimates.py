@@ -50,7 +50,8 @@ def test_quantiles(spark, folder):
             if value is not None:
                 groups[zone, name].append(value)
     found = records(audits.approx_column_quantiles(spark, str(folder)))
-    assert Counter((row["pu_location_id"], row["column_name"]) for row in found) == Counter(list(groups))
+    assert len(found) == len(groups)
+    assert {(row["pu_location_id"], row["column_name"]) for row in found} == set(groups)
     for row in found:
         values = sorted(groups[row["pu_location_id"], row["column_name"]])
         n = len(values)
@@ -67,9 +68,13 @@ def test_frequent_values(spark, folder):
     columns = staged_columns(folder, *names)
     n = len(columns[0])
     counts = Counter(
-        (name, str(value)) for name, values in zip(names, columns) for value in values if value is not None
+        (name, str(value))
+        for name, values in zip(names, columns)
+        for value in values
+        if value is not None
     )
-    found = {(name, value): rows for name, value, rows in rows_of(audits.approx_frequent_values(spark, str(folder)))}
+    listed = rows_of(audits.approx_frequent_values(spark, str(folder)))
+    found = {(name, value): rows for name, value, rows in listed}
     assert {key for key, count in counts.items() if count >= 0.001 * n} <= set(found)
     for key, estimate in found.items():
         assert 0.0005 * n <= counts[key] <= estimate <= counts[key] + 0.0005 * n
@@ -85,7 +90,8 @@ def test_a_frequent_value_spread_thinly_over_many_tasks_is_found(spark):
 
 
 def test_the_sample_is_drawn_from_its_groups_and_resembles_them(spark, folder):
-    shown = ["vendor_id", "reason_flag", *trips.TIME_COLUMNS, *trips.ROUTE, "trip_distance", "total_amount"]
+    details = [*trips.TIME_COLUMNS, *trips.ROUTE, "trip_distance", "total_amount"]
+    shown = ["vendor_id", "reason_flag", *details]
     groups, samples = defaultdict(list), defaultdict(list)
     for row in zip(*staged_columns(folder, *shown)):
         groups[row[:2]].append(row)
@@ -103,8 +109,8 @@ def test_the_sample_is_drawn_from_its_groups_and_resembles_them(spark, folder):
                 for some in (rows, samples[key])
             )
             for value in set(whole):
-                gap = bisect_right(whole, value) / len(whole) - bisect_right(part, value) / len(part)
-                assert abs(gap) <= 0.25
+                shares = [bisect_right(some, value) / len(some) for some in (whole, part)]
+                assert abs(shares[0] - shares[1]) <= 0.25
 
 
 def test_copies_are_drawn_like_any_other_rows_and_in_any_order(spark):

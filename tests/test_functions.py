@@ -41,8 +41,8 @@ def test_decimals_round_as_printed_with_halves_away_from_zero(spark):
 def test_rounding_agrees_with_decimal_arithmetic(spark, values, seed):
     chance = random.Random(seed)
     values += [chance.randrange(-(10**9), 10**9) / 10 ** chance.choice([4, 5]) for _ in range(300)]
-    assert evaluate(spark, casts.to_decimal("x", 10, 4), values) == [as_printed(v, 4) for v in values]
-    assert evaluate(spark, casts.to_whole("x"), values) == [as_printed(v, 0) for v in values]
+    for cast, places in ((casts.to_decimal("x", 10, 4), 4), (casts.to_whole("x"), 0)):
+        assert evaluate(spark, cast, values) == [as_printed(value, places) for value in values]
 
 
 def test_whole_numbers_round_instead_of_truncating(spark):

@@ -32,7 +32,8 @@ def exact_page_rank(weights: dict) -> dict:
     flow = np.array([[weights.get((a, b), 0) for b in nodes] for a in nodes], dtype=float)
     flow[flow.sum(axis=1) == 0] = 1
     flow /= flow.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow.T, np.full(len(nodes), 0.15 / len(nodes)))
+    size = len(nodes)
+    scores = np.linalg.solve(np.eye(size) - 0.85 * flow.T, np.full(size, 0.15 / size))
     return dict(zip(nodes, scores))
 
 
@@ -42,17 +43,16 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark, edges_per_task):
     pairs = [(n, n + 1) for n in range(400)] + [(1000, 1000 + n) for n in range(100)]
     pairs += [(chance.randrange(2000, 2200), chance.randrange(2000, 2200)) for _ in range(120)]
     edges = [(name_of(a), name_of(b)) for a, b in pairs]
-    found = graph.connected_components(tuples(spark, edges, "src string, dst string"), None, edges_per_task)
+    table = tuples(spark, edges, "src string, dst string")
+    found = graph.connected_components(table, edges_per_task=edges_per_task)
     assert rows_of(found) == sorted(components_of(edges).items())
 
 
 @pytest.mark.parametrize("spread, edges_per_task", [(45, 10**6), (90, 10**6), (70, 40)])
 def test_proximity_groups(spark, spread, edges_per_task):
     chance, reach = random.Random(spread), 5
-    points = [
-        (name_of(n), chance.choice([0.0, -0.0, 1.5, None]), *chance.choices(range(-spread, spread), k=2))
-        for n in range(700)
-    ]
+    blocks, places = [0.0, -0.0, 1.5, None], range(-spread, spread)
+    points = [(name_of(n), chance.choice(blocks), *chance.choices(places, k=2)) for n in range(700)]
     points += [(name_of(1000 + n), 9.0, 5 * n, -5 * n) for n in range(60)]
     table = tuples(spark, points + points[:50], "id string, block double, a bigint, b bigint")
     x, y = F.col("a"), F.col("b")
@@ -72,7 +72,8 @@ def test_proximity_groups(spark, spread, edges_per_task):
 @pytest.mark.parametrize("max_local_edges", [graph.MAX_EDGES_IN_MEMORY, 0])
 def test_page_rank_with_loops_dead_ends_and_sources(spark, max_local_edges):
     weights = {(1, 1): 5, (1, 2): 3, (2, 1): 4, (2, 3): 1, (-7, 2): 2, (1, 3): 9}
-    edges = tuples(spark, [(*pair, n) for pair, n in weights.items()], "src long, dst long, weight long")
+    rows = [(*pair, weight) for pair, weight in weights.items()]
+    edges = tuples(spark, rows, "src bigint, dst bigint, weight bigint")
     found = records(graph.page_rank(edges, tolerance=1e-8, max_local_edges=max_local_edges))
     assert {row["node"]: row["score"] for row in found} == pytest.approx(exact_page_rank(weights))
     flows = {row["node"]: (row["weight_out"], row["weight_in"]) for row in found}
@@ -91,5 +92,5 @@ def test_zone_ranks_solve_the_flow_equations(spark, data_root, awkward_folder):
             """
         )
         wanted = exact_page_rank({(a, b): n for a, b, n in flows.fetchall()})
-        found = {row["location_id"]: row["score"] for row in records(zone_flow_rank(spark, str(folder)))}
+        found = dict(rows_of(zone_flow_rank(spark, str(folder)).select("location_id", "score")))
         assert found == pytest.approx(wanted, rel=1e-9)

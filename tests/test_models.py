@@ -66,7 +66,8 @@ def test_wild_rows_do_not_bend_the_fare_model(spark):
     history += [ride(m, 3 * m, fare_amount=900.0) for m in miles[:100]]
     history += [ride(2, 8, trip_distance=wild) for wild in (140.0, 190000.0)] * 15
     asked = [ride(4, 10, fare_amount=None), ride(4, 20), ride(9, 20, rate_code_id=2.0)]
-    priced = fares.with_expected_fare(*(trips.valid(frame(spark, rows)) for rows in (history, asked)))
+    history, asked = (trips.valid(frame(spark, rows)) for rows in (history, asked))
+    priced = fares.with_expected_fare(history, asked)
     assert column(priced, "expected_fare") == pytest.approx([16, 21, 58], rel=0.02)
 
 
@@ -74,7 +75,8 @@ def test_wild_rows_do_not_bend_the_fare_model(spark):
 def test_every_odd_trip_gets_a_finite_prediction(spark, awkward_folder, empty_folder, history):
     known = Inputs(spark, str(awkward_folder if history == "awkward" else empty_folder)).valid()
     odd = Inputs(spark, str(awkward_folder)).valid(NEXT_MONTH)
-    predicted = durations.with_estimated_duration(known, fares.with_expected_fare(known, odd)).toArrow()
+    priced = fares.with_expected_fare(known, odd)
+    predicted = durations.with_estimated_duration(known, priced).toArrow()
     for name in ("expected_fare", "estimated_seconds"):
         assert np.isfinite(values(predicted, name)).all()
         assert values(predicted, name).min() > 0
@@ -120,32 +122,38 @@ def test_a_steady_zone_is_forecast_to_stay_steady(spark):
     rows = [ride(1, 5, {"days": day, "hours": 8}) for day in range(21) for _ in range(10)]
     zones = tuples(spark, [(100,), (7,)], "location_id bigint")
     forecast = demand.forecast_week(trips.valid(frame(spark, rows)), zones, date(2023, 1, 22))
-    busy = forecast.where("forecast_trips > 0.001").selectExpr("location_id", "hour(hour_start)", "forecast_trips")
+    busy = forecast.where("forecast_trips > 0.001").selectExpr(
+        "location_id", "hour(hour_start)", "forecast_trips"
+    )
     assert rows_of(busy) == [(100, 8, pytest.approx(10))] * 7
 
 
 def assert_settled(vectors: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> None:
     assert set(labels) == set(range(k))
-    centres = [np.average(vectors[labels == c], axis=0, weights=weights[labels == c]) for c in range(k)]
+    clusters = (labels == cluster for cluster in range(k))
+    centres = [np.average(vectors[own], axis=0, weights=weights[own]) for own in clusters]
     distances = ((vectors[:, None] - np.array(centres)) ** 2).sum(axis=2)
     assert (distances[np.arange(len(labels)), labels] <= distances.min(axis=1) + 1e-12).all()
 
 
 def test_each_zone_lies_nearest_to_its_own_cluster(spark, data_root):
     inputs = Inputs(spark, str(data_root / "sf0.01"))
-    found = estimates.cluster_zones_by_demand(spark, inputs.folder).toPandas().set_index("pu_location_id")
+    found = estimates.cluster_zones_by_demand(spark, inputs.folder).toPandas()
     valid = inputs.valid().select("pu_location_id", "pickup_datetime").toPandas()
-    counts = valid.groupby([valid.pu_location_id, valid.pickup_datetime.dt.hour]).size().unstack(fill_value=0)
-    found, totals = found.loc[counts.index], counts.sum(axis=1).to_numpy()
+    counts = valid.groupby([valid.pu_location_id, valid.pickup_datetime.dt.hour]).size()
+    counts = counts.unstack(fill_value=0)
+    found = found.set_index("pu_location_id").loc[counts.index]
+    totals = counts.sum(axis=1).to_numpy()
     assert (found.trips == totals).all()
     assert_settled(counts.to_numpy() / totals[:, None], totals, found.cluster_id.to_numpy(), 4)
 
 
 @pytest.mark.parametrize("distinct, seed_points, k", [(200, 10, 4), (4, 4096, 4), (2, 4096, 2)])
-def test_kmeans_with_more_points_than_it_starts_on_and_with_very_few(spark, distinct, seed_points, k):
+def test_kmeans_on_many_points_and_on_very_few(spark, distinct, seed_points, k):
     chance = random.Random(2)
     places = [[n % 4 + chance.gauss(0, 0.3), chance.gauss(0, 0.3)] for n in range(distinct)]
-    points = tuples(spark, [(p, chance.randint(1, 99)) for p in places * 2], "v array<double>, w bigint")
+    rows = [(place, chance.randint(1, 99)) for place in places * 2]
+    points = tuples(spark, rows, "v array<double>, w bigint")
     found = kmeans(points, "v", "w", 4, seed_points).toPandas()
     assert_settled(np.stack(found.v), found.w.to_numpy(), found.cluster_id.to_numpy(), k)
 
@@ -160,7 +168,7 @@ def test_planted_faults_score_highest_and_name_their_cause(spark):
 
     faults = {
         "duration_for_distance": usual(1, dropoff_datetime=at(minutes=45)),
-        "fare_for_distance": ride(1, 3.5, do_location_id=1, fare_amount=48.0, tip_amount=9.6, total_amount=62.1),
+        "fare_for_distance": usual(1, fare_amount=48.0, tip_amount=9.6, total_amount=62.1),
         "distance_for_route": ride(12, 42, do_location_id=1),
         "tip_for_payment": ride(4, 14, do_location_id=2, tip_amount=50.0, total_amount=72.5),
         "total_for_charges": usual(2, total_amount=47.0),
@@ -171,7 +179,8 @@ def test_planted_faults_score_highest_and_name_their_cause(spark):
     scored = records(anomalies.with_anomaly_score(trips.valid(frame(spark, rows))))
     top = sorted(scored, key=lambda row: -row["anomaly_score"])[: len(faults)]
     assert len(scored) == len(rows)
-    assert {(row["store_and_fwd_flag"], row["main_cause"]) for row in top} == set(zip(faults, faults))
+    assert {row["store_and_fwd_flag"] for row in top} == set(faults)
+    assert all(row["main_cause"] == row["store_and_fwd_flag"] for row in top)
 
 
 def test_every_odd_trip_gets_a_finite_score(spark, awkward_folder):

@@ -1,5 +1,6 @@
 """Operators over ordered groups, against plain Python, with and without slicing large groups."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -31,16 +32,17 @@ def grouped(rows) -> dict:
 @pytest.mark.parametrize("limit", GROUP_LIMITS)
 def test_values_at_ranks(spark, limit):
     chance = random.Random(1)
-    rows = [(hot_key(chance), chance.choice([None, 7, chance.randrange(-99, 99)])) for _ in range(900)]
+    drawn = (chance.choice([None, 7, chance.randrange(-99, 99)]) for _ in range(900))
+    rows = [(hot_key(chance), value) for value in drawn]
     ranks = {"median": quantile_rank(1, 2), "p90": quantile_rank(9, 10), "tenth": F.lit(10)}
-    found = values_at_ranks(
-        tuples(spark, rows, "key int, value int"), ["key"], "value", ranks, {"sum": F.col("value")}, limit
-    )
+    table = tuples(spark, rows, "key int, value int")
+    found = values_at_ranks(table, ["key"], "value", ranks, {"sum": F.col("value")}, limit)
     wanted = set()
     for key, members in grouped(row for row in rows if row[1] is not None).items():
         values, n = sorted(value for (value,) in members), len(members)
         tenth = values[9] if n >= 10 else None
-        wanted.add((key, n, values[-(-n // 2) - 1], values[-(-9 * n // 10) - 1], tenth, sum(values)))
+        median, p90 = values[math.ceil(n / 2) - 1], values[math.ceil(9 * n / 10) - 1]
+        wanted.add((key, n, median, p90, tenth, sum(values)))
     assert set(rows_of(found)) == wanted
 
 
@@ -68,8 +70,10 @@ def test_one_whole_row_is_kept_in_any_order(spark):
     rows = [("k", 1, "z"), ("k", 2, "a"), ("k", 1, None), ("k", 1, None), (None, 5, "b")]
     for ordering in (rows, rows[::-1]):
         table = tuples(spark, ordering, "key string, a int, b string").repartition(3)
-        assert rows_of(versions.one_per_key(table, "key", "n")) == [("k", 1, None, 4), (None, 5, "b", 1)]
-        assert rows_of(versions.latest_per_key(table, "key", ["a"])) == [("k", 2, "a"), (None, 5, "b")]
+        chosen = versions.one_per_key(table, "key", "n")
+        latest = versions.latest_per_key(table, "key", ["a"])
+        assert rows_of(chosen) == [("k", 1, None, 4), (None, 5, "b", 1)]
+        assert rows_of(latest) == [("k", 2, "a"), (None, 5, "b")]
 
 
 def test_gaps(spark):
@@ -92,7 +96,8 @@ def test_gaps(spark):
 def test_daily_peaks(spark):
     chance, rows = random.Random(4), []
     for _ in range(500):
-        start = EPOCH + timedelta(days=chance.randrange(-1, 3), seconds=chance.randrange(-60, 60) / 2)
+        midnight = EPOCH + timedelta(days=chance.randrange(-1, 3))
+        start = midnight + timedelta(seconds=chance.randrange(-60, 60) / 2)
         length = chance.choice([-1, 0, 0.000001, 0.5, 10, 25, 2 * 86400])
         rows.append((hot_key(chance), start, start + timedelta(seconds=length)))
     table = tuples(spark, rows, "key int, start timestamp_ntz, end timestamp_ntz")

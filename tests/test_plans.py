@@ -62,14 +62,16 @@ def test_the_split_is_pushed_into_the_scan(inputs, warehouse):
 def test_a_report_reads_and_computes_only_what_it_needs(inputs):
     plan = plan_of(gold.zone_weekly_trend(inputs.clean()))
     read = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan).group(1))
-    assert read == ["tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "PULocationID"]
+    needed = [*trips.TIME_COLUMNS, "trip_distance", "pu_location_id"]
+    assert [trips.STAGED_NAMES[name] for name in read] == needed
     assert "IsNotNull(tpep_pickup_datetime)" in plan
     assert "md5" not in plan
 
 
 def test_small_lookups_are_broadcast_by_size_and_not_by_hint(inputs, settings):
     def plan() -> str:
-        return plan_of(silver.enriched_trips(inputs.clean(), inputs.read(ZONES), inputs.read(CODES)))
+        lookups = inputs.read(ZONES), inputs.read(CODES)
+        return plan_of(silver.enriched_trips(inputs.clean(), *lookups))
 
     assert "Exchange hashpartitioning" not in plan()
     settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
@@ -96,8 +98,7 @@ def test_joins_on_a_hot_trip_are_split(inputs, settings):
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         }
     )
-    staged = inputs.staged().repartition(8)
-    hot = staged.withColumn("trip_id", F.when(F.col("vendor_id") == 2, "hot").otherwise(F.col("trip_id")))
-    hot = materialize(hot)
+    one_id = F.expr("IF(vendor_id = 2, 'hot', trip_id)")
+    hot = materialize(inputs.staged().repartition(8).withColumn("trip_id", one_id))
     assert "skew=true" in final_plan_of(joins.rows_with_new_keys(hot, hot.limit(50), "trip_id"))
     assert "skew=true" in final_plan_of(feed.merge_preview(hot, inputs.read(FEED)))

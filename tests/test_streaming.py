@@ -71,9 +71,13 @@ class Site:
         assert_same(table.read().select(wanted.column_names), wanted)
 
 
+def checkpoints_of(warehouse: Warehouse) -> Path:
+    return Path(urlparse(warehouse.checkpoint("any")).path).parent
+
+
 def forget_last_commits(warehouse: Warehouse) -> None:
     """As if each stream had died after storing its last micro-batch, but before noting that."""
-    for commits in Path(urlparse(warehouse.root).path).glob("_checkpoints/*/commits"):
+    for commits in checkpoints_of(warehouse).glob("*/commits"):
         last = max(int(file.name) for file in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
@@ -117,9 +121,10 @@ def test_feed_health_counts_each_delivery_once(site):
 
 
 def test_batches_complete_whichever_side_comes_first(site):
-    site.run_through(
-        lambda runner: [deliveries.complete_batches(runner, site.follow(FEED), site.follow(NOTICES))]
-    )
+    def start(runner: Runner):
+        return [deliveries.complete_batches(runner, site.follow(FEED), site.follow(NOTICES))]
+
+    site.run_through(start)
     site.assert_holds(deliveries.completed_batches_table(site.warehouse), "stream_batch_completion")
 
 
@@ -187,9 +192,9 @@ def test_a_stream_does_not_hide_the_rows_of_a_batch_table(spark, warehouse, tmp_
         landing.stage_and_split(Runner(warehouse), follow_files(spark, path, FILE_SCHEMA), bronze)
 
 
-def test_a_stream_leaves_the_session_settings_as_they_were(spark, site):
+def test_state_goes_to_disk_and_the_session_settings_stay_as_they_were(spark, site):
     before = spark.conf.getAll
     site.land(0)
     wait_for(landing.check_unique_keys(Runner(site.warehouse), site.follow(MONTH)))
     assert spark.conf.getAll == before
-    assert list(Path(urlparse(site.warehouse.root).path).glob("_checkpoints/*/state/**/*.changelog"))
+    assert list(checkpoints_of(site.warehouse).glob("*/state/**/*.changelog"))

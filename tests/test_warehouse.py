@@ -17,7 +17,7 @@ MONDAY, TUESDAY = date(2023, 1, 2), date(2023, 1, 3)
 
 
 def failing(rows):
-    return rows.withColumn("id", F.when(F.col("id") < 0, F.col("id")).otherwise(F.raise_error("no")))
+    return rows.withColumn("id", F.expr("IF(id < 0, id, raise_error('no'))"))
 
 
 def dated(spark, *rows):
