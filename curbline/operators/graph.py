@@ -54,7 +54,7 @@ def connected_components(
 def _contraction(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The per-task step, as a closure so that executors need not have this package installed."""
 
-    def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def roots_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         import pyarrow.compute as pc
 
         edges = pa.Table.from_batches(batches)
@@ -69,18 +69,18 @@ def _contraction(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             src, dst = root[src[apart]], root[dst[apart]]
         return pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def roots_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             if chunk and size + batch.num_rows > limit:
-                yield contract(chunk)
+                yield roots_of(chunk)
                 chunk, size = [], 0
             chunk.append(batch)
             size += batch.num_rows
         if size:
-            yield contract(chunk)
+            yield roots_of(chunk)
 
-    return contract_chunks
+    return roots_by_chunk
 
 
 def page_rank(

@@ -94,16 +94,17 @@ def merge_preview(staged: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def mended_trips(latest: DataFrame, rejected: DataFrame, clean: DataFrame) -> DataFrame:
-    """Rejected trips' valid latest deliveries, with ``rejected_rows`` and ``already_clean``."""
+def mended_trips(feed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The latest deliveries that are valid and whose trip has ``rejected_rows``."""
     rejections = rejected.groupBy("trip_id").agg(F.count("*").alias("rejected_rows"))
-    accepted = clean.select("trip_id").distinct().withColumn("already_clean", F.lit(True))
-    return (
-        trips.keep_valid(latest)
-        .join(rejections, "trip_id")
-        .join(accepted, "trip_id", "left")
-        .fillna(False, ["already_clean"])
-    )
+    return trips.keep_valid(latest_deliveries(feed)).join(rejections, "trip_id")
+
+
+def with_already_clean(mended: DataFrame, clean: DataFrame) -> DataFrame:
+    """Add whether the clean table holds the trip as well."""
+    held = clean.select("trip_id").join(mended.select("trip_id"), "trip_id", "semi").distinct()
+    marked = mended.join(held.withColumn("already_clean", F.lit(True)), "trip_id", "left")
+    return marked.fillna(False, ["already_clean"])
 
 
 def version_history(feed: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 
 _DESCRIPTOR = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SALTS = 8
 
 
 class BuildError(RuntimeError):
@@ -147,7 +148,7 @@ class Table:
         folder = self._new_build_folder()
         try:
             with self._writing():
-                _writer(_clustered(rows, partition_by), partition_by).parquet(folder.path)
+                _writer(clustered(rows, partition_by), partition_by).parquet(folder.path)
         except BuildError:
             folder.remove()
             raise
@@ -163,7 +164,7 @@ class Table:
         """Add ``rows`` to the table, creating it if it is absent."""
         build = self._build_for(rows.schema, partition_by)
         with self._writing():
-            _writer(_clustered(rows, partition_by), partition_by).mode("append").parquet(build.path)
+            _writer(clustered(rows, partition_by), partition_by).mode("append").parquet(build.path)
         self._refresh(build)
 
     def replace_partition(self, rows: DataFrame, column: str, value: str | int) -> None:
@@ -172,12 +173,15 @@ class Table:
             raise ValueError(f"{column} must not be empty")
         self._overwrite(rows.withColumn(column, F.lit(value)), column, [value])
 
-    def replace_partitions(self, rows: DataFrame, column: str, values: Collection = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, column: str, values: Collection = (), *, cluster: bool = True
+    ) -> None:
         """Overwrite the partitions in which ``rows`` fall, and empty the others of ``values``.
 
         Nothing changes until every task has succeeded, so ``rows`` may be read from this table.
+        Pass ``cluster=False`` if each task already holds rows of only a few partitions.
         """
-        self._overwrite(_clustered(rows, column), column, values)
+        self._overwrite(clustered(rows, column) if cluster else rows, column, values)
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, by Spark's file sink."""
@@ -274,17 +278,25 @@ class Table:
             raise BuildError(f"could not write {self}: {_root_message(error)}") from error
 
 
+def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Gather each partition's rows so that they are written as few files.
+
+    Spark spreads a partition that is large in bytes over many tasks, but copies of a row compress
+    to almost nothing. So the rows are also salted, by the task that they come from: unlike a
+    random number, that stays the same when a lost task is run again.
+    """
+    if partition_by is None:
+        return rows
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.hint("rebalance", partition_by, "_salt").drop("_salt")
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a name made of letters, digits and underscores")
     return name.lower()
 
 
-def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Gather each partition's rows into few files; Spark splits a large one over many tasks."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
-
-
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
     return rows.write.partitionBy(partition_by) if partition_by else rows.write
 

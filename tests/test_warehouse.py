@@ -102,6 +102,14 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, warehouse):
     assert rows_of(table.read()) == [(2, TUESDAY), (10, MONDAY)]
 
 
+def test_copies_of_one_row_are_written_by_several_tasks(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = warehouse.table("things")
+    copies = spark.range(0, 8000, numPartitions=8).select(F.lit(1).alias("id"), F.lit(MONDAY))
+    table.replace(copies.toDF("id", "day"), partition_by="day")
+    assert len(table.read().inputFiles()) >= 4
+
+
 def test_a_partition_may_have_any_name(spark, warehouse):
     table, name = warehouse.table("things"), "2023-01-01T00:00+01/00%"
     table.replace_partition(spark.range(2), "run", name)
@@ -132,7 +140,9 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, warehouse, tmp
     assert not any("theirs" in folder for folder in table.superseded_builds())
 
 
-def test_upserts_and_deletes_match_null_keys(spark, warehouse):
+@pytest.mark.parametrize("limit", [merging.MAX_BROADCAST_KEYS, 0])
+def test_upserts_and_deletes_match_null_keys(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_KEYS", limit)
     table = warehouse.table("things")
     merging.upsert(table, dated(spark, (None, MONDAY), (1, MONDAY), (1, MONDAY)), ["id"], "day")
     merging.upsert(table, dated(spark, (None, MONDAY), (1, MONDAY), (2, None)), ["id"], "day")
