@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from curbline.jobs.checking import CheckReport, run_checks
 from curbline.operators.checks import AcceptedValues, Check, NotNull, Unique
-from curbline.plans import quality, repeats, trips
+from curbline.plans import balances, repeats, trips
 from curbline.sources.warehouse import BuildError, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,4 +89,4 @@ class Bronze:
 
     def sizes(self) -> DataFrame:
         """Rows, distinct keys and columns of the three tables as they are stored."""
-        return quality.table_sizes({table.name: table.read() for table in self.tables()})
+        return balances.table_sizes({table.name: table.read() for table in self.tables()})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.operators.checks import Check, verdicts
-from curbline.plans import quality
+from curbline.plans import balances
 from curbline.sources.literals import small_frame
 from curbline.sources.warehouse import Table, Warehouse
 
@@ -60,5 +60,5 @@ def quality_log(warehouse: Warehouse) -> Table:
 
 def log_run(warehouse: Warehouse, run_name: str, staged: DataFrame) -> None:
     """Record a run's row counts and repeated keys, good or bad. A retry replaces its own entry."""
-    entry = quality.run_summary(staged).withColumn("logged_at", F.current_timestamp())
+    entry = balances.run_summary(staged).withColumn("logged_at", F.current_timestamp())
     quality_log(warehouse).replace_partition(entry, "run_name", run_name)

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbline.functions.names import quoted, text_literal
-from curbline.operators.columns import cast_columns, encode_times, replace_columns
+from curbline.operators.columns import (
+    cast_columns,
+    encode_times,
+    replace_columns,
+    without_time_zones,
+)
 from curbline.sources.literals import small_frame
 
 # Values of every type share one table by taking the slot that holds them exactly.
@@ -22,7 +27,8 @@ _SLOTS = {"whole": "bigint", "real": "double", "time": "timestamp_ntz", "text":
 
 def profile(rows: DataFrame) -> DataFrame:
     """Per column: its rows, nulls, NaNs and exact distinct values, and the range of the rest."""
-    counts = _cells(rows, rows.columns).groupBy("position", *_SLOTS).agg(F.count("*").alias("n"))
+    cells = _cells(without_time_zones(rows), rows.columns)
+    counts = cells.groupBy("position", *_SLOTS).agg(F.count("*").alias("n"))
     described = counts.selectExpr(
         "*",
         "coalesce(CAST(whole AS double), nanvl(real, NULL)) AS number",

@@ -14,7 +14,6 @@ from curbline.operators import graph, timeline
 from curbline.operators.ordered import quantile_rank, values_at_ranks
 from curbline.plans import trips
 from curbline.plans.silver import with_payment_label, with_zone
-from curbline.sources.scratch import materialize
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def payment_mix(clean: DataFrame, zones: DataFrame, codes: DataFrame) -> DataFra
 
 def route_stats(clean: DataFrame) -> DataFrame:
     """Per route: its trips, their exact median and 90th-percentile duration, and the mean fare."""
-    timed = _on_known_routes(clean).where("dropoff_datetime > pickup_datetime")
+    timed = trips.with_both_locations(clean).where("dropoff_datetime > pickup_datetime")
     stats = values_at_ranks(
         timed.withColumn("seconds", trips.duration_seconds()),
         trips.ROUTE,
@@ -89,24 +88,10 @@ def route_stats(clean: DataFrame) -> DataFrame:
     )
 
 
-def fare_outliers(clean: DataFrame, spread: int = 3) -> DataFrame:
-    """The trips whose fare is over ``spread`` interquartile ranges beyond its route's quartiles."""
-    paid = _on_known_routes(clean).where("fare_amount > 0")
-    paid = paid.select(*trips.ROUTE, "pickup_datetime", "fare_amount")
-    ranks = {"q1": quantile_rank(1, 4), "q3": quantile_rank(3, 4)}
-    quartiles = values_at_ranks(paid, trips.ROUTE, "fare_amount", ranks)
-    reach = f"{spread} * (q3 - q1)"
-    return (
-        paid.join(materialize(quartiles), list(trips.ROUTE))
-        .where(f"fare_amount NOT BETWEEN q1 - {reach} AND q3 + {reach}")
-        .selectExpr(*paid.columns, "q1", "q3", "n AS route_trips")
-    )
-
-
 def top_routes(clean: DataFrame, zones: DataFrame, places: int = 10) -> DataFrame:
     """Each day's busiest routes; among equally busy ones, the lower location ids come first."""
     counts = (
-        _on_known_routes(clean)
+        trips.with_both_locations(clean)
         .groupBy(trips.pickup_date(clean), *trips.ROUTE)
         .agg(F.count("*").alias("trips"))
     )
@@ -175,14 +160,10 @@ def peak_fleet(clean: DataFrame) -> DataFrame:
 def zone_flow_rank(clean: DataFrame) -> DataFrame:
     """Locations scored by PageRank over the trips between them: where the fleet tends to end up."""
     flows = (
-        _on_known_routes(clean)
+        trips.with_both_locations(clean)
         .groupBy(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst"))
         .agg(F.count("*").alias("weight"))
     )
     return graph.page_rank(flows).selectExpr(
         "node AS location_id", "weight_out AS trips_out", "weight_in AS trips_in", "score"
     )
-
-
-def _on_known_routes(clean: DataFrame) -> DataFrame:
-    return clean.where("pu_location_id IS NOT NULL AND do_location_id IS NOT NULL")

@@ -150,6 +150,10 @@ def rejected(staged: DataFrame) -> DataFrame:
     return staged.where(~is_valid()).select(*STAGED_COLUMNS)
 
 
+def with_both_locations(trips: DataFrame) -> DataFrame:
+    return trips.where("pu_location_id IS NOT NULL AND do_location_id IS NOT NULL")
+
+
 def split_uncastable(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid trips that fit the clean types, as ``clean``, and those that do not.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.operators import checks, profiling
-from curbline.plans import gold, quality, repeats, trips
+from curbline.plans import conversions, monitors, repeats, trips, violations
 from curbline.queries.inputs import EARLIER_LOAD, MONTH, MONTH_START, NEXT_MONTH, ZONES, Inputs
 
 
@@ -21,33 +21,33 @@ def check_not_null_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """The vendors, payment types and flags that are not documented, with their rows."""
-    return quality.unexpected_codes(Inputs(spark, folder).staged())
+    return violations.unexpected_codes(Inputs(spark, folder).staged())
 
 
 def check_zone_references(spark: SparkSession, folder: str) -> DataFrame:
     """The location ids that trips use and the zone table lacks."""
     inputs = Inputs(spark, folder)
-    return quality.unknown_locations(inputs.labelled(), inputs.read(ZONES))
+    return violations.unknown_locations(inputs.labelled(), inputs.read(ZONES))
 
 
 def check_totals_add_up(spark: SparkSession, folder: str) -> DataFrame:
     """The clean trips whose billed total is not the sum of their charges."""
-    return quality.totals_that_differ(Inputs(spark, folder).clean())
+    return violations.totals_that_differ(Inputs(spark, folder).clean())
 
 
 def cast_overflow_preflight(spark: SparkSession, folder: str) -> DataFrame:
     """The values in the next month's file that would fail the build of the clean table."""
-    return quality.oversized_values(Inputs(spark, folder).valid(NEXT_MONTH))
+    return conversions.oversized_values(Inputs(spark, folder).valid(NEXT_MONTH))
 
 
 def cast_rounding_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the raw table's values the clean types change, per column."""
-    return quality.rounding_audit(Inputs(spark, folder).staged(EARLIER_LOAD))
+    return conversions.rounding_audit(Inputs(spark, folder).staged(EARLIER_LOAD))
 
 
 def convert_mixed_epochs(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table's times, each read in the unit that its size suggests."""
-    return quality.mixed_epochs(Inputs(spark, folder).read(EARLIER_LOAD))
+    return conversions.mixed_epochs(Inputs(spark, folder).read(EARLIER_LOAD))
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,12 +57,12 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_rejection_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How many trips each vendor loses to validation on each day, and to which rule."""
-    return quality.rejection_rates(Inputs(spark, folder).labelled())
+    return monitors.rejection_rates(Inputs(spark, folder).labelled())
 
 
 def rule_overlap_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows by all the rules that they break, not only the first."""
-    return quality.rule_overlaps(Inputs(spark, folder).labelled())
+    return monitors.rule_overlaps(Inputs(spark, folder).labelled())
 
 
 def explain_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def explain_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_implausible_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips with reversed times, a negative fare, no riders or a pickup in another month."""
-    return quality.implausible_trips(Inputs(spark, folder).valid(), MONTH_START)
+    return violations.implausible_trips(Inputs(spark, folder).valid(), MONTH_START)
 
 
 def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,18 +87,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_outliers_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips whose fare is far outside the usual range of their route."""
-    return gold.fare_outliers(Inputs(spark, folder).clean())
+    return violations.fare_outliers(Inputs(spark, folder).clean())
 
 
 def vendor_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of over an hour in which a vendor reported no pickup."""
-    return quality.reporting_gaps(Inputs(spark, folder).labelled())
+    return monitors.reporting_gaps(Inputs(spark, folder).labelled())
 
 
 def drift_between_loads(spark: SparkSession, folder: str) -> DataFrame:
     """How far the month's file differs, per column, from the raw table that it would replace."""
     inputs = Inputs(spark, folder)
-    return quality.load_drift(inputs.read(EARLIER_LOAD), inputs.read(MONTH))
+    return monitors.load_drift(inputs.read(EARLIER_LOAD), inputs.read(MONTH))
 
 
 def detect_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,24 +109,24 @@ def detect_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's valid trips per day, marked where they are far from those of like weekdays."""
-    return quality.daily_volumes(Inputs(spark, folder).labelled(), MONTH_START)
+    return monitors.daily_volumes(Inputs(spark, folder).labelled(), MONTH_START)
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows beside estimated distinct trip keys, per day and overall, to spot a double load."""
-    return quality.distinct_keys_per_day(trips.standardize(Inputs(spark, folder).read(MONTH)))
+    return monitors.distinct_keys_per_day(trips.standardize(Inputs(spark, folder).read(MONTH)))
 
 
 def approx_column_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of distances and amounts per pickup zone."""
-    return quality.zone_quantiles(Inputs(spark, folder).valid())
+    return monitors.zone_quantiles(Inputs(spark, folder).valid())
 
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
     """The trip ids and pickup zones that hold at least a thousandth of all rows."""
-    return quality.dominant_values(Inputs(spark, folder).staged())
+    return monitors.dominant_values(Inputs(spark, folder).staged())
 
 
 def sample_rows_for_review(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of a hundred rows for each vendor and verdict."""
-    return quality.inspection_sample(Inputs(spark, folder).labelled())
+    return violations.inspection_sample(Inputs(spark, folder).labelled())

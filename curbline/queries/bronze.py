@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbline.jobs.bronze import Bronze
 from curbline.jobs.load import load_file, raw_table
 from curbline.jobs.refresh import Refresh
-from curbline.plans import quality, trips
+from curbline.plans import balances, trips
 from curbline.queries.inputs import EARLIER_LOAD, MONTH, NEXT_MONTH, Inputs
 from curbline.sources.literals import small_frame
 from curbline.sources.warehouse import Warehouse
@@ -99,7 +99,8 @@ def resume_refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     resumed = Refresh(warehouse, stopped.path, run_id=stopped.run_id)
     resumed.build()
     tables = {table.name: table.read() for table in resumed.bronze.tables()}
-    return quality.rows_per_day({resumed.raw.name: trips.standardize(resumed.raw.read()), **tables})
+    tables[resumed.raw.name] = trips.standardize(resumed.raw.read())
+    return balances.rows_per_day(tables)
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,7 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     refresh = Refresh(Warehouse.scratch(spark), Inputs(spark, folder).path(MONTH))
     refresh.build()
     bronze = refresh.bronze
-    return quality.layer_balance(refresh.raw.read(), bronze.clean.read(), bronze.rejected.read())
+    return balances.layer_balance(refresh.raw.read(), bronze.clean.read(), bronze.rejected.read())
 
 
 def quarantine_uncastable_trips(spark: SparkSession, folder: str) -> DataFrame:

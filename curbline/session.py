@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Run a stage without whole-stage code if the JVM would only interpret that code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,7 +22,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without a ``master``, the one from ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("curbline").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("curbline").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
+    return builder.config(map=dict(settings or {})).getOrCreate()

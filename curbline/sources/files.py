@@ -6,7 +6,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from curbline.operators.columns import without_time_zones
 from curbline.sources.folders import Folder
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
@@ -15,18 +14,16 @@ _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 def read_file(spark: SparkSession, path: str) -> DataFrame:
     """Every row and column of a Parquet file or folder, under the file's own schema.
 
-    Times with a zone become UTC wall-clock times. Spark refuses nanosecond times by default; on
-    meeting them this switches the session to reading them as epoch counts, which is lossless and
-    is the raw layer's encoding anyway.
+    Spark refuses nanosecond times by default. On meeting them this switches the session to reading
+    them as epoch counts, which loses nothing and is the raw layer's encoding anyway.
     """
     try:
-        rows = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if "TIMESTAMP(NANOS" not in str(error):
             raise
-        spark.conf.set(_NANOS_AS_LONG, "true")
-        rows = spark.read.parquet(path)
-    return without_time_zones(rows)
+    spark.conf.set(_NANOS_AS_LONG, "true")
+    return spark.read.parquet(path)
 
 
 def follow_files(

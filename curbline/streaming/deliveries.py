@@ -8,12 +8,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.functions.times import floor_div
-from curbline.jobs import incremental
+from curbline.jobs import incremental, merging
 from curbline.jobs.bronze import BRONZE_LAYER
 from curbline.operators.joins import join_nulls_equal
 from curbline.plans import feed as feeds
 from curbline.plans import trips
-from curbline.sources import merging
 from curbline.sources.scratch import materialize
 from curbline.sources.warehouse import Table, Warehouse
 from curbline.streaming.running import MICRO_BATCH, Runner, first_arrivals, per_micro_batch

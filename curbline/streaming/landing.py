@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbline.jobs import merging
 from curbline.jobs.bronze import Bronze
 from curbline.plans import repeats, trips
 from curbline.plans.silver import with_zone
-from curbline.sources import merging
 from curbline.sources.warehouse import Table, Warehouse
 from curbline.streaming.running import Runner
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.operators import sampling, sketches
-from curbline.plans import quality, trips
+from curbline.plans import monitors, trips
 from curbline.queries import audits
 from tests.building import nanos, tuples
 from tests.comparing import column, expected, records, rows_of
@@ -45,7 +45,7 @@ def test_distinct_keys(spark, folder):
 
 def test_quantiles(spark, folder):
     valid, groups = expected("keep_valid", folder), defaultdict(list)
-    for name in quality.LIMIT_COLUMNS:
+    for name in monitors.LIMIT_COLUMNS:
         for zone, value in zip(valid["pu_location_id"].to_pylist(), valid[name].to_pylist()):
             if value is not None:
                 groups[zone, name].append(value)

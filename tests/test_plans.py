@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbline.jobs.bronze import Bronze
 from curbline.operators import joins
 from curbline.operators.columns import encode_raw
-from curbline.plans import feed, gold, quality, silver, trips
+from curbline.plans import feed, gold, silver, trips, violations
 from curbline.queries.inputs import CODES, FEED, MONTH, ZONES, Inputs
 from curbline.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def test_the_bronze_builds_are_one_compiled_stage_each(inputs):
         trips.rejected(staged),
         *trips.split_uncastable(staged),
         trips.clean_from_source(source),
-        quality.totals_that_differ(trips.clean_from_source(source)),
+        violations.totals_that_differ(trips.clean_from_source(source)),
     ]
     for build in builds:
         assert not re.search("Exchange|Python|Arrow", plan_of(build))
@@ -84,7 +84,7 @@ def test_small_groups_pay_nothing_for_slicing(inputs):
 
 
 def test_rank_limits_apply_before_the_shuffle(inputs):
-    sample = quality.inspection_sample(inputs.labelled())
+    sample = violations.inspection_sample(inputs.labelled())
     for rows in (sample, gold.top_routes(inputs.clean(), inputs.read(ZONES))):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(rows))
 

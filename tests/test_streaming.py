@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
@@ -19,13 +20,14 @@ from curbline.jobs.bronze import Bronze
 from curbline.plans.feed import FEED_SCHEMA, NOTICE_SCHEMA
 from curbline.plans.trips import FILE_SCHEMA
 from curbline.queries.inputs import FEED, MONTH, NOTICES, ZONES
+from curbline.queries.streams import stream_close_hours_on_time
 from curbline.sources.files import follow_files, read_file
 from curbline.streaming import deliveries, landing
 from curbline.streaming.closing import HourCloser
 from curbline.streaming.running import Runner, wait_for
 from tests import building
 from tests.building import at, delivery, trip, write
-from tests.comparing import assert_same, column, expected, rows_of
+from tests.comparing import assert_same, column, expected, records, rows_of
 
 PARTS = 3
 
@@ -139,6 +141,30 @@ def test_every_delivery_is_accepted_or_set_aside(site):
     assert len(hours) == len(set(hours)) > 0
 
 
+def test_closed_hours_match_a_count_by_hand(spark, data_root):
+    folder = data_root / "sf0.001"
+    delivered = pq.read_table(folder / f"{FEED}.parquet").to_pylist()
+    feed = {row["delivery_id"]: row for row in delivered}
+    judged = expected("stream_dedupe_deliveries", folder).to_pylist()
+    clock, grace = max(row["received_at"] for row in judged), timedelta(hours=25)
+    on_time, late = defaultdict(dict), Counter()
+    for row in sorted(judged, key=lambda row: (row["received_at"], row["delivery_id"])):
+        pickup = feed[row["delivery_id"]]["tpep_pickup_datetime"]
+        hour = pickup and pickup.replace(minute=0, second=0, microsecond=0)
+        if hour and row["received_at"] <= hour + grace:
+            on_time[hour][row["trip_id"]] = row["reason_flag"] == "Valid"
+        else:
+            late[hour] += 1
+    found = records(stream_close_hours_on_time(spark, str(folder)))
+    assert Counter(row["hour_start"] for row in found) == Counter({*on_time, *late})
+    for row in found:
+        hour = row["hour_start"]
+        assert row["closed"] == (hour is not None and hour + grace < clock)
+        assert row["n_set_aside"] == late[hour]
+        published = row["closed"] and hour in on_time
+        assert row["trips"] == (sum(on_time[hour].values()) if published else None)
+
+
 def test_a_closed_hour_never_changes(spark, warehouse, tmp_path):
     closer = HourCloser(warehouse, allowance=2 * times.HOUR)
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline import BuildError, Warehouse
-from curbline.sources import merging, scratch
+from curbline.jobs import merging
+from curbline.sources import scratch
 from tests.building import tuples
 from tests.comparing import column, rows_of
 
