@@ -141,8 +141,8 @@ class Commands:
         )
 
     def superseded(self) -> None:
-        """List the folders of a table's earlier builds, which may be removed."""
-        for folder in self._warehouse().table(self.options.name).superseded_builds():
+        """List the folders of a table's earlier builds and partitions, which may be removed."""
+        for folder in self._warehouse().table(self.options.name).superseded():
             print(folder)
 
     def query(self) -> None:

@@ -45,7 +45,7 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check], layer: str | None)
 
     @cache
     def read(name: str) -> DataFrame:
-        return warehouse.table(name, None if "." in name else layer).read()
+        return warehouse.table(name, layer).read()
 
     report = CheckReport(verdicts(checks, read).collect())
     for verdict in report.failed:

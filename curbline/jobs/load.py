@@ -33,7 +33,7 @@ class LoadReport:
 
 
 def raw_table(warehouse: Warehouse, name: str = trips.RAW_TABLE) -> Table:
-    return warehouse.table(name, None if "." in name else RAW_LAYER)
+    return warehouse.table(name, RAW_LAYER)
 
 
 def load_file(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -26,34 +28,31 @@ def register(
 ) -> None:
     """Point the external table ``layer.name`` at ``path``, creating it and its layer if absent.
 
-    The switch is a single statement unless the columns or the partitions differ.
+    An entry that still has the right columns is changed in place, so readers never miss it.
     """
+    if is_managed(spark, layer, name):
+        raise ValueError(f"{layer}.{name} is not an external table")
     table, location = f"{quoted(layer)}.{quoted(name)}", text_literal(path)
-    columns = [(field.name, field.dataType.simpleString()) for field in schema]
+    columns = [(f.name, f.dataType.simpleString(), f.name == partition_by) for f in schema]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
-    if spark.catalog.tableExists(table):
-        if is_managed(spark, layer, name):
-            raise ValueError(f"{table} is not an external table")
-        known = spark.catalog.listColumns(table)
-        same_columns = [(column.name, column.dataType) for column in known] == columns
-        if same_columns and not partition_by and not any(column.isPartition for column in known):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-            spark.catalog.refreshTable(table)
-            return
-        spark.sql(f"DROP TABLE {table}")
-    declared = ", ".join(f"{quoted(column)} {kind}" for column, kind in columns)
-    partitioned = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet {partitioned} LOCATION {location}")
+    if spark.catalog.tableExists(table) and _can_follow(spark, table, columns, path):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+    else:
+        declared = ", ".join(f"{quoted(column)} {kind}" for column, kind, _ in columns)
+        split = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet {split} LOCATION {location}")
     if partition_by:
-        spark.catalog.recoverPartitions(table)
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table)
 
 
-def refresh(spark: SparkSession, layer: str, name: str, partitioned: bool) -> bool:
-    """Show the files that were written into a registered table; false if it is not registered."""
-    table = f"{quoted(layer)}.{quoted(name)}"
-    if not spark.catalog.tableExists(table):
+def _can_follow(spark: SparkSession, table: str, columns: list[tuple], path: str) -> bool:
+    """Whether the entry has these columns, and no partitions that lie outside ``path``."""
+    known = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(table)]
+    if known != columns:
         return False
-    if partitioned:
-        spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
-    return True
+    if not any(is_partition for _, _, is_partition in known):
+        return True
+    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+    return described["location"] == path

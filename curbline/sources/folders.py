@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,14 +46,20 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._entry(f"{name}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._entry(name)):
-            raise OSError(f"could not write {self.path}/{name}")
+        self.move(draft, name)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename one entry to a name that is free, creating the folders on the way."""
+        destination = self._entry(target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._entry(source), destination):
+            raise OSError(f"could not rename {source} to {target} in {self.path}")
 
     def _entry(self, name: str):
         return self._new_path(f"{self.path}/{name}")

@@ -1,10 +1,10 @@
 """Parquet tables, grouped in layers under one root folder and named in Spark's catalog.
 
-Overwriting a table in place destroys it when the new build fails, and renaming a finished build
-copies it on an object store. So each full build goes to a folder of its own,
-``<root>/<layer>/<table>/<build>``, and becomes the table when its descriptor is written. Earlier
-builds are left for running readers; ``Table.superseded_builds`` lists them for a retention policy.
+Spark always writes to a new folder here, so a job that fails leaves its table as it was. A full
+build, ``<root>/<layer>/<table>/<build>``, becomes the table when its descriptor is written. Rows
+for some partitions are renamed into the current build once they are complete.
 
+What earlier runs wrote is never deleted; ``Table.superseded`` lists it for a retention policy.
 A table has one writer at a time.
 """
 
@@ -14,26 +14,26 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.functions.names import quoted
-from curbline.sources import catalog
+from curbline.sources import catalog, moves
 from curbline.sources.folders import Folder, NewFolder
 from curbline.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 _DESCRIPTOR = "_table.json"
+_SUPERSEDED = "_superseded"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SALTS = 8
 
@@ -51,7 +51,7 @@ class Build:
     ``stamp`` is any text by which a job wants to recognize its own build.
     """
 
-    folder: str
+    folder: Folder
     schema: T.StructType
     partition_by: str | None = None
     stamp: str | None = None
@@ -60,7 +60,7 @@ class Build:
 
     @property
     def path(self) -> str:
-        return self.adopted_path or self.folder
+        return self.adopted_path or self.folder.path
 
 
 class Warehouse:
@@ -85,8 +85,8 @@ class Warehouse:
         return cls(spark, scratch_path(spark), in_catalog=False)
 
     def table(self, name: str, layer: str | None = None) -> Table:
-        """The table ``name``, or ``layer.name``, whether or not it exists yet."""
-        if layer is None and "." in name:
+        """The table ``layer.name``, whether or not it exists. A name may include its own layer."""
+        if "." in name:
             layer, name = name.split(".", 1)
         layer = (layer or "").strip() or self.default_layer
         return Table(self, _identifier(layer), _identifier(name))
@@ -105,6 +105,7 @@ class Table:
         self.layer = layer
         self.name = name
         self._folder = Folder(self.spark, f"{warehouse.root}/{layer}/{name}")
+        self._made_here: set[str] = set()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -112,10 +113,10 @@ class Table:
     def current(self) -> Build | None:
         """The latest finished build, if there is one."""
         for name in reversed(self._build_names()):
-            if self._folder.holds(f"{name}/{_DESCRIPTOR}"):
-                fields = json.loads(self._folder.read_text(f"{name}/{_DESCRIPTOR}"))
-                fields["schema"] = T.StructType.fromJson(fields["schema"])
-                return Build(folder=f"{self._folder.path}/{name}", **fields)
+            folder = self._folder.child(name)
+            if folder.holds(_DESCRIPTOR):
+                fields = json.loads(folder.read_text(_DESCRIPTOR))
+                return Build(folder, T.StructType.fromJson(fields.pop("schema")), **fields)
         return None
 
     def require(self) -> Build:
@@ -131,27 +132,33 @@ class Table:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, or those of the given ``partitions``, without listing the others."""
         build = self.require()
+        if moves.are_pending(build.folder):
+            raise LookupError(f"table {self} is half changed; let its job end or run it again")
         reader = self.spark.read.schema(build.schema)
         if partitions is None:
             return reader.parquet(build.path)
-        paths = self._partition_paths(build, partitions)
-        return reader.option("basePath", build.path).parquet(*paths)
+        names = _partitions_in(build.folder, build.partition_by, partitions).values()
+        return reader.option("basePath", build.path).parquet(*(f"{build.path}/{n}" for n in names))
 
     def partitions(self) -> list[str | None]:
         """The values that the table has a partition for, as text."""
-        return list(self._partition_folders(self.require()))
+        build = self.require()
+        return list(_partitions_in(build.folder, build.partition_by))
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier builds and replaced partitions, which no new reader will open."""
+        build = self.require()
+        builds = [f"{self._folder.path}/{name}" for name in self._build_names()]
+        replaced = build.folder.child(_SUPERSEDED)
+        earlier = builds[: builds.index(build.folder.path)]
+        return [*earlier, *(f"{replaced.path}/{name}" for name in replaced.names())]
 
     def replace(
         self, rows: DataFrame, *, partition_by: str | None = None, stamp: str | None = None
     ) -> None:
         """Make ``rows`` the whole table, schema included, all at once or not at all."""
         folder = self._new_build_folder()
-        try:
-            with self._writing():
-                _writer(clustered(rows, partition_by), partition_by).parquet(folder.path)
-        except BuildError:
-            folder.remove()
-            raise
+        self._write(clustered(rows, partition_by), partition_by, folder)
         self._publish(folder, rows.schema, partition_by=partition_by, stamp=stamp)
 
     def adopt(self, path: str) -> None:
@@ -160,78 +167,80 @@ class Table:
         schema = self.spark.read.parquet(path).schema
         self._publish(self._new_build_folder(), schema, origin="adopted", adopted_path=path)
 
-    def append(self, rows: DataFrame, *, partition_by: str | None = None) -> None:
-        """Add ``rows`` to the table, creating it if it is absent."""
-        build = self._build_for(rows.schema, partition_by)
-        with self._writing():
-            _writer(clustered(rows, partition_by), partition_by).mode("append").parquet(build.path)
-        self._refresh(build)
+    def create(self, schema: T.StructType, *, partition_by: str | None = None) -> None:
+        """Make sure that the table can take such rows, creating it if it is absent."""
+        self._build_for(schema, partition_by)
+
+    def recover(self) -> Build | None:
+        """Complete a change that was interrupted. A writer calls this before it reads the table."""
+        build = self.current()
+        if build is not None and moves.are_pending(build.folder):
+            moves.finish(build.folder)
+            self._refresh(build)
+        return build
+
+    def append(self, rows: DataFrame, partition_by: str) -> None:
+        """Add ``rows`` to a partitioned table, creating it if it is absent."""
+        self._change(clustered(rows, partition_by), partition_by, replacing=None)
 
     def replace_partition(self, rows: DataFrame, column: str, value: str | int) -> None:
         """Make ``rows``, which lack ``column``, the contents of one partition. Needs no shuffle."""
         if value == "":
             raise ValueError(f"{column} must not be empty")
-        self._overwrite(rows.withColumn(column, F.lit(value)), column, [value])
+        self._change(rows.withColumn(column, F.lit(value)), column, replacing=[value])
 
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Collection = (), *, cluster: bool = True
     ) -> None:
-        """Overwrite the partitions in which ``rows`` fall, and empty the others of ``values``.
+        """Replace the partitions in which ``rows`` fall, and empty the others of ``values``.
 
-        Nothing changes until every task has succeeded, so ``rows`` may be read from this table.
-        Pass ``cluster=False`` if each task already holds rows of only a few partitions.
+        ``rows`` may be read from this table. Pass ``cluster=False`` if each task already holds
+        rows of only a few partitions.
         """
-        self._overwrite(clustered(rows, column) if cluster else rows, column, values)
+        self._change(clustered(rows, column) if cluster else rows, column, replacing=values)
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, by Spark's file sink."""
         build = self._build_for(stream.schema, None, origin="stream")
         return stream.writeStream.format("parquet").option("path", build.path)
 
-    def create(self, schema: T.StructType, *, partition_by: str | None = None) -> None:
-        """Create the table without rows, unless it exists."""
-        self._build_for(schema, partition_by)
-
-    def superseded_builds(self) -> list[str]:
-        """The folders of the builds before the current one, which no new reader will open."""
-        build = self.current()
-        paths = [f"{self._folder.path}/{name}" for name in self._build_names()]
-        return paths[: paths.index(build.folder)] if build else []
-
-    def _overwrite(self, rows: DataFrame, column: str, values: Collection) -> None:
+    def _change(self, rows: DataFrame, column: str, replacing: Collection | None) -> None:
         build = self._build_for(rows.schema, column)
-        seen = Observation()
-        rows_seen = rows.observe(seen, F.collect_set(F.struct(column)).alias("partitions"))
-        with self._writing():
-            writer = _writer(rows_seen, column).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(build.path)
-            # Spark leaves a partition alone if it gets no rows, so those are emptied one by one.
-            written = {row[0] for row in seen.get["partitions"]}
-            emptied = set(values) - written
-            for path in self._partition_paths(build, emptied) if emptied else ():
-                rows.drop(column).limit(0).write.mode("overwrite").parquet(path)
+        change = f"_change-{uuid.uuid4().hex}"
+        folder = NewFolder(self.spark, f"{build.path}/{change}")
+        self._write(rows, column, folder)
+        written = _partitions_in(folder, column)
+        if replacing is None:
+            arriving = [f"{n}/{file}" for n in written.values() for file in folder.child(n).names()]
+            leaving = []
+        else:
+            arriving = list(written.values())
+            leaving = _partitions_in(build.folder, column, [*written, *replacing]).values()
+        renames = [(name, f"{self._retire_to(build, name, change)}/{name}") for name in leaving]
+        renames += [(f"{change}/{name}", name) for name in arriving]
+        moves.make(build.folder, renames, record_as=f"{change}/_moves.json")
+        self._made_here.update(f"{build.path}/{name}" for name in arriving if replacing is not None)
+        folder.remove()
         self._refresh(build)
 
-    def _partition_paths(self, build: Build, values: Collection) -> list[str]:
-        wanted = {None if value is None else str(value) for value in values}
-        return [path for value, path in self._partition_folders(build).items() if value in wanted]
-
-    def _partition_folders(self, build: Build) -> dict[str | None, str]:
-        if build.partition_by is None:
-            raise ValueError(f"table {self} is not partitioned")
-        folders = {}
-        for name in Folder(self.spark, build.path).names():
-            column, _, value = name.partition("=")
-            if column == build.partition_by:
-                key = None if value == _NULL_PARTITION else unquote(value)
-                folders[key] = f"{build.path}/{name}"
-        return folders
+    def _retire_to(self, build: Build, partition: str, change: str) -> str:
+        """A stream would fill the disk unless the partitions it wrote itself were dropped."""
+        made_here = f"{build.path}/{partition}" in self._made_here
+        return f"{change}/_replaced" if made_here else f"{_SUPERSEDED}/{change}"
+
+    def _write(self, rows: DataFrame, partition_by: str | None, folder: NewFolder) -> None:
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+        try:
+            writer.parquet(folder.path)
+        except (PySparkException, Py4JJavaError) as error:
+            folder.remove()
+            raise BuildError(f"could not write {self}: {_root_message(error)}") from error
 
     def _build_for(
         self, schema: T.StructType, partition_by: str | None, origin: str = "batch"
     ) -> Build:
         """The build into which such rows can be written, made empty if the table is absent."""
-        build = self.current()
+        build = self.recover()
         if build is None:
             folder = self._new_build_folder()
             return self._publish(folder, schema, partition_by=partition_by, origin=origin)
@@ -244,22 +253,17 @@ class Table:
     def _publish(self, folder: Folder, schema: T.StructType, **fields: str | None) -> Build:
         # Spark reads the partition column last.
         ordered = sorted(schema, key=lambda field: field.name == fields.get("partition_by"))
-        build = Build(folder.path, T.StructType(ordered), **fields)
+        build = Build(folder, T.StructType(ordered), **fields)
         folder.write_text(_DESCRIPTOR, json.dumps({"schema": build.schema.jsonValue(), **fields}))
-        if self.warehouse.in_catalog:
-            self._register(build)
+        self._refresh(build)
         log.info("published %s at %s", self, build.path)
         return build
 
-    def _register(self, build: Build) -> None:
-        catalog.register(
-            self.spark, self.layer, self.name, build.path, build.schema, build.partition_by
-        )
-
     def _refresh(self, build: Build) -> None:
-        entry = (self.spark, self.layer, self.name)
-        if self.warehouse.in_catalog and not catalog.refresh(*entry, bool(build.partition_by)):
-            self._register(build)
+        if self.warehouse.in_catalog:
+            catalog.register(
+                self.spark, self.layer, self.name, build.path, build.schema, build.partition_by
+            )
 
     def _build_names(self) -> list[str]:
         return [name for name in self._folder.names() if re.fullmatch(r"\d{8}-\w+", name)]
@@ -270,13 +274,6 @@ class Table:
         number = max((int(name[:8]) for name in self._build_names()), default=0) + 1
         return NewFolder(self.spark, f"{self._folder.path}/{number:08d}-{uuid.uuid4().hex[:8]}")
 
-    @contextmanager
-    def _writing(self) -> Iterator[None]:
-        try:
-            yield
-        except (PySparkException, Py4JJavaError) as error:
-            raise BuildError(f"could not write {self}: {_root_message(error)}") from error
-
 
 def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Gather each partition's rows so that they are written as few files.
@@ -291,16 +288,29 @@ def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return salted.hint("rebalance", partition_by, "_salt").drop("_salt")
 
 
+def _partitions_in(
+    folder: Folder, column: str | None, values: Collection | None = None
+) -> dict[str | None, str]:
+    """The names of the partition folders, or of those for ``values``, by their value as text."""
+    if column is None:
+        raise ValueError(f"{folder.path} is not partitioned")
+    names = {}
+    for name in folder.names():
+        prefix, _, text = name.partition("=")
+        if prefix == column:
+            names[None if text == _NULL_PARTITION else unquote(text)] = name
+    if values is None:
+        return names
+    wanted = {None if value is None else str(value) for value in values}
+    return {value: name for value, name in names.items() if value in wanted}
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a name made of letters, digits and underscores")
     return name.lower()
 
 
-def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    return rows.write.partitionBy(partition_by) if partition_by else rows.write
-
-
 def _describe_layout(schema: T.StructType, partition_by: str | None, origin: str) -> str:
     columns = sorted(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitioned = f" partitioned by {partition_by}" if partition_by else ""

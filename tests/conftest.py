@@ -8,6 +8,9 @@ import pytest
 from curbline import Warehouse, build_session
 from tests.building import write_inputs
 
+# Tiny inputs never repay the JVM's optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,6 @@
 """Storing, replacing and naming tables, and scratch space."""
 
+import itertools
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from curbline import BuildError, Warehouse
 from curbline.jobs import merging
 from curbline.sources import scratch
+from curbline.sources.folders import Folder
 from tests.building import tuples
 from tests.comparing import column, rows_of
 
@@ -36,7 +38,7 @@ def test_a_replacement_changes_rows_and_schema_and_spares_open_readers(spark, wa
     table.replace(spark.range(1).selectExpr("'x' AS Name"))
     assert (table.read().columns, column(table.read(), "Name")) == (["Name"], ["x"])
     assert column(opened_before, "id") == [0, 1, 2]
-    assert len(table.superseded_builds()) == 1
+    assert len(table.superseded()) == 1
 
 
 def test_a_failed_replacement_keeps_the_table_and_leaves_nothing_behind(spark, warehouse):
@@ -48,7 +50,7 @@ def test_a_failed_replacement_keeps_the_table_and_leaves_nothing_behind(spark, w
     with pytest.raises(BuildError, match="could not write default.things.*no"):
         table.replace(failing(spark.range(1)))
     assert column(table.read(), "id") == [0, 1]
-    assert table.superseded_builds() == []
+    assert table.superseded() == []
 
 
 def test_a_build_that_died_before_publishing_stays_invisible(spark, warehouse):
@@ -81,7 +83,7 @@ def test_the_catalog_follows_every_write(spark, tmp_path):
     table.append(dated(spark, (2, TUESDAY), (3, None)), partition_by="day")
     table.replace_partitions(dated(spark, (4, TUESDAY)), "day", [MONDAY])
     assert rows_of(spark.table("followed.things")) == [(3, None), (4, TUESDAY)]
-    assert all(local(folder).exists() for folder in table.superseded_builds())
+    assert all(local(folder).exists() for folder in table.superseded())
 
 
 def test_a_managed_table_of_the_same_name_is_not_taken_over(spark, tmp_path):
@@ -103,6 +105,40 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, warehouse):
     assert rows_of(table.read()) == [(2, TUESDAY), (10, MONDAY)]
 
 
+@pytest.mark.parametrize("renames_made", range(1, 6))
+def test_a_change_that_dies_between_two_renames_loses_nothing(
+    spark, warehouse, monkeypatch, renames_made
+):
+    table = warehouse.table("things")
+    table.replace(dated(spark, (1, MONDAY), (2, MONDAY), (3, TUESDAY)), partition_by="day")
+    changes = dated(spark, (2, MONDAY), (4, TUESDAY))
+    move, calls = Folder.move, itertools.count()
+
+    def dying_move(folder: Folder, source: str, target: str) -> None:
+        if next(calls) == renames_made:
+            raise SystemExit
+        move(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Folder, "move", dying_move)
+        merging.upsert(table, changes, ["id"], "day")
+    restarted = warehouse.table("things")
+    with pytest.raises(LookupError, match="half changed"):
+        restarted.read()
+    merging.upsert(restarted, changes, ["id"], "day")
+    assert column(restarted.read(), "id") == [1, 2, 3, 4]
+
+
+def test_only_a_run_s_own_partitions_are_dropped_when_replaced(spark, warehouse):
+    warehouse.table("things").replace(dated(spark, (0, MONDAY)), partition_by="day")
+    table = warehouse.table("things")
+    for number in (1, 2, 3):
+        table.replace_partitions(dated(spark, (number, MONDAY)), "day")
+    (kept,) = table.superseded()
+    assert column(spark.read.parquet(kept), "id") == [0]
+    assert len(list(local(warehouse.root).rglob("*.parquet"))) == 2
+
+
 def test_copies_of_one_row_are_written_by_several_tasks(spark, warehouse, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     table = warehouse.table("things")
@@ -124,9 +160,9 @@ def test_a_partition_may_have_any_name(spark, warehouse):
 
 def test_rows_of_another_layout_are_refused(spark, warehouse):
     table = warehouse.table("things")
-    table.append(spark.range(1))
+    table.append(dated(spark, (1, MONDAY)), "day")
     with pytest.raises(BuildError, match="cannot take"):
-        table.append(spark.range(1).selectExpr("double(id) AS id"))
+        table.append(dated(spark, (1, MONDAY)).withColumn("id", F.lit(1.5)), "day")
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, warehouse, tmp_path):
@@ -134,11 +170,11 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, warehouse, tmp
     table = warehouse.table("things")
     table.adopt(str(tmp_path / "theirs"))
     assert table.read().count() == 2
-    with pytest.raises(BuildError):
-        table.append(spark.range(1))
+    with pytest.raises(BuildError, match="holds adopted rows"):
+        table.append(spark.range(1), "id")
     table.replace(spark.range(1))
     assert spark.read.parquet(str(tmp_path / "theirs")).count() == 2
-    assert not any("theirs" in folder for folder in table.superseded_builds())
+    assert not any("theirs" in folder for folder in table.superseded())
 
 
 @pytest.mark.parametrize("limit", [merging.MAX_BROADCAST_KEYS, 0])
