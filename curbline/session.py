@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Run a stage without whole-stage code if the JVM would only interpret that code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Run a stage without whole-stage code if the JVM would only interpret that code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let jobs and micro-batches reuse each other's generated code instead of compiling it anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression triples the time to build it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +27,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -40,16 +44,9 @@ class Runner:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         when = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.warehouse.checkpoint(name))
-        # A stream copies the session's settings as it starts. Those set by the user are kept.
-        settings = self.warehouse.spark.conf
-        borrowed = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-        for key in borrowed:
-            settings.set(key, _STATE_SETTINGS[key])
-        try:
+        # A stream copies the session's settings as it starts.
+        with _defaulting(self.warehouse.spark, _STATE_SETTINGS):
             return writer.trigger(**when).start()
-        finally:
-            for key in borrowed:
-                settings.unset(key)
 
     def for_each_batch(
         self, name: str, stream: DataFrame, store: Callable[[DataFrame, int], None]
@@ -96,3 +93,17 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the ``defaults`` that the user has not set."""
+    with _settings_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

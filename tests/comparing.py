@@ -56,9 +56,9 @@ def records(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
 
-def assert_same(actual: DataFrame, wanted: pa.Table) -> None:
+def assert_same(actual: pa.Table | DataFrame, wanted: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert found.num_rows == wanted.num_rows
     for row, wanted_row in zip(rows_of(found), rows_of(wanted)):

@@ -1,4 +1,6 @@
-"""Each query returns what its SQL statement says: on real-sized, awkward and empty inputs."""
+"""Each query returns what its SQL statement says: on a month of trips, awkward rows and no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,30 +11,39 @@ from tests.comparing import assert_same, expected
 STATED = statement_names()
 
 
-def test_every_statement_belongs_to_a_query():
-    assert set(STATED) <= set(QUERIES)
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_folder, empty_folder) -> dict:
+    return {"month": data_root / "sf0.01", "awkward": awkward_folder, "empty": empty_folder}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_month_of_trips(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    wanted = expected(name, folder)
-    assert wanted.num_rows > 0
-    assert_same(QUERIES[name](spark, str(folder)), wanted)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected tests' queries, run a few at a time since each mostly waits for small jobs."""
+
+    def run(name: str, rows: str):
+        return QUERIES[name](spark, str(folders[rows])).toArrow()
+
+    selected = (test for test in request.session.items if "results" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["rows"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_every_statement_belongs_to_a_query():
+    assert set(STATED) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_folder, name):
-    wanted = expected(name, awkward_folder)
-    assert wanted.num_rows > 0
-    assert_same(QUERIES[name](spark, str(awkward_folder)), wanted)
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_files_without_rows(spark, empty_folder, name):
-    result = QUERIES[name](spark, str(empty_folder))
-    if name in STATED:
-        assert_same(result, expected(name, empty_folder))
-    else:
-        summary_rows = {"approx_distinct_keys": 1, "log_quality_runs": 2}
-        assert result.toArrow().num_rows == summary_rows.get(name, 0)
+@pytest.mark.parametrize("rows", ["month", "awkward", "empty"])
+def test_a_query_returns_what_its_statement_says(results, folders, name, rows):
+    wanted = expected(name, folders[rows])
+    assert wanted.num_rows > 0 or rows == "empty"
+    assert_same(results[name, rows].result(), wanted)
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
+@pytest.mark.parametrize("rows", ["empty"])
+def test_the_other_queries_cope_without_rows(results, name, rows):
+    summary_rows = {"approx_distinct_keys": 1, "log_quality_runs": 2}
+    assert results[name, rows].result().num_rows == summary_rows.get(name, 0)
