@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from curbline.operators.joins import look_up
 from curbline.sources.scratch import materialize
 
 # The most edges that are ever held in one process.
@@ -46,7 +47,7 @@ def connected_components(
         edges = links.selectExpr("component AS src", "parent AS dst").distinct()
 
     for parents in reversed(levels):
-        resolved = parents.join(roots.withColumnRenamed("node", "parent"), "parent", "left")
+        resolved = look_up(parents, roots.withColumnRenamed("node", "parent"), ["parent"], "left")
         roots = materialize(resolved.selectExpr("node", "coalesce(component, parent) AS component"))
     return roots
 

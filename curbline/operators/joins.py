@@ -1,10 +1,4 @@
-"""Joins on keys that may be null or hot.
-
-Joins carry no broadcast hint unless a side has a fixed bound. Spark broadcasts a side whose
-measured size is under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and
-adaptive execution splits the skewed partitions. It can split them only if the other side is not
-itself an aggregate on the join key, which is why such a side is materialized first.
-"""
+"""Joins on keys that may be null or hot."""
 
 from __future__ import annotations
 
@@ -14,8 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.keys import fingerprint
 from curbline.sources.scratch import materialize
 
+# A table of up to this many values, rows times columns, takes some tens of megabytes to broadcast.
+MAX_BROADCAST_VALUES = 500_000
+
+# A key is salted if it holds at least this share of a sample of the rows.
+_HOT_SHARE = 0.01
+_SAMPLED_SHARE = 0.01
+_SALTS = 1024
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
@@ -24,13 +27,44 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``join_nulls_equal`` of ``rows``, in which a key may be hot, with a ``table`` of few per key.
+
+    The table is counted, so it should be stored or materialized, and is broadcast if it is small.
+    """
+    if fits_broadcast(table.count(), len(table.columns)):
+        return join_nulls_equal(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def fits_broadcast(row_count: int, column_count: int) -> bool:
+    return row_count * column_count <= MAX_BROADCAST_VALUES
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``join_nulls_equal`` with the rows of hot keys spread over many tasks.
+
+    Spark splits a skewed join by its bytes, and so overlooks copies, which compress to almost
+    nothing. Here a hot key's rows are salted by the task that reads them, and the table's rows
+    for that key are repeated for every salt. The sample only picks the keys; no row is left out.
+    """
+    types = dict(rows.dtypes)
+    key = fingerprint(F.col(name).try_cast(types[name]) for name in keys)
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key"))
+    is_hot = key.isin(sample.stat.freqItems(["key"], _HOT_SHARE).first()[0])
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(salts))
+    return join_nulls_equal(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def rows_with_new_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The ``rows``, repeats included, whose ``key`` does not occur in ``known``.
 
     Both sides may repeat a key many times, so the shared keys are found among distinct keys.
     """
     shared = known.select(key).distinct().join(rows.select(key).distinct(), key, "semi")
-    return rows.join(materialize(shared), key, "anti").select(rows.columns)
+    return look_up(rows, materialize(shared), [key], "anti")
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import join_nulls_equal
+from curbline.operators.joins import join_nulls_equal, look_up
 from curbline.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 50_000
@@ -45,10 +45,10 @@ class Ordering:
         if not large_rows:
             return transform(rows.withColumn(_SLICE, whole)).drop(_SLICE)
         slices = min(math.ceil(large_rows / self.max_group_rows), _MAX_SLICES)
-        small = join_nulls_equal(rows, large, self.keys, "anti").withColumn(_SLICE, whole)
+        small = look_up(rows, large, self.keys, "anti").withColumn(_SLICE, whole)
         # Range bounds come from a sample, so the slices are written down to keep them fixed.
         sliced = materialize(
-            join_nulls_equal(rows, large, self.keys, "semi")
+            look_up(rows, large, self.keys, "semi")
             .distinct()
             .repartitionByRange(slices, *self.keys, *self.order)
             .withColumn(_SLICE, F.spark_partition_id())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.times import floor_div
 from curbline.operators.graph import MAX_EDGES_IN_MEMORY, connected_components
+from curbline.operators.joins import look_up
 from curbline.sources.scratch import materialize
 
 # One of each two opposite steps from a cell to a neighbour.
@@ -36,7 +37,8 @@ def with_company(points: DataFrame, block: Sequence[str], x: Column, reach: int)
         .where("count > 1")
         .selectExpr("_block", "explode(array(_right - 1, _right)) AS _cell")
     )
-    return placed.join(materialize(crowded), ["_block", "_cell"], "semi").drop("_block", "_cell")
+    place = ["_block", "_cell"]
+    return look_up(placed, materialize(crowded), place, "semi").drop(*place)
 
 
 def proximity_groups(
@@ -65,15 +67,15 @@ def proximity_groups(
         )
     )
     components = connected_components(_links_between_cells(cells), "tile", edges_per_task)
-    members = (
-        cells.select(name, _cell_name("cell_x", "cell_y").alias("node"))
-        .join(components, "node", "left")
-        .select(name, F.coalesce("component", "node").alias("component"))
+    nodes = cells.select(name, _cell_name("cell_x", "cell_y").alias("node"))
+    members = look_up(nodes, components, ["node"], "left").select(
+        name, F.coalesce("component", "node").alias("component")
     )
     groups = members.groupBy("component").agg(
         F.min(name).alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(materialize(groups.where("group_size > 1")), "component").drop("component")
+    groups = materialize(groups.where("group_size > 1"))
+    return look_up(members, groups, ["component"], "inner").drop("component")
 
 
 def _links_between_cells(cells: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbline.functions.keys import fingerprint
 from curbline.functions.lists import names_where
 from curbline.functions.names import quoted
+from curbline.operators.joins import look_up
 from curbline.operators.ordered import MAX_GROUP_ROWS, Ordering
 from curbline.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     marked = rows.withColumn("_mark", fingerprint(columns))
     repeated = marked.groupBy("_mark").count().where("count > 1").select("_mark")
-    return marked.join(materialize(repeated), "_mark", "semi").drop("_mark")
+    return look_up(marked, materialize(repeated), ["_mark"], "semi").drop("_mark")
 
 
 def explain_repeats(

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from curbline.functions import times
 from curbline.functions.lists import names_where
 from curbline.operators import ordered, versions
+from curbline.operators.joins import look_up
 from curbline.plans import trips
 from curbline.sources.scratch import materialize
 
@@ -73,14 +74,11 @@ def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_preview(staged: DataFrame, feed: DataFrame) -> DataFrame:
     """For each delivered trip, what merging would do to its stored rows and in which columns."""
     latest = materialize(latest_deliveries(feed))
-    delivered = latest.select("trip_id", "delivery_id", F.struct(*trips.TRIP_COLUMNS).alias("new"))
-    differs = {
-        name: F.expr(f"bool_or({name} IS DISTINCT FROM new.{name})") for name in trips.TRIP_COLUMNS
-    }
-    # Grouping by delivery, not by the join key, leaves Spark free to split a hot trip's rows.
+    renamed = {name: f"new_{name}" for name in trips.TRIP_COLUMNS}
+    delivered = latest.select("trip_id", "delivery_id", *renamed).withColumnsRenamed(renamed)
+    differs = {old: F.expr(f"bool_or(NOT {old} <=> {new})") for old, new in renamed.items()}
     matches = (
-        staged.select("trip_id", *trips.TRIP_COLUMNS)
-        .join(delivered, "trip_id")
+        look_up(staged.select("trip_id", *trips.TRIP_COLUMNS), delivered, ["trip_id"], "inner")
         .groupBy("delivery_id")
         .agg(F.count("*").alias("stored_rows"), names_where(differs).alias("changed_columns"))
     )
@@ -102,7 +100,8 @@ def mended_trips(feed: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def with_already_clean(mended: DataFrame, clean: DataFrame) -> DataFrame:
     """Add whether the clean table holds the trip as well."""
-    held = clean.select("trip_id").join(mended.select("trip_id"), "trip_id", "semi").distinct()
+    ids = ["trip_id"]
+    held = look_up(clean.select(ids), mended.select(ids), ids, "semi").distinct()
     marked = mended.join(held.withColumn("already_clean", F.lit(True)), "trip_id", "left")
     return marked.fillna(False, ["already_clean"])
 
@@ -148,8 +147,9 @@ def batch_reconciliation(feed: DataFrame, notices: DataFrame) -> DataFrame:
 def completed_batches(deliveries: DataFrame, notices: DataFrame) -> DataFrame:
     """The batches whose declared deliveries have all arrived, and when the last of those did."""
     notice = ["batch_id", "vendor_id", "declared_rows"]
-    declared = notices.where("declared_rows >= 1").select(*notice).distinct()
-    arrivals = deliveries.select("batch_id", *DELIVERY_ORDER).distinct().join(declared, "batch_id")
+    declared = materialize(notices.where("declared_rows >= 1").select(*notice).distinct())
+    distinct = deliveries.select("batch_id", *DELIVERY_ORDER).distinct()
+    arrivals = look_up(distinct, declared, ["batch_id"], "inner")
     last_declared = {"completed_at": F.col("declared_rows")}
     found = ordered.values_at_ranks(arrivals, notice, "received_at", last_declared)
     return found.where("n >= declared_rows").drop("n")

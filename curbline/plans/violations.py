@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators import checks, sampling
-from curbline.operators.joins import union_all
+from curbline.operators.joins import look_up, union_all
 from curbline.operators.ordered import quantile_rank, values_at_ranks
 from curbline.plans import trips
 from curbline.sources.scratch import materialize
@@ -79,7 +79,7 @@ def fare_outliers(clean: DataFrame, spread: int = 3) -> DataFrame:
     quartiles = values_at_ranks(paid, trips.ROUTE, "fare_amount", ranks)
     reach = f"{spread} * (q3 - q1)"
     return (
-        paid.join(materialize(quartiles), list(trips.ROUTE))
+        look_up(paid, materialize(quartiles), trips.ROUTE, "inner")
         .where(f"fare_amount NOT BETWEEN q1 - {reach} AND q3 + {reach}")
         .selectExpr(*paid.columns, "q1", "q3", "n AS route_trips")
     )

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-A written table outlives any executor, cuts the lineage of a loop, and has a known size, so Spark
-broadcasts it only if it is small and can otherwise split the skewed partitions of a join with it.
+A written table outlives any executor, cuts the lineage of a loop, and has a size that can be
+checked before it is broadcast.
 """
 
 from __future__ import annotations

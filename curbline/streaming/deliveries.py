@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.functions.times import floor_div
 from curbline.jobs import incremental, merging
 from curbline.jobs.bronze import BRONZE_LAYER
-from curbline.operators.joins import join_nulls_equal
+from curbline.operators.joins import join_nulls_equal, look_up
 from curbline.plans import feed as feeds
 from curbline.plans import trips
 from curbline.sources.scratch import materialize
@@ -127,7 +127,7 @@ def complete_batches(runner: Runner, feed: DataFrame, notices: DataFrame) -> Str
         ledger.append(new, partition_by="shelf")
         mentioned = materialize(new.select("batch_id", "shelf").distinct())
         known = ledger.read(merging.partitions_of(mentioned, "shelf"))
-        known = known.join(mentioned.select("batch_id"), "batch_id", "semi")
+        known = look_up(known, mentioned.select("batch_id"), ["batch_id"], "semi")
         done = feeds.completed_batches(known.where("delivery_id IS NOT NULL"), known)
         merging.upsert(table, materialize(done.withColumn("shelf", shelf)), ["batch_id"], "shelf")
 

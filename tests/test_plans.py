@@ -5,10 +5,8 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from curbline.jobs.bronze import Bronze
-from curbline.operators import joins
 from curbline.operators.columns import encode_raw
 from curbline.plans import feed, gold, silver, trips, violations
 from curbline.queries.inputs import CODES, FEED, MONTH, ZONES, Inputs
@@ -24,11 +22,6 @@ def plan_of(rows, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-def final_plan_of(rows) -> str:
-    rows.collect()
-    return plan_of(rows).split("== Initial Plan ==")[0]
-
-
 @pytest.fixture
 def inputs(spark, data_root, settings) -> Inputs:
     settings({"spark.sql.maxMetadataStringLength": "2000"})
@@ -87,18 +80,3 @@ def test_rank_limits_apply_before_the_shuffle(inputs):
     sample = violations.inspection_sample(inputs.labelled())
     for rows in (sample, gold.top_routes(inputs.clean(), inputs.read(ZONES))):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(rows))
-
-
-def test_joins_on_a_hot_trip_are_split(inputs, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        }
-    )
-    one_id = F.expr("IF(vendor_id = 2, 'hot', trip_id)")
-    hot = materialize(inputs.staged().repartition(8).withColumn("trip_id", one_id))
-    assert "skew=true" in final_plan_of(joins.rows_with_new_keys(hot, hot.limit(50), "trip_id"))
-    assert "skew=true" in final_plan_of(feed.merge_preview(hot, inputs.read(FEED)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbline import BuildError, Warehouse
 from curbline.jobs import merging
+from curbline.operators import joins
 from curbline.sources import scratch
 from curbline.sources.folders import Folder
 from tests.building import tuples
@@ -177,9 +178,9 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, warehouse, tmp
     assert not any("theirs" in folder for folder in table.superseded())
 
 
-@pytest.mark.parametrize("limit", [merging.MAX_BROADCAST_KEYS, 0])
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_VALUES, 0])
 def test_upserts_and_deletes_match_null_keys(spark, warehouse, monkeypatch, limit):
-    monkeypatch.setattr(merging, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", limit)
     table = warehouse.table("things")
     merging.upsert(table, dated(spark, (None, MONDAY), (1, MONDAY), (1, MONDAY)), ["id"], "day")
     merging.upsert(table, dated(spark, (None, MONDAY), (1, MONDAY), (2, None)), ["id"], "day")
