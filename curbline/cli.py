@@ -73,8 +73,8 @@ class Commands:
     def check(self) -> checking.CheckReport:
         """Run the bronze checks, or those declared in a JSON file."""
         file = self.options.checks
-        declared = [declare(entry) for entry in json.loads(file.read_text())] if file else None
-        return self._bronze().check(declared or BRONZE_CHECKS)
+        declared = [*map(declare, json.loads(file.read_text()))] if file else BRONZE_CHECKS
+        return self._bronze().check(declared)
 
     def dedupe(self) -> checking.CheckReport:
         """Store the clean trips once per trip id."""
@@ -231,7 +231,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session(options.master)
     try:
         report = options.command(Commands(spark, options))
-    except (BuildError, LoadError, LookupError, ValueError, PySparkException) as error:
+    except (BuildError, LoadError, LookupError, OSError, ValueError, PySparkException) as error:
         log.error("%s", error)
         return JOB_FAILED
     if report is None:

@@ -49,7 +49,7 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check], layer: str | None)
 
     report = CheckReport(verdicts(checks, read).collect())
     for verdict in report.failed:
-        log.warning("%s.%s fails the %s check %d times", *verdict[:4])
+        log.warning("%s.%s fails the %s check, with %s failures", *verdict[:4])
     log.info("%d of %d checks failed", len(report.failed), len(checks))
     return report
 

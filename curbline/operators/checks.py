@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.names import quoted, text_literal
 from curbline.operators.joins import union_all
 
+log = logging.getLogger(__name__)
+
 TableReader = Callable[[str], DataFrame]
 
 
@@ -22,18 +27,18 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which ``column`` is null."""
-    return rows.where(F.col(column).isNull())
+    return rows.where(f"{quoted(column)} IS NULL")
 
 
 def unexpected_values(rows: DataFrame, column: str, accepted: Sequence) -> DataFrame:
     """Each non-null ``value`` outside ``accepted``, with its ``n_records``."""
     listed = [value for value in accepted if value is not None]
-    return _value_counts(rows.where(~F.col(column).isin(listed)), column)
+    return _value_counts(rows.where(~F.col(quoted(column)).isin(listed)), column)
 
 
 def unknown_values(rows: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Each non-null ``value`` that is no ``key`` of ``parent``, with its ``n_records``."""
-    known = parent.select(F.col(key).alias("value")).distinct()
+    known = parent.selectExpr(f"{quoted(key)} AS value").distinct()
     return _value_counts(rows, column).join(known, "value", "anti")
 
 
@@ -95,29 +100,42 @@ def declare(declaration: Mapping[str, Any]) -> Check:
     kind = arguments.pop("check", None)
     if kind not in _KINDS:
         raise ValueError(f"unknown check {kind!r}; choose from {', '.join(_KINDS)}")
-    return _KINDS[kind](**arguments)
+    try:
+        return _KINDS[kind](**arguments)
+    except TypeError as error:
+        raise ValueError(f"cannot declare {dict(declaration)}: {error}") from error
 
 
 def verdicts(checks: Sequence[Check], read: TableReader) -> DataFrame:
     """One row per check, with its number of ``failures`` and whether it ``passed``.
 
     The checks form one query and run side by side. Each reads one column, and a null check on a
-    column without nulls is answered from the Parquet statistics.
+    column without nulls is answered from the Parquet statistics. A check that does not suit its
+    table, say for lack of the column, fails with null ``failures`` and stops no other.
     """
     if not checks:
         raise ValueError("there are no checks to run")
     counts = [
-        check.violations(read).agg(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            F.count("*").alias("failures"),
+        _failures(check, read).selectExpr(
+            f"{text_literal(check.table)} AS table_name",
+            f"{text_literal(check.column)} AS column_name",
+            f"{text_literal(check.name)} AS check_name",
+            "failures",
         )
         for check in checks
     ]
-    return union_all(counts).withColumn("passed", F.col("failures") == 0)
+    return union_all(counts).selectExpr("*", "failures <=> 0 AS passed")
+
+
+def _failures(check: Check, read: TableReader) -> DataFrame:
+    table = read(check.table)
+    try:
+        return check.violations(read).selectExpr("count(*) AS failures")
+    except AnalysisException as error:
+        log.error("cannot run %s: %s", check, error.getMessage().splitlines()[0])
+        return table.sparkSession.sql("SELECT bigint(NULL) AS failures")
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
-    return values.groupBy("value").agg(F.count("*").alias("n_records"))
+    values = rows.selectExpr(f"{quoted(column)} AS value").where("value IS NOT NULL")
+    return values.groupBy("value").agg(F.expr("count(*) AS n_records"))

@@ -19,8 +19,8 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     the earliest of those can matter, and they follow from the gaps between them: the i-th gap is
     exponential with rate m - i + 1.
 
-    Spark applies a rank limit inside each task before it shuffles, so a large group's rows never
-    meet in one task.
+    Spark applies a rank limit of up to 1,000 inside each task before it shuffles, so a large
+    group's rows never meet in one task.
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     gap = "-ln((shiftrightunsigned(xxhash64(_hash, {0}), 11) + 1) / 9007199254740992D)"

@@ -5,6 +5,15 @@
 
 A source is a landed file, with timestamps, or the raw table, with epoch nanoseconds. Every step
 is a projection or a filter, so none shuffles and all of them also work on streams.
+
+Reports that run straight on a source take the cheapest form that has what they need:
+
+    form               rows    times       numbers    adds
+    standardize        all     as given    as given   nothing
+    stage              all     nanosecond  as given   trip_id, reason_flag
+    labelled           all     timestamp   as given   trip_id, reason_flag
+    valid              valid   timestamp   as given   trip_id
+    clean_from_source  valid   timestamp   exact      trip_id
 """
 
 from __future__ import annotations
@@ -197,11 +206,11 @@ def with_timestamps(trips: DataFrame) -> DataFrame:
     return columns.cast_columns(trips, dict.fromkeys(TIME_COLUMNS, TIME))
 
 
-def pickup_date(trips: DataFrame, column: str = "pickup_datetime") -> Column:
+def pickup_date(trips: DataFrame) -> Column:
     """The date of the pickup, whether it is stored as a timestamp or in nanoseconds."""
-    if trips.schema[column].dataType == TIME:
-        return F.col(column).cast("date").alias("pickup_date")
-    return times.date_of_nanos(column).alias("pickup_date")
+    if trips.schema["pickup_datetime"].dataType == TIME:
+        return F.col("pickup_datetime").cast("date").alias("pickup_date")
+    return times.date_of_nanos("pickup_datetime").alias("pickup_date")
 
 
 def with_pickup_date(trips: DataFrame) -> DataFrame:
