@@ -74,11 +74,11 @@ def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_preview(staged: DataFrame, feed: DataFrame) -> DataFrame:
     """For each delivered trip, what merging would do to its stored rows and in which columns."""
     latest = materialize(latest_deliveries(feed))
-    renamed = {name: f"new_{name}" for name in trips.TRIP_COLUMNS}
+    renamed = {name: f"new_{name}" for name in trips.VARYING_COLUMNS}
     delivered = latest.select("trip_id", "delivery_id", *renamed).withColumnsRenamed(renamed)
     differs = {old: F.expr(f"bool_or(NOT {old} <=> {new})") for old, new in renamed.items()}
     matches = (
-        look_up(staged.select("trip_id", *trips.TRIP_COLUMNS), delivered, ["trip_id"], "inner")
+        look_up(staged.select("trip_id", *renamed), delivered, ["trip_id"], "inner")
         .groupBy("delivery_id")
         .agg(F.count("*").alias("stored_rows"), names_where(differs).alias("changed_columns"))
     )
@@ -109,7 +109,7 @@ def with_already_clean(mended: DataFrame, clean: DataFrame) -> DataFrame:
 def version_history(feed: DataFrame) -> DataFrame:
     """Each delivery that changed its trip, with the period in which that version was current."""
     history = versions.version_history(
-        staged_deliveries(feed), "trip_id", DELIVERY_ORDER, trips.TRIP_COLUMNS
+        staged_deliveries(feed), "trip_id", DELIVERY_ORDER, trips.VARYING_COLUMNS
     )
     return history.drop("received_at")
 

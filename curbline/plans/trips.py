@@ -94,6 +94,8 @@ TRIP_COLUMNS = tuple(field.name for field in FIELDS)
 TIME_COLUMNS = tuple(field.name for field in FIELDS if field.clean_type == TIME)
 CHARGES = tuple(f.name for f in FIELDS if f.clean_type == MONEY and f.name != "total_amount")
 ROUTE = ("pu_location_id", "do_location_id")
+# The columns in which rows of one trip can differ. A flag could read like the key's text for null.
+VARYING_COLUMNS = tuple(f.name for f in FIELDS if f.name not in KEY_COLUMNS or f.clean_type == TEXT)
 STAGED_COLUMNS = ("trip_id", *TRIP_COLUMNS, "reason_flag")
 STAGED_NAMES = {field.source_name: field.name for field in FIELDS}
 CLEAN_TYPES = {field.name: field.clean_type for field in FIELDS}

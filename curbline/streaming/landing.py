@@ -28,14 +28,11 @@ def stage_and_split(runner: Runner, files: DataFrame, bronze: Bronze) -> list[St
     Each table has a stream of its own into Spark's file sink, which commits a micro-batch exactly
     once. Neither shuffles, and each computes keys only for the rows that it keeps.
     """
-    outputs = {
-        bronze.clean: trips.clean_from_source(files),
-        bronze.rejected: trips.rejected(trips.stage(files)),
+    writers = {
+        bronze.clean: bronze.clean.stream_writer(trips.clean_from_source(files)),
+        bronze.rejected: bronze.rejected.stream_writer(trips.rejected(trips.stage(files))),
     }
-    return [
-        runner.start(f"{table.layer}_{table.name}", table.stream_writer(rows))
-        for table, rows in outputs.items()
-    ]
+    return [runner.start(f"{bronze.layer}_{table.name}", writers[table]) for table in writers]
 
 
 def check_unique_keys(runner: Runner, files: DataFrame) -> StreamingQuery:
