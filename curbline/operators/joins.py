@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.keys import fingerprint
@@ -14,10 +14,11 @@ from curbline.sources.scratch import materialize
 # A table of up to this many values, rows times columns, takes some tens of megabytes to broadcast.
 MAX_BROADCAST_VALUES = 500_000
 
-# A key is salted if it holds at least this share of a sample of the rows.
-_HOT_SHARE = 0.01
+# A key gets one salt for about this many of its rows, as estimated from a sample.
+ROWS_PER_SALT = 2_000
 _SAMPLED_SHARE = 0.01
-_SALTS = 1024
+# Any key beyond the heaviest holds less than one row in this many.
+_MAX_HOT_KEYS = 100_000
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -49,15 +50,33 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     for that key are repeated for every salt. The sample only picks the keys; no row is left out.
     """
     types = dict(rows.dtypes)
-    key = fingerprint(F.col(name).try_cast(types[name]) for name in keys)
-    sample = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key"))
-    is_hot = key.isin(sample.stat.freqItems(["key"], _HOT_SHARE).first()[0])
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(salts))
+    mark = fingerprint(F.col(name).try_cast(types[name]) for name in keys)
+    hot = F.broadcast(_salts_of_hot_keys(rows, mark))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, mark == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    salted = with_salt(rows, F.spark_partition_id() % salts)
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_nulls_equal(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_of_hot_keys(rows: DataFrame, mark: Column) -> DataFrame:
+    """The marks of the heaviest keys, few enough to broadcast, and the salts that each needs.
+
+    A key is hot by its number of rows, however small a share of the table they are. It needs no
+    more salts than there are tasks to join it.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(mark.alias("_hot")).count()
+    wanted = F.floor(F.col("count") / (_SAMPLED_SHARE * ROWS_PER_SALT)) + 1
+    heaviest = sampled.where(wanted > 1).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    salts = F.least(wanted, F.lit(4 * tasks)).cast("int")
+    return materialize(heaviest.select("_hot", salts.alias("_salts")))
+
+
 def rows_with_new_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The ``rows``, repeats included, whose ``key`` does not occur in ``known``.
 

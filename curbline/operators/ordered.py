@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import join_nulls_equal, look_up
+from curbline.operators.joins import fits_broadcast, join_nulls_equal, look_up
 from curbline.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 50_000
 
-_MAX_SLICES = 10_000
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -35,8 +34,9 @@ class Ordering:
     def apply(self, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Run ``transform``, which may use the other methods, over small and large groups.
 
-        Copies are dropped from large groups, since no cut could separate them. For small groups
-        the slice is a constant null, and Spark removes all the work across slices from the plan.
+        Every row takes part. Copies in a large group are told apart by the task that reads them,
+        so that a cut can separate them. For small groups the slice is a constant null, and Spark
+        removes all the work across slices from the plan.
         """
         whole = F.lit(None).cast("int")
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
@@ -44,15 +44,15 @@ class Ordering:
         (large_rows,) = large.agg(F.sum("_rows")).first()
         if not large_rows:
             return transform(rows.withColumn(_SLICE, whole)).drop(_SLICE)
-        slices = min(math.ceil(large_rows / self.max_group_rows), _MAX_SLICES)
+        slices = math.ceil(large_rows / self.max_group_rows)
         small = look_up(rows, large, self.keys, "anti").withColumn(_SLICE, whole)
         # Range bounds come from a sample, so the slices are written down to keep them fixed.
         sliced = materialize(
             look_up(rows, large, self.keys, "semi")
-            .distinct()
-            .repartitionByRange(slices, *self.keys, *self.order)
             .withColumn(_SLICE, F.spark_partition_id())
-        )
+            .repartitionByRange(slices, *self.keys, *self.order, _SLICE)
+            .withColumn(_SLICE, F.spark_partition_id())
+        ).withMetadata(_SLICE, {"slices": slices})
         return transform(small).unionByName(transform(sliced)).drop(_SLICE)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -102,7 +102,9 @@ class Ordering:
         divided = F.count("*").over(Window.partitionBy(*self.keys)) > 1
         summaries = slices.agg(summary.alias(_CARRIED))
         carried = summaries.withColumns({_CARRIED: across, "_cut": divided})
-        return F.broadcast(carried.where("_cut").drop("_cut"))
+        carried = carried.where("_cut").drop("_cut")
+        most = 2 * rows.schema[_SLICE].metadata.get("slices", 0)
+        return F.broadcast(carried) if fits_broadcast(most, len(carried.columns)) else carried
 
     def _attach(self, rows: DataFrame, carried: DataFrame, name: str, value: Column) -> DataFrame:
         joined = join_nulls_equal(rows, carried, [*self.keys, _SLICE], "left")
