@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm import mixing, token_counts, token_store, toxicity
+from curbline.llm.chat import read_windows
+from curbline.llm.decontamination import contamination
+from curbline.llm.embedding_dedup import near_duplicate_vectors
 from curbline.llm.frames import read_table
+from curbline.llm.near_dedup import near_duplicates
+from curbline.llm.passage_dedup import repeated_passages
+from curbline.llm.suffix_dedup import remove_repeats
 from curbline.llm.tokenizing import tokenizer_file
 from curbline.sources.scratch import scratch_path
 
@@ -19,6 +25,46 @@ END_ID = 2
 WEIGHT_CYCLE = (5, 2, 1)
 
 
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its group, and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of 50 words or more that repeat an earlier document, exactly or nearly."""
+    return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that lie in ten consecutive words of a benchmark item, and the items."""
+    report = contamination(*(read_table(spark, folder, name) for name in ("documents", "benchmark")))
+    listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all later occurrences of 100-byte strings are removed."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles, and whether it is kept."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
 def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Store the documents' token ids as ORC, and read back each one's place, length and CRC-32."""
     return token_store.checksums(stored_tokens(read_table(spark, folder, "documents")))
@@ -41,6 +87,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", _is_held_out().alias("held_out"), *scores.columns[1:])
 
 
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """For each conversation, the turns and the text under the loss mask that its windows hold.
+
+    A digest needs its whole input, so this check, unlike the formatting, gathers each conversation.
+    """
+    read = read_windows(windows)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    part = F.struct("window", F.array_join(lines, "").alias("turns"), F.array_join("targets", "").alias("loss"))
+    gathered = read.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.array_sort(F.collect_list(part)).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+    )
+    loss = F.array_join("parts.loss", "")
+    return gathered.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
+    )
+
+
 def stored_tokens(docs: DataFrame) -> DataFrame:
     """The token ids of ``docs``, written to scratch space and read back."""
     path = scratch_path(docs.sparkSession)

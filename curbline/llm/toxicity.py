@@ -47,8 +47,10 @@ _ASCII = dict.fromkeys(string.punctuation, " ") | SUBSTITUTIONS
 _ASCII_TABLE = bytes.maketrans("".join(_ASCII).encode(), "".join(_ASCII.values()).encode())
 
 # The lengths of the word beginnings that are tried as stems, and the longest word tried whole.
-_STEM_LENGTHS = (4, 8)
+_STEM_LENGTHS = (3, 8)
 _LONGEST_WORD = 40
+# As evidence for a term, a document that keeps repeating it counts only this many times.
+_COUNTED_USES = 3
 
 
 def fold(text: str) -> str:
@@ -114,15 +116,16 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     *,
-    min_precision: float = 0.95,
+    min_precision: float = 0.6,
     max_candidates: int = 5000,
     max_examples: int = 10_000,
 ) -> Lexicon:
     """Add to ``start`` the words and stems that ``labels`` (doc_id, toxic) show to be toxic.
 
     Candidates are counted over all labelled documents, and the ``max_candidates`` most frequent of
-    those that clean ones hardly use are tried on a fixed sample of at most ``max_examples`` toxic
-    documents. Null labels are ignored, and a document labelled both ways counts as toxic. Without
+    those with ``min_precision`` of their uses in toxic ones are tried on a fixed sample of at most
+    ``max_examples`` toxic documents. A term weighs the square of that share, so one that clean texts
+    use too must recur to condemn a text. Null labels are ignored, and a document labelled both ways counts as toxic. Without
     documents of both kinds the result is ``start``.
     """
     verdicts = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
@@ -141,10 +144,11 @@ def learn_lexicon(
         )
         families = examples.groupBy("family").agg(F.min("terms").alias("terms"))
         sample = families.orderBy(F.xxhash64("family")).limit(max_examples).collect()
-        # Chance alone puts a term into this many toxic documents, and no others, once in 100 runs.
-        convincing = math.log(100 * max(usage.count(), 1)) / math.log(count / toxic_count)
-    chosen = _choose_terms([Counter(row.terms) for row in sample], convincing)
-    learnt = {term: trust * precision[term] for term, trust in chosen.items()}
+        # Among all the terms, chance alone gives one this much evidence about once in 100 runs.
+        convincing = math.log(100 * max(usage.count(), 1))
+    per_use = {term: _evidence(share, toxic_count / count) for term, share in precision.items()}
+    chosen = _choose_terms([Counter(row.terms) for row in sample], per_use, convincing)
+    learnt = {term: trust * precision[term] ** 2 for term, trust in chosen.items()}
     return Lexicon({**start.terms, **learnt}, start.exceptions)
 
 
@@ -170,23 +174,34 @@ def _term_usage(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _choose_terms(examples: list[Counter], convincing: float) -> dict[str, float]:
-    """How far to trust each term that is worth keeping, trying the most used first.
+def _evidence(precision: float, toxic_share: float) -> float:
+    """The log-likelihood ratio, per use in a toxic document, against the term being neutral."""
+    if precision <= toxic_share:
+        return 0.0
+    against = math.log((1 - precision) / (1 - toxic_share)) if precision < 1 else 0.0
+    return math.log(precision / toxic_share) + (1 - precision) / precision * against
 
-    A term in a ``convincing`` number of examples is trusted fully. A rarer one may be chance, and
-    is kept at half trust only if it explains three examples that no earlier term does.
+
+def _choose_terms(
+    examples: list[Counter], per_use: Mapping[str, float], convincing: float
+) -> dict[str, float]:
+    """How far to trust each term that is worth keeping, trying the best supported first.
+
+    A term with ``convincing`` evidence from three examples or more is trusted fully. Another may be
+    chance, and is kept at half trust only if it explains three that no earlier term does.
     """
-    users, uses = defaultdict(set), Counter()
+    users, evidence = defaultdict(set), defaultdict(float)
     for number, example in enumerate(examples):
-        uses.update(example)
-        for term in example:
+        for term, uses in example.items():
             users[term].add(number)
+            evidence[term] += uses * per_use[term]
     chosen, explained = {}, set()
-    for term in sorted(users, key=lambda term: (-len(users[term]), -uses[term], -len(term), term)):
-        if any(_covers(other, term) or _covers(term, other) for other in chosen):
+    for term in sorted(users, key=lambda term: (-round(evidence[term], 6), -len(term), term)):
+        is_sure = evidence[term] >= convincing
+        if len(users[term] if is_sure else users[term] - explained) < 3:
             continue
-        if len(users[term]) >= convincing or len(users[term] - explained) >= 3:
-            chosen[term] = 1.0 if len(users[term]) >= convincing else 0.5
+        if not any(_covers(other, term) or _covers(term, other) for other in chosen):
+            chosen[term] = 1.0 if is_sure else 0.5
             explained |= users[term]
     return chosen
 
@@ -238,5 +253,5 @@ def _terms_used(candidates: Lexicon, batches: Batches) -> Batches:
             triples = map(b" ".join, zip(words, words[1:], words[2:]))
             families.append(min(map(zlib.crc32, triples), default=zlib.crc32(folded.encode())))
             uses = Counter(term for _, term, _ in _matches(automaton, folded))
-            terms.append(sorted(term for term in uses for _ in range(min(uses[term], 4))))
+            terms.append(sorted(term for term in uses for _ in range(min(uses[term], _COUNTED_USES))))
         yield pa.record_batch({"family": families, "terms": pa.array(terms, pa.list_(pa.string()))})
