@@ -78,10 +78,11 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs`` as many times as the ``plan`` takes it."""
-    copies = plan.where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("_copies"))
-    repeat = F.explode(F.array_repeat(F.lit(0), F.col("_copies")))
-    taken = look_up(docs, copies, ["doc_id"], "inner").withColumn("_copy", repeat)
-    return taken.drop("_copies", "_copy")
+    # A name longer than any of the columns cannot clash with them.
+    spare = "_" * (1 + max(map(len, docs.columns)))
+    copies = plan.where("copies > 0").select("doc_id", F.col("copies").cast("int").alias(spare))
+    repeat = F.explode(F.array_repeat(F.lit(0), F.col(spare)))
+    return look_up(docs, copies, ["doc_id"], "inner").withColumn(spare, repeat).drop(spare)
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:

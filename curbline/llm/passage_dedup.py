@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.arrays import (
@@ -86,7 +86,7 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         found = found.join(words, "doc_id").withColumns(_around("x", "text", settings.min_words))
         aligned = found.drop("words").mapInArrow(partial(_align, settings), _ddl(_PASSAGES))
         length = F.expr("greatest(end - start, source_end - source_start)")
-        return keep(aligned.distinct().withColumn("identity", 1 - F.col("edits") / length))
+        return keep(_outermost(aligned).withColumn("identity", 1 - F.col("edits") / length))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -109,6 +109,14 @@ def _seed_chains(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         return keep(grouped_by(anchors, "doc_id", "x").mapInArrow(partial(_chain, settings), _ddl(_CHAINS)))
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Several chains can grow into one passage. Keep the widest, and of equals the earliest source."""
+    order = ("start", F.desc("end"), "source_id", "source_start", "source_end", "edits")
+    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = passages.withColumn("reached", F.max("end").over(earlier))
+    return reached.where("reached IS NULL OR end > reached").drop("reached")
+
+
 def _around(axis: str, name: str, margin: int) -> dict[str, Column]:
     """The four-byte hashes of the words from ``margin`` before a chain to as many after it."""
     first = F.greatest(F.col(axis)[0] - margin, F.lit(0))

@@ -91,19 +91,22 @@ def score_toxicity(
     threshold: float = THRESHOLD,
     half_score_weight: float = 0.35,
     short_words: int = 1000,
+    innocent_words: int = 500,
 ) -> DataFrame:
     """For each row: ``doc_id``, a ``score`` from 0 to 1, ``predicted``, ``n_words`` and ``n_matches``.
 
     The weights of the matches are added up, each word counting once, and divided by the square root
     of ``1 + n_words / short_words``: one insult condemns a comment but not a book. The score is one
-    half where this density is ``half_score_weight``. Only the text decides.
+    half where this density is ``half_score_weight``. A term of weight w below 1 has innocent uses, so
+    1 - w matches of it in every ``innocent_words`` are free. Only the text decides.
 
     Rows are scored one by one without a shuffle, so null and repeated ids stay as they are. A null
     or empty text scores 0. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), valid_text())
     matched = rows.mapInArrow(
-        partial(_weigh, lexicon), "doc_id long, n_words long, n_matches long, weight double"
+        partial(_weigh, lexicon, innocent_words),
+        "doc_id long, n_words long, n_matches long, weight double",
     )
     density = F.col("weight") / F.sqrt(1 + F.col("n_words") / short_words)
     score = density / (density + half_score_weight)
@@ -221,17 +224,23 @@ def _matches(automaton: ahocorasick.Automaton, folded: str) -> list[tuple[int, s
     return [match for match in found if match[0] not in excepted]
 
 
-def _weigh(lexicon: Lexicon, batches: Batches) -> Batches:
+def _weigh(lexicon: Lexicon, innocent_words: int, batches: Batches) -> Batches:
     automaton = lexicon.automaton()
     for batch in text_slices(batches, "text"):
         words, counts, weights = [], [], []
         for folded in map(fold, batch["text"].to_pylist()):
-            heaviest = defaultdict(float)
-            for position, _, weight in _matches(automaton, folded):
-                heaviest[position] = max(heaviest[position], weight)
+            heaviest = {}
+            for position, term, weight in _matches(automaton, folded):
+                heaviest[position] = max(heaviest.get(position, (0.0, "")), (weight, term))
             words.append(folded.count(" ") + bool(folded))
             counts.append(len(heaviest))
-            weights.append(math.fsum(heaviest.values()))
+            free = words[-1] / innocent_words
+            weights.append(
+                math.fsum(
+                    weight * max(uses - max(1 - weight, 0) * free, 0)
+                    for (weight, _), uses in Counter(heaviest.values()).items()
+                )
+            )
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "n_words": words, "n_matches": counts, "weight": weights}
         )
