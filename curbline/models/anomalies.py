@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.keys import fingerprint
+from curbline.operators.joins import look_up
 from curbline.plans import trips
 from curbline.sources.scratch import materialize_parts
 
@@ -64,7 +65,7 @@ def with_anomaly_score(valid: DataFrame) -> DataFrame:
     scored = placed
     for name, surprises in materialize_parts(_surprises(placed, asked), "signal", names).items():
         keys = [f"{name}_context", f"{name}_band"]
-        scored = scored.join(surprises.toDF(*keys, name), keys, "left")
+        scored = look_up(scored, surprises.toDF(*keys, name), keys, "left")
     worst = F.greatest(*names)
     cause = F.coalesce(*(F.when(F.col(name) == worst, name) for name in names))
     return scored.select(

@@ -12,8 +12,9 @@ from curbline.functions import times
 from curbline.operators.clustering import kmeans
 from curbline.sources.scratch import materialize
 
-_HISTORY_DAYS = 56
 _HORIZON_DAYS = 7
+# A day counts half as much for the usual volume as one that is this much more recent.
+_HALF_LIFE_DAYS = 56
 
 # Days and hours are counted from 1970-01-01, a Thursday; weekdays from Monday as 0.
 _FIRST_WEEKDAY = 3
@@ -30,17 +31,17 @@ _MISSING_DAY = 0.25
 def forecast_week(valid: DataFrame, zones: DataFrame, first_day: date) -> DataFrame:
     """Per zone and hour of the week from ``first_day``: ``forecast_trips`` and ``actual_trips``.
 
-    The forecast uses the eight weeks before that day. It is the city's usual volume for the hour
+    The forecast uses all trips before that day. It is the city's usual volume for the hour
     of the week times the zone's share of it. A zone has few trips in any one hour, so its overall
     share is refined only as far as its counts support: by hour of day, and then by slot, which
     tells that hour on working days (0 to 23) from the same hour on weekends (24 to 47).
     """
     day_one = (first_day - date(1970, 1, 1)).days
-    counts = materialize(_hourly_counts(valid, day_one - _HISTORY_DAYS, day_one + _HORIZON_DAYS))
+    counts = materialize(_hourly_counts(valid, day_one + _HORIZON_DAYS))
     history = counts.where(F.col("hour") < 24 * day_one)
-    city = np.zeros((_HISTORY_DAYS, 24))
-    for hour, total in history.groupBy("hour").sum("trips").collect():
-        city[hour // 24 - day_one + _HISTORY_DAYS, hour % 24] = total
+    totals = dict(history.groupBy("hour").sum("trips").collect())
+    days = np.array(sorted({hour // 24 for hour in totals} | {day_one - 1}))
+    city = np.array([[totals.get(24 * day + hour, 0) for hour in range(24)] for day in days], float)
 
     weekend = F.pmod(times.floor_div("hour", 24) + _FIRST_WEEKDAY, F.lit(7)) >= _SATURDAY
     slot = F.pmod("hour", F.lit(24)) + 24 * weekend.cast("int")
@@ -48,7 +49,7 @@ def forecast_week(valid: DataFrame, zones: DataFrame, first_day: date) -> DataFr
     hours = (
         zones.select("location_id")
         .join(_as_arrays(per_slot, "location_id", slots=48), "location_id", "left")
-        .select("*", F.inline(_calendar(city, day_one)))
+        .select("*", F.inline(_calendar(city, days, day_one)))
     )
     share = F.col("trips") / max(city.sum(), 1.0)
     in_hour = F.expr("per_slot[slot % 24] + per_slot[slot % 24 + 24]")
@@ -76,12 +77,12 @@ def rhythm_clusters(valid: DataFrame, clusters: int = 4) -> DataFrame:
     return kmeans(materialize(profiles), "shares", "trips", clusters).drop("shares")
 
 
-def _hourly_counts(valid: DataFrame, from_day: int, until_day: int) -> DataFrame:
+def _hourly_counts(valid: DataFrame, until_day: int) -> DataFrame:
     hour = times.floor_div(times.epoch_micros("pickup_datetime"), times.HOUR)
     return (
         valid.groupBy(F.col("pu_location_id").alias("location_id"), hour.alias("hour"))
         .agg(F.count("*").alias("trips"))
-        .where(F.col("hour").between(24 * from_day, 24 * until_day - 1))
+        .where(F.col("hour") < 24 * until_day)
     )
 
 
@@ -100,13 +101,20 @@ def _refined(share: Column, zone_trips: Column, city_trips: Column, prior: int)
     return share * (zone_trips + prior) / (share * city_trips + prior)
 
 
-def _calendar(city: np.ndarray, day_one: int) -> Column:
+def _recent_median(totals: np.ndarray, days: np.ndarray) -> float:
+    """The median in which recent days weigh more. It lies between two totals if neither is central."""
+    order = np.argsort(totals)
+    weights = 0.5 ** ((days.max() - days[order]) / _HALF_LIFE_DAYS)
+    return np.interp(weights.sum() / 2, np.cumsum(weights) - weights / 2, totals[order])
+
+
+def _calendar(city: np.ndarray, days: np.ndarray, day_one: int) -> Column:
     """For each hour to forecast, the city's expected ``volume`` and its past trips in such hours.
 
-    ``city`` holds the trips per hour of each day before ``day_one``. A day's volume is the median
-    for its weekday, which absorbs the odd outage.
+    ``city`` holds the trips per hour of the ``days`` before ``day_one``. A day's volume is the
+    median for its weekday, which absorbs the odd outage, with recent days weighing more.
     """
-    weekdays = (np.arange(day_one - len(city), day_one) + _FIRST_WEEKDAY) % 7
+    weekdays = (days + _FIRST_WEEKDAY) % 7
     totals = city.sum(axis=1)
     usual_total = (totals**2).sum() / max(totals.sum(), 1)
     present = totals >= _MISSING_DAY * usual_total
@@ -117,7 +125,8 @@ def _calendar(city: np.ndarray, day_one: int) -> Column:
         weekday = (day + _FIRST_WEEKDAY) % 7
         kind, alike = int(weekday >= _SATURDAY), present & (weekdays == weekday)
         shape = per_kind[kind] + 24 * _WEEKEND_PRIOR * per_hour / max(per_hour.sum(), 1)
-        volumes = np.median(totals[alike if alike.any() else present]) * shape / max(shape.sum(), 1)
+        used = alike if alike.any() else present
+        volumes = _recent_median(totals[used], days[used]) * shape / max(shape.sum(), 1)
         hours += [
             f"struct({24 * day + h}L AS hour, {24 * kind + h} AS slot,"
             f" {volumes[h]:.17g}D AS volume,"

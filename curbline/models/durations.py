@@ -19,7 +19,8 @@ def with_estimated_duration(history: DataFrame, started: DataFrame) -> DataFrame
     model = MedianRegression(
         segment=24 * weekend + F.hour("pickup_datetime"),
         segments=48,
-        features=[Quantity(F.col("trip_distance"), low=0.01, high=150.0, bands=32)],
-        target=Quantity(trips.duration_seconds(), low=1.0, high=6 * 3600.0, bands=96),
+        features=[Quantity(F.col("trip_distance"), bands=3)],
+        target=Quantity(trips.duration_seconds(), bands=7),
+        least=1.0,
     )
     return started.withColumn("estimated_seconds", model.predict(model.fit(history)))

@@ -22,15 +22,14 @@ def with_expected_fare(history: DataFrame, priced: DataFrame) -> DataFrame:
 
 
 def _model() -> MedianRegression:
-    miles = Quantity(F.col("trip_distance"), low=0.01, high=150.0, bands=24)
+    miles = Quantity(F.col("trip_distance"), bands=2)
     # A broken clock must not price a trip, so its minutes are held to between 60 and 2 mph.
-    minutes = F.least(
-        F.greatest(trips.duration_seconds() / 60, miles.clipped()), 10 + 30 * miles.clipped()
-    )
+    minutes = F.least(F.greatest(trips.duration_seconds() / 60, miles.finite), 10 + 30 * miles.finite)
     known_code = F.col("rate_code_id").isin(*range(1, _LAST_RATE_CODE + 1))
     return MedianRegression(
         segment=F.when(known_code, F.col("rate_code_id").cast("int")).otherwise(0),
         segments=_LAST_RATE_CODE + 1,
-        features=[miles, Quantity(minutes, low=0.01, high=300.0, bands=24)],
-        target=Quantity(F.col("fare_amount"), low=0.01, high=1000.0, bands=96),
+        features=[miles, Quantity(minutes, bands=2)],
+        target=Quantity(F.col("fare_amount"), bands=6),
+        least=0.01,
     )

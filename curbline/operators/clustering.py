@@ -2,83 +2,96 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_RESTARTS = 20
-_MAX_ITERATIONS = 100
+
+class NotSettledError(RuntimeError):
+    """The centres were still moving after the allowed number of iterations."""
 
 
 def kmeans(
-    points: DataFrame, vector: str, weight: str, k: int, seed_points: int = 4096, seed: int = 0
+    points: DataFrame,
+    vector: str,
+    weight: str,
+    k: int,
+    *,
+    starts: int = 8,
+    max_iterations: int = 300,
+    seed: int = 0,
 ) -> DataFrame:
     """``points`` with a ``cluster_id`` below ``k``. They are read repeatedly, so materialize them.
 
-    Lloyd's algorithm finds only a local optimum, and many starts are too costly as Spark jobs. So
-    the starts are tried in memory on the ``seed_points`` heaviest distinct vectors, and if there
-    are more, Spark iterates from the best start over all points until the centres rest.
+    Lloyd's algorithm finds only a local optimum, so several k-means++ ``starts`` advance side by
+    side, in one Spark job per iteration over all points, and the best is taken once it rests. Only
+    the centres reach the driver. With fewer than ``k`` distinct vectors there are as many clusters.
     """
-    distinct = points.groupBy(vector).agg(F.sum(weight).alias("weight"))
-    heaviest = distinct.orderBy(F.desc("weight"), vector).limit(seed_points).toArrow()
-    if not heaviest.num_rows:
+    weighted = points.select(F.col(vector).alias("vector"), F.col(weight).alias("weight"))
+    centres = _seeds(weighted, k, starts, seed)
+    if centres is None:
         return points.withColumn("cluster_id", F.lit(0))
-    vectors, weights = np.array(heaviest[vector].to_pylist()), heaviest["weight"].to_numpy()
-    random = np.random.default_rng(seed)
-    tries = (_lloyd(vectors, weights, min(k, len(vectors)), random) for _ in range(_RESTARTS))
-    _, centres = min(tries, key=lambda found: found[0])
-    if heaviest.num_rows == seed_points:
-        centres = _settle(points, vector, weight, centres)
-    return points.withColumn("cluster_id", _nearest(vector, centres))
-
-
-def _lloyd(
-    vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres that one k-means++ start leads to."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None] - centres) ** 2).sum(axis=2)
-
-    def draw(odds: np.ndarray) -> np.ndarray:
-        return vectors[random.choice(len(vectors), p=odds / odds.sum())]
-
-    centres = np.array([draw(weights)])
-    while len(centres) < k:
-        centres = np.vstack([centres, draw(weights * distances(centres).min(axis=1))])
-    for _ in range(_MAX_ITERATIONS):
-        apart = distances(centres)
-        costs, moved = weights * apart.min(axis=1), centres.copy()
-        for cluster in range(k):
-            members = apart.argmin(axis=1) == cluster
-            if members.any():
-                moved[cluster] = np.average(vectors[members], axis=0, weights=weights[members])
-            else:
-                moved[cluster] = draw(costs)
-        if np.array_equal(moved, centres):
-            break
+    for _ in range(max_iterations):
+        moved, costs = _iterate(weighted, centres)
+        # Starts that reach the same optimum differ in their costs only by rounding.
+        best = np.flatnonzero(costs <= costs.min() * (1 + 1e-9))[0]
+        if np.allclose(moved[best], centres[best], rtol=1e-12, atol=1e-12):
+            nearest = _nearest(F.col(vector), _literal(centres)[int(best)])
+            return points.withColumn("cluster_id", nearest.cluster)
         centres = moved
-    return costs.sum(), centres
+    raise NotSettledError(f"k-means did not settle in {max_iterations} iterations")
 
 
-def _settle(points: DataFrame, vector: str, weight: str, centres: np.ndarray) -> np.ndarray:
-    axes = range(centres.shape[1])
-    means = [F.sum(F.col(vector)[axis] * F.col(weight)) / F.sum(weight) for axis in axes]
-    for _ in range(_MAX_ITERATIONS):
-        moved = centres.copy()
-        for cluster, *mean in points.groupBy(_nearest(vector, centres)).agg(*means).collect():
-            moved[cluster] = mean
-        if np.allclose(moved, centres, rtol=0, atol=1e-12):
+def _seeds(points: DataFrame, k: int, starts: int, seed: int) -> np.ndarray | None:
+    """Each start draws a vector by its weight times its squared distance from the centres so far.
+
+    The draw is a race of exponential waiting times, which come from a hash of the vector.
+    """
+    distinct = points.groupBy("vector").agg(F.sum("weight").alias("weight"))
+    centres = np.zeros((starts, 0, 0))
+    for number in range(k):
+        odds = F.col("weight") * F.col("nearest.distance") if number else F.col("weight")
+        lot = F.xxhash64(F.lit(seed), F.lit(number), "start", "vector")
+        time = -F.ln((F.shiftrightunsigned(lot, 11) + 1) / 2**53) / odds
+        racing = _with_nearest(distinct, centres).where(odds > 0)
+        drawn = sorted(racing.groupBy("start").agg(F.min_by("vector", time)).collect())
+        if len(drawn) < starts:
             break
-        centres = moved
-    return centres
+        new = np.array([[vector] for _, vector in drawn])
+        centres = np.concatenate([centres, new], axis=1) if number else new
+    return centres if centres.size else None
+
+
+def _iterate(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each start's centres, moved to the means of their points, and its cost before the move."""
+    values = _with_nearest(points, centres).select(
+        "start", "nearest.*", "weight", F.posexplode("vector").alias("axis", "value")
+    )
+    means = values.groupBy("start", "cluster", "axis").agg(
+        F.expr("sum(weight * value) / sum(weight)"), F.expr("sum(weight * distance)")
+    )
+    moved, costs = centres.copy(), np.zeros(len(centres))
+    for start, cluster, axis, mean, cost in means.collect():
+        moved[start, cluster, axis] = mean
+        costs[start] += cost * (axis == 0)
+    return moved, costs
+
+
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    per_start = points.select("*", F.posexplode(_literal(centres)).alias("start", "centres"))
+    return per_start.withColumn("nearest", _nearest(F.col("vector"), F.col("centres")))
+
+
+def _literal(centres: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
 
 
-def _nearest(vector: str, centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> str:
-        listed = ", ".join(f"{float(value)!r}D" for value in centre)
-        squares = f"zip_with({vector}, array({listed}), (a, b) -> (a - b) * (a - b))"
-        return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+def _nearest(vector: Column, centres: Column) -> Column:
+    def option(centre: Column, cluster: Column) -> Column:
+        squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
 
-    options = (f"struct({distance(c)} AS distance, {i} AS id)" for i, c in enumerate(centres))
-    return F.expr(f"array_min(array({', '.join(options)})).id")
+    return F.array_min(F.transform(centres, option))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import look_up
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import Iterate, materialize
 
 # The most edges that are ever held in one process.
 MAX_EDGES_IN_MEMORY = 200_000
@@ -84,17 +84,12 @@ def _contraction(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return roots_by_chunk
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_local_edges: int = MAX_EDGES_IN_MEMORY,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each ``node`` with its ``weight_out``, ``weight_in`` and converged PageRank ``score``.
 
     ``edges`` holds one row per pair of nodes, with a positive ``weight``. A node without outgoing
-    edges hands its score to all nodes evenly. A graph that is counted and found small is solved in
-    memory, which saves a Spark job per iteration; a larger one is iterated with joins.
+    edges hands its score to all nodes evenly. Each iteration is one join, and only the latest
+    scores are kept.
     """
     edges = materialize(edges.select("src", "dst", "weight"))
     ends = edges.selectExpr(
@@ -104,11 +99,8 @@ def page_rank(
     nodes = ends.groupBy("node").agg(
         F.sum("leaving").alias("weight_out"), F.sum("arriving").alias("weight_in")
     )
-    edge_count = edges.count()
-    if edge_count == 0:
+    if edges.isEmpty():
         return nodes.withColumn("score", F.lit(None).cast("double"))
-    if edge_count <= max_local_edges:
-        return nodes.join(_scores_in_memory(edges, damping, tolerance), "node")
     return _scores_by_joins(edges, materialize(nodes), damping, tolerance)
 
 
@@ -117,25 +109,10 @@ def _iterations(damping: float, tolerance: float) -> range:
     return range(math.ceil(math.log(tolerance / 2) / math.log(damping)))
 
 
-def _scores_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = edges.toArrow()
-    ends = np.concatenate([table["src"].to_numpy(), table["dst"].to_numpy()])
-    nodes, positions = np.unique(ends, return_inverse=True)
-    (src, dst), size = np.split(positions, 2), len(nodes)
-    weight = table["weight"].to_numpy().astype(float)
-    share = weight / np.bincount(src, weight, size)[src]
-    score = np.full(size, 1 / size)
-    for _ in _iterations(damping, tolerance):
-        received = damping * np.bincount(dst, score[src] * share, size)
-        score = received + (1 - received.sum()) / size
-    node = pa.array(nodes, table["src"].type)
-    return edges.sparkSession.createDataFrame(pa.table({"node": node, "score": score}))
-
-
 def _scores_by_joins(
     edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
-    size = nodes.count()
+    size, state = nodes.count(), Iterate()
     scores = nodes.withColumn("score", F.lit(1 / size))
     stranded = nodes.where("weight_out = 0").count() / size
     for _ in _iterations(damping, tolerance):
@@ -159,7 +136,7 @@ def _scores_by_joins(
             F.expr("sum(abs(score - before)) AS change"),
             F.expr("sum(IF(weight_out = 0, score, 0)) AS stranded"),
         )
-        scores = materialize(moved.drop("before", "received"))
+        scores = state.advance(moved.drop("before", "received"))
         stranded = totals.get["stranded"]
         if totals.get["change"] < tolerance:
             break

@@ -1,13 +1,12 @@
 """Median regression per segment, learned in one scan.
 
-Spark reduces the rows to a grid of bands, keeping each cell's size and exact means. The grid has
-a fixed number of cells however many rows there are, and the coefficients are fitted to it.
+Spark reduces the rows to a grid of logarithmic bands, keeping each cell's size and exact means.
+The bands are open-ended, so every row is learned from, yet stay few however many rows there are.
 Minimizing absolute instead of squared errors keeps wild values from bending the fit.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values are summed as whole steps of their range, so the sums do not depend on the row order.
+# Values are summed as whole steps of their band, so the sums do not depend on the row order.
 _STEPS = 2**20
+# Magnitudes beyond this, such as infinity, count as this, so that no product overflows.
+_EXTREME = 1e100
 _ITERATIONS = 40
 
 # A segment leans on the fit to all segments as if that were a few rows of its own, which are
@@ -27,54 +28,54 @@ _PRIOR_POINTS = 64
 
 @dataclass(frozen=True)
 class Quantity:
-    """A positive value whose believable range is cut into ``bands`` of equal relative width."""
+    """A positive value, whose every doubling is cut into ``bands`` of equal relative width."""
 
     value: Column
-    low: float
-    high: float
     bands: int
 
     @property
-    def believable(self) -> Column:
-        return self.value.between(self.low, self.high)
-
-    def clipped(self, value: Column | None = None) -> Column:
-        value = self.value if value is None else value
-        return F.least(F.greatest(value, F.lit(self.low)), F.lit(self.high))
+    def finite(self) -> Column:
+        return F.least(F.greatest(self.value, F.lit(1 / _EXTREME)), F.lit(_EXTREME))
 
     @property
     def band(self) -> Column:
-        return F.floor(F.ln(self.value / self.low) * (self.bands / math.log(self.high / self.low)))
+        return F.floor(F.log2(self.finite) * self.bands)
+
+    @property
+    def steps(self) -> Column:
+        return F.rint(self.finite / F.pow(2.0, self.band / self.bands) * _STEPS).cast("bigint")
 
 
 @dataclass(frozen=True)
 class MedianRegression:
     """``target`` as a weighted sum of each feature and its square root, in each of the segments.
 
-    ``segment`` is a whole number below ``segments``. Only rows whose values are all believable
-    are learned from, but every row gets a prediction within the target's range.
+    ``segment`` is a whole number below ``segments``. All rows with a positive target are learned
+    from, in whatever units, and every row gets a finite prediction of at least ``least``.
     """
 
     segment: Column
     segments: int
     features: Sequence[Quantity]
     target: Quantity
+    least: float
 
     def fit(self, rows: DataFrame) -> np.ndarray:
-        """One row of coefficients per segment."""
+        """One row of coefficients per segment, all zero if there is nothing to learn from."""
         segment, size, means = self._grid(rows)
-        design, target = _terms(means[:, :-1]), means[:, -1]
+        table = np.column_stack([_terms(means[:, :-1]), means[:, -1]])
         if not len(size):
-            guess = np.zeros(design.shape[1])
-            guess[0] = math.sqrt(self.target.low * self.target.high)
-            return np.tile(guess, (self.segments, 1))
+            return np.zeros((self.segments, table.shape[1] - 1))
+        units = np.array([_weighted_median(column, size) for column in table.T])
+        table = table / units
         # Cells far out in the features would otherwise have the leverage to tilt the whole fit.
-        scale = np.linalg.norm(design / np.average(design, axis=0, weights=size), axis=1)
-        weight, floor = size / scale, 0.005 * np.average(target, weights=size)
+        table /= np.linalg.norm(table[:, :-1], axis=1, keepdims=True)
+        design, target, weight = table[:, :-1], table[:, -1], size
+        floor = 0.005 * _weighted_median(target, size)
         pooled = _least_absolute(design, target, weight, floor)
         spread = (np.arange(_PRIOR_POINTS) + 0.5) / _PRIOR_POINTS * size.sum()
         typical = np.searchsorted(np.cumsum(size), spread)
-        prior_weight = _PRIOR_ROWS / _PRIOR_POINTS / scale[typical]
+        prior_weight = np.full(_PRIOR_POINTS, _PRIOR_ROWS / _PRIOR_POINTS)
 
         def fit_segment(own: np.ndarray) -> np.ndarray:
             """Shift and stretch the pooled curve to a segment, then refine it where its rows can.
@@ -90,36 +91,37 @@ class MedianRegression:
                 curve = basis @ _least_absolute(points @ basis, wanted, weights, floor)
             return curve
 
-        return np.array([fit_segment(segment == number) for number in range(self.segments)])
+        curves = np.array([fit_segment(segment == number) for number in range(self.segments)])
+        return curves * units[-1] / units[:-1]
 
     def predict(self, coefficients: np.ndarray) -> Column:
-        values = [feature.clipped() for feature in self.features]
+        values = [feature.finite for feature in self.features]
         terms = [F.lit(1.0), *values, *map(F.sqrt, values)]
         total = F.lit(0.0)
         for term, per_segment in zip(terms, coefficients.T):
             listed = ", ".join(f"{float(value)!r}D" for value in per_segment)
             total = total + term * F.get(F.expr(f"array({listed})"), self.segment.cast("int"))
-        return self.target.clipped(total)
+        return F.greatest(total, F.lit(self.least))
 
     def _grid(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         quantities = [*self.features, self.target]
-        for quantity in quantities:
-            rows = rows.where(quantity.believable)
+        rows = rows.where(self.target.value > 0)
         keys = [self.segment, *(quantity.band for quantity in quantities)]
         cells = rows.groupBy(*(key.alias(f"key_{i}") for i, key in enumerate(keys))).agg(
-            F.count("*").alias("size"),
-            *(
-                F.sum(F.rint(quantity.value * (_STEPS / quantity.high)).cast("bigint"))
-                for quantity in quantities
-            ),
+            F.count("*").alias("size"), *(F.sum(quantity.steps) for quantity in quantities)
         )
         grid = np.column_stack([column.to_numpy() for column in cells.toArrow().columns])
         grid = grid[np.lexsort(grid.T)].astype(float)
         size, steps = grid[:, len(keys)], grid[:, len(keys) + 1 :]
-        step = np.array([quantity.high / _STEPS for quantity in quantities])
+        step = 2 ** (grid[:, 1 : len(keys)] / [quantity.bands for quantity in quantities]) / _STEPS
         return grid[:, 0], size, steps * step / size[:, None]
 
 
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order[np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]]
+
+
 def _terms(features: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), features, np.sqrt(features)])
 

@@ -47,6 +47,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Iterate:
+    """The state of a loop, materialized in each round. The round before is then removed."""
+
+    def __init__(self):
+        self._folder: NewFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        before, self._folder = self._folder, NewFolder(spark, scratch_path(spark))
+        rows.write.parquet(self._folder.path)
+        if before is not None:
+            before.remove()
+        return spark.read.schema(rows.schema).parquet(self._folder.path)
+
+
 def materialize_parts(rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, DataFrame]:
     """Like ``materialize``, but the rows for each value of ``column`` are a table of their own."""
     spark, rest = rows.sparkSession, rows.drop(column)

@@ -69,12 +69,11 @@ def test_proximity_groups(spark, spread, edges_per_task):
     assert rows_of(found) == sorted((point, group, sizes[group]) for point, group in groups.items())
 
 
-@pytest.mark.parametrize("max_local_edges", [graph.MAX_EDGES_IN_MEMORY, 0])
-def test_page_rank_with_loops_dead_ends_and_sources(spark, max_local_edges):
+def test_page_rank_with_loops_dead_ends_and_sources(spark):
     weights = {(1, 1): 5, (1, 2): 3, (2, 1): 4, (2, 3): 1, (-7, 2): 2, (1, 3): 9}
     rows = [(*pair, weight) for pair, weight in weights.items()]
     edges = tuples(spark, rows, "src bigint, dst bigint, weight bigint")
-    found = records(graph.page_rank(edges, tolerance=1e-8, max_local_edges=max_local_edges))
+    found = records(graph.page_rank(edges, tolerance=1e-8))
     assert {row["node"]: row["score"] for row in found} == pytest.approx(exact_page_rank(weights))
     flows = {row["node"]: (row["weight_out"], row["weight_in"]) for row in found}
     assert flows == {1: (17, 9), 2: (5, 5), 3: (0, 10), -7: (2, 0)}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.models import anomalies, demand, durations, fares
-from curbline.operators.clustering import kmeans
+from curbline.operators.clustering import NotSettledError, kmeans
 from curbline.plans import trips
 from curbline.queries import estimates
 from curbline.queries.inputs import LAST_WEEK_START, MONTH, NEXT_MONTH, ZONES, Inputs
@@ -58,6 +58,25 @@ def test_durations_of_the_next_month(spark, data_root, scale):
     assert np.median(abs(actual - estimate)[actual > 0]) <= 0.4 * baseline
 
 
+@pytest.mark.parametrize("factor", [0.1, 1000.0])
+def test_the_fare_model_does_as_well_in_another_currency(spark, data_root, factor):
+    inputs = Inputs(spark, str(data_root / "sf0.001"))
+
+    def typical_error(scale: float) -> float:
+        history = inputs.valid().withColumn("fare_amount", F.col("fare_amount") * scale)
+        priced = fares.with_expected_fare(history, inputs.valid(NEXT_MONTH)).toArrow()
+        return np.nanmedian(abs(values(priced, "fare_amount") - values(priced, "expected_fare") / scale))
+
+    assert typical_error(factor) == pytest.approx(typical_error(1.0), abs=0.05)
+
+
+def test_long_journeys_are_learned_from_and_not_clipped(spark):
+    history = trips.valid(frame(spark, [ride(miles, 2 * miles) for miles in range(200, 900, 5)]))
+    asked = trips.valid(frame(spark, [ride(800, 1600)]))
+    found = durations.with_estimated_duration(history, fares.with_expected_fare(history, asked))
+    assert rows_of(found.select("expected_fare", "estimated_seconds")) == [pytest.approx((2403, 96_000), rel=0.01)]
+
+
 def test_wild_rows_do_not_bend_the_fare_model(spark):
     chance = random.Random(1)
     miles = [chance.uniform(0.5, 15) for _ in range(1500)]
@@ -113,15 +132,16 @@ def test_the_forecast_cannot_see_its_own_week(spark, awkward_folder):
     past = inputs.valid(MONTH).where(F.to_date("pickup_datetime") < F.lit(LAST_WEEK_START))
     with_future, without = (
         demand.forecast_week(rows, inputs.read(ZONES), LAST_WEEK_START).drop("actual_trips")
-        for rows in (inputs.valid(MONTH), past.where("year(date(pickup_datetime)) = 2023"))
+        for rows in (inputs.valid(MONTH), past)
     )
     assert rows_of(with_future) == rows_of(without)
 
 
-def test_a_steady_zone_is_forecast_to_stay_steady(spark):
+@pytest.mark.parametrize("first_day", [date(2023, 1, 22), date(2023, 6, 4)])
+def test_a_steady_zone_is_forecast_to_stay_steady(spark, first_day):
     rows = [ride(1, 5, {"days": day, "hours": 8}) for day in range(21) for _ in range(10)]
     zones = tuples(spark, [(100,), (7,)], "location_id bigint")
-    forecast = demand.forecast_week(trips.valid(frame(spark, rows)), zones, date(2023, 1, 22))
+    forecast = demand.forecast_week(trips.valid(frame(spark, rows)), zones, first_day)
     busy = forecast.where("forecast_trips > 0.001").selectExpr(
         "location_id", "hour(hour_start)", "forecast_trips"
     )
@@ -148,16 +168,22 @@ def test_each_zone_lies_nearest_to_its_own_cluster(spark, data_root):
     assert_settled(counts.to_numpy() / totals[:, None], totals, found.cluster_id.to_numpy(), 4)
 
 
-@pytest.mark.parametrize("distinct, seed_points, k", [(200, 10, 4), (4, 4096, 4), (2, 4096, 2)])
-def test_kmeans_on_many_points_and_on_very_few(spark, distinct, seed_points, k):
+@pytest.mark.parametrize("distinct, k", [(200, 4), (5000, 4), (4, 4), (2, 2)])
+def test_kmeans_on_many_points_and_on_very_few(spark, distinct, k):
     chance = random.Random(2)
     places = [[n % 4 + chance.gauss(0, 0.3), chance.gauss(0, 0.3)] for n in range(distinct)]
     rows = [(place, chance.randint(1, 99)) for place in places * 2]
     points = tuples(spark, rows, "v array<double>, w bigint")
-    found = kmeans(points, "v", "w", 4, seed_points).toPandas()
+    found = kmeans(points, "v", "w", 4).toPandas()
     assert_settled(np.stack(found.v), found.w.to_numpy(), found.cluster_id.to_numpy(), k)
 
 
+def test_kmeans_says_so_if_it_does_not_settle(spark):
+    points = spark.range(500).selectExpr("array(sqrt(id)) AS v", "1 AS w")
+    with pytest.raises(NotSettledError):
+        kmeans(points, "v", "w", 4, max_iterations=1)
+
+
 def test_planted_faults_score_highest_and_name_their_cause(spark):
     chance = random.Random(3)
     routes = {1: 1.0, 2: 4.0, 3: 12.0}
