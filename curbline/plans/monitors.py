@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,26 +46,27 @@ def reporting_gaps(labelled: DataFrame, longer_than: int = times.HOUR) -> DataFr
     return timeline.silent_gaps(reported, ["vendor_id"], "pickup_datetime", longer_than)
 
 
-def daily_volumes(labelled: DataFrame, month: date, tolerance: float = 0.15) -> DataFrame:
-    """Each vendor's valid trips on every day of a month, beside the median for that weekday.
+def daily_volumes(labelled: DataFrame, tolerance: float = 0.15) -> DataFrame:
+    """Each vendor's valid trips on every day of its months, beside the month's weekday median.
 
     A day without trips counts as 0. A day is ``unusual`` if it is off by more than ``tolerance``
     of the median and also by more than chance explains, taken as four square roots of it.
     """
-    first = F.lit(month.replace(day=1))
+    first = F.col("month")
     counts = (
         labelled.where("vendor_id IS NOT NULL")
         .groupBy("vendor_id", trips.pickup_date(labelled))
         .agg(F.count_if(trips.is_valid()).alias("trips"))
-        .where(F.trunc("pickup_date", "month") == first)
+        .where("pickup_date IS NOT NULL")
     )
     days = (
-        counts.groupBy("vendor_id")
+        counts.groupBy("vendor_id", F.trunc("pickup_date", "month").alias("month"))
         .agg(F.expr("map_from_entries(collect_list(struct(pickup_date, trips))) AS per_day"))
         .withColumn("pickup_date", F.explode(F.sequence(first, F.last_day(first))))
         .selectExpr("vendor_id", "pickup_date", "coalesce(per_day[pickup_date], 0) AS trips")
     )
-    usual = F.median("trips").over(Window.partitionBy("vendor_id", F.weekday("pickup_date")))
+    alike = Window.partitionBy("vendor_id", F.trunc("pickup_date", "month"), F.weekday("pickup_date"))
+    usual = F.median("trips").over(alike)
     allowed = f"greatest({tolerance} * usual_trips, 4 * sqrt(usual_trips), 4)"
     return days.withColumn("usual_trips", usual).withColumn(
         "unusual", F.expr(f"abs(trips - usual_trips) > {allowed}")

@@ -109,7 +109,7 @@ def detect_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's valid trips per day, marked where they are far from those of like weekdays."""
-    return monitors.daily_volumes(Inputs(spark, folder).labelled(), MONTH_START)
+    return monitors.daily_volumes(Inputs(spark, folder).labelled())
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:

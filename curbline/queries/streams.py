@@ -67,9 +67,9 @@ def stream_batch_completion(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_close_hours_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each pickup hour's totals a day after it ends, and count what came too late."""
-    runner, feed = _runner(spark), Inputs(spark, folder).follow(FEED, FEED_SCHEMA)
+    runner = _runner(spark)
     closer = HourCloser(runner.warehouse)
-    wait_for(closer.start(runner, feed))
+    wait_for(closer.start(runner, Inputs(spark, folder).path(FEED)))
     return closer.summary()
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark refuses nanosecond times unless it may read them as counts, as the raw layer holds them.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Run a stage without whole-stage code if the JVM would only interpret that code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let jobs and micro-batches reuse each other's generated code instead of compiling it anew.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -12,18 +13,21 @@ _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """Every row and column of a Parquet file or folder, under the file's own schema.
+    """Every row and column of a Parquet file, or of all files in a folder.
 
-    Spark refuses nanosecond times by default. On meeting them this switches the session to reading
-    them as epoch counts, which loses nothing and is the raw layer's encoding anyway.
+    A column that only some files have is null in the rows of the others. Nanosecond times are read
+    as epoch counts, as the raw layer holds them. ``build_session`` allows that from the start; any
+    other session is switched to it, for good, when such a file is met.
     """
     try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if "TIMESTAMP(NANOS" not in str(error):
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            raise ValueError(f"the files in {path} give one column different types") from error
+        if "TIMESTAMP(NANOS" not in str(error) or spark.conf.get(_NANOS_AS_LONG) == "true":
             raise
     spark.conf.set(_NANOS_AS_LONG, "true")
-    return spark.read.parquet(path)
+    return read_file(spark, path)
 
 
 def follow_files(
@@ -32,18 +36,18 @@ def follow_files(
     schema: T.StructType,
     *,
     files_per_batch: int | None = None,
-    bytes_per_batch: int = 64 * 2**30,
+    bytes_per_batch: int | None = 64 * 2**30,
 ) -> DataFrame:
     """A stream of the Parquet files that land in ``path``, which may also be a single file.
 
     A backlog is worked off in micro-batches of ``files_per_batch`` files if that is given, and
-    otherwise of about ``bytes_per_batch``.
+    otherwise of about ``bytes_per_batch``. With neither, a micro-batch takes all that has landed.
     """
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
+    elif bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(_as_pattern(path) if Folder(spark, path).is_file() else path)
 

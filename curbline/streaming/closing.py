@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.functions import times
 from curbline.operators.versions import latest_per_key
 from curbline.plans import trips
-from curbline.plans.feed import DELIVERY_ORDER, LATE_AFTER
+from curbline.plans.feed import DELIVERY_ORDER, FEED_SCHEMA, LATE_AFTER
+from curbline.sources.files import follow_files
 from curbline.sources.literals import small_frame
 from curbline.sources.warehouse import Warehouse
 from curbline.streaming.running import MICRO_BATCH, Runner, first_arrivals, per_micro_batch
@@ -42,7 +43,12 @@ class HourCloser:
         self.accepted = warehouse.table("monitoring.accepted_deliveries")
         self.clock = warehouse.table("monitoring.feed_clock")
 
-    def start(self, runner: Runner, feed: DataFrame) -> StreamingQuery:
+    def start(self, runner: Runner, path: str) -> StreamingQuery:
+        """Follow the feed's files at ``path``. Each micro-batch takes all that have landed.
+
+        If a backlog were cut, its first part could close hours whose deliveries wait in the rest.
+        """
+        feed = follow_files(runner.warehouse.spark, path, FEED_SCHEMA, bytes_per_batch=None)
         deliveries = trips.labelled(feed, carry=DELIVERY_ORDER).select(
             *DELIVERY_ORDER,
             "trip_id",

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from curbline import BuildError, Warehouse
+from curbline import BuildError, Table, Warehouse
 from curbline.functions import times
 from curbline.jobs.bronze import Bronze
 from curbline.plans.feed import FEED_SCHEMA, NOTICE_SCHEMA
@@ -132,7 +132,7 @@ def test_batches_complete_whichever_side_comes_first(site):
 
 def test_every_delivery_is_accepted_or_set_aside(site):
     closer = HourCloser(site.warehouse)
-    site.run_through(lambda runner: [closer.start(runner, site.follow(FEED))])
+    site.run_through(lambda runner: [closer.start(runner, str(site.root / FEED))])
     accepted = closer.accepted.read().select("delivery_id").distinct()
     handled = accepted.union(closer.set_aside.read().select("delivery_id"))
     distinct = expected("stream_dedupe_deliveries", site.inputs)["delivery_id"].to_pylist()
@@ -170,8 +170,7 @@ def test_a_closed_hour_never_changes(spark, warehouse, tmp_path):
 
     def deliver(name: str, *rows: dict) -> None:
         write(tmp_path / "feed" / f"{name}.parquet", rows, building.FEED)
-        feed = follow_files(spark, str(tmp_path / "feed"), FEED_SCHEMA)
-        wait_for(closer.start(Runner(warehouse), feed))
+        wait_for(closer.start(Runner(warehouse), str(tmp_path / "feed")))
 
     def other(minute: int, **changes) -> dict:
         return trip(pickup_datetime=at(minutes=minute), **changes)
@@ -201,6 +200,37 @@ def test_a_closed_hour_never_changes(spark, warehouse, tmp_path):
     ]
 
 
+def test_a_landed_backlog_is_read_in_full_before_any_hour_closes(warehouse, tmp_path):
+    later = delivery(2, at(days=9), trip(pickup_datetime=at(days=9)))
+    write(tmp_path / "feed" / "a.parquet", [later], building.FEED)
+    write(tmp_path / "feed" / "b.parquet", [delivery(1, at(hours=1), trip())], building.FEED)
+    closer = HourCloser(warehouse)
+    stream = closer.start(Runner(warehouse), str(tmp_path / "feed"))
+    wait_for(stream)
+    assert column(closer.published.read(), "trips") == [1]
+    assert closer.clock.partitions() == ["0"]
+
+
+def test_a_late_micro_batch_reads_only_the_shelves_of_its_batches(warehouse, tmp_path, monkeypatch):
+    read, sizes = Table.read, []
+
+    def counting(table: Table, partitions=None):
+        rows = read(table, partitions)
+        if table.name == "batch_ledger":
+            sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Table, "read", counting)
+    (tmp_path / "notices").mkdir()
+    for part in range(3):
+        rows = [delivery(n, at(), trip(), batch_id=n) for n in range(1000 * part, 1000 * part + 1000, 20)]
+        write(tmp_path / "feed" / f"{part}.parquet", rows, building.FEED)
+    feed = follow_files(warehouse.spark, str(tmp_path / "feed"), FEED_SCHEMA, files_per_batch=1)
+    notices = follow_files(warehouse.spark, str(tmp_path / "notices"), NOTICE_SCHEMA)
+    wait_for(deliveries.complete_batches(Runner(warehouse), feed, notices))
+    assert sizes == [50, 50, 50]
+
+
 def test_an_oversized_trip_stops_the_split_and_its_sibling_stream(spark, warehouse, tmp_path):
     write(tmp_path / "files" / "a.parquet", [trip(), trip(fare_amount=1e8)])
     files, bronze = follow_files(spark, str(tmp_path / "files"), FILE_SCHEMA), Bronze(warehouse)
