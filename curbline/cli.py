@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from curbline.jobs import checking, incremental, marts
 from curbline.jobs.bronze import BRONZE_CHECKS, BRONZE_LAYER, Bronze
-from curbline.jobs.load import LoadError, load_file, raw_table
+from curbline.jobs.load import RAW_LAYER, LoadError, load_file
 from curbline.jobs.refresh import Refresh
 from curbline.operators.checks import declare
 from curbline.plans import trips
@@ -65,9 +65,9 @@ class Commands:
         print(f"read {report.rows_read} rows, loaded {report.rows_loaded}")
 
     def bronze(self) -> None:
-        """Rebuild the staged, clean and rejected tables from a raw table."""
+        """Rebuild the staged, clean and rejected tables from a raw table or any catalog table."""
         bronze = self._bronze()
-        bronze.build(raw_table(bronze.warehouse, self.options.table).read())
+        bronze.build(bronze.warehouse.read(self.options.table, RAW_LAYER))
         bronze.sizes().show(truncate=False)
 
     def check(self) -> checking.CheckReport:
@@ -88,18 +88,20 @@ class Commands:
 
     def append(self) -> None:
         """Add a file's new trips to the bronze tables and the daily totals."""
-        bronze, source = self._bronze(), self._read(self.options.file)
+        bronze, source = self._bronze(), self._incoming(self.options.file)
         print(f"appended {incremental.append_new_trips(bronze.staged, source).count()} rows")
-        incremental.pass_on(bronze, incremental.dates_of(source))
+        incremental.pass_on(bronze, incremental.dates_of(source), self.options.quarantine)
 
     def merge(self) -> None:
         """Apply late trips and corrections to the bronze tables and the daily totals."""
-        bronze, feed = self._bronze(), self._read(self.options.feed)
-        incremental.pass_on(bronze, incremental.merge_deliveries(bronze.staged, feed))
+        bronze, feed = self._bronze(), self._incoming(self.options.feed)
+        dates = incremental.merge_deliveries(bronze.staged, feed)
+        incremental.pass_on(bronze, dates, self.options.quarantine)
 
     def replay(self) -> None:
         """Move only the rejected trips that the feed has mended to the clean table."""
-        mended = incremental.replay_rejected(self._bronze(), self._read(self.options.feed))
+        feed = self._read(self.options.feed)
+        mended = incremental.replay_rejected(self._bronze(), feed, self.options.quarantine)
         print(f"moved {mended.count()} trips")
 
     def backfill(self) -> None:
@@ -137,7 +139,7 @@ class Commands:
             deliveries.upsert_trips(runner, feed),
             deliveries.watch_feed_health(runner, feed),
             deliveries.complete_batches(runner, feed, notices),
-            HourCloser(runner.warehouse).start(runner, feed),
+            HourCloser(runner.warehouse).start(runner, self.options.feed),
         )
 
     def superseded(self) -> None:
@@ -165,6 +167,12 @@ class Commands:
     def _read(self, path: str) -> DataFrame:
         return read_file(self.spark, path)
 
+    def _incoming(self, path: str) -> DataFrame:
+        rows = self._read(path)
+        if not self.options.quarantine:
+            incremental.require_castable(rows)
+        return rows
+
     def _follow(self, path: str, schema: T.StructType) -> DataFrame:
         return follow_files(self.spark, path, schema)
 
@@ -177,7 +185,7 @@ _ARGUMENTS = {
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of %(choices)s"},
     "--warehouse": {"required": True, "help": "the root folder of the tables"},
     "--layer": {"default": BRONZE_LAYER, "help": "the layer of the bronze tables"},
-    "--table": {"default": trips.RAW_TABLE, "help": "the name of the raw table"},
+    "--table": {"default": trips.RAW_TABLE, "help": "a raw table, or layer.table"},
     "--run-id": {"help": "the id of a stopped run to resume, or of a new one"},
     "--stop-after": {"metavar": "TABLE", "help": "build no table after this one"},
     "--quarantine": {"action": "store_true", "help": "set oversized trips aside"},
@@ -197,9 +205,9 @@ _COMMANDS: dict[Callable, str] = {
     Commands.check: "--warehouse --layer --checks",
     Commands.dedupe: "--warehouse --layer",
     Commands.log_run: "name --warehouse --layer",
-    Commands.append: "file --warehouse --layer",
-    Commands.merge: "feed --warehouse --layer",
-    Commands.replay: "feed --warehouse --layer",
+    Commands.append: "file --warehouse --layer --quarantine",
+    Commands.merge: "feed --warehouse --layer --quarantine",
+    Commands.replay: "feed --warehouse --layer --quarantine",
     Commands.backfill: "name file --warehouse",
     Commands.versions: "feed --warehouse",
     Commands.marts: "--warehouse --layer --zones --codes --only",

@@ -57,6 +57,8 @@ class Bronze:
     def build_clean(self, stamp: str | None = None) -> None:
         """Fails if a valid trip holds a value that is too large for its clean type."""
         self.clean.replace(trips.clean(self.staged.read()), stamp=stamp)
+        if self.quarantine.exists():
+            self.quarantine.replace(self.quarantine.read().limit(0), stamp=stamp)
 
     def build_rejected(self, stamp: str | None = None) -> None:
         self.rejected.replace(trips.rejected(self.staged.read()), stamp=stamp)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.operators.columns import encode_raw
@@ -42,13 +42,18 @@ def load_file(
     """Replace a raw table by the file at ``path``: all its rows and columns, under its own names.
 
     Times are stored as epoch nanoseconds and NaN as null. Rows are counted as they are written,
-    and again in the stored table. A load that fails raises an error.
+    and again in the stored files before those become the table. A load that fails raises an error
+    and leaves the table as it was.
     """
     target, read = raw_table(warehouse, table), Observation()
     landed = read_file(warehouse.spark, path).observe(read, F.count("*").alias("rows"))
-    target.replace(encode_raw(landed), stamp=stamp)
-    report = LoadReport(rows_read=read.get["rows"], rows_loaded=target.read().count())
+
+    def verify(stored: DataFrame) -> None:
+        report = LoadReport(rows_read=read.get["rows"], rows_loaded=stored.count())
+        if not report.counts_match:
+            raise LoadError(f"{target} does not match {path}: {report}")
+
+    target.replace(encode_raw(landed), stamp=stamp, verify=verify)
+    report = LoadReport(rows_read=read.get["rows"], rows_loaded=read.get["rows"])
     log.info("loaded %s into %s: %s", path, target, report)
-    if not report.counts_match:
-        raise LoadError(f"{target} does not match {path}: {report}")
     return report

@@ -180,6 +180,11 @@ def split_uncastable(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def is_oversized(staged: DataFrame) -> Column:
+    """Whether a staged row is a valid trip that does not fit the clean types."""
+    return is_valid() & F.greatest(*columns.overflow_tests(staged, CLEAN_TYPES).values())
+
+
 def trip_id(trips: DataFrame) -> Column:
     """The key of standardized trips: the same whether their times are timestamps or counts."""
     parts = [

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions import casts, times
+from curbline.functions.names import text_literal
 from curbline.functions.rules import first_failure
 from curbline.operators import columns
 from curbline.plans import trips
 from curbline.queries.inputs import EARLIER_LOAD, MONTH, NEXT_MONTH, Inputs
+from curbline.sources.folders import Folder
+from curbline.sources.scratch import scratch_path
 from curbline.sources.warehouse import Warehouse
 
 
@@ -24,10 +29,17 @@ def encode_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
-    """An earlier load, adopted as a table and read by its qualified name."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.table(trips.RAW_TABLE, "raw").adopt(Inputs(spark, folder).path(EARLIER_LOAD))
-    return warehouse.table(f"raw.{trips.RAW_TABLE}").read()
+    """An earlier load, entered in the catalog as someone else's table and read by that name."""
+    schema, path = f"scan_{uuid.uuid4().hex}", Inputs(spark, folder).path(EARLIER_LOAD)
+    name = f"{schema}.{trips.RAW_TABLE}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION {text_literal(scratch_path(spark))}")
+    try:
+        location = text_literal(Folder(spark, path).path)
+        spark.sql(f"CREATE EXTERNAL TABLE {name} USING parquet LOCATION {location}")
+        return Warehouse.scratch(spark).read(name).select("*")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP SCHEMA {schema}")
 
 
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:

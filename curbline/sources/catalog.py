@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from curbline.functions.names import quoted, text_literal
+from curbline.sources import descriptions
 
 
 def is_managed(spark: SparkSession, layer: str, name: str) -> bool:
@@ -34,12 +36,16 @@ def register(
         raise ValueError(f"{layer}.{name} is not an external table")
     table, location = f"{quoted(layer)}.{quoted(name)}", text_literal(path)
     columns = [(f.name, f.dataType.simpleString(), f.name == partition_by) for f in schema]
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}{_comment(descriptions.LAYERS, layer)}")
     if spark.catalog.tableExists(table) and _can_follow(spark, table, columns, path):
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
     else:
-        declared = ", ".join(f"{quoted(column)} {kind}" for column, kind, _ in columns)
+        declared = ", ".join(
+            f"{quoted(column)} {kind}{_comment(descriptions.COLUMNS, column)}"
+            for column, kind, _ in columns
+        )
         split = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        split += _comment(descriptions.TABLES, name)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet {split} LOCATION {location}")
     if partition_by:
@@ -47,6 +53,37 @@ def register(
     spark.catalog.refreshTable(table)
 
 
+def lies_at(spark: SparkSession, layer: str, name: str, path: str) -> bool:
+    """Whether the catalog has this table, and has it at ``path``."""
+    table = f"{quoted(layer)}.{quoted(name)}"
+    return spark.catalog.tableExists(table) and _location(spark, table) == path
+
+
+def change_partitions(
+    spark: SparkSession, layer: str, name: str, column: str, filled: Collection, emptied: Collection
+) -> None:
+    """Tell the catalog of the partitions that one change touched, without a look at the others."""
+    table = f"{quoted(layer)}.{quoted(name)}"
+
+    def named(values: Collection) -> list[str]:
+        texts = ("NULL" if value is None else text_literal(value) for value in values)
+        return [f"PARTITION ({quoted(column)} = {text})" for text in texts]
+
+    if filled:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(named(filled))}")
+    if emptied:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(named(emptied))}")
+    spark.catalog.refreshTable(table)
+
+
+def _comment(described: Mapping[str, str], name: str) -> str:
+    return f" COMMENT {text_literal(described[name])}" if name in described else ""
+
+
+def _location(spark: SparkSession, table: str) -> str | None:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0]).get("location")
+
+
 def _can_follow(spark: SparkSession, table: str, columns: list[tuple], path: str) -> bool:
     """Whether the entry has these columns, and no partitions that lie outside ``path``."""
     known = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(table)]
@@ -54,5 +91,4 @@ def _can_follow(spark: SparkSession, table: str, columns: list[tuple], path: str
         return False
     if not any(is_partition for _, _, is_partition in known):
         return True
-    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-    return described["location"] == path
+    return _location(spark, table) == path

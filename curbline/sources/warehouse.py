@@ -14,7 +14,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -36,6 +36,8 @@ _DESCRIPTOR = "_table.json"
 _SUPERSEDED = "_superseded"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SALTS = 8
+# Up to this many partitions are looked for by name, which saves listing all the others.
+_FEW_PARTITIONS = 16
 
 
 class BuildError(RuntimeError):
@@ -91,6 +93,13 @@ class Warehouse:
         layer = (layer or "").strip() or self.default_layer
         return Table(self, _identifier(layer), _identifier(name))
 
+    def read(self, name: str, layer: str | None = None) -> DataFrame:
+        """The rows of a table of this warehouse, or else of the catalog's table of that name."""
+        table = self.table(name, layer)
+        if not table.exists() and self.spark.catalog.tableExists(str(table)):
+            return self.spark.table(str(table))
+        return table.read()
+
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job keeps its progress: beside the tables that it writes."""
         return f"{self.root}/_checkpoints/{_identifier(stream)}"
@@ -140,6 +149,12 @@ class Table:
         names = _partitions_in(build.folder, build.partition_by, partitions).values()
         return reader.option("basePath", build.path).parquet(*(f"{build.path}/{n}" for n in names))
 
+    def read_files(self, files: Collection[tuple]) -> DataFrame:
+        """The rows of some files, each given as (partition value, file name)."""
+        build = self.require()
+        reader = self.spark.read.schema(build.schema).option("basePath", build.path)
+        return reader.parquet(*(f"{build.path}/{name}" for name in _file_names(build, files)))
+
     def partitions(self) -> list[str | None]:
         """The values that the table has a partition for, as text."""
         build = self.require()
@@ -154,11 +169,21 @@ class Table:
         return [*earlier, *(f"{replaced.path}/{name}" for name in replaced.names())]
 
     def replace(
-        self, rows: DataFrame, *, partition_by: str | None = None, stamp: str | None = None
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: str | None = None,
+        stamp: str | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Make ``rows`` the whole table, schema included, all at once or not at all."""
+        """Make ``rows`` the whole table, schema included, all at once or not at all.
+
+        ``verify`` gets the rows as they were stored, and may raise to keep them from being published.
+        """
         folder = self._new_build_folder()
         self._write(clustered(rows, partition_by), partition_by, folder)
+        if verify is not None:
+            verify(self.spark.read.schema(rows.schema).parquet(folder.path))
         self._publish(folder, rows.schema, partition_by=partition_by, stamp=stamp)
 
     def adopt(self, path: str) -> None:
@@ -199,12 +224,18 @@ class Table:
         """
         self._change(clustered(rows, column) if cluster else rows, column, replacing=values)
 
+    def replace_files(self, rows: DataFrame, column: str, files: Collection[tuple]) -> None:
+        """Add ``rows``, as they are spread over tasks, and retire ``files``, all in one change."""
+        self._change(rows, column, replacing=None, files=files)
+
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, by Spark's file sink."""
         build = self._build_for(stream.schema, None, origin="stream")
         return stream.writeStream.format("parquet").option("path", build.path)
 
-    def _change(self, rows: DataFrame, column: str, replacing: Collection | None) -> None:
+    def _change(
+        self, rows: DataFrame, column: str, replacing: Collection | None, files: Collection = ()
+    ) -> None:
         build = self._build_for(rows.schema, column)
         change = f"_change-{uuid.uuid4().hex}"
         folder = NewFolder(self.spark, f"{build.path}/{change}")
@@ -212,20 +243,21 @@ class Table:
         written = _partitions_in(folder, column)
         if replacing is None:
             arriving = [f"{n}/{file}" for n in written.values() for file in folder.child(n).names()]
-            leaving = []
+            leaving = _file_names(build, files)
         else:
             arriving = list(written.values())
             leaving = _partitions_in(build.folder, column, [*written, *replacing]).values()
         renames = [(name, f"{self._retire_to(build, name, change)}/{name}") for name in leaving]
         renames += [(f"{change}/{name}", name) for name in arriving]
         moves.make(build.folder, renames, record_as=f"{change}/_moves.json")
-        self._made_here.update(f"{build.path}/{name}" for name in arriving if replacing is not None)
+        self._made_here.update(f"{build.path}/{name}" for name in arriving)
         folder.remove()
-        self._refresh(build)
+        emptied = {None if value is None else str(value) for value in replacing or ()} - set(written)
+        self._refresh_partitions(build, written, emptied)
 
-    def _retire_to(self, build: Build, partition: str, change: str) -> str:
-        """A stream would fill the disk unless the partitions it wrote itself were dropped."""
-        made_here = f"{build.path}/{partition}" in self._made_here
+    def _retire_to(self, build: Build, name: str, change: str) -> str:
+        """A stream would fill the disk unless the partitions and files it wrote were dropped."""
+        made_here = f"{build.path}/{name}" in self._made_here
         return f"{change}/_replaced" if made_here else f"{_SUPERSEDED}/{change}"
 
     def _write(self, rows: DataFrame, partition_by: str | None, folder: NewFolder) -> None:
@@ -265,6 +297,15 @@ class Table:
                 self.spark, self.layer, self.name, build.path, build.schema, build.partition_by
             )
 
+    def _refresh_partitions(self, build: Build, filled: Collection, emptied: Collection) -> None:
+        if not self.warehouse.in_catalog:
+            return
+        if catalog.lies_at(self.spark, self.layer, self.name, build.path):
+            column = build.partition_by
+            catalog.change_partitions(self.spark, self.layer, self.name, column, filled, emptied)
+        else:
+            self._refresh(build)
+
     def _build_names(self) -> list[str]:
         return [name for name in self._folder.names() if re.fullmatch(r"\d{8}-\w+", name)]
 
@@ -294,15 +335,25 @@ def _partitions_in(
     """The names of the partition folders, or of those for ``values``, by their value as text."""
     if column is None:
         raise ValueError(f"{folder.path} is not partitioned")
+    wanted = None if values is None else {None if v is None else str(v) for v in values}
+    plain = [_NULL_PARTITION if value is None else value for value in wanted or ()]
+    if 0 < len(plain) <= _FEW_PARTITIONS and all(re.fullmatch(r"[\w-]+", v, re.ASCII) for v in plain):
+        entries = [f"{column}={text}" for text in sorted(plain) if folder.holds(f"{column}={text}")]
+    else:
+        entries = folder.names()
     names = {}
-    for name in folder.names():
+    for name in entries:
         prefix, _, text = name.partition("=")
         if prefix == column:
             names[None if text == _NULL_PARTITION else unquote(text)] = name
-    if values is None:
-        return names
-    wanted = {None if value is None else str(value) for value in values}
-    return {value: name for value, name in names.items() if value in wanted}
+    return {value: name for value, name in names.items() if wanted is None or value in wanted}
+
+
+def _file_names(build: Build, files: Collection[tuple]) -> list[str]:
+    if not files:
+        return []
+    folders = _partitions_in(build.folder, build.partition_by, {value for value, _ in files})
+    return [f"{folders[None if value is None else str(value)]}/{name}" for value, name in files]
 
 
 def _identifier(name: str) -> str:

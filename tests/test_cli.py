@@ -7,7 +7,7 @@ import pytest
 from curbline import Warehouse
 from curbline.cli import CHECK_FAILED, JOB_FAILED, main
 from curbline.jobs.marts import MARTS
-from tests.building import FEED, at, delivery, trip, trip_on, write
+from tests.building import FEED, at, delivery, frame, trip, trip_on, write
 from tests.comparing import assert_same, column, expected
 
 
@@ -58,6 +58,38 @@ def test_a_month_in_steps(run, spark, tmp_path):
     assert column(spark.table("monitoring.quality_runs"), "n_clean") == [3]
 
 
+def test_oversized_trips_change_nothing_or_go_to_quarantine(run, spark, tmp_path):
+    def sizes() -> list[int]:
+        names = ("", "_clean", "_rejected", "_quarantine")
+        tables = (Warehouse(spark, str(tmp_path / "warehouse")).table(f"bronze.stg_taxi_trips{n}") for n in names)
+        return [table.read().count() if table.exists() else 0 for table in tables]
+
+    first = write(tmp_path / "first.parquet", [trip(), trip_on(1, trip_distance=0.0)])
+    second = write(tmp_path / "second.parquet", [trip_on(2), trip_on(1, total_amount=1e9)])
+    huge = write(tmp_path / "huge.parquet", [delivery(1, at(days=3), trip_on(1, trip_distance=1e7))], FEED)
+    sound = write(tmp_path / "sound.parquet", [delivery(2, at(days=4), trip_on(1))], FEED)
+    assert run("refresh", first) == 0
+    for step in (("append", second), ("merge", huge), ("replay", huge)):
+        assert (run(*step), sizes()) == (JOB_FAILED, [2, 1, 1, 0])
+    assert (run("replay", huge, "--quarantine"), sizes()) == (0, [2, 1, 1, 0])
+    assert (run("append", second, "--quarantine"), sizes()) == (0, [4, 2, 1, 1])
+    assert (run("merge", huge, "--quarantine"), sizes()) == (0, [4, 2, 0, 2])
+    assert (run("merge", sound), sizes()) == (0, [4, 3, 0, 1])
+    assert column(spark.table("gold.daily_zone_totals"), "trips") == [1, 1, 1]
+    assert (run("refresh", first), sizes()) == (0, [2, 1, 1, 0])
+
+
+def test_staging_someone_elses_table_and_describing_ours(run, spark):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS ext")
+    frame(spark, [trip(), trip_on(1)]).write.saveAsTable("ext.landed")
+    files = spark.table("ext.landed").inputFiles()
+    assert run("bronze", "--table", "ext.landed", "--layer", "described") == 0
+    assert spark.table("described.stg_taxi_trips_clean").count() == 2
+    assert spark.table("ext.landed").inputFiles() == files
+    assert "valid trips" in spark.catalog.getTable("described.stg_taxi_trips_clean").description
+    assert "MD5" in spark.catalog.listColumns("described.stg_taxi_trips")[0].description
+
+
 def test_marts_are_built_from_the_stored_clean_table(run, spark, awkward_folder):
     assert run("refresh", awkward_folder / "yellow_trips.parquet") == CHECK_FAILED
     zones, codes = awkward_folder / "taxi_zones.parquet", awkward_folder / "trip_codes.parquet"
