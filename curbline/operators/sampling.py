@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.keys import fingerprint
-from curbline.operators.joins import join_nulls_equal
+from curbline.operators.joins import join_nulls_equal, look_up
+from curbline.sources.scratch import materialize
 
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -19,13 +20,24 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     the earliest of those can matter, and they follow from the gaps between them: the i-th gap is
     exponential with rate m - i + 1.
 
+    Only the hashes are shuffled, to count the copies; the winners' rows are fetched in a second scan.
+    """
+    marked = rows.withColumn("_hash", fingerprint(rows.columns, seed))
+    winners = materialize(draw_hashes(marked, keys, size))
+    fetched = look_up(marked, winners.select("_hash"), ["_hash"], "semi").distinct()
+    drawn = fetched.join(winners.drop(*keys), "_hash")
+    return drawn.select(*rows.columns, "group_rows")
+
+
+def draw_hashes(marked: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The ``_hash`` of each row drawn, once per draw, with its ``keys`` and ``group_rows``.
+
     Spark applies a rank limit of up to 1,000 inside each task before it shuffles, so a large
     group's rows never meet in one task.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    hashed = marked.groupBy(*keys, "_hash").agg(F.count("*").alias("_copies"))
     gap = "-ln((shiftrightunsigned(xxhash64(_hash, {0}), 11) + 1) / 9007199254740992D)"
     gap = (gap + " / (_copies - {0} + 1)").format
-    hashed = distinct.withColumn("_hash", fingerprint(rows.columns, seed))
 
     def earliest(draws: DataFrame) -> DataFrame:
         by_time = Window.partitionBy(*keys).orderBy("_time", "_hash")
@@ -37,6 +49,6 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
         "_copy", F.expr(f"explode(sequence(1, CAST(least(_copies, {size}) AS int)))")
     )
     waited = F.expr(f"aggregate(sequence(1, _copy), 0D, (time, i) -> time + {gap('i')})")
-    drawn = earliest(copies.withColumn("_time", waited)).select(rows.columns)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    drawn = earliest(copies.withColumn("_time", waited)).select(*keys, "_hash")
+    sizes = marked.groupBy(*keys).agg(F.count("*").alias("group_rows"))
     return join_nulls_equal(drawn, sizes, keys, "inner")

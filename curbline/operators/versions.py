@@ -26,13 +26,19 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 
 def one_per_key(rows: DataFrame, key: str, count_as: str) -> DataFrame:
-    """One whole row for each key, the same one in any input order, and the key's number of rows."""
+    """One whole row for each key, the same one in any input order, and the key's number of rows.
+
+    Most keys occur once, and their rows are neither shuffled nor sorted.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    single = look_up(rows, repeated, [key], "anti").withColumn(count_as, F.lit(1).cast("bigint"))
     others = F.struct(*(name for name in rows.columns if name != key))
-    chosen = rows.groupBy(key).agg(F.min(others).alias("_row"), F.count("*").alias(count_as))
-    return chosen.select(key, "_row.*", count_as).select(*rows.columns, count_as)
+    several = look_up(rows, repeated, [key], "semi").groupBy(key)
+    chosen = several.agg(F.min(others).alias("_row"), F.count("*").alias(count_as))
+    return single.unionByName(chosen.select(key, "_row.*", count_as))
 
 
-def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def possible_repeats(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """The rows that share their values of ``columns`` with another, and rarely a few more.
 
     Repeats are found by shuffling eight bytes per row, so that costlier work can skip the rest.

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import times
+from curbline.functions.keys import NULL_TEXT, fingerprint
 from curbline.operators import proximity, versions
+from curbline.operators.joins import look_up
 from curbline.plans import trips
+from curbline.sources.scratch import materialize
 
 RESEND_DRIFT = 5 * times.SECOND
 
@@ -38,7 +41,12 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
 
 def explained_repeats(source: DataFrame) -> DataFrame:
     """For each repeated id, whether its rows are copies and, if not, in what they differ."""
-    suspects = versions.possible_repeats(trips.standardize(source), trips.KEY_COLUMNS)
+    # A text may read like the key's text for null, so texts are compared as the key prints them.
+    key = [
+        F.coalesce(name, F.lit(NULL_TEXT)) if trips.CLEAN_TYPES[name] == trips.TEXT else name
+        for name in trips.KEY_COLUMNS
+    ]
+    suspects = versions.possible_repeats(trips.standardize(source), key)
     keyed = suspects.select(trips.trip_id(suspects), "*")
     counts = {"n_valid": trips.passes_rules()}
     return versions.explain_repeats(keyed, "trip_id", trips.TRIP_COLUMNS, counts)
@@ -52,11 +60,14 @@ def without_repeats(clean: DataFrame) -> DataFrame:
 def refunds(clean: DataFrame) -> DataFrame:
     """Each refunded trip and amount, with its refunds, its charges and the refunds left over.
 
-    Equal refunds are interchangeable, so counting both sides settles the matching without a join.
+    Equal refunds are interchangeable, so counting both sides settles the matching. Only the charges
+    that hash like a refunded trip are shuffled.
     """
     same_trip = ["vendor_id", *trips.TIME_COLUMNS, *trips.ROUTE]
+    marked = clean.withColumn("_mark", fingerprint(same_trip))
+    refunded = materialize(marked.where("total_amount < 0").select("_mark").distinct())
     sides = (
-        clean.where("total_amount != 0")
+        look_up(marked.where("total_amount != 0"), refunded, ["_mark"], "semi")
         .groupBy(*same_trip, F.abs("total_amount").alias("amount"))
         .agg(
             F.expr("count_if(total_amount < 0) AS n_refunds"),

@@ -51,12 +51,26 @@ def test_no_task_of_a_large_join_gets_the_whole_hot_key(spark, skewed, settings)
     assert max(count for _, count in per_task.collect()) < ROWS / 4
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_key_with_many_rows_but_a_tiny_share_reaches_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 4_000_000, numPartitions=16).selectExpr("IF(id % 500 = 0, -1, id) AS key")
+    joined = joins.salted_join(rows, spark.range(-1, 9).toDF("key"), ["key"], "inner")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = -1) AS n"))
+    counts = [row.n for row in per_task.collect()]
+    assert sum(counts) == 8000 and max(counts) <= 5000
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "name",
     [
+        "append_new_trips",
+        "dedupe_clean_trips",
         "explain_repeated_keys",
         "fare_outliers_by_route",
+        "match_refunds",
+        "merge_trip_corrections",
         "near_duplicate_groups",
         "preview_merge_changes",
         "replay_rejected_trips",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions import times
 from curbline.operators import timeline, versions
-from curbline.operators.ordered import MAX_GROUP_ROWS, quantile_rank, values_at_ranks
+from curbline.operators.ordered import MAX_GROUP_ROWS, Ordering, quantile_rank, values_at_ranks
 from tests.building import EPOCH, tuples
 from tests.comparing import rows_of
 
@@ -22,6 +22,14 @@ def hot_key(chance: random.Random):
     return chance.choice([1, 1, None, chance.randrange(2, 40)])
 
 
+@pytest.mark.parametrize("limit", GROUP_LIMITS)
+def test_copies_count_in_running_sums_at_every_size(spark, limit):
+    ordering = Ordering(["key"], ["value"], limit)
+    rows = spark.range(0, 200, numPartitions=8).selectExpr("1 AS key", "id % 2 AS value")
+    summed = ordering.apply(rows, lambda part: ordering.with_running_sum(part, "n", F.lit(1)))
+    assert rows_of(summed) == [(1, n // 100, n + 1) for n in range(200)]
+
+
 def grouped(rows) -> dict:
     groups = defaultdict(list)
     for key, *rest in rows:

@@ -5,10 +5,13 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.jobs.bronze import Bronze
+from curbline.models import anomalies
+from curbline.operators import sampling
 from curbline.operators.columns import encode_raw
-from curbline.plans import feed, gold, silver, trips, violations
+from curbline.plans import feed, gold, repeats, silver, trips, violations
 from curbline.queries.inputs import CODES, FEED, MONTH, ZONES, Inputs
 from curbline.sources.scratch import materialize
 
@@ -71,12 +74,24 @@ def test_small_lookups_are_broadcast_by_size_and_not_by_hint(inputs, settings):
     assert "Broadcast" not in plan()
 
 
+def test_anomaly_scores_never_shuffle_the_trips(inputs, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Exchange hashpartitioning" not in plan_of(anomalies.with_anomaly_score(inputs.valid()))
+
+
+@pytest.mark.parametrize("report", [repeats.without_repeats, repeats.refunds, violations.inspection_sample])
+def test_only_the_rows_in_question_are_shuffled(inputs, report):
+    rows = inputs.labelled() if report is violations.inspection_sample else inputs.clean()
+    last_shuffle = plan_of(report(rows).select("*")).split("Exchange hashpartitioning", 1)[1]
+    assert "LeftSemi, BuildRight" in last_shuffle
+
+
 def test_small_groups_pay_nothing_for_slicing(inputs):
     plan = plan_of(feed.version_history(inputs.read(FEED)))
     assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
 
 
 def test_rank_limits_apply_before_the_shuffle(inputs):
-    sample = violations.inspection_sample(inputs.labelled())
+    sample = sampling.draw_hashes(inputs.labelled().withColumn("_hash", F.xxhash64("*")), ["vendor_id"], 100)
     for rows in (sample, gold.top_routes(inputs.clean(), inputs.read(ZONES))):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(rows))
