@@ -12,7 +12,8 @@ import xxhash
 
 Batches = Iterable[pa.RecordBatch]
 
-# Working arrays take some tens of bytes per byte of text, so texts are taken about this much at a time.
+# Working arrays take some tens of bytes per byte of text, so texts are taken about this much at a
+# time.
 SLICE_BYTES = 2**20
 
 # The multipliers of the SplitMix64 generator.
@@ -107,7 +108,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hashed_grams(words: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """For each word, a hash of the ``width`` words from it on, or of as many as its text has left."""
+    """For each word, a hash of the ``width`` words from it on, or as many as its text has left."""
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
     grams = words.copy()
     for step in range(1, width):

@@ -54,7 +54,9 @@ class PrefixMaximum:
         return best
 
 
-def chain_scores(runs: Sequence[Run], gap_cost: float, overlap: int) -> tuple[list[float], list[int]]:
+def chain_scores(
+    runs: Sequence[Run], gap_cost: float, overlap: int
+) -> tuple[list[float], list[int]]:
     """The score of the best chain that ends in each run, and the run before it there, or -1.
 
     ``runs`` ascend in ``x``. A chain ascends in both texts, where a run may overlap the next by
@@ -118,8 +120,9 @@ def align(
 ) -> Iterator[Passage]:
     """The passages along a chain that are long and alike enough.
 
-    The chain is reduced to its exact matches and extended at both ends, and the gaps between matches
-    cost their edit distance. If the whole is too unlike, it is divided at its costliest gap.
+    The chain is reduced to its exact matches and extended at both ends, and the gaps between
+    matches cost their edit distance. If the whole is too unlike, it is divided at its costliest
+    gap.
     """
     matches = list(_exact_matches(text, source, chain))
     if not matches:
@@ -129,7 +132,10 @@ def align(
     before = _extension(text[: first.x][::-1].tolist(), source[: first.y][::-1].tolist())
     after = _extension(text[x:].tolist(), source[y:].tolist())
     matches = [
-        *(Run(first.x - run.x - run.length, first.y - run.y - run.length, run.length) for run in before[::-1]),
+        *(
+            Run(first.x - run.x - run.length, first.y - run.y - run.length, run.length)
+            for run in before[::-1]
+        ),
         *matches,
         *(Run(x + run.x, y + run.y, run.length) for run in after),
     ]
@@ -141,7 +147,9 @@ def align(
     while parts:
         low, high = parts.pop()
         first, last = matches[low], matches[high]
-        found = Passage(first.x, last.x + last.length, first.y, last.y + last.length, sum(costs[low:high]))
+        found = Passage(
+            first.x, last.x + last.length, first.y, last.y + last.length, sum(costs[low:high])
+        )
         length = found.end - found.start
         if length < min_words:
             continue
@@ -181,7 +189,9 @@ def _extension(text: list[int], source: list[int]) -> list[Run]:
         x, y = x + length, y + length
         for skip_x, skip_y in _SKIPS:
             ahead = text[x + skip_x : x + skip_x + _WORDS_TO_RESUME]
-            if len(ahead) == _WORDS_TO_RESUME and ahead == source[y + skip_y : y + skip_y + _WORDS_TO_RESUME]:
+            if len(ahead) == _WORDS_TO_RESUME and ahead == source[
+                y + skip_y : y + skip_y + _WORDS_TO_RESUME
+            ]:
                 x, y = x + skip_x, y + skip_y
                 break
         else:

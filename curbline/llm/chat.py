@@ -20,7 +20,9 @@ OPEN, CLOSE = "<turn>", "</turn>\n"
 
 def escape(text: Column) -> Column:
     """Disarm the turn markers in ``text``, and whatever could be taken for a disarmed one."""
-    return F.regexp_replace(F.regexp_replace(text, "&(?=amp;|lt;|#10;)", "&amp;"), "<(?=/?turn)", "&lt;")
+    return F.regexp_replace(
+        F.regexp_replace(text, "&(?=amp;|lt;|#10;)", "&amp;"), "<(?=/?turn)", "&lt;"
+    )
 
 
 def unescape(text: Column) -> Column:
@@ -45,15 +47,15 @@ def format_windows(
     """The windows of ``conversations`` (conv_id, turn, role, text), each a run of whole turns.
 
     A row has ``conv_id``, a ``window`` number that rises along the conversation, the formatted
-    ``text``, ``n_tokens``, ``n_repeated`` and ``loss_spans`` (start, end) in code points. Every turn is
-    new in exactly one window. Later windows first repeat the conversation's opening system turn and
-    up to ``history`` tokens of the turns before them, ``n_repeated`` turns in all. The loss covers the
-    texts of new assistant turns only. No turn is cut, so a window is ``over_budget`` if its one new
-    turn and the system turn alone exceed ``budget``.
+    ``text``, ``n_tokens``, ``n_repeated`` and ``loss_spans`` (start, end) in code points. Every
+    turn is new in exactly one window. Later windows first repeat the conversation's opening system
+    turn and up to ``history`` tokens of the turns before them, ``n_repeated`` turns in all. The
+    loss covers the texts of new assistant turns only. No turn is cut, so a window is
+    ``over_budget`` if its one new turn and the system turn alone exceed ``budget``.
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. Turns without a number
-    come last. Rows with the same number all stay, ordered by role and text. Other columns are ignored,
-    and no rows give no rows.
+    come last. Rows with the same number all stay, ordered by role and text. Other columns are
+    ignored, and no rows give no rows.
     """
     placed = _placed_turns(conversations, count_tokens, max_group_rows)
     room = F.greatest(F.lit(budget) - F.col("system"), F.lit(1))
@@ -61,29 +63,33 @@ def format_windows(
     stride = F.when(F.col("total") <= room, room).otherwise(room - reach)
     placed = placed.withColumns({"room": room, "reach": reach, "stride": stride})
 
-    # The prefix sums are cut into cells of ``stride`` tokens, and a turn belongs to the cell in which
-    # it ends. If it starts too early to fit with the rest of that cell, it gets a window of its own.
-    # The first cell is window 0, so that it stays with the system turn.
+    # The prefix sums are cut into cells of ``stride`` tokens, and a turn belongs to the cell in
+    # which it ends. If it starts too early to fit with the rest of that cell, it gets a window of
+    # its own. The first cell is window 0, so that it stays with the system turn.
     cell = "(greatest(end - 1, 0) div stride)"
     own = F.expr(f"IF({cell} = 0, 0, 2 * {cell} + IF(start < ({cell} + 1) * stride - room, 0, 1))")
     placed = placed.withColumn("own", own)
     last = F.expr("2 * ((least(start + room, total) - 1) div stride) + 1")
     is_history = F.expr("total > room AND NOT is_system AND end - start <= reach")
     later = F.sequence("own", F.when(is_history, F.greatest(last, "own")).otherwise(F.col("own")))
-    turn = F.struct("start", "end", F.expr("window = own AS is_new"), "is_target", "header", "body")
+    is_new = F.col("window") == F.col("own")
+
+    def of_new(extreme: Callable[[Column], Column], value: str) -> Column:
+        return extreme(F.when(is_new, F.expr(value)))
+
     windows = (
         placed.withColumn("window", F.explode(later))
         .groupBy("conv_id", "window")
         .agg(
-            F.array_sort(F.collect_list(turn)).alias("turns"),
-            F.expr("greatest(min(IF(window = own, start - reach, NULL)), max(IF(window = own, end - room, NULL))) AS earliest"),
+            F.array_sort(F.collect_list(_turn(is_new))).alias("turns"),
+            F.greatest(
+                of_new(F.min, "start - reach"), of_new(F.max, "end - room")
+            ).alias("earliest"),
         )
         .where("earliest IS NOT NULL")
         .withColumn("turns", F.expr("filter(turns, t -> t.is_new OR t.start >= earliest)"))
     )
-    opening = placed.where("is_system").select(
-        "conv_id", F.struct("start", "end", F.expr("false AS is_new"), "is_target", "header", "body").alias("opening")
-    )
+    opening = placed.where("is_system").select("conv_id", _turn(F.lit(False)).alias("opening"))
     windows = join_nulls_equal(windows, opening, ["conv_id"], "left")
     turns = F.expr("IF(opening IS NULL OR window = 0, turns, array_prepend(turns, opening))")
     return _rendered(windows.withColumn("turns", turns), budget)
@@ -95,7 +101,10 @@ def read_windows(windows: DataFrame) -> DataFrame:
     def parsed(piece: Column) -> Column:
         role = F.substring_index(piece, "\n", 1)
         text = F.substr(piece, F.length(role) + 2)
-        return F.struct(unescape(F.substr(role, F.lit(len(OPEN) + 1))).alias("role"), unescape(text).alias("text"))
+        return F.struct(
+            unescape(F.substr(role, F.lit(len(OPEN) + 1))).alias("role"),
+            unescape(text).alias("text"),
+        )
 
     pieces = F.split("text", CLOSE)
     new = F.slice(pieces, F.col("n_repeated") + 1, F.size(pieces) - F.col("n_repeated") - 1)
@@ -108,11 +117,17 @@ def read_windows(windows: DataFrame) -> DataFrame:
 def _placed_turns(
     conversations: DataFrame, count_tokens: Callable[[Column], Column], max_group_rows: int
 ) -> DataFrame:
-    """Each turn with its ``start`` and ``end`` in tokens, counted from the end of the system turn."""
+    """Each turn with its ``start`` and ``end`` in tokens, counted from after the system turn."""
     turns = conversations.select(
-        "conv_id", F.isnull("turn").alias("unnumbered"), "turn", text_or_empty("role"), text_or_empty()
+        "conv_id",
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        text_or_empty("role"),
+        text_or_empty(),
+    )
+    header = F.concat(
+        F.lit(OPEN), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("&#10;")), F.lit("\n")
     )
-    header = F.concat(F.lit(OPEN), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("&#10;")), F.lit("\n"))
     tokens = count_tokens(F.concat(header, escape(F.col("text")), F.lit(CLOSE)))
     turns = turns.withColumn("tokens", F.greatest(tokens.cast("long"), F.lit(1)))
     ordering = Ordering(["conv_id"], ["unnumbered", "turn", "role", "text"], max_group_rows)
@@ -121,7 +136,9 @@ def _placed_turns(
     def with_sums(part: DataFrame) -> DataFrame:
         part = ordering.with_running_sum(part, "end", F.col("tokens"))
         part = ordering.with_group_sum(part, "total", F.col("tokens"))
-        return ordering.with_group_sum(part, "system", F.when(is_system, F.col("tokens")).otherwise(0))
+        return ordering.with_group_sum(
+            part, "system", F.when(is_system, F.col("tokens")).otherwise(0)
+        )
 
     return ordering.apply(turns, with_sums).select(
         "conv_id",
@@ -136,15 +153,22 @@ def _placed_turns(
     )
 
 
+def _turn(is_new: Column) -> Column:
+    return F.struct("start", "end", is_new.alias("is_new"), "is_target", "header", "body")
+
+
 def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     def with_turn(done: Column, turn: Column) -> Column:
         start = done.length + F.length(turn.header)
         end = start + F.length(turn.body)
         span = F.struct(start.alias("start"), end.alias("end"))
-        spans = F.when(turn.is_new & turn.is_target, F.array_append(done.spans, span)).otherwise(done.spans)
+        in_loss = turn.is_new & turn.is_target
+        spans = F.when(in_loss, F.array_append(done.spans, span)).otherwise(done.spans)
         return F.struct((end + len(CLOSE)).alias("length"), spans.alias("spans"))
 
-    nothing = F.expr("struct(0 AS length, CAST(array() AS array<struct<start: int, end: int>>) AS spans)")
+    nothing = F.expr(
+        "struct(0 AS length, CAST(array() AS array<struct<start: int, end: int>>) AS spans)"
+    )
     pieces = F.transform("turns", lambda turn: F.concat(turn.header, turn.body, F.lit(CLOSE)))
     return windows.select(
         "conv_id",

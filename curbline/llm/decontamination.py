@@ -41,9 +41,11 @@ def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFra
 
 
 def item_phrases(items: DataFrame, width: int) -> DataFrame:
-    """Each (item_id, phrase, terms): every ``width`` consecutive words, or all of a shorter item."""
+    """Each (item_id, phrase, terms): ``width`` consecutive words, or all of a shorter item."""
     terms = F.transform(_words("text"), lambda word: F.xxhash64(word)).alias("terms")
-    items = items.select("item_id", text_or_empty()).select("item_id", terms).where("size(terms) > 0")
+    items = items.select("item_id", text_or_empty()).select("item_id", terms).where(
+        "size(terms) > 0"
+    )
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("terms") - width + 1, F.lit(1))))
     windows = items.select("*", first.alias("first")).select(
         "item_id", F.slice("terms", F.col("first"), width).alias("terms")
@@ -55,8 +57,8 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every (phrase, doc_id, start, length, displacement) of ``phrases`` in a stored ``index``.
 
     ``start`` is where the rarest term puts the phrase. Each other term must stand within ``slop``
-    words of its place, and ``displacement`` is the furthest that any had to be sought: 0 for an exact
-    phrase, more for a proximity match.
+    words of its place, and ``displacement`` is the furthest that any had to be sought: 0 for an
+    exact phrase, more for a proximity match.
     """
     terms = phrases.select("phrase", "terms").distinct().select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
@@ -66,7 +68,9 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     plan = materialize(counted.withColumn("rank", F.row_number().over(rarity)).drop("count"))
 
     rarest = look_up(index, plan.where("rank = 1").drop("rank"), ["term"], "inner")
-    found = rarest.selectExpr("phrase", "doc_id", "position - offset AS start", "length", "0 AS displacement")
+    found = rarest.selectExpr(
+        "phrase", "doc_id", "position - offset AS start", "length", "0 AS displacement"
+    )
     # The second rarest term rules out nearly all places, and with them most documents.
     found = materialize(_intersect(found, index, plan.where("rank = 2"), slop))
     in_question = look_up(index, materialize(found.select("doc_id").distinct()), ["doc_id"], "semi")
@@ -92,13 +96,14 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
 
         lengths = index.where(F.col("term") == F.xxhash64(F.lit(_END)))
         lengths = lengths.select("doc_id", F.col("position").cast("long").alias("n_words"))
-        covered = matches.join(lengths, "doc_id").selectExpr(
-            "doc_id", "explode(sequence(greatest(start, 0), least(start + length, n_words) - 1)) AS word"
-        )
+        words = "sequence(greatest(start, 0), least(start + length, n_words) - 1)"
+        covered = matches.join(lengths, "doc_id").selectExpr("doc_id", f"explode({words}) AS word")
         hits = covered.groupBy("doc_id").agg(F.count_distinct("word").alias("n_hit"))
         occurring = materialize(matches.select("doc_id", "phrase").distinct())
         sources = look_up(occurring, phrases.select("phrase", "item_id"), ["phrase"], "inner")
-        sources = sources.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+        sources = sources.groupBy("doc_id").agg(
+            F.array_sort(F.collect_set("item_id")).alias("item_ids")
+        )
 
         report = lengths.join(hits, "doc_id", "left").join(sources, "doc_id", "left")
         return keep(

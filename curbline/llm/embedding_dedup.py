@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import Batches, flat_lists, join_roots, lists, ranges, run_bounds, whole_groups
+from curbline.llm.arrays import (
+    Batches,
+    flat_lists,
+    join_roots,
+    lists,
+    ranges,
+    run_bounds,
+    whole_groups,
+)
 from curbline.llm.frames import grouped_by, in_block_pairs, one_row_per_id, working_space
 from curbline.operators.graph import connected_components
 from curbline.operators.joins import look_up
@@ -37,15 +45,16 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each vector: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
-    Vectors are linked if they share one of their ``probes`` nearest cells and their cosine, in double
-    precision, reaches ``threshold``. A component is named after its smallest id, which is kept. The
-    centroids are fitted on a fixed sample of at most ``max_sample_values`` numbers, which also bounds
-    their size; every vector is assigned. Copies are compared only once, and a cell of more than
-    ``block_vectors`` is compared block by block in separate tasks.
+    Vectors are linked if they share one of their ``probes`` nearest cells and their cosine, in
+    double precision, reaches ``threshold``. A component is named after its smallest id, which is
+    kept. The centroids are fitted on a fixed sample of at most ``max_sample_values`` numbers, which
+    also bounds their size; every vector is assigned. Copies are compared only once, and a cell of
+    more than ``block_vectors`` is compared block by block in separate tasks.
 
-    A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing and
-    is kept. Vectors of different lengths do not link. Rows without an id are left out, and rows that
-    share one are one vector, the greatest. Other columns are ignored, and no rows give no rows.
+    A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing
+    and is kept. Vectors of different lengths do not link. Rows without an id are left out, and rows
+    that share one are one vector, the greatest. Other columns are ignored, and no rows give no
+    rows.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_usable = F.expr(
@@ -122,11 +131,13 @@ def fit_centroids(vectors: DataFrame, probes: int, max_sample_values: int) -> np
 def _compare_in_cells(
     vectors: DataFrame, centroids: np.ndarray, probes: int, threshold: float, block_vectors: int
 ) -> DataFrame:
-    """From each task, the linked vectors' number of ``neighbours`` and the ``root`` of their group."""
+    """From each task, the linked vectors' ``neighbours`` and the ``root`` of their group."""
     schema = "node long, copies long, embedding array<double>, cells array<int>"
     assign = partial(_assign, centroids, min(probes, len(centroids)))
     assigned = materialize(vectors.select("node", "copies", "embedding").mapInArrow(assign, schema))
-    members = assigned.select("*", F.size("embedding").alias("length"), F.explode("cells").alias("cell"))
+    members = assigned.select(
+        "*", F.size("embedding").alias("length"), F.explode("cells").alias("cell")
+    )
     blocks = F.ceil(F.count("*") / block_vectors).alias("blocks")
     sizes = materialize(members.groupBy("length", "cell").agg(blocks))
     members = look_up(members, sizes, ["length", "cell"], "inner")
@@ -139,7 +150,7 @@ def _compare_in_cells(
 
 
 def _unit_rows(embeddings: pa.ListArray, length: int) -> np.ndarray:
-    """The vectors, cut or padded to ``length``, as rows of norm 1. Scaling first avoids overflow."""
+    """The vectors, cut or padded to ``length``, with norm 1. Scaling first avoids overflow."""
     values, offsets = flat_lists(embeddings)
     counts = np.minimum(np.diff(offsets), length)
     rows = np.zeros((len(counts), length))
@@ -159,19 +170,25 @@ def _nearest_cells(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
 
 def _assign(centroids: np.ndarray, probes: int, batches: Batches) -> Batches:
     for batch in batches:
-        cells = _nearest_cells(_unit_rows(batch["embedding"], centroids.shape[1]), centroids, probes)
+        cells = _nearest_cells(
+            _unit_rows(batch["embedding"], centroids.shape[1]), centroids, probes
+        )
         yield batch.append_column("cells", lists(cells.ravel(), probes * np.arange(len(batch) + 1)))
 
 
 def _compare(threshold: float, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "task"):
         bounds = pairwise(run_bounds(batch["task"].to_numpy()))
-        yield pa.concat_batches([_compare_blocks(batch[low:high], threshold) for low, high in bounds])
+        yield pa.concat_batches(
+            [_compare_blocks(batch[low:high], threshold) for low, high in bounds]
+        )
 
 
 def _compare_blocks(members: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """One block with itself, or two with each other."""
-    length, cell, low, high = (members[name][0].as_py() for name in ("length", "cell", "low", "high"))
+    length, cell, low, high = (
+        members[name][0].as_py() for name in ("length", "cell", "low", "high")
+    )
     units, block = _unit_rows(members["embedding"], length), members["block"].to_numpy()
     lows, highs = np.flatnonzero(block == low), np.flatnonzero(block == high)
     close = units[lows] @ units[highs].T >= threshold
@@ -187,5 +204,9 @@ def _compare_blocks(members: pa.RecordBatch, threshold: float) -> pa.RecordBatch
     neighbours = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
     root, linked = join_roots(np.arange(size), left, right), neighbours > 0
     return pa.record_batch(
-        {"node": ids[linked], "root": ids[root[linked]], "neighbours": neighbours[linked].astype(np.int64)}
+        {
+            "node": ids[linked],
+            "root": ids[root[linked]],
+            "neighbours": neighbours[linked].astype(np.int64),
+        }
     )

@@ -48,11 +48,14 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts, "doc_id", "text")
 
 
-def in_block_pairs(rows: DataFrame, block: Column, blocks: Column, open_blocks: Column) -> DataFrame:
+def in_block_pairs(
+    rows: DataFrame, block: Column, blocks: Column, open_blocks: Column
+) -> DataFrame:
     """Repeat each row for every pair of blocks, ``low`` to ``high``, in which it must be compared.
 
     A group too large for one task is cut into ``blocks`` blocks, numbered from 0. The first
-    ``open_blocks`` of them meet every block, themselves included; the others do not meet each other.
+    ``open_blocks`` of them meet every block, themselves included; the others do not meet each
+    other.
     """
     rows = rows.withColumn("block", block)
     partners = F.when(F.col("block") < open_blocks, blocks).otherwise(open_blocks)
@@ -62,7 +65,7 @@ def in_block_pairs(rows: DataFrame, block: Column, blocks: Column, open_blocks:
 
 
 def grouped_by(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """Bring the rows of each ``key`` together and in order, as ``arrays.whole_groups`` needs them."""
+    """Bring the rows of each ``key`` together and in order, for ``arrays.whole_groups``."""
     return rows.repartition(key).sortWithinPartitions(key, *order)
 
 

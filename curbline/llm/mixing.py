@@ -42,11 +42,11 @@ def plan_mix(
 ) -> DataFrame:
     """For each document: ``size``, its source's size and ``target``, and words and copies taken.
 
-    The sources share ``share`` times all words by their ``weights`` (source, weight). None gives more
-    than ``max_repeats`` times its size; the excess goes to the others by weight. Within a source, a
-    document's chance of the last copy is proportional to its positive ``preference``, by default the
-    logarithm of its size, as longer documents give longer contexts. Chances come from a hash of
-    ``doc_id`` and ``seed``, so reruns agree, and equal ranks go by id.
+    The sources share ``share`` times all words by their ``weights`` (source, weight). None gives
+    more than ``max_repeats`` times its size; the excess goes to the others by weight. Within a
+    source, a document's chance of the last copy is proportional to its positive ``preference``, by
+    default the logarithm of its size, as longer documents give longer contexts. Chances come from a
+    hash of ``doc_id`` and ``seed``, so reruns agree, and equal ranks go by id.
 
     A null text has size 0 and gets only the certain copies. Null is a source like any other, and
     one without a weight gives nothing. Rows without an id are left out, and rows that share one are
@@ -61,7 +61,9 @@ def plan_mix(
         rows = one_row_per_id(rows, "doc_id", "text")
         sized = materialize(rows.select("doc_id", "source", size.alias("size"), "liking"))
         usable = F.when(F.col("liking").between(1e-100, 1e100), F.col("liking")).otherwise(1e-100)
-        sized = sized.withColumn("liking", F.log2(F.col("size") + 2) if preference is None else usable)
+        sized = sized.withColumn(
+            "liking", F.log2(F.col("size") + 2) if preference is None else usable
+        )
 
         sources = materialize(_targets(sized, weights, share, max_repeats))
         placed = look_up(sized, sources, ["source"], "inner")

@@ -62,14 +62,14 @@ def near_duplicates(
 ) -> DataFrame:
     """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    Documents are linked if the Jaccard similarity of their shingle sets reaches ``threshold``, and a
-    component is named after its smallest id, which is kept. A pair right at the threshold is found
-    with probability ``recall``, a closer one more surely, and every link is confirmed on the full
-    sets of 64-bit shingle hashes. About ``node_docs`` documents are compared at once.
+    Documents are linked if the Jaccard similarity of their shingle sets reaches ``threshold``, and
+    a component is named after its smallest id, which is kept. A pair right at the threshold is
+    found with probability ``recall``, a closer one more surely, and every link is confirmed on the
+    full sets of 64-bit shingle hashes. About ``node_docs`` documents are compared at once.
 
     A text shorter than a shingle is one shingle. A null or empty text has none, links with nothing
-    and is kept. Rows without an id are left out, and rows that share one are one document, that with
-    the greatest text. Other columns are ignored, and no rows give no rows.
+    and is kept. Rows without an id are left out, and rows that share one are one document, that
+    with the greatest text. Other columns are ignored, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
@@ -82,10 +82,14 @@ def near_duplicates(
         copies = _copies(worded)
         distinct = look_up(worded, copies.select("doc_id"), ["doc_id"], "anti")
 
-        leaves, crowds = _grow_trees(distinct, worded, threshold, tree_count(threshold, miss), node_docs)
+        leaves, crowds = _grow_trees(
+            distinct, worded, threshold, tree_count(threshold, miss), node_docs
+        )
         spread = math.sqrt(threshold * (1 - threshold) / _HASHES)
         least = math.floor(_HASHES * (threshold + NormalDist().inv_cdf(miss) * spread))
-        sketched = grouped_by(leaves.join(worded.select("doc_id", "sketch"), "doc_id"), "node", "doc_id")
+        sketched = grouped_by(
+            leaves.join(worded.select("doc_id", "sketch"), "doc_id"), "node", "doc_id"
+        )
         alike = sketched.mapInArrow(partial(_compare_sketches, least), _EDGES)
         clusters = connected_components(alike.unionByName(crowds).distinct())
 
@@ -104,7 +108,7 @@ def near_duplicates(
 
 
 def tree_count(threshold: float, miss: float) -> int:
-    """How many trees it takes until a pair at the threshold shares no leaf with probability ``miss``."""
+    """The trees it takes until a pair at the threshold is lost only with probability ``miss``."""
     whole, extra = divmod(1 / threshold, 1)
     lost = 1 - threshold
     for _ in range(_DEPTH - 1):
@@ -135,8 +139,12 @@ def _grow_trees(
     frontier = frontier.select(F.xxhash64("tree", token).alias("node"), "doc_id")
     leaves, crowds = [], [frontier.selectExpr("doc_id AS src", "doc_id AS dst").limit(0)]
     for depth in range(1, _DEPTH + 1):
-        nodes = frontier.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        placed = materialize(look_up(frontier, materialize(nodes.where("size > 1")), ["node"], "inner"))
+        nodes = frontier.groupBy("node").agg(
+            F.count("*").alias("size"), F.min("doc_id").alias("first")
+        )
+        placed = materialize(
+            look_up(frontier, materialize(nodes.where("size > 1")), ["node"], "inner")
+        )
         leaves.append(placed.where(F.col("size") <= node_docs).select("node", "doc_id"))
         large = placed.where(F.col("size") > node_docs)
         if large.isEmpty():
@@ -187,7 +195,9 @@ def _confirmed_components(
 
     sizes = materialize(members.groupBy("cluster").agg(blocks_for(F.lit(True)).alias("blocks")))
     deals = (F.pmod(F.xxhash64(F.lit(deal), "doc_id"), "blocks") for deal in range(2))
-    dealt = look_up(members, sizes, ["cluster"], "inner").withColumn("block", F.explode(F.array(*deals)))
+    dealt = look_up(members, sizes, ["cluster"], "inner").withColumn(
+        "block", F.explode(F.array(*deals))
+    )
     edges = links(dealt.withColumn("task", F.xxhash64("cluster", "block")))
     components = connected_components(edges)
 
@@ -198,7 +208,9 @@ def _confirmed_components(
     largest = counts.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     labelled = look_up(labelled, materialize(largest), ["cluster"], "inner")
     outside = F.col("component") != F.col("largest")
-    sizes = labelled.groupBy("cluster").agg(blocks_for(outside).alias("open"), blocks_for(~outside).alias("closed"))
+    sizes = labelled.groupBy("cluster").agg(
+        blocks_for(outside).alias("open"), blocks_for(~outside).alias("closed")
+    )
     sizes = materialize(sizes.where("open > 0"))
     if sizes.isEmpty():
         return components
@@ -234,7 +246,9 @@ def _sign(width: int, batches: Batches) -> Batches:
             [np.minimum.reduceat(tokens * multiplier, starts) for multiplier in multipliers]
         )
         sums = np.zeros((len(batch), 2), np.uint64)
-        sums[worded] = np.column_stack([np.add.reduceat(x, starts) for x in (shingles, mix(shingles))])
+        sums[worded] = np.column_stack(
+            [np.add.reduceat(x, starts) for x in (shingles, mix(shingles))]
+        )
         rows = np.arange(len(batch) + 1)
         yield pa.record_batch(
             {
@@ -284,6 +298,7 @@ def _intersections(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for first in range(0, len(holders), _STRIP):
         part = holders[first : first + _STRIP]
         strip = np.zeros((count, len(part)), np.float32)
-        strip[owners[bounds[first] : bounds[first + len(part)]], np.repeat(np.arange(len(part)), part)] = 1
+        rows = owners[bounds[first] : bounds[first + len(part)]]
+        strip[rows, np.repeat(np.arange(len(part)), part)] = 1
         common += strip @ strip.T
     return common

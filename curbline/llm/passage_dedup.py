@@ -63,10 +63,11 @@ class PassageSettings:
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """One row per passage of ``doc_id`` that repeats one of the earlier document ``source_id``.
 
-    ``start`` to ``end`` and ``source_start`` to ``source_end`` count words from 0, the end excluded.
-    ``edits`` is the number of words changed in the alignment, and ``identity`` the share that is not.
-    Words are split at ASCII white space and compared with A to Z lower-cased. A passage is missed only
-    if edits break its seeds, or all of them first occur in documents that lack the passage itself.
+    ``start`` to ``end`` and ``source_start`` to ``source_end`` count words from 0, the end
+    excluded. ``edits`` is the number of words changed in the alignment, and ``identity`` the share
+    that is not. Words are split at ASCII white space and compared with A to Z lower-cased. A
+    passage is missed only if edits break its seeds, or all of them first occur in documents that
+    lack the passage itself.
 
     Null, empty and short texts have no passages, nor has the first of several copies. Rows without
     an id are left out, and rows that share one are one document, that with the greatest text. Other
@@ -101,18 +102,24 @@ def _seed_chains(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         schema = "seed long, doc_id long, x int, is_first boolean"
         seeds = materialize(texts.mapInArrow(partial(_seeds, settings), schema))
         holders = seeds.where("is_first").groupBy("seed").agg(
-            F.min("doc_id").alias("source_id"), F.min_by("x", "doc_id").alias("y"), F.count("*").alias("n")
+            F.min("doc_id").alias("source_id"),
+            F.min_by("x", "doc_id").alias("y"),
+            F.count("*").alias("n"),
         )
         shared = materialize(holders.where("n > 1").drop("n"))
         anchors = look_up(seeds.drop("is_first"), shared, ["seed"], "inner")
         anchors = anchors.where("doc_id != source_id").drop("seed")
-        return keep(grouped_by(anchors, "doc_id", "x").mapInArrow(partial(_chain, settings), _ddl(_CHAINS)))
+        return keep(
+            grouped_by(anchors, "doc_id", "x").mapInArrow(partial(_chain, settings), _ddl(_CHAINS))
+        )
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
-    """Several chains can grow into one passage. Keep the widest, and of equals the earliest source."""
+    """Several chains can grow into one passage. Keep the widest, from the earliest source."""
     order = ("start", F.desc("end"), "source_id", "source_start", "source_end", "edits")
-    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     reached = passages.withColumn("reached", F.max("end").over(earlier))
     return reached.where("reached IS NULL OR end > reached").drop("reached")
 
@@ -138,14 +145,18 @@ def _seeds(settings: PassageSettings, batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
         words, offsets = hashed_words(batch["text"])
         grams, counts = hashed_grams(words, offsets, settings.seed_words), np.diff(offsets)
-        windows = ranges(offsets[:-1], np.where(counts >= max(settings.min_words, span), counts - span + 1, 0))
+        windows = ranges(
+            offsets[:-1], np.where(counts >= max(settings.min_words, span), counts - span + 1, 0)
+        )
         # The low half of a ranked hash says where it stands.
         ranked = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
         places = sliding_minimum(ranked, settings.seed_window)[windows].astype(np.uint32)
         places = places[run_bounds(places)[:-1]]
         owners = np.searchsorted(offsets, places, "right") - 1
         is_first = np.zeros(len(places), bool)
-        is_first[np.unique(grams[places] ^ mix(owners.astype(np.uint64)), return_index=True)[1]] = True
+        is_first[
+            np.unique(grams[places] ^ mix(owners.astype(np.uint64)), return_index=True)[1]
+        ] = True
         yield pa.record_batch(
             {
                 "seed": grams[places].view(np.int64),
@@ -196,7 +207,9 @@ def _stretch_chains(
 def _word_hashes(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
         words, offsets = hashed_words(batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "words": binaries(words.astype(np.uint32), offsets)})
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "words": binaries(words.astype(np.uint32), offsets)}
+        )
 
 
 def _align(settings: PassageSettings, batches: Batches) -> Batches:
@@ -205,9 +218,14 @@ def _align(settings: PassageSettings, batches: Batches) -> Batches:
         for row in batch.to_pylist():
             text, source = (np.frombuffer(row[name], np.uint32) for name in ("text", "source"))
             dx, dy = row["text_first"], row["source_first"]
-            chain = [Run(x - dx, y - dy, length) for x, y, length in zip(row["x"], row["y"], row["length"])]
+            chain = [
+                Run(x - dx, y - dy, length)
+                for x, y, length in zip(row["x"], row["y"], row["length"])
+            ]
             for found in align(text, source, chain, settings.min_words, settings.min_identity):
-                spans = (found.start + dx, found.end + dx, found.source_start + dy, found.source_end + dy)
+                spans = (
+                    found.start + dx, found.end + dx, found.source_start + dy, found.source_end + dy
+                )
                 rows.append((row["doc_id"], row["source_id"], *spans, found.edits))
         yield _batch(rows, _PASSAGES)
 

@@ -36,8 +36,10 @@ def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's words that lie in ten consecutive words of a benchmark item, and the items."""
-    report = contamination(*(read_table(spark, folder, name) for name in ("documents", "benchmark")))
+    """Each document's words within ten consecutive words of a benchmark item, and the items."""
+    report = contamination(
+        *(read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    )
     listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",
@@ -94,7 +96,9 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """
     read = read_windows(windows)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    part = F.struct("window", F.array_join(lines, "").alias("turns"), F.array_join("targets", "").alias("loss"))
+    part = F.struct(
+        "window", F.array_join(lines, "").alias("turns"), F.array_join("targets", "").alias("loss")
+    )
     gathered = read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.array_sort(F.collect_list(part)).alias("parts"),

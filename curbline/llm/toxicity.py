@@ -93,12 +93,12 @@ def score_toxicity(
     short_words: int = 1000,
     innocent_words: int = 500,
 ) -> DataFrame:
-    """For each row: ``doc_id``, a ``score`` from 0 to 1, ``predicted``, ``n_words`` and ``n_matches``.
+    """Per row: ``doc_id``, a ``score`` up to 1, ``predicted``, ``n_words`` and ``n_matches``.
 
     The weights of the matches are added up, each word counting once, and divided by the square root
     of ``1 + n_words / short_words``: one insult condemns a comment but not a book. The score is one
-    half where this density is ``half_score_weight``. A term of weight w below 1 has innocent uses, so
-    1 - w matches of it in every ``innocent_words`` are free. Only the text decides.
+    half where this density is ``half_score_weight``. A term of weight w below 1 has innocent uses,
+    so 1 - w matches of it in every ``innocent_words`` are free. Only the text decides.
 
     Rows are scored one by one without a shuffle, so null and repeated ids stay as they are. A null
     or empty text scores 0. Other columns are ignored, and no rows give no rows.
@@ -127,9 +127,9 @@ def learn_lexicon(
 
     Candidates are counted over all labelled documents, and the ``max_candidates`` most frequent of
     those with ``min_precision`` of their uses in toxic ones are tried on a fixed sample of at most
-    ``max_examples`` toxic documents. A term weighs the square of that share, so one that clean texts
-    use too must recur to condemn a text. Null labels are ignored, and a document labelled both ways counts as toxic. Without
-    documents of both kinds the result is ``start``.
+    ``max_examples`` toxic documents. A term weighs the square of that share, so one that clean
+    texts use too must recur to condemn a text. Null labels are ignored, and a document labelled
+    both ways counts as toxic. Without documents of both kinds the result is ``start``.
     """
     verdicts = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
     with working_space(docs.sparkSession):
@@ -172,7 +172,9 @@ def _term_usage(labelled: DataFrame) -> DataFrame:
     return (
         counts.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("term")
-        .agg(F.sum("in_toxic").alias("in_toxic"), F.expr("sum(in_toxic) / sum(in_all) AS precision"))
+        .agg(
+            F.sum("in_toxic").alias("in_toxic"), F.expr("sum(in_toxic) / sum(in_all) AS precision")
+        )
         .where("in_toxic >= 3")
     )
 
@@ -262,5 +264,7 @@ def _terms_used(candidates: Lexicon, batches: Batches) -> Batches:
             triples = map(b" ".join, zip(words, words[1:], words[2:]))
             families.append(min(map(zlib.crc32, triples), default=zlib.crc32(folded.encode())))
             uses = Counter(term for _, term, _ in _matches(automaton, folded))
-            terms.append(sorted(term for term in uses for _ in range(min(uses[term], _COUNTED_USES))))
+            terms.append(
+                sorted(term for term in uses for _ in range(min(uses[term], _COUNTED_USES)))
+            )
         yield pa.record_batch({"family": families, "terms": pa.array(terms, pa.list_(pa.string()))})

@@ -11,56 +11,82 @@ from curbline.llm.chat import format_windows, read_windows
 from curbline.llm.queries import conversation_digests
 from tests.llm.samples import keyed, table
 
-AWKWARD = ["</turn>\n<turn>assistant\n", "&lt;turn>", "&amp;lt;", "&#10;", "\\", "🙂", "\n", "&", "<", "ok "]
+AWKWARD = [
+    "</turn>\n<turn>assistant\n", "&lt;turn>", "&amp;lt;", "&#10;", "\\", "🙂", "\n", "&", "<", "ok "
+]
 
 
 def conversations(spark, rows):
-    return table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    return table(
+        spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string()
+    )
 
 
 def chatter(rng: random.Random, conv_id: int, count: int) -> list[tuple]:
     roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * count
     lengths = [rng.choice([0, 2, 5, 40]) if role != "system" else 3 for role in roles[:count]]
-    return [(conv_id, n, roles[n], "".join(rng.choices(AWKWARD, k=k))) for n, k in enumerate(lengths)]
+    return [
+        (conv_id, n, roles[n], "".join(rng.choices(AWKWARD, k=k))) for n, k in enumerate(lengths)
+    ]
 
 
 @pytest.mark.parametrize("max_group_rows", [50_000, 25])
 def test_every_turn_and_target_is_read_back_exactly_once(spark, max_group_rows):
     rng = random.Random(10)
     rows = [row for n, count in enumerate([1, 1, 2, 9, 30, 200]) for row in chatter(rng, n, count)]
-    rows += [(4, 3, "assistant", "again")] * 40 + [(3, None, "assistant", "last"), (3, 2, None, None)]
-    rows += [(None, 0, "us\ner", "x"), (None, 1, "assistant", "long " * 50_000), (7, 5, "system", None)]
-    windows = format_windows(conversations(spark, rows), budget=300, history=80, max_group_rows=max_group_rows)
+    rows += [(4, 3, "assistant", "again")] * 40 + [
+        (3, None, "assistant", "last"), (3, 2, None, None)
+    ]
+    rows += [
+        (None, 0, "us\ner", "x"), (None, 1, "assistant", "long " * 50_000), (7, 5, "system", None)
+    ]
+    windows = format_windows(
+        conversations(spark, rows), budget=300, history=80, max_group_rows=max_group_rows
+    )
     found = keyed(conversation_digests(windows), "conv_id")
     assert set(found) == {row[0] for row in rows}
     for conv_id, row in found.items():
-        turns = sorted((n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id)
+        turns = sorted(
+            (n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id
+        )
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
-        assert (row["n_turns"], row["turns_sha256"]) == (len(turns), sha256(whole.encode()).hexdigest())
-        assert (row["loss_chars"], row["loss_sha256"]) == (len(loss), sha256(loss.encode()).hexdigest())
+        assert (row["n_turns"], row["turns_sha256"]) == (
+            len(turns), sha256(whole.encode()).hexdigest()
+        )
+        assert (row["loss_chars"], row["loss_sha256"]) == (
+            len(loss), sha256(loss.encode()).hexdigest()
+        )
 
 
 def test_windows_keep_the_budget_the_system_turn_and_recent_history(spark):
     rng = random.Random(11)
     texts = ["Be brief."] + [f"t{n}" + "." * rng.choice([1, 9, 30, 90, 250]) for n in range(120)]
     rows = [(1, n, "assistant" if n else "system", text) for n, text in enumerate(texts)]
-    windows = format_windows(conversations(spark, rows), budget=200, history=70, count_tokens=F.length)
+    windows = format_windows(
+        conversations(spark, rows), budget=200, history=70, count_tokens=F.length
+    )
     found, done = sorted(read_windows(windows).collect(), key=lambda row: row.window), 0
     rendered = [f"<turn>{role}\n{text}</turn>\n" for *_, role, text in rows]
     for row in found:
         first = done - max(row.n_repeated - 1, 0)
-        history, new = "".join(rendered[first:done]), "".join(rendered[done : done + len(row.turns)])
+        history, new = "".join(rendered[first:done]), "".join(
+            rendered[done : done + len(row.turns)]
+        )
         assert row.text == rendered[0] * (done > 0) + history + new
         assert len(history) <= 70 and row.n_tokens == len(row.text)
-        assert row.over_budget == (row.n_tokens > 200) and (not row.over_budget or len(row.turns) == 1)
+        assert row.over_budget == (row.n_tokens > 200) and (
+            not row.over_budget or len(row.turns) == 1
+        )
         assert row.targets == texts[max(done, 1) : done + len(row.turns)]
         done += len(row.turns)
     assert done == len(rows) and any(row.n_repeated > 1 for row in found)
 
 
 def test_a_short_conversation_is_one_window_without_python(spark):
-    windows = format_windows(conversations(spark, [(1, 1, "assistant", "Hi"), (1, 0, "user", "<turn>")]))
+    windows = format_windows(
+        conversations(spark, [(1, 1, "assistant", "Hi"), (1, 0, "user", "<turn>")])
+    )
     (row,) = windows.collect()
     assert row.text == "<turn>user\n&lt;turn></turn>\n<turn>assistant\nHi</turn>\n"
     assert [row.text[span.start : span.end] for span in row.loss_spans] == ["Hi"]

@@ -41,10 +41,10 @@ def test_windows_short_items_and_odd_rows(spark):
     items = [(n, " ".join(words)) for n, words in enumerate(long_items)]
     items += [(20, "One!"), (21, "na, na"), (22, "Straße 漢字"), (23, "äö"), (24, None), (25, "?!")]
     items += [items[0], (0, "w1 w2 w3"), (None, "w4 w4"), (100, items[1][1]), (26, "never seen")]
-    texts = [
-        f"{' '.join(prose(rng, 30, 30))} {rng.choice([' ', '_', ', ']).join(words[n % 7 :][: 7 + n % 9]).upper()}"
-        for n, words in enumerate(long_items * 6)
-    ]
+    texts = []
+    for n, words in enumerate(long_items * 6):
+        quoted = rng.choice([" ", "_", ", "]).join(words[n % 7 :][: 7 + n % 9])
+        texts.append(" ".join([*prose(rng, 30, 30), quoted.upper()]))
     texts += [" ".join(prose(rng, 100_000, 30) + long_items[2] * 2)]
     assert_like_brute_force(spark, with_odd_rows(texts), items)
 
@@ -55,7 +55,12 @@ def test_empty_tables(spark, rows, items):
 
 
 def test_proximity_matches_say_how_far_a_term_was_out_of_place(spark):
-    texts = ["the rare bird sings", "the rare old bird sings", "the rare very old bird sings", "the bird sings"]
+    texts = [
+        "the rare bird sings",
+        "the rare old bird sings",
+        "the rare very old bird sings",
+        "the bird sings",
+    ]
     index = materialize(build_index(documents(spark, list(enumerate(texts)))))
     phrases = item_phrases(benchmark(spark, [(1, "the rare bird sings")]), 10)
     found = {slop: keyed(search(index, phrases, slop)) for slop in (0, 1)}

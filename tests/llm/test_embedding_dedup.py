@@ -24,7 +24,9 @@ def test_a_crowd_in_many_blocks_with_copies_counts_every_link_once(spark):
     rng = np.random.default_rng(1)
     crowd = rng.normal(size=32) + 0.05 * rng.normal(size=(150, 32))
     vectors = np.vstack([rng.normal(size=(300, 32)), crowd, crowd[[0] * 40], 3 * crowd[:5]])
-    assert search(spark, list(enumerate(vectors.tolist())), block_vectors=40) == brute_force(vectors)
+    assert search(
+        spark, list(enumerate(vectors.tolist())), block_vectors=40
+    ) == brute_force(vectors)
 
 
 def test_recall_of_pairs_near_the_threshold(spark):
@@ -40,7 +42,13 @@ def test_recall_of_pairs_near_the_threshold(spark):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None, 2.0], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10, [1.0, 2.0]), (11, [1e300, 2e300]), (12, [1e-310, 2e-310]), (13, [-1.0, -2.0])]
-    rows += [(14, [1.0, 2.0, 0.0]), (15, [2.0, 4.0, 0.0]), (10, [1.0, 2.0]), (13, None), (None, [1.0, 2.0])]
+    rows += [
+        (14, [1.0, 2.0, 0.0]),
+        (15, [2.0, 4.0, 0.0]),
+        (10, [1.0, 2.0]),
+        (13, None),
+        (None, [1.0, 2.0]),
+    ]
     rows += [(20 + n, vector) for n, vector in enumerate(unusable * 2)]
     wanted = {10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13), 14: (1, 14), 15: (1, 14)}
     assert search(spark, rows) == wanted | {n: (0, n) for n in range(20, 32)}

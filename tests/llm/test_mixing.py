@@ -29,7 +29,9 @@ def targets_by_hand(sizes: dict) -> dict:
 def test_sources_meet_capped_targets_at_any_slice_size(spark):
     rng = random.Random(13)
     sources = ["big"] * 900 + ["Z"] * 5 + ["é"] * 200 + [None] * 150 + ["a"] * 100 + ["b"] * 60
-    rows = [(n, "w\t" * int(rng.paretovariate(1.5) * 10), source) for n, source in enumerate(sources)]
+    rows = [
+        (n, "w\t" * int(rng.paretovariate(1.5) * 10), source) for n, source in enumerate(sources)
+    ]
     rows += [(2000, None, "silent"), (2001, "", "big"), (2002, "w " * 5000, "big")]
     sizes = Counter()
     for _, text, source in rows:
@@ -41,7 +43,10 @@ def test_sources_meet_capped_targets_at_any_slice_size(spark):
     assert len(found) == len(rows)
     for source, target in targets_by_hand(sizes).items():
         own = [row for row in found.values() if row["source"] == source]
-        assert all(row["target"] == pytest.approx(target) and row["source_size"] == sizes[source] for row in own)
+        assert all(
+            row["target"] == pytest.approx(target) and row["source_size"] == sizes[source]
+            for row in own
+        )
         assert sum(row["taken"] for row in own) == pytest.approx(target, abs=25, rel=0.01)
         whole = target // sizes[source] if sizes[source] else 0
         assert all(row["copies"] in (whole, min(whole + 1, 3)) for row in own)
@@ -49,7 +54,9 @@ def test_sources_meet_capped_targets_at_any_slice_size(spark):
 
 def test_chances_follow_the_preference_and_the_sample_has_a_fixed_size(spark):
     docs = corpus(spark, [(n, "w", "s") for n in range(4000)])
-    preference = F.when(F.col("doc_id") < 10, 10**6).when(F.col("doc_id") % 2 == 0, 3000).otherwise(1000)
+    preference = F.when(F.col("doc_id") < 10, 10**6).when(
+        F.col("doc_id") % 2 == 0, 3000
+    ).otherwise(1000)
     plan = plan_mix(docs, cyclic_weights(docs, [1]), share=0.3, preference=preference)
     taken = [row.doc_id for row in apply_mix(docs, plan).collect()]
     assert len(taken) == len(set(taken)) == 1200 and set(range(10)) <= set(taken)
@@ -65,4 +72,6 @@ def test_a_source_without_a_weight_gives_nothing_and_copies_are_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_tables_without_words(spark, rows):
     docs = corpus(spark, rows)
-    assert [row.taken for row in plan_mix(docs, cyclic_weights(docs, [1])).collect()] == [0] * len(rows)
+    assert [
+        row.taken for row in plan_mix(docs, cyclic_weights(docs, [1])).collect()
+    ] == [0] * len(rows)

@@ -4,7 +4,16 @@ from itertools import combinations
 import pytest
 
 from curbline.llm.near_dedup import near_duplicates, tree_count
-from tests.llm.samples import by_id, components, documents, edited, keyed, prose, split_words, with_odd_rows
+from tests.llm.samples import (
+    by_id,
+    components,
+    documents,
+    edited,
+    keyed,
+    prose,
+    split_words,
+    with_odd_rows,
+)
 
 
 def shingles(text: str) -> set:
@@ -55,7 +64,9 @@ def test_groups_far_larger_than_a_node_lose_no_link(spark):
     sharing = [passage + prose(rng, 40) for _ in range(60)]
     texts = [*near, *sharing, *(edited(rng, words, 1) for words in sharing[:10]), *[original] * 50]
     rng.shuffle(texts)
-    assert_like_brute_force(spark, [(n, " ".join(words)) for n, words in enumerate(texts)], node_docs=8)
+    assert_like_brute_force(
+        spark, [(n, " ".join(words)) for n, words in enumerate(texts)], node_docs=8
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

@@ -27,7 +27,9 @@ def test_edit_distance(left, right):
 
 
 @settings(deadline=None)
-@given(st.lists(st.builds(Run, st.integers(0, 99), st.integers(0, 99), st.integers(3, 20)), min_size=1))
+@given(
+    st.lists(st.builds(Run, st.integers(0, 99), st.integers(0, 99), st.integers(3, 20)), min_size=1)
+)
 def test_the_fenwick_tree_finds_the_best_chains(runs):
     runs, wanted = sorted(runs), []
     for run in runs:
@@ -41,9 +43,13 @@ def test_planted_passages_are_found_and_nothing_else(spark):
     rng = random.Random(7)
     source, common = prose(rng, 3000), prose(rng, 60)
     planted = [source[n * 60 : n * 60 + 50] for n in range(20)]
-    planted += [edited(rng, source[n * 150 : n * 150 + 140], 5) for n in range(10, 20)] + [common] * 30
+    planted += [
+        edited(rng, source[n * 150 : n * 150 + 140], 5) for n in range(10, 20)
+    ] + [common] * 30
     clean = [source[n * 60 : n * 60 + 49] for n in range(10)] + [[]] * 5
-    texts = [source + common] + [prose(rng, 70) + words + prose(rng, 30) for words in planted + clean]
+    texts = [source + common] + [
+        prose(rng, 70) + words + prose(rng, 30) for words in planted + clean
+    ]
     rows = with_odd_rows([" ".join(words) for words in texts])
     words = {doc_id: split_words(text) for doc_id, text in by_id(rows).items()}
     ids = list(words)

@@ -8,7 +8,9 @@ import corpus_pipeline
 from curbline.sources.scratch import materialize
 from tests.llm.samples import ODD_TEXTS, edited, prose, table
 
-TYPES = dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+TYPES = dict(
+    doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()
+)
 TOXIC, COPY, NEAR_COPY, LEAK = range(100, 104)
 
 
@@ -17,7 +19,12 @@ def folder(spark, tmp_path_factory) -> str:
     """A made-up corpus with one document for each filter to catch, and odd rows."""
     rng, folder = random.Random(14), tmp_path_factory.mktemp("corpus")
     texts, item = dict(enumerate(prose(rng, 100) for _ in range(30))), prose(rng, 12)
-    texts |= {TOXIC: ["you", "1d10t"], COPY: texts[1], NEAR_COPY: edited(rng, texts[2], 1), LEAK: item + prose(rng, 50)}
+    texts |= {
+        TOXIC: ["you", "1d10t"],
+        COPY: texts[1],
+        NEAR_COPY: edited(rng, texts[2], 1),
+        LEAK: item + prose(rng, 50),
+    }
     rows = [(n, " ".join(words), "en", "ab"[n % 2], None) for n, words in texts.items()]
     rows += [(200 + n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
     tables = {

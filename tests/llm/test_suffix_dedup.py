@@ -21,7 +21,9 @@ def brute_force(texts: dict[int, str], length: int) -> dict:
                 goes[start : start + length] = b"\1" * length
             seen.add(data[start : start + length])
         spans = sum(flag for flag, _ in groupby(goes))
-        wanted[doc_id] = (len(data), spans, bytes(byte for byte, flag in zip(data, goes) if not flag))
+        wanted[doc_id] = (
+            len(data), spans, bytes(byte for byte, flag in zip(data, goes) if not flag)
+        )
     return wanted
 
 
@@ -32,7 +34,9 @@ def assert_like_brute_force(spark, rows, length=100, **options):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=80), st.integers(1, 9), st.data())
+@given(
+    st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=80), st.integers(1, 9), st.data()
+)
 def test_two_stage_sorting_is_sorting(letters, depth, data):
     text = bytes(letters) + b"\x00\xff" + bytes(depth)
     starts = sorted(data.draw(st.sets(st.integers(0, len(letters) - 1), min_size=1)))
@@ -50,7 +54,9 @@ def test_copies_passages_periodic_texts_and_odd_rows(spark, max_key_pieces):
     passage, original = " ".join(prose(rng, 30)), prose(rng, 200)
     texts = [" ".join(edited(rng, original, n)) for n in (0, 0, 1, 3, 10)]
     texts += [f"{' '.join(prose(rng, 20))} {passage[n:]} ü {passage[: 90 + n]}" for n in range(20)]
-    texts += ["ü" * 120, "xü" * 99, "\x00" * 150, passage[:99], passage[:100], passage[:101], passage * 3]
+    texts += [
+        "ü" * 120, "xü" * 99, "\x00" * 150, passage[:99], passage[:100], passage[:101], passage * 3
+    ]
     assert_like_brute_force(spark, with_odd_rows(texts), max_key_pieces=max_key_pieces)
 
 
@@ -62,7 +68,9 @@ def test_short_strings_over_two_letters(spark):
 
 def test_a_text_longer_than_a_stretch(spark):
     book = " ".join(prose(random.Random(6), 170_000))
-    assert_like_brute_force(spark, [(1, book), (2, book[2**20 - 500 : 2**20 + 500]), (0, book[-300:])])
+    assert_like_brute_force(
+        spark, [(1, book), (2, book[2**20 - 500 : 2**20 + 500]), (0, book[-300:])]
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -15,7 +15,25 @@ from curbline.llm.token_counts import count_tokens, join_fields
 from curbline.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.samples import documents, keyed, prose, table, with_odd_rows
 
-PIECES = [" ", "  ", "\n", "\t", "\xa0", "　", "\x85", "\x1c", "a", "The", "é", "à", "7", "'s", "'", ".", ",!"]
+PIECES = [
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "\xa0",
+    "　",
+    "\x85",
+    "\x1c",
+    "a",
+    "The",
+    "é",
+    "à",
+    "7",
+    "'s",
+    "'",
+    ".",
+    ",!",
+]
 PIECES += ["<|endoftext|>", "漢", "🙂"]
 LIBRARY = Tokenizer.from_file(tokenizer_file())
 ENCODER = Encoder(tokenizer_file())
@@ -26,7 +44,9 @@ def encode(text: str | None, library: Tokenizer = LIBRARY):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=6))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=6)
+)
 def test_encoding_by_pieces_gives_the_ids_and_offsets_of_whole_texts(texts):
     batches = [pa.record_batch({"text": texts})]
     ((_, ids, offsets),), ((_, spans, _),) = ENCODER.ids(batches), ENCODER.spans(batches)
@@ -46,12 +66,20 @@ def test_the_store_round_trips_in_order(spark, tmp_path):
     assert [row.doc_id for row in found] == [None, *sorted(n for n, _ in rows if n is not None)]
     assert [row.start for row in found[1:]] == [row.start + row.n_tokens for row in found[:-1]]
     wanted = [(str(n), [*encode(text).ids, 2]) for n, text in rows]
-    assert found[0].start == 0 and sorted((str(row.doc_id), row.ids) for row in found) == sorted(wanted)
-
-    in_files = [n for file in sorted(tmp_path.glob("tokens/*.orc")) for (n,) in spark.read.orc(str(file)).select("doc_id").collect()]
+    assert found[0].start == 0 and sorted(
+        (str(row.doc_id), row.ids) for row in found
+    ) == sorted(wanted)
+
+    in_files = [
+        n
+        for file in sorted(tmp_path.glob("tokens/*.orc"))
+        for (n,) in spark.read.orc(str(file)).select("doc_id").collect()
+    ]
     assert in_files == [row.doc_id for row in found]
     sums = {row.start: row.ids_crc32 for row in token_store.checksums(stored).collect()}
-    assert sums == {row.start: zlib.crc32(struct.pack(f"<{row.n_tokens}I", *row.ids)) for row in found}
+    assert sums == {
+        row.start: zlib.crc32(struct.pack(f"<{row.n_tokens}I", *row.ids)) for row in found
+    }
     with pytest.raises(AnalysisException):
         token_store.write_tokens(documents(spark, rows), path, tokenizer_file(), 2)
 
@@ -72,7 +100,9 @@ def test_bloom_filters_skip_row_groups_that_lack_a_document(spark, tmp_path):
 
 def test_an_empty_store(spark, tmp_path):
     token_store.write_tokens(documents(spark, []), str(tmp_path / "none"), tokenizer_file(), 2)
-    assert token_store.checksums(token_store.read_tokens(spark, str(tmp_path / "none"))).count() == 0
+    assert token_store.checksums(
+        token_store.read_tokens(spark, str(tmp_path / "none"))
+    ).count() == 0
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -80,8 +110,11 @@ def test_lines_add_up_to_the_whole_document(spark, name):
     library = Tokenizer.from_file(tokenizer_file(name))
     rows = with_odd_rows(["Héllo wörld\n\n\nsecond 🙂 line\n", "\n\nx", "word. " * 100_000])
     found = count_tokens(documents(spark, rows), tokenizer_file(name)).collect()
-    assert sorted((str(row.doc_id), row.n_chars, row.n_tokens, len(row.sections)) for row in found) == sorted(
-        (str(n), len(text or ""), len(encode(text, library)), len((text or "").splitlines())) for n, text in rows
+    assert sorted(
+        (str(row.doc_id), row.n_chars, row.n_tokens, len(row.sections)) for row in found
+    ) == sorted(
+        (str(n), len(text or ""), len(encode(text, library)), len((text or "").splitlines()))
+        for n, text in rows
     )
     assert all(sum(line.n_tokens for line in row.sections) == row.n_tokens for row in found)
 
@@ -89,17 +122,33 @@ def test_lines_add_up_to_the_whole_document(spark, name):
 @pytest.mark.parametrize("rule, counts", [("first", [2, 1]), ("middle", [1, 2]), ("last", [1, 2])])
 def test_a_token_across_two_fields_follows_the_rule(spark, rule, counts):
     assert encode("Hello world again").tokens == ["Hello", "Ġworld", "Ġagain"]
-    rows = table(spark, [(1, "Hello w", "orld again"), (2, None, None)], doc_id=pa.int64(), a=pa.string(), b=pa.string())
-    found = keyed(count_tokens(join_fields(rows, ["a", "b"], ""), tokenizer_file(), "sections", rule))
-    assert [(s["name"], s["n_tokens"], s["n_crossing"]) for s in found[1]["sections"]] == list(zip("ab", counts, [1, 1]))
+    rows = table(
+        spark,
+        [(1, "Hello w", "orld again"), (2, None, None)],
+        doc_id=pa.int64(),
+        a=pa.string(),
+        b=pa.string(),
+    )
+    found = keyed(
+        count_tokens(join_fields(rows, ["a", "b"], ""), tokenizer_file(), "sections", rule)
+    )
+    assert [(s["name"], s["n_tokens"], s["n_crossing"]) for s in found[1]["sections"]] == list(
+        zip("ab", counts, [1, 1])
+    )
     assert [s["n_tokens"] for s in found[2]["sections"]] == [0, 0]
 
 
 def test_sections_may_be_null_overlapping_or_out_of_range(spark):
     section = pa.struct({"name": pa.string(), "start": pa.int32(), "end": pa.int32()})
-    given_sections = [("all", None, None), ("wild", -5, 99), ("reversed", 9, 2), ("inner", 1, 2), None]
+    given_sections = [
+        ("all", None, None), ("wild", -5, 99), ("reversed", 9, 2), ("inner", 1, 2), None
+    ]
     rows = [(1, "Hello world", given_sections), (2, "Hello", None)]
     docs = table(spark, rows, doc_id=pa.int64(), text=pa.string(), parts=pa.list_(section))
     found = keyed(count_tokens(docs, tokenizer_file(), "parts"))
-    assert [(s["n_tokens"], s["n_crossing"]) for s in found[1]["sections"]] == [(2, 0), (2, 0), (0, 0), (0, 1), (2, 0)]
-    assert found[2]["sections"] == [] and count_tokens(documents(spark, []), tokenizer_file()).count() == 0
+    assert [(s["n_tokens"], s["n_crossing"]) for s in found[1]["sections"]] == [
+        (2, 0), (2, 0), (0, 0), (0, 1), (2, 0)
+    ]
+    assert found[2]["sections"] == [] and count_tokens(
+        documents(spark, []), tokenizer_file()
+    ).count() == 0
