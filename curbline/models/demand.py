@@ -102,7 +102,7 @@ def _refined(share: Column, zone_trips: Column, city_trips: Column, prior: int)
 
 
 def _recent_median(totals: np.ndarray, days: np.ndarray) -> float:
-    """The median in which recent days weigh more. It lies between two totals if neither is central."""
+    """The median in which recent days weigh more. It may lie between two of the totals."""
     order = np.argsort(totals)
     weights = 0.5 ** ((days.max() - days[order]) / _HALF_LIFE_DAYS)
     return np.interp(weights.sum() / 2, np.cumsum(weights) - weights / 2, totals[order])

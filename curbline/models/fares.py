@@ -24,7 +24,9 @@ def with_expected_fare(history: DataFrame, priced: DataFrame) -> DataFrame:
 def _model() -> MedianRegression:
     miles = Quantity(F.col("trip_distance"), bands=2)
     # A broken clock must not price a trip, so its minutes are held to between 60 and 2 mph.
-    minutes = F.least(F.greatest(trips.duration_seconds() / 60, miles.finite), 10 + 30 * miles.finite)
+    minutes = F.least(
+        F.greatest(trips.duration_seconds() / 60, miles.finite), 10 + 30 * miles.finite
+    )
     known_code = F.col("rate_code_id").isin(*range(1, _LAST_RATE_CODE + 1))
     return MedianRegression(
         segment=F.when(known_code, F.col("rate_code_id").cast("int")).otherwise(0),

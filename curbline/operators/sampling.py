@@ -20,7 +20,8 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     the earliest of those can matter, and they follow from the gaps between them: the i-th gap is
     exponential with rate m - i + 1.
 
-    Only the hashes are shuffled, to count the copies; the winners' rows are fetched in a second scan.
+    Only the hashes are shuffled, to count the copies; the winners' rows are fetched in a second
+    scan.
     """
     marked = rows.withColumn("_hash", fingerprint(rows.columns, seed))
     winners = materialize(draw_hashes(marked, keys, size))

@@ -65,7 +65,9 @@ def daily_volumes(labelled: DataFrame, tolerance: float = 0.15) -> DataFrame:
         .withColumn("pickup_date", F.explode(F.sequence(first, F.last_day(first))))
         .selectExpr("vendor_id", "pickup_date", "coalesce(per_day[pickup_date], 0) AS trips")
     )
-    alike = Window.partitionBy("vendor_id", F.trunc("pickup_date", "month"), F.weekday("pickup_date"))
+    alike = Window.partitionBy(
+        "vendor_id", F.trunc("pickup_date", "month"), F.weekday("pickup_date")
+    )
     usual = F.median("trips").over(alike)
     allowed = f"greatest({tolerance} * usual_trips, 4 * sqrt(usual_trips), 4)"
     return days.withColumn("usual_trips", usual).withColumn(

@@ -178,7 +178,8 @@ class Table:
     ) -> None:
         """Make ``rows`` the whole table, schema included, all at once or not at all.
 
-        ``verify`` gets the rows as they were stored, and may raise to keep them from being published.
+        ``verify`` gets the rows as they were stored, and may raise to keep them from being
+        published.
         """
         folder = self._new_build_folder()
         self._write(clustered(rows, partition_by), partition_by, folder)
@@ -252,7 +253,9 @@ class Table:
         moves.make(build.folder, renames, record_as=f"{change}/_moves.json")
         self._made_here.update(f"{build.path}/{name}" for name in arriving)
         folder.remove()
-        emptied = {None if value is None else str(value) for value in replacing or ()} - set(written)
+        emptied = {
+            None if value is None else str(value) for value in replacing or ()
+        } - set(written)
         self._refresh_partitions(build, written, emptied)
 
     def _retire_to(self, build: Build, name: str, change: str) -> str:
@@ -337,7 +340,9 @@ def _partitions_in(
         raise ValueError(f"{folder.path} is not partitioned")
     wanted = None if values is None else {None if v is None else str(v) for v in values}
     plain = [_NULL_PARTITION if value is None else value for value in wanted or ()]
-    if 0 < len(plain) <= _FEW_PARTITIONS and all(re.fullmatch(r"[\w-]+", v, re.ASCII) for v in plain):
+    if 0 < len(plain) <= _FEW_PARTITIONS and all(
+        re.fullmatch(r"[\w-]+", v, re.ASCII) for v in plain
+    ):
         entries = [f"{column}={text}" for text in sorted(plain) if folder.holds(f"{column}={text}")]
     else:
         entries = folder.names()

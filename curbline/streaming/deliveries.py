@@ -126,7 +126,8 @@ def complete_batches(runner: Runner, feed: DataFrame, notices: DataFrame) -> Str
     def store(new: DataFrame, _: int) -> None:
         ledger.append(new, partition_by="shelf")
         mentioned = materialize(new.select("batch_id", "shelf").distinct())
-        # Files of earlier micro-batches are skipped by their statistics unless they overlap these ids.
+        # Files of earlier micro-batches are skipped by their statistics unless they overlap these
+        # ids.
         lowest, highest = mentioned.agg(F.min("batch_id"), F.max("batch_id")).first()
         known = ledger.read(merging.partitions_of(mentioned, "shelf"))
         known = known.where(F.col("batch_id").between(F.lit(lowest), F.lit(highest)))

@@ -25,8 +25,13 @@ def result(spark, tmp_path):
             inputs.EARLIER_LOAD: (map(as_raw, earlier), building.RAW),
             inputs.FEED: (feed, building.FEED),
             inputs.NOTICES: (notices, building.NOTICES),
-            inputs.ZONES: ([dict(zip(building.ZONES.names, zone)) for zone in ZONES], building.ZONES),
-            inputs.CODES: ([{"code_set": "payment_type", "code_value": 1, "code_label": "Card"}], building.CODES),
+            inputs.ZONES: (
+                [dict(zip(building.ZONES.names, zone)) for zone in ZONES], building.ZONES
+            ),
+            inputs.CODES: (
+                [{"code_set": "payment_type", "code_value": 1, "code_label": "Card"}],
+                building.CODES,
+            ),
         }
         for table, (rows, schema) in files.items():
             write(tmp_path / f"{table}.parquet", rows, schema)
@@ -47,14 +52,24 @@ def day(number: int) -> date:
 
 def test_enriched_trips(result):
     month = [trip(), trip(pu_location_id=9, payment_type=2, dropoff_datetime=at(seconds=-0.5))]
-    assert result("silver_enriched_trips", "pu_zone do_borough payment_label duration_seconds speed_mph", month) == [
+    assert result(
+        "silver_enriched_trips",
+        "pu_zone do_borough payment_label duration_seconds speed_mph",
+        month,
+    ) == [
         ("Dock", "West", "Card", 600, 15.0),
         (None, "West", None, -1, None),
     ]
 
 
 def test_revenue_to_date_starts_over_each_month(result):
-    month = [trip_on(29), trip_on(30), trip_on(30, total_amount=1.005), trip_on(31), trip_on(31, trip_distance=0.0)]
+    month = [
+        trip_on(29),
+        trip_on(30),
+        trip_on(30, total_amount=1.005),
+        trip_on(31),
+        trip_on(31, trip_distance=0.0),
+    ]
     assert result("gold_daily_revenue", "pickup_date trips revenue_to_date", month) == [
         (day(29), 1, D("16.50")),
         (day(30), 2, D("34.01")),
@@ -76,18 +91,26 @@ def test_a_null_borough_is_not_the_total(result):
 
 
 def test_tip_rates_leave_out_unknown_tips_and_free_rides(result):
-    month = [trip(), trip(tip_amount=None), trip(fare_amount=0.0), trip(payment_type=2, tip_amount=None)]
-    assert result("gold_payment_mix", "payment_label trip_share tip_rate", month) == [("Card", 0.75, 0.2), (None, 0.25, None)]
+    month = [
+        trip(), trip(tip_amount=None), trip(fare_amount=0.0), trip(payment_type=2, tip_amount=None)
+    ]
+    assert result("gold_payment_mix", "payment_label trip_share tip_rate", month) == [
+        ("Card", 0.75, 0.2), (None, 0.25, None)
+    ]
 
 
 def test_equally_busy_routes_rank_by_their_ids(result):
     month = [trip(do_location_id=zone) for zone in (*range(12, 0, -1), 12, None)]
-    assert result("gold_top_routes", "place do_location_id", month) == list(enumerate([12, *range(1, 10)], 1))
+    assert result("gold_top_routes", "place do_location_id", month) == list(
+        enumerate([12, *range(1, 10)], 1)
+    )
 
 
 def test_a_trip_flows_out_of_one_hour_and_into_another(result):
     month = [trip(dropoff_datetime=at(hours=1)), trip(do_location_id=100)]
-    assert result("gold_zone_hourly_flow", "location_id hour_start pickups dropoffs net_inflow", month) == [
+    assert result(
+        "gold_zone_hourly_flow", "location_id hour_start pickups dropoffs net_inflow", month
+    ) == [
         (100, at(), 2, 1, -1),
         (200, at(hours=1), 0, 1, 1),
     ]
@@ -95,7 +118,9 @@ def test_a_trip_flows_out_of_one_hour_and_into_another(result):
 
 def test_a_week_is_seven_days_and_not_seven_rows(result):
     month = [trip_on(number) for number in (0, 0, 6, 7)]
-    assert result("gold_zone_weekly_trend", "pickup_date trips_7d trips_week_ago growth", month) == [
+    assert result(
+        "gold_zone_weekly_trend", "pickup_date trips_7d trips_week_ago growth", month
+    ) == [
         (day(0), 2, 0, None),
         (day(6), 3, 0, None),
         (day(7), 2, 2, -0.5),
@@ -103,30 +128,58 @@ def test_a_week_is_seven_days_and_not_seven_rows(result):
 
 
 def test_a_double_refund_leaves_one_unmatched(result):
-    month = [trip(), *[trip(total_amount=-16.5)] * 2, trip_on(1), trip_on(2, total_amount=-3.0), trip_on(2)]
-    assert result("match_refunds", "amount n_refunds n_charges n_unmatched", month) == [(D(3), 1, 0, 1), (D("16.5"), 2, 1, 1)]
+    month = [
+        trip(),
+        *[trip(total_amount=-16.5)] * 2,
+        trip_on(1),
+        trip_on(2, total_amount=-3.0),
+        trip_on(2),
+    ]
+    assert result("match_refunds", "amount n_refunds n_charges n_unmatched", month) == [
+        (D(3), 1, 0, 1), (D("16.5"), 2, 1, 1)
+    ]
 
 
 def test_a_fare_on_the_fence_is_no_outlier(result):
     month = [trip(fare_amount=float(fare)) for fare in (4, 10, 10, 11, 11, 12, 18, 18.01, -50)]
-    assert result("fare_outliers_by_route", "fare_amount q1 q3 route_trips", month) == [(D("18.01"), 10, 12, 8)]
+    assert result("fare_outliers_by_route", "fare_amount q1 q3 route_trips", month) == [
+        (D("18.01"), 10, 12, 8)
+    ]
 
 
 def test_implausible_trips(result):
-    month = [trip(passenger_count=None, dropoff_datetime=at()), trip(passenger_count=0.0), trip_on(31, fare_amount=-0.001)]
-    assert result("flag_implausible_trips", "ends_before_start negative_fare no_passengers outside_month", month) == [
+    month = [
+        trip(passenger_count=None, dropoff_datetime=at()),
+        trip(passenger_count=0.0),
+        trip_on(31, fare_amount=-0.001),
+    ]
+    assert result(
+        "flag_implausible_trips",
+        "ends_before_start negative_fare no_passengers outside_month",
+        month,
+    ) == [
         (False, False, True, False),
         (False, True, False, True),
     ]
 
 
 def test_totals_are_compared_in_cents(result):
-    month = [trip(total_amount=16.504, airport_fee=None), trip(total_amount=16.505), trip(total_amount=NAN)]
-    assert result("check_totals_add_up", "charges difference", month) == [(D("16.5"), D("0.01")), (D("16.5"), None)]
+    month = [
+        trip(total_amount=16.504, airport_fee=None),
+        trip(total_amount=16.505),
+        trip(total_amount=NAN),
+    ]
+    assert result("check_totals_add_up", "charges difference", month) == [
+        (D("16.5"), D("0.01")), (D("16.5"), None)
+    ]
 
 
 def test_unknown_zones_count_in_both_columns(result):
-    month = [trip(pu_location_id=9, do_location_id=9), trip(pu_location_id=9, do_location_id=1, trip_distance=0.0), trip(pu_location_id=None)]
+    month = [
+        trip(pu_location_id=9, do_location_id=9),
+        trip(pu_location_id=9, do_location_id=1, trip_distance=0.0),
+        trip(pu_location_id=None),
+    ]
     assert result("check_zone_references", "column_name location_id n_records n_valid", month) == [
         ("do_location_id", 9, 1, 1),
         ("pu_location_id", 9, 2, 1),
@@ -135,11 +188,17 @@ def test_unknown_zones_count_in_both_columns(result):
 
 def test_a_row_is_rejected_once_but_may_break_several_rules(result):
     month = [trip(), trip(dropoff_datetime=None, trip_distance=NAN), trip(pickup_datetime=None)]
-    assert result("daily_rejection_rates", "pickup_date n_no_pickup n_no_dropoff n_bad_distance reject_rate", month) == [
+    assert result(
+        "daily_rejection_rates",
+        "pickup_date n_no_pickup n_no_dropoff n_bad_distance reject_rate",
+        month,
+    ) == [
         (day(0), 0, 1, 0, 0.5),
         (None, 1, 0, 0, 1.0),
     ]
-    assert result("rule_overlap_counts", "no_pickup no_dropoff bad_distance reason_flag", month) == [
+    assert result(
+        "rule_overlap_counts", "no_pickup no_dropoff bad_distance reason_flag", month
+    ) == [
         (False, False, False, "Valid"),
         (False, True, True, "Invalid dropoff_datetime"),
         (True, False, False, "Invalid pickup_datetime"),
@@ -148,30 +207,49 @@ def test_a_row_is_rejected_once_but_may_break_several_rules(result):
 
 def test_drift(result):
     month = [trip(fare_amount=10.9), trip(vendor_id=None), trip(), trip()]
-    found = result("drift_between_loads", "column_name distance n_new_classes n_lost_classes", month, earlier=[trip(), trip(vendor_id=1)])
+    found = result(
+        "drift_between_loads",
+        "column_name distance n_new_classes n_lost_classes",
+        month,
+        earlier=[trip(), trip(vendor_id=1)],
+    )
     assert [row for row in found if row[1]] == [("vendor_id", 0.5, 1, 1)] and len(found) == 8
 
 
 def test_profiles_tell_nan_from_null(result):
     month = [trip(extra=value) for value in (0.0, -0.0, NAN, None, -2.0)]
-    assert ("extra", 1, 1, 2, -2.0, 0.0) in result("profile_columns", "column_name n_null n_nan n_distinct min_number max_number", month)
+    assert ("extra", 1, 1, 2, -2.0, 0.0) in result(
+        "profile_columns", "column_name n_null n_nan n_distinct min_number max_number", month
+    )
 
 
 def test_rounding_audit(result):
-    earlier = [trip(fare_amount=6.35, trip_distance=0.00004), trip(fare_amount=1.005), trip(fare_amount=None)]
-    found = result("cast_rounding_audit", "column_name n_values n_changed n_zeroed", earlier=earlier)
-    assert [row for row in found if row[2]] == [("fare_amount", 2, 1, 0), ("trip_distance", 3, 1, 1)]
+    earlier = [
+        trip(fare_amount=6.35, trip_distance=0.00004),
+        trip(fare_amount=1.005),
+        trip(fare_amount=None),
+    ]
+    found = result(
+        "cast_rounding_audit", "column_name n_values n_changed n_zeroed", earlier=earlier
+    )
+    assert [row for row in found if row[2]] == [
+        ("fare_amount", 2, 1, 0), ("trip_distance", 3, 1, 1)
+    ]
 
 
 def test_overflow_begins_at_half_a_cent(result):
     later = [trip(extra=99999999.994), trip(extra=99999999.995), trip(extra=1e9, trip_distance=0.0)]
-    assert result("cast_overflow_preflight", "column_name raw_value", later=later) == [("extra", 99999999.995)]
+    assert result("cast_overflow_preflight", "column_name raw_value", later=later) == [
+        ("extra", 99999999.995)
+    ]
 
 
 def test_repeats_include_a_flag_that_reads_like_null(result):
     month = [trip(), trip(), trip(tip_amount=None, trip_distance=0.0), trip_on(2)]
     month += [trip_on(1, store_and_fwd_flag=flag) for flag in (None, NULL_TEXT)]
-    assert result("explain_repeated_keys", "n_rows n_versions n_valid differing_columns", month) == [
+    assert result(
+        "explain_repeated_keys", "n_rows n_versions n_valid differing_columns", month
+    ) == [
         (2, 2, 2, "store_and_fwd_flag"),
         (3, 2, 2, "trip_distance,tip_amount"),
     ]
@@ -181,7 +259,12 @@ def test_a_merge_is_previewed_by_the_latest_delivery(result):
     changes = [trip(passenger_count=2.0), trip(), trip_on(1), trip_on(2)]
     feed = [delivery(number, at(days=9), row) for number, row in enumerate(changes)]
     month = [trip(), trip_on(1), trip_on(1, rate_code_id=None)]
-    assert result("preview_merge_changes", "delivery_id stored_rows change_type changed_columns", month, feed=feed) == [
+    assert result(
+        "preview_merge_changes",
+        "delivery_id stored_rows change_type changed_columns",
+        month,
+        feed=feed,
+    ) == [
         (1, 1, "unchanged", ""),
         (2, 2, "update", "rate_code_id"),
         (3, 0, "insert", ""),
@@ -189,9 +272,16 @@ def test_a_merge_is_previewed_by_the_latest_delivery(result):
 
 
 def test_batches_count_distinct_deliveries(result):
-    feed = [delivery(number, at(), trip(), batch) for number, batch in ((1, 1), (1, 1), (2, 2), (3, 5))]
+    feed = [
+        delivery(number, at(), trip(), batch) for number, batch in ((1, 1), (1, 1), (2, 2), (3, 5))
+    ]
     notices = [notice(1, 1), notice(2, 0), notice(3, 1), notice(4, None)]
-    assert result("reconcile_feed_batches", "batch_id rows_received deliveries status", feed=feed, notices=notices) == [
+    assert result(
+        "reconcile_feed_batches",
+        "batch_id rows_received deliveries status",
+        feed=feed,
+        notices=notices,
+    ) == [
         (1, 2, 1, "complete"),
         (2, 1, 1, "over"),
         (3, 0, 0, "short"),
@@ -204,7 +294,9 @@ def test_an_outage_is_flagged_in_whichever_month(result):
     per_day = {number: 40 for number in range(31, 59)} | {40: 0, 50: 10, 51: 35}
     month = [trip_on(number) for number, count in per_day.items() for _ in range(count)]
     found = result("check_daily_volumes", "unusual pickup_date trips usual_trips", month)
-    assert len(found) == 28 and [row[1:] for row in found if row[0]] == [(day(40), 0, 40), (day(50), 10, 40)]
+    assert len(found) == 28 and [row[1:] for row in found if row[0]] == [
+        (day(40), 0, 40), (day(50), 10, 40)
+    ]
 
 
 def test_schema_drift(result):
@@ -219,6 +311,10 @@ def test_schema_drift(result):
 
 
 def test_an_allowance_runs_from_the_end_of_the_pickup_hour(result):
-    feed = [delivery(1, at(hours=2), trip()), delivery(2, at(days=9), trip()), delivery(3, at(hours=25.5), trip(total_amount=1.0))]
+    feed = [
+        delivery(1, at(hours=2), trip()),
+        delivery(2, at(days=9), trip()),
+        delivery(3, at(hours=25.5), trip(total_amount=1.0)),
+    ]
     found = result("compare_lateness_allowances", "allowance_hours on_time", feed=feed)
     assert found == [(0, 0), (1, 1), (6, 1), (24, 1), (72, 2), (168, 2), (720, 2)]

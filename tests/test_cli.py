@@ -61,12 +61,17 @@ def test_a_month_in_steps(run, spark, tmp_path):
 def test_oversized_trips_change_nothing_or_go_to_quarantine(run, spark, tmp_path):
     def sizes() -> list[int]:
         names = ("", "_clean", "_rejected", "_quarantine")
-        tables = (Warehouse(spark, str(tmp_path / "warehouse")).table(f"bronze.stg_taxi_trips{n}") for n in names)
+        tables = (
+            Warehouse(spark, str(tmp_path / "warehouse")).table(f"bronze.stg_taxi_trips{n}")
+            for n in names
+        )
         return [table.read().count() if table.exists() else 0 for table in tables]
 
     first = write(tmp_path / "first.parquet", [trip(), trip_on(1, trip_distance=0.0)])
     second = write(tmp_path / "second.parquet", [trip_on(2), trip_on(1, total_amount=1e9)])
-    huge = write(tmp_path / "huge.parquet", [delivery(1, at(days=3), trip_on(1, trip_distance=1e7))], FEED)
+    huge = write(
+        tmp_path / "huge.parquet", [delivery(1, at(days=3), trip_on(1, trip_distance=1e7))], FEED
+    )
     sound = write(tmp_path / "sound.parquet", [delivery(2, at(days=4), trip_on(1))], FEED)
     assert run("refresh", first) == 0
     for step in (("append", second), ("merge", huge), ("replay", huge)):

@@ -65,7 +65,9 @@ def test_the_fare_model_does_as_well_in_another_currency(spark, data_root, facto
     def typical_error(scale: float) -> float:
         history = inputs.valid().withColumn("fare_amount", F.col("fare_amount") * scale)
         priced = fares.with_expected_fare(history, inputs.valid(NEXT_MONTH)).toArrow()
-        return np.nanmedian(abs(values(priced, "fare_amount") - values(priced, "expected_fare") / scale))
+        return np.nanmedian(
+            abs(values(priced, "fare_amount") - values(priced, "expected_fare") / scale)
+        )
 
     assert typical_error(factor) == pytest.approx(typical_error(1.0), abs=0.05)
 
@@ -74,7 +76,9 @@ def test_long_journeys_are_learned_from_and_not_clipped(spark):
     history = trips.valid(frame(spark, [ride(miles, 2 * miles) for miles in range(200, 900, 5)]))
     asked = trips.valid(frame(spark, [ride(800, 1600)]))
     found = durations.with_estimated_duration(history, fares.with_expected_fare(history, asked))
-    assert rows_of(found.select("expected_fare", "estimated_seconds")) == [pytest.approx((2403, 96_000), rel=0.01)]
+    assert rows_of(found.select("expected_fare", "estimated_seconds")) == [
+        pytest.approx((2403, 96_000), rel=0.01)
+    ]
 
 
 def test_wild_rows_do_not_bend_the_fare_model(spark):

@@ -79,7 +79,9 @@ def test_anomaly_scores_never_shuffle_the_trips(inputs, settings):
     assert "Exchange hashpartitioning" not in plan_of(anomalies.with_anomaly_score(inputs.valid()))
 
 
-@pytest.mark.parametrize("report", [repeats.without_repeats, repeats.refunds, violations.inspection_sample])
+@pytest.mark.parametrize(
+    "report", [repeats.without_repeats, repeats.refunds, violations.inspection_sample]
+)
 def test_only_the_rows_in_question_are_shuffled(inputs, report):
     rows = inputs.labelled() if report is violations.inspection_sample else inputs.clean()
     last_shuffle = plan_of(report(rows).select("*")).split("Exchange hashpartitioning", 1)[1]
@@ -92,6 +94,8 @@ def test_small_groups_pay_nothing_for_slicing(inputs):
 
 
 def test_rank_limits_apply_before_the_shuffle(inputs):
-    sample = sampling.draw_hashes(inputs.labelled().withColumn("_hash", F.xxhash64("*")), ["vendor_id"], 100)
+    sample = sampling.draw_hashes(
+        inputs.labelled().withColumn("_hash", F.xxhash64("*")), ["vendor_id"], 100
+    )
     for rows in (sample, gold.top_routes(inputs.clean(), inputs.read(ZONES))):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(rows))

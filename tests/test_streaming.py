@@ -223,7 +223,10 @@ def test_a_late_micro_batch_reads_only_the_shelves_of_its_batches(warehouse, tmp
     monkeypatch.setattr(Table, "read", counting)
     (tmp_path / "notices").mkdir()
     for part in range(3):
-        rows = [delivery(n, at(), trip(), batch_id=n) for n in range(1000 * part, 1000 * part + 1000, 20)]
+        rows = [
+            delivery(n, at(), trip(), batch_id=n)
+            for n in range(1000 * part, 1000 * part + 1000, 20)
+        ]
         write(tmp_path / "feed" / f"{part}.parquet", rows, building.FEED)
     feed = follow_files(warehouse.spark, str(tmp_path / "feed"), FEED_SCHEMA, files_per_batch=1)
     notices = follow_files(warehouse.spark, str(tmp_path / "notices"), NOTICE_SCHEMA)
