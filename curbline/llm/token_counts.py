@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import Batches, flat_bytes, flat_lists, lists, offsets_of, text_slices
+from curbline.llm.arrays import Batches, flat_bytes, flat_lists, lists, offsets_of
 from curbline.llm.frames import text_or_empty, valid_text
 from curbline.llm.tokenizing import Encoder
 
@@ -67,9 +67,8 @@ def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n\n")
 
 
 def _count(encoder: Encoder, rule: str, batches: Batches) -> Batches:
-    for batch in text_slices(batches, "text"):
+    for batch, (starts, ends), tokens in encoder.spans(batches):
         characters = offsets_of(pc.utf8_length(batch["text"]).to_numpy())
-        starts, ends, tokens = encoder.spans(batch["text"])
         intervals = _given_sections if "sections" in batch.column_names else _lines
         names, low, high, offsets = intervals(batch, characters)
 

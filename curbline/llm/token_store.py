@@ -7,6 +7,7 @@ skip the files, stripes and row groups that do not hold a wanted document.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Sequence
 from functools import partial
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import Batches, flat_lists, lists, text_slices
+from curbline.llm.arrays import Batches, flat_lists, lists
 from curbline.llm.frames import valid_text
 from curbline.llm.tokenizing import Encoder
 from curbline.operators.joins import look_up
@@ -33,6 +34,7 @@ def write_tokens(
     tokenizer: str,
     end_id: int,
     *,
+    file_docs: int = 25_000,
     stripe_bytes: int = 32 * 2**20,
     row_group_docs: int = 1000,
 ) -> None:
@@ -41,13 +43,16 @@ def write_tokens(
     ``path`` must not exist. A null or empty text is stored as the end id alone. Every row is
     written: rows that share an id follow each other in a fixed order, and rows without one come
     first. Other columns are ignored, and a table without rows gives a store without rows. Texts are
-    sorted before they are encoded, since they are smaller than their ids.
+    sorted before they are encoded, since they are smaller than their ids. A file holds about
+    ``file_docs`` documents, or fewer if cores would otherwise be idle.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     ties = {"content": F.xxhash64("text"), "reader": F.spark_partition_id()}
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    files = cores * max(math.ceil(texts.count() / file_docs / cores), 1)
     ordered = (
         texts.withColumns(ties)
-        .repartitionByRange("doc_id", *ties)
+        .repartitionByRange(files, "doc_id", *ties)
         .sortWithinPartitions("doc_id", "content")
         .select("doc_id", F.spark_partition_id().alias("shard"), "text")
     )
@@ -89,8 +94,7 @@ def checksums(tokens: DataFrame) -> DataFrame:
 
 def _encode(encoder: Encoder, end_id: int, batches: Batches) -> Batches:
     written = 0
-    for batch in text_slices(batches, "text"):
-        ids, offsets = encoder.ids(batch["text"])
+    for batch, ids, offsets in encoder.ids(batches):
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
             {
@@ -107,6 +111,6 @@ def _encode(encoder: Encoder, end_id: int, batches: Batches) -> Batches:
 def _checksums(batches: Batches) -> Batches:
     for batch in batches:
         ids, offsets = flat_lists(batch["ids"])
-        ids = ids.to_numpy().astype("<u4")
+        ids = ids.to_numpy().astype("<i4", copy=False)
         sums = pa.array([zlib.crc32(ids[low:high]) for low, high in pairwise(offsets)], pa.int64())
         yield batch.drop_columns("ids").append_column("ids_crc32", sums)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curbline.llm.arrays import binaries, flat_bytes, offsets_of
+from curbline.llm.arrays import Batches, binaries, flat_bytes, offsets_of, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task remembers the ids of this many pieces of text, which takes about 100 MB.
-_REMEMBERED_PIECES = 500_000
+# A task finds the distinct pieces of this much text at a time, and encodes so many in one call.
+_LOT_BYTES = 80 * 2**20
+_PIECES_PER_CALL = 20_000
 # White space in Unicode lies at or below the ideographic space.
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+_STOPS = b",.:;!?"
+
+Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -30,10 +35,10 @@ def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
 class Encoder:
     """Gives exactly the library's ids for whole texts, without adding special tokens.
 
-    A byte-level BPE never joins a word to the space after it. Texts are therefore cut there, and
-    the library encodes each distinct piece only once, which is several times faster. Any other
-    kind of tokenizer gets the texts as they are. The file is read where the encoder is made and
-    travels with it, so executors need no copy.
+    A byte-level BPE never joins a word to the white space or punctuation after it. Texts are cut
+    there, and the library encodes each distinct piece only once, which is several times faster. Any
+    other kind of tokenizer gets the texts as they are. The file is read where the encoder is made
+    and travels with it, so executors need no copy.
     """
 
     def __init__(self, path: str):
@@ -42,50 +47,81 @@ class Encoder:
         self._config = json.dumps(config)
         self._token_bytes = _token_bytes(config) if _is_plain_byte_level(config) else None
         self._loaded = None
-        self._known: dict[str, bytes] = {}
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offset of each text's ids."""
-        if self._token_bytes is None:
-            data, offsets = flat_bytes(pa.array(self._encode(texts.to_pylist()), pa.binary()))
-            return data.view(np.int32), offsets // 4
-        data, offsets = flat_bytes(texts)
-        cuts = _cuts(data, offsets)
-        pieces = binaries(data, cuts).cast(pa.string()).dictionary_encode()
-        ids, ends = flat_bytes(self._recall(pieces.dictionary.to_pylist()).take(pieces.indices))
-        return ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4
 
-    def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's start and end, in code points of the joined texts, and each text's offset.
+    def ids(self, batches: Batches) -> Encoded:
+        """Slices of ``batches``, each with the ids of its ``text`` end to end and each text's offset."""
+        lot, size = [], 0
+        for batch in text_slices(batches, "text"):
+            if self._token_bytes is None:
+                yield batch, *self._encode(batch["text"].to_pylist())
+                continue
+            lot.append(batch)
+            size += batch["text"].nbytes
+            if size >= _LOT_BYTES:
+                yield from self._ids_by_pieces(lot)
+                lot, size = [], 0
+        if lot:
+            yield from self._ids_by_pieces(lot)
+
+    def spans(self, batches: Batches) -> Encoded:
+        """Like ``ids``, but with the tokens' starts and ends in code points of the joined texts.
 
         Tokens that divide a character between them all cover it.
         """
         if self._token_bytes is None:
-            return self._spans_from_library(texts)
-        ids, offsets = self.ids(texts)
-        data, _ = flat_bytes(texts)
-        characters = np.cumsum((data & 0xC0) != 0x80)
-        bounds = offsets_of(self._token_bytes[ids])
-        return characters[bounds[:-1]] - 1, characters[bounds[1:] - 1], offsets
-
-    def _spans_from_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            for batch in text_slices(batches, "text"):
+                yield batch, *self._spans_from_library(batch["text"])
+            return
+        for batch, ids, offsets in self.ids(batches):
+            characters = np.cumsum((flat_bytes(batch["text"])[0] & 0xC0) != 0x80)
+            bounds = offsets_of(self._token_bytes[ids])
+            yield batch, np.array(
+                [characters[bounds[:-1]] - 1, characters[bounds[1:] - 1]]
+            ), offsets
+
+    def _spans_from_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer().encode_batch(texts.to_pylist(), add_special_tokens=False)
         counts = np.array([len(encoding) for encoding in encodings])
         spans = np.array([span for encoding in encodings for span in encoding.offsets], np.int64)
         shift = np.repeat(offsets_of(pc.utf8_length(texts).to_numpy())[:-1], counts)
-        starts, ends = spans.reshape(-1, 2).T + shift
-        return starts, ends, offsets_of(counts)
-
-    def _recall(self, pieces: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        return pa.array([self._known[piece] for piece in pieces], pa.large_binary())
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        return spans.reshape(-1, 2).T + shift, offsets_of(counts)
+
+    def _ids_by_pieces(self, lot: list[pa.RecordBatch]) -> Encoded:
+        pieces, firsts = [], []
+        for batch in lot:
+            data, offsets = flat_bytes(batch["text"])
+            cuts = _cuts(data, offsets)
+            pieces.append(binaries(data, cuts))
+            firsts.append(np.searchsorted(cuts, offsets))
+        coded = pa.chunked_array(pieces).dictionary_encode()
+        del pieces
+        distinct = coded.chunk(0).dictionary if len(coded) else pa.array([], pa.binary())
+        calls = range(0, len(distinct) + 1, _PIECES_PER_CALL)
+        known = pa.concat_arrays(
+            [self._encode_pieces(distinct[n : n + _PIECES_PER_CALL]) for n in calls]
+        )
+        numbers = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+        for batch, first in zip(lot, firsts):
+            ids, ends = flat_bytes(known.take(numbers[: first[-1]].combine_chunks()))
+            yield batch, ids.view(np.int32), ends[first] // 4
+            numbers = numbers[first[-1] :]
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as binary. Words led by a space go as one text, which is cheaper."""
+        data, offsets = flat_bytes(pieces)
+        starts, ends = offsets[:-1], offsets[1:]
+        is_word = (data[starts] == ord(" ")) & ~_ends_in_space(data, ends)
+        words, word_ends = flat_bytes(pieces.filter(is_word))
+        others = pieces.filter(~is_word).cast(pa.string()).to_pylist()
+        ids, bounds = self._encode([words.tobytes().decode(), *others])
+        word_bounds = np.searchsorted(offsets_of(self._token_bytes[ids[: bounds[1]]]), word_ends)
+        encoded = binaries(ids, np.concatenate([word_bounds, bounds[2:]]))
+        return encoded.take(np.argsort(np.argsort(~is_word, kind="stable")))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
 
     def _tokenizer(self) -> Tokenizer:
         if self._loaded is None:
@@ -105,7 +141,10 @@ def _is_plain_byte_level(config: dict) -> bool:
         and config["model"].get("type") == "BPE"
         and not config["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"]
+            or token["rstrip"]
+            or token["single_word"]
+            or set(token["content"].encode()) & set(b" \n" + _STOPS)
             for token in config["added_tokens"]
         )
     )
@@ -114,19 +153,28 @@ def _is_plain_byte_level(config: dict) -> bool:
 def _token_bytes(config: dict) -> np.ndarray:
     """The length of every token. A byte-level vocabulary writes each byte as one character."""
     lengths = {number: len(token) for token, number in config["model"]["vocab"].items()}
-    lengths.update({token["id"]: len(token["content"].encode()) for token in config["added_tokens"]})
+    lengths.update(
+        {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
+    )
     table = np.zeros(max(lengths) + 1, np.int32)
     table[list(lengths)] = list(lengths.values())
     return table
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space that surely follows something other than white space."""
-    ends_space = np.zeros((256, 256), bool)
+def _ends_in_space(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character before each of ``ends`` may be white space, by its last two bytes."""
+    table = np.zeros((256, 256), bool)
     for space in _WHITE_SPACE:
-        ends_space[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+        table[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
+    return table[data[np.maximum(ends - 2, 0)], data[ends - 1]]
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, white space after anything else, and stops after a letter of a to z."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~ends_space[data[spaces - 2], data[spaces - 1]]]] = True
+    spaces = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
+    is_cut[spaces[~_ends_in_space(data, spaces)]] = True
+    is_stop = np.logical_or.reduce([data[1:] == stop for stop in _STOPS])
+    is_cut[1:-1] |= is_stop & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
