@@ -27,7 +27,7 @@ def kmeans(
 
     Lloyd's algorithm finds only a local optimum, so several k-means++ ``starts`` advance side by
     side, in one Spark job per iteration over all points, and the best is taken once it rests. Only
-    the centres reach the driver. With fewer than ``k`` distinct vectors there are as many clusters.
+    the centres are collected. With fewer than ``k`` distinct vectors there are as many clusters.
     """
     weighted = points.select(F.col(vector).alias("vector"), F.col(weight).alias("weight"))
     centres = _seeds(weighted, k, starts, seed)

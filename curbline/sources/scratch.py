@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="curbline-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Iterate:
-    """The state of a loop, materialized in each round. The round before is then removed."""
+    """The state of a loop, materialized in each iteration. The one before is then removed."""
 
     def __init__(self):
         self._folder: NewFolder | None = None
