@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +24,23 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def task(function: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Mark the code of a task, and hand the memory that it has freed back to the system at its end.
+
+    Spark keeps Python workers for later tasks, and each would otherwise stay as large as it ever
+    was.
+    """
+
+    @wraps(function)
+    def run(*arguments) -> Batches:
+        yield from function(*arguments)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+            library.malloc_trim(0)
+
+    return run
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of rows with equal ``keys`` starts, followed by the number of rows."""
     starts = np.zeros(len(keys[0]) + 1, bool)

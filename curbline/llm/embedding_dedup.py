@@ -22,6 +22,7 @@ from curbline.llm.arrays import (
     lists,
     ranges,
     run_bounds,
+    task,
     whole_groups,
 )
 from curbline.llm.frames import grouped_by, in_block_pairs, one_row_per_id, working_space
@@ -168,6 +169,7 @@ def _nearest_cells(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
     return np.concatenate(cells)
 
 
+@task
 def _assign(centroids: np.ndarray, probes: int, batches: Batches) -> Batches:
     for batch in batches:
         cells = _nearest_cells(
@@ -176,6 +178,7 @@ def _assign(centroids: np.ndarray, probes: int, batches: Batches) -> Batches:
         yield batch.append_column("cells", lists(cells.ravel(), probes * np.arange(len(batch) + 1)))
 
 
+@task
 def _compare(threshold: float, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "task"):
         bounds = pairwise(run_bounds(batch["task"].to_numpy()))

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from curbline.operators.joins import look_up
 from curbline.sources.scratch import materialize, scratch_path, scratch_scope
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap twice over, so they are kept small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,10 +86,12 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _WORKING_SETTINGS}
     try:
+        for name, value in _WORKING_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark):
             yield keep
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -31,6 +31,7 @@ from curbline.llm.arrays import (
     ranges,
     run_bounds,
     spanning_edges,
+    task,
     text_slices,
     whole_groups,
 )
@@ -235,6 +236,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[firsts], np.searchsorted(firsts, offsets)
 
 
+@task
 def _sign(width: int, batches: Batches) -> Batches:
     multipliers = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     for batch in text_slices(batches, "text"):
@@ -261,6 +263,7 @@ def _sign(width: int, batches: Batches) -> Batches:
         )
 
 
+@task
 def _compare_sketches(least: int, batches: Batches) -> Batches:
     """Compare each row with the one ``distance`` after it in its node, for all nodes at once."""
     for batch in whole_groups(batches, "node"):
@@ -276,6 +279,7 @@ def _compare_sketches(least: int, batches: Batches) -> Batches:
         yield spanning_edges(ids, root)
 
 
+@task
 def _confirm(width: int, threshold: float, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "task"):
         root = np.arange(len(batch))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import Batches, flat_bytes, flat_lists, lists, offsets_of
+from curbline.llm.arrays import Batches, flat_bytes, flat_lists, lists, offsets_of, task
 from curbline.llm.frames import text_or_empty, valid_text
 from curbline.llm.tokenizing import Encoder
 
@@ -56,7 +56,7 @@ def count_tokens(
 
 
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n\n") -> DataFrame:
-    """``doc_id``, the ``fields`` joined into one ``text``, and ``sections`` that say where each is."""
+    """``doc_id``, the ``fields`` joined into one ``text``, and the ``sections`` they take."""
     start, sections = F.lit(0), []
     for name in fields:
         end = start + F.length(text_or_empty(name))
@@ -66,6 +66,7 @@ def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n\n")
     return rows.select("doc_id", text.alias("text"), F.array(*sections).alias("sections"))
 
 
+@task
 def _count(encoder: Encoder, rule: str, batches: Batches) -> Batches:
     for batch, (starts, ends), tokens in encoder.spans(batches):
         characters = offsets_of(pc.utf8_length(batch["text"]).to_numpy())
@@ -94,7 +95,7 @@ def _count(encoder: Encoder, rule: str, batches: Batches) -> Batches:
 
 
 def _lines(batch: pa.RecordBatch, characters: np.ndarray) -> tuple:
-    """Names, starts and ends of the lines in the joined texts, and each text's offset among them."""
+    """Names, starts and ends of the lines in the joined texts, and each text's first line."""
     data, _ = flat_bytes(batch["text"])
     breaks = np.flatnonzero(data[(data & 0xC0) != 0x80] == ord("\n")) + 1
     bounds = np.union1d(breaks, characters)

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import Batches, flat_lists, lists
-from curbline.llm.frames import valid_text
+from curbline.llm.arrays import Batches, flat_lists, lists, task
+from curbline.llm.frames import valid_text, working_space
 from curbline.llm.tokenizing import Encoder
 from curbline.operators.joins import look_up
 from curbline.sources.scratch import materialize
@@ -66,11 +66,12 @@ def write_tokens(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded.write.options(**options).orc(path)
+    with working_space(docs.sparkSession):
+        encoded.write.options(**options).orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``ids``."""
+    """Each document's ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``ids``."""
     stored = spark.read.schema(SCHEMA).orc(path)
     totals = stored.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     # This window holds one row per file.
@@ -92,6 +93,7 @@ def checksums(tokens: DataFrame) -> DataFrame:
     return rows.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+@task
 def _encode(encoder: Encoder, end_id: int, batches: Batches) -> Batches:
     written = 0
     for batch, ids, offsets in encoder.ids(batches):
@@ -108,6 +110,7 @@ def _encode(encoder: Encoder, end_id: int, batches: Batches) -> Batches:
         written += len(ids)
 
 
+@task
 def _checksums(batches: Batches) -> Batches:
     for batch in batches:
         ids, offsets = flat_lists(batch["ids"])

@@ -18,8 +18,10 @@ from curbline.llm.arrays import Batches, binaries, flat_bytes, offsets_of, text_
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A task finds the distinct pieces of this much text at a time, and encodes so many in one call.
-_LOT_BYTES = 80 * 2**20
-_PIECES_PER_CALL = 20_000
+_LOT_BYTES = 6 * 2**20
+_PIECES_PER_CALL = 10_000
+# It remembers the ids of pieces until they take this much memory, and then starts over.
+_MEMORY_BYTES = 64 * 2**20
 # White space in Unicode lies at or below the ideographic space.
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 _STOPS = b",.:;!?"
@@ -47,9 +49,10 @@ class Encoder:
         self._config = json.dumps(config)
         self._token_bytes = _token_bytes(config) if _is_plain_byte_level(config) else None
         self._loaded = None
+        self._forget()
 
     def ids(self, batches: Batches) -> Encoded:
-        """Slices of ``batches``, each with the ids of its ``text`` end to end and each text's offset."""
+        """Slices of ``batches``, with the ids of their ``text`` end to end and their offsets."""
         lot, size = [], 0
         for batch in text_slices(batches, "text"):
             if self._token_bytes is None:
@@ -62,6 +65,8 @@ class Encoder:
                 lot, size = [], 0
         if lot:
             yield from self._ids_by_pieces(lot)
+        self._forget()
+        self._loaded = None
 
     def spans(self, batches: Batches) -> Encoded:
         """Like ``ids``, but with the tokens' starts and ends in code points of the joined texts.
@@ -95,19 +100,33 @@ class Encoder:
             firsts.append(np.searchsorted(cuts, offsets))
         coded = pa.chunked_array(pieces).dictionary_encode()
         del pieces
-        distinct = coded.chunk(0).dictionary if len(coded) else pa.array([], pa.binary())
-        calls = range(0, len(distinct) + 1, _PIECES_PER_CALL)
-        known = pa.concat_arrays(
-            [self._encode_pieces(distinct[n : n + _PIECES_PER_CALL]) for n in calls]
-        )
+        known = self._recall(coded.chunk(0).dictionary if len(coded) else pa.array([], pa.binary()))
         numbers = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
         for batch, first in zip(lot, firsts):
             ids, ends = flat_bytes(known.take(numbers[: first[-1]].combine_chunks()))
             yield batch, ids.view(np.int32), ends[first] // 4
             numbers = numbers[first[-1] :]
 
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of the ``distinct`` pieces, of which only the new ones are encoded."""
+        if self._pieces.nbytes + self._piece_ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        calls = range(0, len(new), _PIECES_PER_CALL)
+        encoded = [self._encode_pieces(new[first : first + _PIECES_PER_CALL]) for first in calls]
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, *encoded])
+        return self._piece_ids.take(places)
+
+    def _forget(self) -> None:
+        self._pieces = self._piece_ids = pa.array([], pa.binary())
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece, as binary. Words led by a space go as one text, which is cheaper."""
+        """The ids of each piece, as binary. Words led by a space are joined, which is cheaper."""
         data, offsets = flat_bytes(pieces)
         starts, ends = offsets[:-1], offsets[1:]
         is_word = (data[starts] == ord(" ")) & ~_ends_in_space(data, ends)
@@ -170,7 +189,7 @@ def _ends_in_space(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, white space after anything else, and stops after a letter of a to z."""
+    """The ends of the texts, white space after anything else, and stops after a to z."""
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
     is_cut[spaces[~_ends_in_space(data, spaces)]] = True

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import Batches, text_slices
+from curbline.llm.arrays import Batches, task, text_slices
 from curbline.llm.frames import valid_text, working_space
 from curbline.operators.joins import look_up
 from curbline.sources.scratch import materialize
@@ -226,6 +226,7 @@ def _matches(automaton: ahocorasick.Automaton, folded: str) -> list[tuple[int, s
     return [match for match in found if match[0] not in excepted]
 
 
+@task
 def _weigh(lexicon: Lexicon, innocent_words: int, batches: Batches) -> Batches:
     automaton = lexicon.automaton()
     for batch in text_slices(batches, "text"):
@@ -248,12 +249,14 @@ def _weigh(lexicon: Lexicon, innocent_words: int, batches: Batches) -> Batches:
         )
 
 
+@task
 def _distinct_words(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
         words = [list(set(fold(text).split(" "))) for text in batch["text"].to_pylist()]
         yield pa.record_batch({"toxic": batch["toxic"], "words": words})
 
 
+@task
 def _terms_used(candidates: Lexicon, batches: Batches) -> Batches:
     """Near copies mostly share their least word triple, so it names a family that counts once."""
     automaton = candidates.automaton()
