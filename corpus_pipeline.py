@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.llm import queries
 from curbline.llm.decontamination import contamination
-from curbline.llm.frames import one_row_per_id, read_table
+from curbline.llm.frames import one_row_per_id, read_table, working_space
 from curbline.llm.mixing import apply_mix
 from curbline.llm.near_dedup import near_duplicates
 from curbline.llm.toxicity import score_toxicity
@@ -76,4 +76,6 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return look_up(docs, materialize(rejected.select("doc_id")), ["doc_id"], "anti")
+    with working_space(docs.sparkSession) as keep:
+        ids = keep(rejected.select("doc_id"))
+    return look_up(docs, ids, ["doc_id"], "anti")
