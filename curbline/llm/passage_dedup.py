@@ -27,6 +27,7 @@ from curbline.llm.arrays import (
     ranges,
     run_bounds,
     sliding_minimum,
+    task,
     text_slices,
     whole_groups,
 )
@@ -140,11 +141,16 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows)) or [[]] * len(schema), schema)
 
 
+@task
 def _seeds(settings: PassageSettings, batches: Batches) -> Batches:
     span = settings.seed_words + settings.seed_window - 1
     for batch in text_slices(batches, "text"):
         words, offsets = hashed_words(batch["text"])
         grams, counts = hashed_grams(words, offsets, settings.seed_words), np.diff(offsets)
+        # One word repeated throughout a passage gets a seed of its own, a hash that surely wins.
+        # Its other seeds would lead to the first short run of that word.
+        runs, reach = run_bounds(grams), settings.min_words - settings.seed_words
+        grams[runs[:-1][np.diff(runs) > reach] + reach] >>= np.uint64(32)
         windows = ranges(
             offsets[:-1], np.where(counts >= max(settings.min_words, span), counts - span + 1, 0)
         )
@@ -153,13 +159,12 @@ def _seeds(settings: PassageSettings, batches: Batches) -> Batches:
         places = sliding_minimum(ranked, settings.seed_window)[windows].astype(np.uint32)
         places = places[run_bounds(places)[:-1]]
         owners = np.searchsorted(offsets, places, "right") - 1
+        seeds = grams[places]
         is_first = np.zeros(len(places), bool)
-        is_first[
-            np.unique(grams[places] ^ mix(owners.astype(np.uint64)), return_index=True)[1]
-        ] = True
+        is_first[np.unique(seeds ^ mix(owners.astype(np.uint64)), return_index=True)[1]] = True
         yield pa.record_batch(
             {
-                "seed": grams[places].view(np.int64),
+                "seed": seeds.view(np.int64),
                 "doc_id": batch["doc_id"].take(owners),
                 "x": (places - offsets[owners]).astype(np.int32),
                 "is_first": is_first,
@@ -167,6 +172,7 @@ def _seeds(settings: PassageSettings, batches: Batches) -> Batches:
         )
 
 
+@task
 def _chain(settings: PassageSettings, batches: Batches) -> Batches:
     # Even an exact passage may have no seed within a window of either end.
     least_span = settings.min_words - 2 * (settings.seed_window - 1) - settings.seed_words
@@ -204,6 +210,7 @@ def _stretch_chains(
             yield source_id, chain
 
 
+@task
 def _word_hashes(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
         words, offsets = hashed_words(batch["text"])
@@ -212,6 +219,7 @@ def _word_hashes(batches: Batches) -> Batches:
         )
 
 
+@task
 def _align(settings: PassageSettings, batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
         rows = []
@@ -230,6 +238,7 @@ def _align(settings: PassageSettings, batches: Batches) -> Batches:
         yield _batch(rows, _PASSAGES)
 
 
+@task
 def _without_spans(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
         texts = batch["text"].to_pylist()

@@ -80,6 +80,13 @@ def test_a_long_copy_is_one_passage_and_swapped_halves_are_two(spark):
     assert spans == [(1, 0, 100_000), (2, 0, 400), (2, 500, 900)]
 
 
+def test_a_run_of_one_word_is_matched_to_a_run_that_is_long_enough(spark):
+    rng = random.Random(15)
+    texts = [prose(rng, 40) + ["la"] * count + prose(rng, 9) for count in (20, 45, 52, 50, 300)]
+    found = repeated_passages(documents(spark, [(n, " ".join(t)) for n, t in enumerate(texts)]))
+    assert {(row.doc_id, row.source_id) for row in found.collect()} == {(3, 2), (4, 2)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_passages(spark, rows):
     assert repeated_passages(documents(spark, rows)).count() == 0
