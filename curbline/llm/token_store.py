@@ -59,6 +59,7 @@ def write_tokens(
     encoded = ordered.mapInArrow(partial(_encode, Encoder(tokenizer), end_id), SCHEMA)
     options = {
         "compression": "zstd",
+        "orc.compression.zstd.level": 1,
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
         "orc.create.index": "true",

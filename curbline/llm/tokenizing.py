@@ -22,6 +22,8 @@ _LOT_BYTES = 6 * 2**20
 _PIECES_PER_CALL = 10_000
 # It remembers the ids of pieces until they take this much memory, and then starts over.
 _MEMORY_BYTES = 64 * 2**20
+# The library is fastest on texts of about this many words, whose working set stays in the cache.
+_WORDS_PER_TEXT = 100
 # White space in Unicode lies at or below the ideographic space.
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 _STOPS = b",.:;!?"
@@ -131,10 +133,12 @@ class Encoder:
         starts, ends = offsets[:-1], offsets[1:]
         is_word = (data[starts] == ord(" ")) & ~_ends_in_space(data, ends)
         words, word_ends = flat_bytes(pieces.filter(is_word))
-        others = pieces.filter(~is_word).cast(pa.string()).to_pylist()
-        ids, bounds = self._encode([words.tobytes().decode(), *others])
-        word_bounds = np.searchsorted(offsets_of(self._token_bytes[ids[: bounds[1]]]), word_ends)
-        encoded = binaries(ids, np.concatenate([word_bounds, bounds[2:]]))
+        joined = binaries(words, np.append(word_ends[:-1:_WORDS_PER_TEXT], len(words)))
+        texts = pa.concat_arrays([joined, pieces.filter(~is_word)]).cast(pa.string())
+        ids, bounds = self._encode(texts.to_pylist())
+        reached = offsets_of(self._token_bytes[ids[: bounds[len(joined)]]])
+        ends = np.concatenate([np.searchsorted(reached, word_ends), bounds[len(joined) + 1 :]])
+        encoded = binaries(ids, ends)
         return encoded.take(np.argsort(np.argsort(~is_word, kind="stable")))
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
