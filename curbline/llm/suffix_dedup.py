@@ -31,6 +31,7 @@ from curbline.llm.arrays import (
     ranges,
     run_bounds,
     sliding_minimum,
+    task,
     text_slices,
     whole_groups,
 )
@@ -51,9 +52,9 @@ _SPANS = "array<struct<start: int, end: int>>"
 def repeated_spans(docs: DataFrame, min_bytes: int = 100, max_key_pieces: int = 8192) -> DataFrame:
     """For each document that has any: ``doc_id`` and the ``spans`` (start, end) of bytes to remove.
 
-    A byte goes if a string of ``min_bytes`` that covers it also starts earlier, in a document with a
-    smaller id or in its own. Spans are maximal and ascend. A key with over ``max_key_pieces`` pieces
-    is split by the content of its windows instead, with the same result.
+    A byte goes if a string of ``min_bytes`` that covers it also starts earlier, in a document with
+    a smaller id or in its own. Spans are maximal and ascend. A key with over ``max_key_pieces``
+    pieces is split by the content of its windows instead, with the same result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -74,7 +75,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, max_key_pieces: int =
         # Every window with a shared key is a repeat, unless it is the first of its kind.
         marks = shared.select("doc_id", "start", "windows", F.lit(1).alias("sign"))
         marks = marks.unionByName(materialize(firsts).withColumn("sign", F.lit(-1)))
-        marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "sign")).alias("marks"))
+        marks = marks.groupBy("doc_id").agg(
+            F.collect_list(F.struct("start", "windows", "sign")).alias("marks")
+        )
         spans = marks.mapInArrow(partial(_spans, min_bytes), f"doc_id long, spans {_SPANS}")
         return keep(spans.where("size(spans) > 0"))
 
@@ -96,12 +99,14 @@ def two_stage_sort(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarr
     """The ``starts`` of suffixes of ``text``, ordered by their first ``depth`` bytes.
 
     Suffixes smaller than their successor are sorted directly. Each of the others is placed when a
-    scan of the buckets, one per first byte, passes its successor. After the last start the text must
-    rise once, and then go on for ``depth`` bytes.
+    scan of the buckets, one per first byte, passes its successor. After the last start the text
+    must rise once, and then go on for ``depth`` bytes.
     """
     changes = np.flatnonzero(text[:-1] != text[1:])
     is_small = np.ones(len(text), bool)
-    is_small[: changes[-1] + 1] = np.repeat(text[changes] < text[changes + 1], np.diff(changes, prepend=-1))
+    is_small[: changes[-1] + 1] = np.repeat(
+        text[changes] < text[changes + 1], np.diff(changes, prepend=-1)
+    )
 
     # A wanted suffix needs its successors up to the first that is sorted directly.
     wanted = np.zeros(len(text), bool)
@@ -161,12 +166,15 @@ def _first_hot_windows(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """The first of equal pieces, then of equal windows; both are combined before their shuffle."""
     first = F.min(F.struct("doc_id", "start")).alias("first")
     distinct = pieces.groupBy("piece").agg(first).select("piece", "first.*")
-    shifted = distinct.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("piece") - min_bytes)))
+    shifted = distinct.withColumn(
+        "shift", F.explode(F.sequence(F.lit(0), F.length("piece") - min_bytes))
+    )
     window = F.substring("piece", F.col("shift") + 1, F.lit(min_bytes)).alias("window")
     windows = shifted.select(window, "doc_id", F.expr("start + shift AS start"))
     return windows.groupBy("window").agg(first).select("first.*", F.lit(1).alias("windows"))
 
 
+@task
 def _keyed_runs(min_bytes: int, batches: Batches) -> Batches:
     """Runs of windows that have their least hash at the same place.
 
@@ -177,12 +185,16 @@ def _keyed_runs(min_bytes: int, batches: Batches) -> Batches:
     reach = min_bytes - 8 * key_words + 1
     for batch in text_slices(batches, "bytes", 2**18):
         data, offsets = flat_bytes(batch["bytes"])
-        for doc_id, start, key, windows in _runs_of(data, offsets, batch["doc_id"].to_numpy(), key_words, reach):
-            yield pa.record_batch({"key": key, "doc_id": doc_id, "start": start, "windows": windows})
+        for doc_id, start, key, windows in _runs_of(
+            data, offsets, batch["doc_id"].to_numpy(), key_words, reach
+        ):
+            yield pa.record_batch(
+                {"key": key, "doc_id": doc_id, "start": start, "windows": windows}
+            )
 
 
 def _runs_of(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, key_words: int, reach: int):
-    """The runs in stretches of at most 2**20 windows, so that even a huge text needs little memory."""
+    """The runs in stretches of at most 2**20 windows, so that a huge text needs little memory."""
     min_bytes, stretch = reach + 8 * key_words - 1, 2**20
     for base in range(0, len(data) - min_bytes + 1, stretch):
         part = data[base : base + stretch + min_bytes - 1]
@@ -205,8 +217,12 @@ def _runs_of(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, key_words:
         yield ids[owners], start, hashes[places[starts]].view(np.int64), windows.astype(np.int32)
 
 
+@task
 def _first_windows(min_bytes: int, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "key"):
+        # A later copy of a whole piece holds no first window, so it need not be sorted.
+        copies = batch["piece"].dictionary_encode().indices.to_numpy()
+        batch = batch.take(np.unique(copies, return_index=True)[1])
         keys = run_bounds(batch["key"].to_numpy())
         before = offsets_of(batch["windows"].to_numpy())[keys[:-1]]
         for low, high in pairwise(keys[run_bounds(before // _ARRAY_WINDOWS)]):
@@ -227,14 +243,17 @@ def _first_windows_of(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": pieces["doc_id"].take(owners),
-            "start": (pieces["start"].to_numpy()[owners] + starts - offsets[owners]).astype(np.int32),
+            "start": (
+                pieces["start"].to_numpy()[owners] + starts - offsets[owners]
+            ).astype(np.int32),
             "windows": np.diff(bounds).astype(np.int32),
         }
     )
 
 
+@task
 def _spans(min_bytes: int, batches: Batches) -> Batches:
-    """Sweep the marks of all documents, laid far apart on one line, for windows that stay marked."""
+    """Sweep the marks of all documents, laid far apart on one line, for windows still marked."""
     for batch in batches:
         marks, offsets = flat_lists(batch["marks"])
         start, windows, sign = (field.to_numpy() for field in marks.flatten())
@@ -247,11 +266,14 @@ def _spans(min_bytes: int, batches: Batches) -> Batches:
         apart = low[1:] > high[:-1]
         low = np.concatenate([low[:1], low[1:][apart]])
         high = np.concatenate([high[:-1][apart], high[-1:]])
-        spans = pa.StructArray.from_arrays([low.astype(np.int32), high.astype(np.int32)], ["start", "end"])
+        spans = pa.StructArray.from_arrays(
+            [low.astype(np.int32), high.astype(np.int32)], ["start", "end"]
+        )
         bounds = np.searchsorted(low >> 32, np.arange(len(batch) + 1))
         yield pa.record_batch({"doc_id": batch["doc_id"], "spans": lists(spans, bounds)})
 
 
+@task
 def _cut(batches: Batches) -> Batches:
     for batch in text_slices(batches, "bytes"):
         data, offsets = flat_bytes(batch["bytes"])
@@ -261,5 +283,10 @@ def _cut(batches: Batches) -> Batches:
         stays[ranges(start + np.repeat(offsets[:-1], np.diff(bounds)), end - start)] = False
         kept = binaries(data[stays], offsets - offsets_of(end - start)[bounds])
         yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "spans": batch["spans"], "kept": kept}
+            {
+                "doc_id": batch["doc_id"],
+                "n_bytes": np.diff(offsets),
+                "spans": batch["spans"],
+                "kept": kept,
+            }
         )
