@@ -91,7 +91,9 @@ def find_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> Da
 def checksums(tokens: DataFrame) -> DataFrame:
     """``read_tokens`` with the ids replaced by their CRC-32 as little-endian 32-bit integers."""
     rows = tokens.select("doc_id", "start", "n_tokens", "ids")
-    return rows.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    with working_space(tokens.sparkSession) as keep:
+        return keep(rows.mapInArrow(_checksums, schema))
 
 
 @task
