@@ -32,8 +32,8 @@ from curbline.sources.scratch import materialize
 
 _ITERATIONS = 8
 _SAMPLED_PER_CELL = 16
-# Vectors are scored against the centroids in strips of about this many products.
-_STRIP_PRODUCTS = 2**22
+# Vectors are scored against the centroids in strips of so many products, which fit in the cache.
+_STRIP_PRODUCTS = 2**18
 
 
 def near_duplicate_vectors(
