@@ -3,6 +3,7 @@
 This is seed, chain and align, as used for genomes. A seed is a run of words whose hash is the least
 in its neighbourhood, so copies of a passage choose the same seeds. Each seed is joined to its first
 holder only, which keeps the matches linear in the corpus however many documents share a passage.
+Exact repeats that this leaves unexplained are then settled by ``exact_repeats``.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from curbline.llm.arrays import (
     whole_groups,
 )
 from curbline.llm.chaining import Run, align, chains
+from curbline.llm.exact_repeats import unexplained_repeats
 from curbline.llm.frames import grouped_by, texts_by_id, valid_text, working_space
 from curbline.operators.joins import look_up, salted_join
 from curbline.sources.scratch import materialize
@@ -66,9 +68,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
 
     ``start`` to ``end`` and ``source_start`` to ``source_end`` count words from 0, the end
     excluded. ``edits`` is the number of words changed in the alignment, and ``identity`` the share
-    that is not. Words are split at ASCII white space and compared with A to Z lower-cased. A
-    passage is missed only if edits break its seeds, or all of them first occur in documents that
-    lack the passage itself.
+    that is not. Words are split at ASCII white space and compared with A to Z lower-cased. Every
+    word of an exact repeat of ``min_words`` lies in a passage. An edited copy is missed only if the
+    edits break its seeds, or all of them first occur in documents that lack the passage itself.
 
     Null, empty and short texts have no passages, nor has the first of several copies. Rows without
     an id are left out, and rows that share one are one document, that with the greatest text. Other
@@ -76,19 +78,28 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     """
     with working_space(docs.sparkSession) as keep:
         texts = texts_by_id(docs)
-        found = _seed_chains(texts, settings)
-        ids = found.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-        involved = look_up(texts, materialize(ids), ["doc_id"], "semi")
+        chained = _seed_chains(texts, settings)
+        ids = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+        involved = look_up(texts, materialize(ids.distinct()), ["doc_id"], "semi")
         words = materialize(involved.mapInArrow(_word_hashes, "doc_id long, words binary"))
 
         # Only the words around a chain go on. One source may serve a great many chains.
         sources = words.withColumnRenamed("doc_id", "source_id")
-        found = salted_join(found, sources, ["source_id"], "inner")
+        found = salted_join(chained, sources, ["source_id"], "inner")
         found = found.withColumns(_around("y", "source", settings.min_words)).drop("words")
         found = found.join(words, "doc_id").withColumns(_around("x", "text", settings.min_words))
         aligned = found.drop("words").mapInArrow(partial(_align, settings), _ddl(_PASSAGES))
+        aligned = materialize(aligned)
+
+        # All seeds of an exact repeat are in chains, and each of its words is near one of them.
+        start, end = _extent("x", settings.seed_window - 1)
+        suspected = chained.select("doc_id", start.alias("start"), end.alias("end"))
+        exact = unexplained_repeats(
+            words, suspected, aligned.select(suspected.columns), settings.min_words
+        )
+        passages = _outermost(aligned.unionByName(exact.withColumn("edits", F.lit(0))))
         length = F.expr("greatest(end - start, source_end - source_start)")
-        return keep(_outermost(aligned).withColumn("identity", 1 - F.col("edits") / length))
+        return keep(passages.withColumn("identity", 1 - F.col("edits") / length))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -125,10 +136,15 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return reached.where("reached IS NULL OR end > reached").drop("reached")
 
 
-def _around(axis: str, name: str, margin: int) -> dict[str, Column]:
-    """The four-byte hashes of the words from ``margin`` before a chain to as many after it."""
+def _extent(axis: str, margin: int) -> tuple[Column, Column]:
+    """The start and end of the words from ``margin`` before a chain to as many after it."""
     first = F.greatest(F.col(axis)[0] - margin, F.lit(0))
-    end = F.element_at(axis, -1) + F.element_at("length", -1) + margin
+    return first, F.element_at(axis, -1) + F.element_at("length", -1) + margin
+
+
+def _around(axis: str, name: str, margin: int) -> dict[str, Column]:
+    """The four-byte hashes of the words in a chain's ``_extent``, and the place of the first."""
+    first, end = _extent(axis, margin)
     return {name: F.substring("words", 4 * first + 1, 4 * (end - first)), f"{name}_first": first}
 
 
@@ -147,10 +163,6 @@ def _seeds(settings: PassageSettings, batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
         words, offsets = hashed_words(batch["text"])
         grams, counts = hashed_grams(words, offsets, settings.seed_words), np.diff(offsets)
-        # One word repeated throughout a passage gets a seed of its own, a hash that surely wins.
-        # Its other seeds would lead to the first short run of that word.
-        runs, reach = run_bounds(grams), settings.min_words - settings.seed_words
-        grams[runs[:-1][np.diff(runs) > reach] + reach] >>= np.uint64(32)
         windows = ranges(
             offsets[:-1], np.where(counts >= max(settings.min_words, span), counts - span + 1, 0)
         )

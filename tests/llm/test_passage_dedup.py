@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbline.llm import exact_repeats
 from curbline.llm.chaining import Run, chain_scores, edit_distance
 from curbline.llm.passage_dedup import remove_passages, repeated_passages
 from tests.llm.samples import by_id, documents, edited, keyed, prose, split_words, with_odd_rows
@@ -87,6 +88,41 @@ def test_a_run_of_one_word_is_matched_to_a_run_that_is_long_enough(spark):
     assert {(row.doc_id, row.source_id) for row in found.collect()} == {(3, 2), (4, 2)}
 
 
+def test_a_passage_is_found_although_earlier_documents_hold_its_fragments(spark):
+    rng = random.Random(16)
+    passage = prose(rng, 60)
+    texts = [passage[:40], passage[20:], passage, passage]
+    rows = [(n, " ".join(prose(rng, 30 + n) + t + prose(rng, 30))) for n, t in enumerate(texts)]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert [tuple(row) for row in found] == [(3, 2, 33, 93, 32, 92, 0, 1.0)]
+
+
+@pytest.mark.parametrize("bitmap_bits", [2**26, 64])
+def test_every_word_of_an_exact_repeat_lies_in_a_passage(spark, monkeypatch, bitmap_bits):
+    monkeypatch.setattr(exact_repeats, "_MAX_BITS", bitmap_bits)
+    rng = random.Random(17)
+    lines = [prose(rng, rng.randrange(9, 40)) for _ in range(6)] + [["la"] * 21, ["a", "b"] * 14]
+    texts = [
+        [word for _ in range(rng.randrange(1, 12)) for word in rng.choice([*lines, prose(rng, 1)])]
+        for _ in range(150)
+    ]
+    seen, repeated = set(), set()
+    for doc_id, words in enumerate(texts):
+        windows = [tuple(words[x : x + 50]) for x in range(len(words) - 49)]
+        starts = [x for x, window in enumerate(windows) if window in seen]
+        repeated |= {(doc_id, x + step) for x in starts for step in range(50)}
+        seen.update(windows)
+
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert repeated <= {(row.doc_id, x) for row in found for x in range(row.start, row.end)}
+    for row in found:
+        ours = texts[row.doc_id][row.start : row.end]
+        theirs = texts[row.source_id][row.source_start : row.source_end]
+        assert row.source_id < row.doc_id and len(ours) >= 50
+        assert slow_distance(ours, theirs) <= row.edits and row.identity >= 0.8
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_passages(spark, rows):
     assert repeated_passages(documents(spark, rows)).count() == 0
