@@ -63,7 +63,8 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     terms = phrases.select("phrase", "terms").distinct().select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    counted = terms.join(index.groupBy("term").count(), "term", "left")
+    # A common word stands in a large share of the phrases.
+    counted = look_up(terms, materialize(index.groupBy("term").count()), ["term"], "left")
     rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     plan = materialize(counted.withColumn("rank", F.row_number().over(rarity)).drop("count"))
 
