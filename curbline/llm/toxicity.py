@@ -33,7 +33,7 @@ HOMOGLYPHS = dict(zip("авеіјкмнорсѕтухԁ" "αβεικνορτυχ
 # Digits and signs, and the letters that they stand in for.
 SUBSTITUTIONS = dict(zip("013457@$", "oieastas"))
 # The soft hyphen and the zero-width characters, which hide inside words.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Quotation marks, dashes and the like beyond ASCII.
 MARKS = "¡«»¿–—‘’‚“”„‹›、。"
 
