@@ -8,14 +8,21 @@ Here the renames are written down first, and nothing is deleted.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from curbline.sources.folders import Folder
 
 _PENDING = "_pending.json"
+# On an object store a rename is a copy, and nearly all of its time is spent waiting.
+_RENAMES_AT_ONCE = 16
 
 
 def make(folder: Folder, moves: list[tuple[str, str]], record_as: str) -> None:
-    """Rename entries of ``folder`` in order; the list itself ends up at ``record_as``."""
+    """Rename entries of ``folder``; the list itself ends up at ``record_as``.
+
+    A rename may take a name that an earlier one frees, but must not otherwise depend on it.
+    """
     folder.write_text(_PENDING, json.dumps([*moves, (_PENDING, record_as)]))
     finish(folder)
 
@@ -26,7 +33,28 @@ def are_pending(folder: Folder) -> bool:
 
 def finish(folder: Folder) -> None:
     """Make the renames that are still pending. Only the folder's one writer may call this."""
-    if are_pending(folder):
-        for source, target in json.loads(folder.read_text(_PENDING)):
-            if folder.holds(source) and not folder.holds(target):
-                folder.move(source, target)
+    if not are_pending(folder):
+        return
+
+    def rename(move: Sequence[str]) -> None:
+        source, target = move
+        if folder.holds(source) and not folder.holds(target):
+            folder.move(source, target)
+
+    *moves, closing = json.loads(folder.read_text(_PENDING))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for wave in _waves(moves):
+            list(pool.map(rename, wave))
+    rename(closing)
+
+
+def _waves(moves: list[Sequence[str]]) -> Iterator[list[Sequence[str]]]:
+    """Runs of renames that can be made side by side, as none takes a name that another frees."""
+    wave, freed = [], set()
+    for source, target in moves:
+        if target in freed:
+            yield wave
+            wave, freed = [], set()
+        wave.append((source, target))
+        freed.add(source)
+    yield wave
