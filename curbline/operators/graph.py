@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import look_up
-from curbline.sources.scratch import Iterate, materialize
+from curbline.sources.scratch import Iterate, materialize, materialize_counted
 
 # The most edges that are ever held in one process.
 MAX_EDGES_IN_MEMORY = 200_000
@@ -30,8 +30,8 @@ def connected_components(
     node_type = edges.schema["src"].dataType.simpleString()
     levels = []
     while True:
-        edges = materialize(edges)
-        tasks = math.ceil(edges.count() / edges_per_task)
+        edges, size = materialize_counted(edges)
+        tasks = math.ceil(size / edges_per_task)
         spread = [place] if place and not levels else ["src", "dst"]
         chunks = edges.repartition(tasks, *spread) if tasks > 1 else edges.coalesce(1)
         roots = materialize(

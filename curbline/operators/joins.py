@@ -28,12 +28,15 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, size: int | None = None
+) -> DataFrame:
     """``join_nulls_equal`` of ``rows``, in which a key may be hot, with a ``table`` of few per key.
 
-    The table is counted, so it should be stored or materialized, and is broadcast if it is small.
+    The table is broadcast if it is small. Unless its ``size`` in rows is known, it is counted, so
+    it should be stored or materialized.
     """
-    if fits_broadcast(table.count(), len(table.columns)):
+    if fits_broadcast(table.count() if size is None else size, len(table.columns)):
         return join_nulls_equal(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 

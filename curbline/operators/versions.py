@@ -12,7 +12,7 @@ from curbline.functions.lists import names_where
 from curbline.functions.names import quoted
 from curbline.operators.joins import look_up
 from curbline.operators.ordered import MAX_GROUP_ROWS, Ordering
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import materialize, materialize_counted
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -30,10 +30,12 @@ def one_per_key(rows: DataFrame, key: str, count_as: str) -> DataFrame:
 
     Most keys occur once, and their rows are neither shuffled nor sorted.
     """
-    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
-    single = look_up(rows, repeated, [key], "anti").withColumn(count_as, F.lit(1).cast("bigint"))
+    repeated, size = materialize_counted(rows.groupBy(key).count().where("count > 1").select(key))
+    single = look_up(rows, repeated, [key], "anti", size).withColumn(
+        count_as, F.lit(1).cast("bigint")
+    )
     others = F.struct(*(name for name in rows.columns if name != key))
-    several = look_up(rows, repeated, [key], "semi").groupBy(key)
+    several = look_up(rows, repeated, [key], "semi", size).groupBy(key)
     chosen = several.agg(F.min(others).alias("_row"), F.count("*").alias(count_as))
     return single.unionByName(chosen.select(key, "_row.*", count_as))
 

@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.sources.folders import NewFolder
 
@@ -47,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which the write counts without a further job."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return table, written.get["rows"]
+
+
 class Iterate:
     """The state of a loop, materialized in each iteration. The one before is then removed."""
 

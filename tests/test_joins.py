@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.operators import joins
 from curbline.queries.catalogue import QUERIES
+from curbline.sources.scratch import materialize_counted
 from tests.building import tuples
 from tests.comparing import assert_same, expected, rows_of
 
@@ -43,6 +44,13 @@ def test_every_kind_of_join(spark, skewed, join, names):
         assert rows_of(join(skewed, table, ["key"], how)) == result
 
 
+@pytest.mark.parametrize("condition, wanted", [("true", 3), ("false", 0), ("count > 99", 0)])
+def test_a_table_is_counted_as_it_is_written(spark, condition, wanted):
+    groups = spark.range(30).groupBy(F.expr("id % 3 AS key")).count().where(condition)
+    table, size = materialize_counted(groups.join(spark.range(9).toDF("key"), "key"))
+    assert size == table.count() == wanted
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_no_task_of_a_large_join_gets_the_whole_hot_key(spark, skewed, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
