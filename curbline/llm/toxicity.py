@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick in folded text.
 
 Folding undoes the usual disguises, so that "1d10t" and its spelling in Cyrillic letters both match
-"idiot". A lexicon can be written by hand, or learnt from labelled documents in any language.
+"idiot". A 1 may stand for an i or an l, and a plain number is no disguise. A lexicon can be written
+by hand, or learnt from labelled documents in any language.
 """
 
 from __future__ import annotations
@@ -43,8 +44,13 @@ SEED_EXCEPTIONS = ("bastard sword", "bastard title", "idiot light", "idiot proof
 
 _REPLACED = HOMOGLYPHS | dict.fromkeys(INVISIBLE, "") | dict.fromkeys(MARKS, " ")
 _UNUSUAL = re.compile(f"[{''.join(_REPLACED)}]")
-_ASCII = dict.fromkeys(string.punctuation, " ") | SUBSTITUTIONS
-_ASCII_TABLE = bytes.maketrans("".join(_ASCII).encode(), "".join(_ASCII.values()).encode())
+_BREAKS = bytes(ord(mark) for mark in string.punctuation if mark not in SUBSTITUTIONS)
+_SPACED = bytes.maketrans(_BREAKS, b" " * len(_BREAKS))
+_SUBSTITUTED = bytes.maketrans(
+    "".join(SUBSTITUTIONS).encode(), "".join(SUBSTITUTIONS.values()).encode()
+)
+# What the automaton reads: as a 1 can be either letter, it does not tell l from i.
+_SKELETON = _SUBSTITUTED.replace(b"l", b"i")
 
 # The lengths of the word beginnings that are tried as stems, and the longest word tried whole.
 _STEM_LENGTHS = (3, 8)
@@ -55,12 +61,7 @@ _COUNTED_USES = 3
 
 def fold(text: str) -> str:
     """Lower-case words without their disguises, separated by single spaces. Accents stay."""
-    if text.isascii():
-        text = text.lower()
-    else:
-        text = unicodedata.normalize("NFKC", text).lower()
-        text = _UNUSUAL.sub(lambda found: _REPLACED[found[0]], text)
-    return b" ".join(text.encode().translate(_ASCII_TABLE).split()).decode()
+    return _translated(_spelt(text), _SUBSTITUTED)
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,14 @@ class Lexicon:
     exceptions: Iterable[str] = SEED_EXCEPTIONS
 
     def automaton(self) -> ahocorasick.Automaton:
-        """Finds (term, pattern length, weight) in folded text; an exception has no weight."""
-        automaton = ahocorasick.Automaton()
+        """Finds the patterns that fit a skeleton, each with its term and, if it counts, weight."""
+        automaton, entries = ahocorasick.Automaton(), defaultdict(dict)
         for term, weight in [*self.terms.items(), *((phrase, None) for phrase in self.exceptions)]:
-            if fold(term):
-                pattern = f" {fold(term)}" + ("" if term.endswith("*") else " ")
-                automaton.add_word(pattern, (term, len(pattern), weight))
+            if _spelt(term):
+                pattern = f" {_spelt(term)}" + ("" if term.endswith("*") else " ")
+                entries[_translated(pattern, _SKELETON)][pattern] = term, weight
+        for skeleton, patterns in entries.items():
+            automaton.add_word(skeleton, patterns)
         automaton.make_automaton()
         return automaton
 
@@ -215,14 +218,40 @@ def _covers(stem: str, term: str) -> bool:
     return stem.endswith("*") and term.startswith(stem[:-1])
 
 
-def _matches(automaton: ahocorasick.Automaton, folded: str) -> list[tuple[int, str, float]]:
+def _spelt(text: str) -> str:
+    """``fold`` without the substitutions, so that digits and signs stand where they were."""
+    if text.isascii():
+        text = text.lower()
+    else:
+        text = unicodedata.normalize("NFKC", text).lower()
+        text = _UNUSUAL.sub(lambda found: _REPLACED[found[0]], text)
+    return b" ".join(text.encode().translate(_SPACED).split()).decode()
+
+
+def _translated(spelt: str, table: bytes) -> str:
+    return spelt.encode().translate(table).decode()
+
+
+def _reads_as(written: str, pattern: str) -> bool:
+    """Whether text with the skeleton of ``pattern`` is that pattern, plain or in disguise."""
+    if written == pattern:
+        return True
+    is_number = not written.strip(f" ${string.digits}")
+    return not is_number and all({a, b} != {"i", "l"} for a, b in zip(written, pattern))
+
+
+def _matches(automaton: ahocorasick.Automaton, spelt: str) -> list[tuple[int, str, float]]:
     """The (position, term, weight) of the matches outside exception phrases."""
-    found, excepted = [], set()
-    for end, (term, length, weight) in automaton.iter(f" {folded} ") if len(automaton) else ():
-        if weight is None:
-            excepted.update(range(end - length + 1, end))
-        else:
-            found.append((end - length + 1, term, weight))
+    found, excepted, padded = [], set(), f" {spelt} "
+    for end, patterns in automaton.iter(_translated(padded, _SKELETON)) if len(automaton) else ():
+        for pattern, (term, weight) in patterns.items():
+            start = end - len(pattern) + 1
+            if not _reads_as(padded[start : end + 1], pattern):
+                continue
+            if weight is None:
+                excepted.update(range(start, end))
+            else:
+                found.append((start, term, weight))
     return [match for match in found if match[0] not in excepted]
 
 
@@ -231,11 +260,11 @@ def _weigh(lexicon: Lexicon, innocent_words: int, batches: Batches) -> Batches:
     automaton = lexicon.automaton()
     for batch in text_slices(batches, "text"):
         words, counts, weights = [], [], []
-        for folded in map(fold, batch["text"].to_pylist()):
+        for spelt in map(_spelt, batch["text"].to_pylist()):
             heaviest = {}
-            for position, term, weight in _matches(automaton, folded):
+            for position, term, weight in _matches(automaton, spelt):
                 heaviest[position] = max(heaviest.get(position, (0.0, "")), (weight, term))
-            words.append(folded.count(" ") + bool(folded))
+            words.append(spelt.count(" ") + bool(spelt))
             counts.append(len(heaviest))
             free = words[-1] / innocent_words
             weights.append(
@@ -262,11 +291,12 @@ def _terms_used(candidates: Lexicon, batches: Batches) -> Batches:
     automaton = candidates.automaton()
     for batch in text_slices(batches, "text"):
         families, terms = [], []
-        for folded in map(fold, batch["text"].to_pylist()):
+        for spelt in map(_spelt, batch["text"].to_pylist()):
+            folded = _translated(spelt, _SUBSTITUTED)
             words = folded.encode().split()
             triples = map(b" ".join, zip(words, words[1:], words[2:]))
             families.append(min(map(zlib.crc32, triples), default=zlib.crc32(folded.encode())))
-            uses = Counter(term for _, term, _ in _matches(automaton, folded))
+            uses = Counter(term for _, term, _ in _matches(automaton, spelt))
             terms.append(
                 sorted(term for term in uses for _ in range(min(uses[term], _COUNTED_USES)))
             )
