@@ -19,7 +19,7 @@ from functools import partial
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbline.llm.arrays import Batches, task, text_slices
@@ -123,14 +123,13 @@ def learn_lexicon(
     start: Lexicon = Lexicon(),
     *,
     min_precision: float = 0.6,
-    max_candidates: int = 5000,
     max_examples: int = 10_000,
 ) -> Lexicon:
     """Add to ``start`` the words and stems that ``labels`` (doc_id, toxic) show to be toxic.
 
-    Candidates are counted over all labelled documents, and the ``max_candidates`` most frequent of
-    those with ``min_precision`` of their uses in toxic ones are tried on a fixed sample of at most
-    ``max_examples`` toxic documents. A term weighs the square of that share, so one that clean
+    Terms are counted over all labelled documents, a family of copies counting once. Every term with
+    ``min_precision`` of its uses in toxic ones is tried on a fixed sample of at most
+    ``max_examples`` toxic families. A term weighs the square of that share, so one that clean
     texts use too must recur to condemn a text. Null labels are ignored, and a document labelled
     both ways counts as toxic. Without documents of both kinds the result is ``start``.
     """
@@ -138,42 +137,40 @@ def learn_lexicon(
     with working_space(docs.sparkSession):
         verdicts = materialize(verdicts.agg((F.max("toxic").cast("int") > 0).alias("toxic")))
         labelled = look_up(docs.select("doc_id", valid_text()), verdicts, ["doc_id"], "inner")
-        toxic_count, count = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
+        texts = labelled.select("toxic", "text")
+        families = texts.mapInArrow(_families, "toxic boolean, family long").distinct()
+        families = materialize(families)
+        toxic_count, count = families.agg(F.count_if("toxic"), F.count("*")).first()
         if toxic_count in (0, count):
             return start
-        usage = materialize(_term_usage(labelled.select("toxic", "text")))
-        precise = usage.where(F.col("precision") >= min_precision)
-        best = precise.orderBy(F.desc("in_toxic"), "term").limit(max_candidates).collect()
-        precision = {row.term: row.precision for row in best}
-        examples = labelled.where("toxic").select("doc_id", "text").mapInArrow(
-            partial(_terms_used, Lexicon(precision, ())), "family long, terms array<string>"
+        usage = materialize(_term_usage(texts))
+        precise = materialize(usage.where(F.col("precision") >= min_precision))
+        sample = families.where("toxic").select("family").orderBy(F.xxhash64("family"))
+        uses = _term_uses(texts.where("toxic"), materialize(sample.limit(max_examples)), precise)
+        support = uses.groupBy("term", "precision").agg(
+            F.collect_list("family").alias("users"), F.sum("uses").alias("uses")
         )
-        families = examples.groupBy("family").agg(F.min("terms").alias("terms"))
-        sample = families.orderBy(F.xxhash64("family")).limit(max_examples).collect()
+        evidence = F.col("uses") * _evidence(F.col("precision"), toxic_count / count)
+        support = materialize(support.where("size(users) >= 3").withColumn("evidence", evidence))
+        ranked = support.orderBy(F.round("evidence", 6).desc(), F.length("term").desc(), "term")
         # Among all the terms, chance alone gives one this much evidence about once in 100 runs.
         convincing = math.log(100 * max(usage.count(), 1))
-    per_use = {term: _evidence(share, toxic_count / count) for term, share in precision.items()}
-    chosen = _choose_terms([Counter(row.terms) for row in sample], per_use, convincing)
-    learnt = {term: trust * precision[term] ** 2 for term, trust in chosen.items()}
+        learnt = _choose_terms(ranked.toLocalIterator(prefetchPartitions=True), convincing)
     return Lexicon({**start.terms, **learnt}, start.exceptions)
 
 
 def _term_usage(labelled: DataFrame) -> DataFrame:
-    """Words and stems in at least three toxic documents, and the toxic share of their uses."""
-    words = labelled.mapInArrow(_distinct_words, "toxic boolean, words array<string>")
+    """Words and stems in at least three toxic families, and the toxic share of their uses."""
+    words = labelled.mapInArrow(_distinct_words, "toxic boolean, family long, words array<string>")
     counts = (
-        words.select("toxic", F.explode("words").alias("word"))
+        words.select("toxic", "family", F.explode("words").alias("word"))
         .where(F.length("word").between(3, _LONGEST_WORD))
+        .distinct()
         .groupBy("word")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
     )
-    word, (shortest, longest) = F.col("word"), _STEM_LENGTHS
-    stems = [
-        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
-        for length in range(shortest, longest + 1)
-    ]
     return (
-        counts.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
+        counts.withColumn("term", F.explode(_word_and_stems(F.col("word"))))
         .groupBy("term")
         .agg(
             F.sum("in_toxic").alias("in_toxic"), F.expr("sum(in_toxic) / sum(in_all) AS precision")
@@ -182,42 +179,64 @@ def _term_usage(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(precision: float, toxic_share: float) -> float:
+def _term_uses(texts: DataFrame, families: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``uses`` of each of the ``terms`` in each of the ``families``, as scoring finds them."""
+    words = texts.mapInArrow(_counted_words, "family long, words map<string, int>")
+    words = look_up(words, families, ["family"], "semi")
+    words = words.select("family", F.explode("words").alias("word", "uses"))
+    words = words.groupBy("family", "word").agg(F.max("uses").alias("uses"))
+    written = words.withColumn("written", F.explode(_word_and_stems(F.col("word"))))
+    written = materialize(written.withColumn("skeleton", _skeleton("written")).drop("word"))
+    hits = look_up(written, terms.withColumn("skeleton", _skeleton("term")), ["skeleton"], "inner")
+    hits = hits.select("family", "written", "term", "precision", "uses")
+    return (
+        hits.mapInArrow(_confirmed, hits.schema)
+        .groupBy("term", "precision", "family")
+        .agg(F.least(F.sum("uses"), F.lit(_COUNTED_USES)).alias("uses"))
+    )
+
+
+def _word_and_stems(word: Column) -> Column:
+    shortest, longest = _STEM_LENGTHS
+    stems = [
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
+        for length in range(shortest, longest + 1)
+    ]
+    return F.array_compact(F.array(word, *stems))
+
+
+def _skeleton(column: str) -> Column:
+    signs = "".join(SUBSTITUTIONS) + "l"
+    return F.translate(column, signs, _translated(signs, _SKELETON))
+
+
+def _evidence(precision: Column, toxic_share: float) -> Column:
     """The log-likelihood ratio, per use in a toxic document, against the term being neutral."""
-    if precision <= toxic_share:
-        return 0.0
-    against = math.log((1 - precision) / (1 - toxic_share)) if precision < 1 else 0.0
-    return math.log(precision / toxic_share) + (1 - precision) / precision * against
+    against = F.when(precision < 1, F.log((1 - precision) / (1 - toxic_share))).otherwise(0.0)
+    ratio = F.log(precision / toxic_share) + (1 - precision) / precision * against
+    return F.when(precision > toxic_share, ratio).otherwise(0.0)
 
 
-def _choose_terms(
-    examples: list[Counter], per_use: Mapping[str, float], convincing: float
-) -> dict[str, float]:
-    """How far to trust each term that is worth keeping, trying the best supported first.
+def _choose_terms(ranked: Iterable[Row], convincing: float) -> dict[str, float]:
+    """The weight of each term that is worth keeping, of those ``ranked`` by their evidence.
 
-    A term with ``convincing`` evidence from three examples or more is trusted fully. Another may be
-    chance, and is kept at half trust only if it explains three that no earlier term does.
+    A term with ``convincing`` evidence is trusted fully. Another may be chance, and is kept at half
+    trust only if it explains three examples that no earlier term does. Only the chosen are held.
     """
-    users, evidence = defaultdict(set), defaultdict(float)
-    for number, example in enumerate(examples):
-        for term, uses in example.items():
-            users[term].add(number)
-            evidence[term] += uses * per_use[term]
-    chosen, explained = {}, set()
-    for term in sorted(users, key=lambda term: (-round(evidence[term], 6), -len(term), term)):
-        is_sure = evidence[term] >= convincing
-        if len(users[term] if is_sure else users[term] - explained) < 3:
+    chosen, covering, explained = {}, set(), set()
+    for row in ranked:
+        is_sure = row.evidence >= convincing
+        if not is_sure and len(set(row.users) - explained) < 3:
             continue
-        if not any(_covers(other, term) or _covers(term, other) for other in chosen):
-            chosen[term] = 1.0 if is_sure else 0.5
-            explained |= users[term]
+        word = row.term.removesuffix("*")
+        stems = [f"{word[:length]}*" for length in range(1, len(word) + 1)]
+        if row.term not in covering and not any(stem in chosen for stem in stems):
+            chosen[row.term] = (1.0 if is_sure else 0.5) * row.precision**2
+            covering.update(stems)
+            explained.update(row.users)
     return chosen
 
 
-def _covers(stem: str, term: str) -> bool:
-    return stem.endswith("*") and term.startswith(stem[:-1])
-
-
 def _spelt(text: str) -> str:
     """``fold`` without the substitutions, so that digits and signs stand where they were."""
     if text.isascii():
@@ -278,26 +297,42 @@ def _weigh(lexicon: Lexicon, innocent_words: int, batches: Batches) -> Batches:
         )
 
 
+def _family(folded: str) -> int:
+    """Near copies mostly share their least word triple, so it names a family that counts once."""
+    words = folded.encode().split()
+    triples = map(b" ".join, zip(words, words[1:], words[2:]))
+    return min(map(zlib.crc32, triples), default=zlib.crc32(folded.encode()))
+
+
+@task
+def _families(batches: Batches) -> Batches:
+    for batch in text_slices(batches, "text"):
+        families = [_family(fold(text)) for text in batch["text"].to_pylist()]
+        yield pa.record_batch({"toxic": batch["toxic"], "family": families})
+
+
 @task
 def _distinct_words(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
-        words = [list(set(fold(text).split(" "))) for text in batch["text"].to_pylist()]
-        yield pa.record_batch({"toxic": batch["toxic"], "words": words})
+        folded = [fold(text) for text in batch["text"].to_pylist()]
+        families, words = list(map(_family, folded)), [list(set(t.split(" "))) for t in folded]
+        yield pa.record_batch({"toxic": batch["toxic"], "family": families, "words": words})
 
 
 @task
-def _terms_used(candidates: Lexicon, batches: Batches) -> Batches:
-    """Near copies mostly share their least word triple, so it names a family that counts once."""
-    automaton = candidates.automaton()
+def _counted_words(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
-        families, terms = [], []
+        families, words = [], []
         for spelt in map(_spelt, batch["text"].to_pylist()):
-            folded = _translated(spelt, _SUBSTITUTED)
-            words = folded.encode().split()
-            triples = map(b" ".join, zip(words, words[1:], words[2:]))
-            families.append(min(map(zlib.crc32, triples), default=zlib.crc32(folded.encode())))
-            uses = Counter(term for _, term, _ in _matches(automaton, spelt))
-            terms.append(
-                sorted(term for term in uses for _ in range(min(uses[term], _COUNTED_USES)))
-            )
-        yield pa.record_batch({"family": families, "terms": pa.array(terms, pa.list_(pa.string()))})
+            families.append(_family(_translated(spelt, _SUBSTITUTED)))
+            words.append(list(Counter(spelt.split(" ")).items()))
+        words = pa.array(words, pa.map_(pa.string(), pa.int32()))
+        yield pa.record_batch({"family": families, "words": words})
+
+
+@task
+def _confirmed(batches: Batches) -> Batches:
+    for batch in batches:
+        pairs = zip(batch["written"].to_pylist(), batch["term"].to_pylist())
+        is_read = [_reads_as(written.rstrip("*"), term.rstrip("*")) for written, term in pairs]
+        yield batch.filter(pa.array(is_read, pa.bool_()))
