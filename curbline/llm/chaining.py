@@ -153,7 +153,7 @@ def align(
         length = found.end - found.start
         if length < min_words:
             continue
-        if found.edits <= (1 - min_identity) * max(length, found.source_end - found.source_start):
+        if 1 - found.edits / max(length, found.source_end - found.source_start) >= min_identity:
             yield found
         else:
             worst = max(range(low, high), key=lambda gap: (costs[gap], -abs(2 * gap - low - high)))

@@ -1,13 +1,14 @@
 """Passages that a document repeats, exactly or with small edits, from an earlier one.
 
-This is seed, chain and align, as used for genomes. A seed is a run of words whose hash is the least
-in its neighbourhood, so copies of a passage choose the same seeds. Each seed is joined to its first
-holder only, which keeps the matches linear in the corpus however many documents share a passage.
+This is seed, chain and align, as used for genomes. Every run of a few words is a seed, short enough
+that some survive the edits that a passage may have. Each seed is joined to its first holder, which
+keeps the matches linear in the corpus however many documents share a passage.
 Exact repeats that this leaves unexplained are then settled by ``exact_repeats``.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -52,12 +53,15 @@ _PASSAGES = pa.schema(
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """Any ``seed_words + seed_window - 1`` words that two texts share give them a common seed."""
+    """Any ``seed_words + seed_window - 1`` words that two texts share give them a common seed.
+
+    Ten edits in 50 words leave four equal words in a row, but not always five.
+    """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 12
+    seed_words: int = 4
+    seed_window: int = 1
     gap_cost: float = 0.25
     # Repeated seeds further apart than this belong to different stretches of a document.
     max_gap: int = 48
@@ -69,8 +73,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     ``start`` to ``end`` and ``source_start`` to ``source_end`` count words from 0, the end
     excluded. ``edits`` is the number of words changed in the alignment, and ``identity`` the share
     that is not. Words are split at ASCII white space and compared with A to Z lower-cased. Every
-    word of an exact repeat of ``min_words`` lies in a passage. An edited copy is missed only if the
-    edits break its seeds, or all of them first occur in documents that lack the passage itself.
+    word of an exact repeat of ``min_words`` lies in a passage. An edited copy is followed for as
+    long as three words in a row agree again, so edits near its ends can leave it too short. It is
+    also missed if all its seeds first occur in documents that lack the passage itself.
 
     Null, empty and short texts have no passages, nor has the first of several copies. Rows without
     an id are left out, and rows that share one are one document, that with the greatest text. Other
@@ -112,7 +117,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def _seed_chains(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     with working_space(texts.sparkSession) as keep:
         schema = "seed long, doc_id long, x int, is_first boolean"
-        seeds = materialize(texts.mapInArrow(partial(_seeds, settings), schema))
+        # There is a seed for every word, so computing them twice is cheaper than storing them.
+        seeds = texts.mapInArrow(partial(_seeds, settings), schema)
         holders = seeds.where("is_first").groupBy("seed").agg(
             F.min("doc_id").alias("source_id"),
             F.min_by("x", "doc_id").alias("y"),
@@ -186,19 +192,24 @@ def _seeds(settings: PassageSettings, batches: Batches) -> Batches:
 
 @task
 def _chain(settings: PassageSettings, batches: Batches) -> Batches:
-    # Even an exact passage may have no seed within a window of either end.
-    least_span = settings.min_words - 2 * (settings.seed_window - 1) - settings.seed_words
     for batch in whole_groups(batches, "doc_id"):
         doc, source, x, y = (batch[name].to_numpy() for name in ("doc_id", "source_id", "x", "y"))
         stretches = run_bounds(doc, np.cumsum(np.diff(x, prepend=0) > settings.max_gap))
-        rows = []
+        rows, least = [], _least_seeds(settings)
         for low, high in pairwise(stretches.tolist()):
-            if x[high - 1] - x[low] >= least_span:
+            if high - low >= least:
                 found = _stretch_chains(source[low:high], x[low:high], y[low:high], settings)
                 rows += [(doc[low], source_id, *zip(*chain)) for source_id, chain in found]
         yield _batch(rows, _CHAINS)
 
 
+def _least_seeds(settings: PassageSettings) -> int:
+    """The seeds that any passage shares with its source, as an edit breaks only those it is in."""
+    kept = 1 - (1 - settings.min_identity) * settings.seed_words
+    unbroken = math.floor(settings.min_words * kept) - settings.seed_words + 1
+    return max(unbroken, 1) if settings.seed_window == 1 else 1
+
+
 def _stretch_chains(
     source: np.ndarray, x: np.ndarray, y: np.ndarray, settings: PassageSettings
 ) -> Iterator[tuple[int, list[Run]]]:

@@ -97,6 +97,19 @@ def test_a_passage_is_found_although_earlier_documents_hold_its_fragments(spark)
     assert [tuple(row) for row in found] == [(3, 2, 33, 93, 32, 92, 0, 1.0)]
 
 
+def test_copies_with_as_many_edits_as_allowed_are_found(spark):
+    rng = random.Random(18)
+    changed = [range(7, 50, 8), range(3, 47, 5), [3, 7, 11, 15, 19, 23, 27, 31, 35, 46]]
+    sources = [prose(rng, 50) for _ in changed]
+    copies = [
+        ["other" if at in places and at < 47 else word for at, word in enumerate(source)]
+        for source, places in zip(sources, changed)
+    ]
+    rows = [(n, " ".join(words)) for n, words in enumerate(sources + copies)]
+    found = sorted(tuple(row)[:7] for row in repeated_passages(documents(spark, rows)).collect())
+    assert found == [(n + 3, n, 0, 50, 0, 50, edits) for n, edits in enumerate([5, 9, 10])]
+
+
 @pytest.mark.parametrize("bitmap_bits", [2**26, 64])
 def test_every_word_of_an_exact_repeat_lies_in_a_passage(spark, monkeypatch, bitmap_bits):
     monkeypatch.setattr(exact_repeats, "_MAX_BITS", bitmap_bits)
