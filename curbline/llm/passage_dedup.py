@@ -3,7 +3,7 @@
 This is seed, chain and align, as used for genomes. Every run of a few words is a seed, short enough
 that some survive the edits that a passage may have. Each seed is joined to its first holder, which
 keeps the matches linear in the corpus however many documents share a passage.
-Exact repeats that this leaves unexplained are then settled by ``exact_repeats``.
+What this leaves unexplained goes to ``later_holders``, and exact repeats to ``exact_repeats``.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from curbline.llm.arrays import (
 from curbline.llm.chaining import Run, align, chains
 from curbline.llm.exact_repeats import unexplained_repeats
 from curbline.llm.frames import grouped_by, texts_by_id, valid_text, working_space
+from curbline.llm.later_holders import later_matches
 from curbline.operators.joins import look_up, salted_join
 from curbline.sources.scratch import materialize
 
@@ -75,7 +76,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     that is not. Words are split at ASCII white space and compared with A to Z lower-cased. Every
     word of an exact repeat of ``min_words`` lies in a passage. An edited copy is followed for as
     long as three words in a row agree again, so edits near its ends can leave it too short. It is
-    also missed if all its seeds first occur in documents that lack the passage itself.
+    also missed if its only seeds lie in fragments that an earlier text than its source has as well
+    and in the same arrangement.
 
     Null, empty and short texts have no passages, nor has the first of several copies. Rows without
     an id are left out, and rows that share one are one document, that with the greatest text. Other
@@ -88,13 +90,10 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         involved = look_up(texts, materialize(ids.distinct()), ["doc_id"], "semi")
         words = materialize(involved.mapInArrow(_word_hashes, "doc_id long, words binary"))
 
-        # Only the words around a chain go on. One source may serve a great many chains.
-        sources = words.withColumnRenamed("doc_id", "source_id")
-        found = salted_join(chained, sources, ["source_id"], "inner")
-        found = found.withColumns(_around("y", "source", settings.min_words)).drop("words")
-        found = found.join(words, "doc_id").withColumns(_around("x", "text", settings.min_words))
-        aligned = found.drop("words").mapInArrow(partial(_align, settings), _ddl(_PASSAGES))
-        aligned = materialize(aligned)
+        aligned = materialize(_aligned(chained, words, settings))
+        slack = math.ceil(settings.min_words * (1 - settings.min_identity))
+        later = materialize(later_matches(chained, aligned, settings.min_words, slack))
+        aligned = aligned.unionByName(materialize(_aligned(later, words, settings)))
 
         # All seeds of an exact repeat are in chains, and each of its words is near one of them.
         start, end = _extent("x", settings.seed_window - 1)
@@ -132,6 +131,15 @@ def _seed_chains(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         )
 
 
+def _aligned(chained: DataFrame, words: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Only the words around a chain go on. One source may serve a great many chains."""
+    sources = words.withColumnRenamed("doc_id", "source_id")
+    found = salted_join(chained, sources, ["source_id"], "inner")
+    found = found.withColumns(_around("y", "source", settings.min_words)).drop("words")
+    found = found.join(words, "doc_id").withColumns(_around("x", "text", settings.min_words))
+    return found.drop("words").mapInArrow(partial(_align, settings), _ddl(_PASSAGES))
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Several chains can grow into one passage. Keep the widest, from the earliest source."""
     order = ("start", F.desc("end"), "source_id", "source_start", "source_end", "edits")

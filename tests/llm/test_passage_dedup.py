@@ -97,6 +97,16 @@ def test_a_passage_is_found_although_earlier_documents_hold_its_fragments(spark)
     assert [tuple(row) for row in found] == [(3, 2, 33, 93, 32, 92, 0, 1.0)]
 
 
+def test_an_edited_copy_is_found_although_earlier_documents_hold_its_fragments(spark):
+    rng = random.Random(19)
+    passage = prose(rng, 60)
+    copy = [*passage[:30], "other", *passage[31:]]
+    texts = [passage[:40], passage[20:], passage, passage[:45], passage[15:], copy]
+    rows = [(n, " ".join(prose(rng, 30 + n) + t + prose(rng, 30))) for n, t in enumerate(texts)]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert [tuple(row)[:7] for row in found] == [(5, 2, 35, 95, 32, 92, 1)]
+
+
 def test_copies_with_as_many_edits_as_allowed_are_found(spark):
     rng = random.Random(18)
     changed = [range(7, 50, 8), range(3, 47, 5), [3, 7, 11, 15, 19, 23, 27, 31, 35, 46]]
