@@ -69,6 +69,14 @@ def text_slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batch
             yield batch.slice(low, high - low)
 
 
+def list_slices(batches: Batches, column: str, size: int = SLICE_BYTES // 2) -> Batches:
+    """The same rows in batches whose lists in ``column`` hold about ``size`` elements in all."""
+    for batch in batches:
+        starts = flat_lists(batch[column])[1][:-1]
+        for low, high in pairwise(run_bounds(starts // size)):
+            yield batch.slice(low, high - low)
+
+
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Batches sorted by ``key``, cut anew so that no key is in two. Each group must be bounded."""
     held = None
@@ -99,6 +107,11 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def prefixed(texts: pa.Array, prefix: str) -> pa.Array:
+    """The texts with ``prefix`` in front of all that are not empty."""
+    return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, prefix))
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
