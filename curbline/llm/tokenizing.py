@@ -42,12 +42,15 @@ class Encoder:
     A byte-level BPE never joins a word to the white space or punctuation after it. Texts are cut
     there, and the library encodes each distinct piece only once, which is several times faster. Any
     other kind of tokenizer gets the texts as they are. The file is read where the encoder is made
-    and travels with it, so executors need no copy.
+    and travels with it, so executors need no copy. Without ``special_tokens``, their strings are
+    encoded like any other text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         config.update(truncation=None, padding=None)
+        if not special_tokens:
+            config["added_tokens"] = [t for t in config["added_tokens"] if not t["special"]]
         self._config = json.dumps(config)
         self._token_bytes = _token_bytes(config) if _is_plain_byte_level(config) else None
         self._loaded = None
