@@ -6,16 +6,23 @@ embedding), ``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic), each a
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm import mixing, token_counts, token_store, toxicity
+from curbline.llm.alignment import align_tokens
 from curbline.llm.chat import read_windows
 from curbline.llm.decontamination import contamination
 from curbline.llm.embedding_dedup import near_duplicate_vectors
-from curbline.llm.frames import read_table
+from curbline.llm.frames import read_table, working_space
 from curbline.llm.near_dedup import near_duplicates
+from curbline.llm.pair_index import score_links
 from curbline.llm.passage_dedup import repeated_passages
+from curbline.llm.piece_model import DEFAULT_MODEL
+from curbline.llm.pieces import decode_pieces, encode_pieces
+from curbline.llm.repair import summarize_repairs
 from curbline.llm.suffix_dedup import remove_repeats
 from curbline.llm.tokenizing import tokenizer_file
 from curbline.sources.scratch import scratch_path
@@ -89,6 +96,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", _is_held_out().alias("held_out"), *scores.columns[1:])
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are."""
+    docs = read_table(spark, folder, "documents")
+    aligned = align_tokens(docs, tokenizer_file(), tokenizer_file(DEFAULT_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scores = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return scores.select("doc_id", *counts, "groups_sha256", "n_private")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text that they decode to."""
+    docs, model = read_table(spark, folder, "documents"), tokenizer_file(DEFAULT_MODEL)
+    digests = decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+    with working_space(spark) as keep:
+        return keep(digests)
+
+
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """For each conversation, the turns and the text under the loss mask that its windows hold.
 
@@ -117,6 +147,25 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
+def repair_digests(edits: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For each id in ``conversations``: its faults, cost and ``audit``, and a digest of its repair.
+
+    One without edits has zeros, an empty audit and the digest of nothing. A digest needs its whole
+    input, so this check, unlike the repair, gathers each conversation.
+    """
+    line = F.when(F.col("edit") != "D", F.concat_ws(":", "role", "text")).alias("line")
+    steps = F.array_sort(F.collect_list(F.struct("step", "edit", line)))
+    reports = summarize_repairs(
+        edits,
+        F.array_join(steps["edit"], "").alias("audit"),
+        F.sha2(F.array_join(steps["line"], "\n"), 256).alias("repaired_sha256"),
+    )
+    every = conversations.select("conv_id").distinct().join(reports, "conv_id", "left")
+    return every.fillna({"audit": "", "repaired_sha256": sha256().hexdigest()}).fillna(
+        0, reports.columns[1:]
+    )
+
+
 def stored_tokens(docs: DataFrame) -> DataFrame:
     """The token ids of ``docs``, written to scratch space and read back."""
     path = scratch_path(docs.sparkSession)
