@@ -16,15 +16,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from curbline.jobs import checking, incremental, marts
+from curbline.jobs import checking, dictionary, incremental, marts
 from curbline.jobs.bronze import BRONZE_CHECKS, BRONZE_LAYER, Bronze
-from curbline.jobs.load import RAW_LAYER, LoadError, load_file
+from curbline.jobs.load import LoadError, load_file
 from curbline.jobs.refresh import Refresh
 from curbline.operators.checks import declare
 from curbline.plans import trips
 from curbline.plans.feed import FEED_SCHEMA, NOTICE_SCHEMA
 from curbline.queries.catalogue import QUERIES
 from curbline.session import build_session
+from curbline.sources.descriptions import Descriptions
 from curbline.sources.files import follow_files, read_file
 from curbline.sources.warehouse import BuildError, Warehouse
 from curbline.streaming import deliveries, landing
@@ -67,7 +68,7 @@ class Commands:
     def bronze(self) -> None:
         """Rebuild the staged, clean and rejected tables from a raw table or any catalog table."""
         bronze = self._bronze()
-        bronze.build(bronze.warehouse.read(self.options.table, RAW_LAYER))
+        bronze.build_from_table(self.options.table)
         bronze.sizes().show(truncate=False)
 
     def check(self) -> checking.CheckReport:
@@ -142,6 +143,13 @@ class Commands:
             HourCloser(runner.warehouse).start(runner, self.options.feed),
         )
 
+    def describe(self) -> None:
+        """Create the layers, store the descriptions in a JSON file, and show the dictionary."""
+        warehouse, file = self._warehouse(), self.options.descriptions
+        dictionary.describe(warehouse, Descriptions.from_json(file.read_text() if file else "{}"))
+        entries = dictionary.data_dictionary(warehouse)
+        entries.show(entries.count(), truncate=False)
+
     def superseded(self) -> None:
         """List the folders of a table's earlier builds and partitions, which may be removed."""
         for folder in self._warehouse().table(self.options.name).superseded():
@@ -185,11 +193,12 @@ _ARGUMENTS = {
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of %(choices)s"},
     "--warehouse": {"required": True, "help": "the root folder of the tables"},
     "--layer": {"default": BRONZE_LAYER, "help": "the layer of the bronze tables"},
-    "--table": {"default": trips.RAW_TABLE, "help": "a raw table, or layer.table"},
+    "--table": {"default": trips.RAW_TABLE, "help": "a raw table, or any table as SQL names it"},
     "--run-id": {"help": "the id of a stopped run to resume, or of a new one"},
     "--stop-after": {"metavar": "TABLE", "help": "build no table after this one"},
     "--quarantine": {"action": "store_true", "help": "set oversized trips aside"},
     "--checks": {"type": Path, "help": "a JSON list of check declarations"},
+    "--descriptions": {"type": Path, "help": "a JSON object of layers, tables and columns"},
     "--zones": {"required": True, "help": "the Parquet file of zones"},
     "--codes": {"required": True, "help": "the Parquet file of code labels"},
     "--notices": {"required": True, "help": "the folder in which batch notices land"},
@@ -213,6 +222,7 @@ _COMMANDS: dict[Callable, str] = {
     Commands.marts: "--warehouse --layer --zones --codes --only",
     Commands.follow_files: "folder --warehouse --layer --zones --every",
     Commands.follow_feed: "feed --warehouse --notices --every",
+    Commands.describe: "--warehouse --descriptions",
     Commands.superseded: "name --warehouse",
     Commands.query: "query folder --output",
 }

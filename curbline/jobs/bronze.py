@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbline.jobs.checking import CheckReport, run_checks
+from curbline.jobs.load import RAW_LAYER
 from curbline.operators.checks import AcceptedValues, Check, NotNull, Unique
 from curbline.plans import balances, repeats, trips
 from curbline.sources.warehouse import BuildError, Table, Warehouse
@@ -51,6 +52,14 @@ class Bronze:
         self.build_clean()
         self.build_rejected()
 
+    def build_from_table(self, name: str) -> None:
+        """Rebuild all three tables from a raw table, or from any table or view of the catalog.
+
+        Its format, partitioning and column order do not matter, and it is only read. If it is
+        missing or lacks a trip column, the job fails before anything has changed.
+        """
+        self.build(self.warehouse.read(name, RAW_LAYER))
+
     def build_staged(self, raw: DataFrame, stamp: str | None = None) -> None:
         self.staged.replace(trips.stage(raw), stamp=stamp)
 

@@ -20,7 +20,10 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    body = _read(name)
+    return with_definitions(_read(name))
+
+
+def with_definitions(body: str) -> str:
     shared = [_read("_latest_deliveries")] if "latest_deliveries" in body else []
     used = [source for source in _TRIP_INPUTS if _uses(source, "".join([body, *shared]))]
     definitions = [*map(_trip_tables, used), *shared]

@@ -1,94 +1,181 @@
-"""Catalog entries for stored tables, so that SQL users can read them by name."""
+"""Catalog entries for stored tables, so that SQL users can find, understand and read them."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from curbline.functions.names import quoted, text_literal
-from curbline.sources import descriptions
+from curbline.sources.descriptions import Descriptions, first_description
 
 
-def is_managed(spark: SparkSession, layer: str, name: str) -> bool:
-    """Whether the name is taken by a view, or by a table whose data the catalog itself owns."""
-    table = f"{quoted(layer)}.{quoted(name)}"
-    if not spark.catalog.tableExists(table):
-        return False
-    return spark.catalog.getTable(table).tableType != "EXTERNAL"
-
+class ColumnEntry(NamedTuple):
+    name: str
+    data_type: str
+    is_partition: bool
+    description: str | None
 
-def register(
-    spark: SparkSession,
-    layer: str,
-    name: str,
-    path: str,
-    schema: T.StructType,
-    partition_by: str | None,
-) -> None:
-    """Point the external table ``layer.name`` at ``path``, creating it and its layer if absent.
+    def can_become(self, other: ColumnEntry) -> bool:
+        """Only a description can be altered in place, and not that of a partition column."""
+        altered = self if self.is_partition else self._replace(description=other.description)
+        return altered == other
 
-    An entry that still has the right columns is changed in place, so readers never miss it.
-    """
-    if is_managed(spark, layer, name):
-        raise ValueError(f"{layer}.{name} is not an external table")
-    table, location = f"{quoted(layer)}.{quoted(name)}", text_literal(path)
-    columns = [(f.name, f.dataType.simpleString(), f.name == partition_by) for f in schema]
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}{_comment(descriptions.LAYERS, layer)}")
-    if spark.catalog.tableExists(table) and _can_follow(spark, table, columns, path):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-    else:
-        declared = ", ".join(
-            f"{quoted(column)} {kind}{_comment(descriptions.COLUMNS, column)}"
-            for column, kind, _ in columns
-        )
-        split = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        split += _comment(descriptions.TABLES, name)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet {split} LOCATION {location}")
-    if partition_by:
-        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
-    spark.catalog.refreshTable(table)
 
+@dataclass(frozen=True)
+class TableEntry:
+    description: str | None
+    columns: list[ColumnEntry]
 
-def lies_at(spark: SparkSession, layer: str, name: str, path: str) -> bool:
-    """Whether the catalog has this table, and has it at ``path``."""
-    table = f"{quoted(layer)}.{quoted(name)}"
-    return spark.catalog.tableExists(table) and _location(spark, table) == path
+    def descriptions(self, name: str) -> Descriptions:
+        """The texts that this entry, of the table ``name``, holds."""
 
+        def given(texts: dict) -> dict:
+            return {key: text for key, text in texts.items() if text and text.strip()}
 
-def change_partitions(
-    spark: SparkSession, layer: str, name: str, column: str, filled: Collection, emptied: Collection
-) -> None:
-    """Tell the catalog of the partitions that one change touched, without a look at the others."""
-    table = f"{quoted(layer)}.{quoted(name)}"
+        columns = {column.name: column.description for column in self.columns}
+        return Descriptions(tables=given({name: self.description}), columns=given(columns))
 
-    def named(values: Collection) -> list[str]:
-        texts = ("NULL" if value is None else text_literal(value) for value in values)
-        return [f"PARTITION ({quoted(column)} = {text})" for text in texts]
 
-    if filled:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(named(filled))}")
-    if emptied:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(named(emptied))}")
-    spark.catalog.refreshTable(table)
+@dataclass(frozen=True)
+class Catalog:
+    """The entries of one warehouse, in which each layer is the schema ``prefix + layer``.
 
+    The schemas' own folders, which hold none of these tables, lie in ``home`` if that is given.
+    """
 
-def _comment(described: Mapping[str, str], name: str) -> str:
-    return f" COMMENT {text_literal(described[name])}" if name in described else ""
+    spark: SparkSession
+    prefix: str = ""
+    home: str | None = None
+
+    def sql_name(self, layer: str, name: str | None = None) -> str:
+        """How SQL names a layer, or a table in it."""
+        schema = quoted(self.prefix + layer)
+        return f"{schema}.{quoted(name)}" if name else schema
+
+    def layers(self) -> dict[str, str | None]:
+        """The description of every schema that has this catalog's prefix."""
+        schemas = self.spark.catalog.listDatabases(f"{self.prefix}*")
+        return {s.name.removeprefix(self.prefix): s.description or None for s in schemas}
+
+    def table_names(self, layer: str) -> list[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {self.sql_name(layer)}").collect()
+        return sorted(row.tableName for row in listed if not row.isTemporary)
+
+    def entry(self, layer: str, name: str) -> TableEntry | None:
+        table, known = self.sql_name(layer, name), self.spark.catalog
+        if not known.tableExists(table):
+            return None
+        columns = [
+            ColumnEntry(c.name, c.dataType, c.isPartition, c.description)
+            for c in known.listColumns(table)
+        ]
+        return TableEntry(known.getTable(table).description, columns)
+
+    def is_managed(self, layer: str, name: str) -> bool:
+        """Whether the name is taken by a view, or by a table whose data the catalog itself owns."""
+        table, known = self.sql_name(layer, name), self.spark.catalog
+        return known.tableExists(table) and known.getTable(table).tableType != "EXTERNAL"
+
+    def lies_at(self, layer: str, name: str, path: str) -> bool:
+        """Whether the catalog has this table, and has it at ``path``."""
+        table = self.sql_name(layer, name)
+        if not self.spark.catalog.tableExists(table):
+            return False
+        (details,) = self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()
+        return json.loads(details).get("location") == path
+
+    def create_layer(self, layer: str, description: str | None) -> None:
+        """Create the layer's schema, unless it exists."""
+        place = f" LOCATION {text_literal(f'{self.home}/{layer}')}" if self.home else ""
+        schema = self.sql_name(layer)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{_comment(description)}{place}")
+
+    def describe_layer(self, layer: str, description: str) -> None:
+        self.spark.sql(f"COMMENT ON SCHEMA {self.sql_name(layer)} IS {text_literal(description)}")
+
+    def register(
+        self,
+        layer: str,
+        name: str,
+        path: str,
+        schema: T.StructType,
+        partition_by: str | None,
+        *,
+        declared: Sequence[Descriptions] = (),
+        overriding: Descriptions = Descriptions(),
+    ) -> None:
+        """Point the external table ``layer.name`` at ``path``, creating it and its layer if absent.
+
+        An entry that still has the right columns is changed in place, so readers never miss it.
+        Either way it keeps its descriptions, whoever wrote them, except where ``overriding`` has
+        others. What is still undescribed takes the first of the ``declared`` texts.
+        """
+        if self.is_managed(layer, name):
+            raise ValueError(f"{layer}.{name} is not an external table")
+        self.create_layer(layer, first_description(declared, layer))
+        table, known = self.sql_name(layer, name), self.entry(layer, name)
+        texts = [overriding, *([known.descriptions(name)] if known else []), *declared]
+
+        def column(field: T.StructField) -> ColumnEntry:
+            text = first_description(texts, layer, name, field.name)
+            kind = field.dataType.simpleString()
+            return ColumnEntry(field.name, kind, field.name == partition_by, text)
+
+        wanted = TableEntry(first_description(texts, layer, name), [*map(column, schema)])
+        # The partitions of an entry would not move along with it.
+        if _can_become(known, wanted) and (not partition_by or self.lies_at(layer, name, path)):
+            self._alter(table, known, wanted, path)
+        else:
+            self._recreate(table, wanted, path)
+        if partition_by:
+            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(table)
+
+    def change_partitions(
+        self, layer: str, name: str, column: str, filled: Collection, emptied: Collection
+    ) -> None:
+        """Tell the catalog of the partitions that one change touched, without a look at others."""
+        table = self.sql_name(layer, name)
+
+        def named(values: Collection) -> list[str]:
+            texts = ("NULL" if value is None else text_literal(value) for value in values)
+            return [f"PARTITION ({quoted(column)} = {text})" for text in texts]
+
+        if filled:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(named(filled))}")
+        if emptied:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(named(emptied))}")
+        self.spark.catalog.refreshTable(table)
+
+    def _alter(self, table: str, known: TableEntry, wanted: TableEntry, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {text_literal(path)}")
+        if wanted.description not in (None, known.description):
+            self.spark.sql(f"COMMENT ON TABLE {table} IS {text_literal(wanted.description)}")
+        for before, column in zip(known.columns, wanted.columns):
+            if column.description not in (None, before.description):
+                change = f"{quoted(column.name)}{_comment(column.description)}"
+                self.spark.sql(f"ALTER TABLE {table} ALTER COLUMN {change}")
+
+    def _recreate(self, table: str, wanted: TableEntry, path: str) -> None:
+        columns = ", ".join(
+            f"{quoted(c.name)} {c.data_type}{_comment(c.description)}" for c in wanted.columns
+        )
+        clauses = [f"PARTITIONED BY ({quoted(c.name)})" for c in wanted.columns if c.is_partition]
+        clauses += [_comment(wanted.description), f"LOCATION {text_literal(path)}"]
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {' '.join(clauses)}")
 
 
-def _location(spark: SparkSession, table: str) -> str | None:
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0]).get("location")
+def _can_become(known: TableEntry | None, wanted: TableEntry) -> bool:
+    if known is None or len(known.columns) != len(wanted.columns):
+        return False
+    return all(map(ColumnEntry.can_become, known.columns, wanted.columns))
 
 
-def _can_follow(spark: SparkSession, table: str, columns: list[tuple], path: str) -> bool:
-    """Whether the entry has these columns, and no partitions that lie outside ``path``."""
-    known = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(table)]
-    if known != columns:
-        return False
-    if not any(is_partition for _, _, is_partition in known):
-        return True
-    return _location(spark, table) == path
+def _comment(description: str | None) -> str:
+    return f" COMMENT {text_literal(description)}" if description else ""

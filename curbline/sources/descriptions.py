@@ -1,30 +1,85 @@
 """What SQL users are told about the layers, tables and columns when they describe them."""
 
-LAYERS = {
-    "raw": "Landed files as they came, with times as epoch nanoseconds",
-    "bronze": "Trips with ids and verdicts, split into clean and rejected",
-    "silver": "Trips with names for their codes, and the versions of corrected trips",
-    "gold": "Aggregates for reports",
-    "monitoring": "Results of checks, and the health of the feed",
-}
-
-TABLES = {
-    "yellow_taxi_trips_raw": "The latest trip file, under its own column names",
-    "stg_taxi_trips": "Every raw row with its trip id and verdict; repeats stay",
-    "stg_taxi_trips_clean": "The valid trips with exact types",
-    "stg_taxi_trips_rejected": "The rows that break a rule, as staged",
-    "stg_taxi_trips_quarantine": "Valid trips with a value too large for its clean type",
-    "stg_taxi_trips_distinct": "One clean row for each trip id",
-}
-
-COLUMNS = {
-    "trip_id": "MD5 of vendor, both times, total, both locations and the store-and-forward flag",
-    "vendor_id": "The vendor that reported the trip",
-    "pickup_datetime": "Wall-clock start; a whole number is nanoseconds since 1970",
-    "dropoff_datetime": "Wall-clock end; a whole number is nanoseconds since 1970",
-    "trip_distance": "Miles",
-    "pu_location_id": "The zone of the pickup",
-    "do_location_id": "The zone of the dropoff",
-    "total_amount": "The amount billed, meant to be the sum of the charges",
-    "reason_flag": "The first rule that the row breaks, or Valid",
-}
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+
+
+@dataclass(frozen=True)
+class Descriptions:
+    """Declared texts by name.
+
+    A table is named as ``table`` or ``layer.table``, and a column as ``column``, ``table.column``
+    or ``layer.table.column``. The fullest name that matches applies, and case is ignored.
+    """
+
+    layers: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        for kind, texts in asdict(self).items():
+            if not isinstance(texts, Mapping):
+                raise ValueError(f"{kind} must map names to descriptions")
+            for name, text in texts.items():
+                if not isinstance(text, str) or not text.strip():
+                    raise ValueError(f"the description of {name} is blank or not a text")
+
+    @classmethod
+    def from_json(cls, text: str) -> Descriptions:
+        try:
+            return cls(**json.loads(text))
+        except TypeError as error:
+            raise ValueError(f"descriptions are layers, tables and columns: {error}") from error
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    def of(self, *path: str) -> str | None:
+        """The text for a (layer), a (layer, table) or a (layer, table, column)."""
+        declared = (self.layers, self.tables, self.columns)[len(path) - 1]
+        texts = {name.lower(): text for name, text in declared.items()}
+        names = (".".join(path[start:]).lower() for start in range(len(path)))
+        return next((texts[name] for name in names if name in texts), None)
+
+
+def first_description(sources: Sequence[Descriptions], *path: str) -> str | None:
+    """The text of the first of ``sources`` that has one."""
+    return next(filter(None, (source.of(*path) for source in sources)), None)
+
+
+STANDARD = Descriptions(
+    layers={
+        "raw": "Landed files as they came, with times as epoch nanoseconds",
+        "bronze": "Trips with ids and verdicts, split into clean and rejected",
+        "silver": "Trips with names for their codes, and the versions of corrected trips",
+        "gold": "Aggregates for reports",
+        "monitoring": "Results of checks, and the health of the feed",
+    },
+    tables={
+        "yellow_taxi_trips_raw": "The latest trip file, under its own column names",
+        "stg_taxi_trips": "Every raw row with its trip id and verdict; repeats stay",
+        "stg_taxi_trips_clean": "The valid trips with exact types",
+        "stg_taxi_trips_rejected": "The rows that break a rule, as staged",
+        "stg_taxi_trips_quarantine": "Valid trips with a value too large for its clean type",
+        "stg_taxi_trips_distinct": "One clean row for each trip id",
+        "stg_taxi_trips_history": "The staged rows of many sources, each reloadable alone",
+    },
+    columns={
+        "trip_id": "MD5 of vendor, both times, total, both locations and the forwarding flag",
+        "vendor_id": "The vendor that reported the trip",
+        "pickup_datetime": "Wall-clock start; a whole number is nanoseconds since 1970",
+        "dropoff_datetime": "Wall-clock end; a whole number is nanoseconds since 1970",
+        "stg_taxi_trips_clean.pickup_datetime": "Wall-clock start, floored to microseconds",
+        "stg_taxi_trips_clean.dropoff_datetime": "Wall-clock end, floored to microseconds",
+        "trip_distance": "Miles",
+        "pu_location_id": "The zone of the pickup",
+        "do_location_id": "The zone of the dropoff",
+        "total_amount": "The amount billed, meant to be the sum of the charges",
+        "reason_flag": "The first rule that the row breaks, or Valid",
+        "stg_taxi_trips_rejected.reason_flag": "The first rule that the row breaks",
+        "extra_columns": "The file's undeclared columns; read one as extra_columns:name::type",
+    },
+)

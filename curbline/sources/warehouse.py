@@ -14,7 +14,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -26,14 +27,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.functions.names import quoted
-from curbline.sources import catalog, moves
+from curbline.sources import moves
+from curbline.sources.catalog import Catalog
+from curbline.sources.descriptions import STANDARD, Descriptions
 from curbline.sources.folders import Folder, NewFolder
 from curbline.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 _DESCRIPTOR = "_table.json"
+_DECLARATIONS = "_descriptions"
 _SUPERSEDED = "_superseded"
+_NAME = r"[A-Za-z0-9]\w*"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SALTS = 8
 # Up to this many partitions are looked for by name, which saves listing all the others.
@@ -66,7 +71,10 @@ class Build:
 
 
 class Warehouse:
-    """The tables under ``root``. With ``in_catalog``, SQL users see them as ``layer.table``."""
+    """The tables under ``root``. With ``in_catalog``, SQL users see them as ``layer.table``.
+
+    A ``prefix`` for the layers' names there lets several warehouses share one catalog.
+    """
 
     def __init__(
         self,
@@ -75,17 +83,33 @@ class Warehouse:
         *,
         default_layer: str = "default",
         in_catalog: bool = True,
+        prefix: str = "",
     ):
         self.spark = spark
-        self.root = Folder(spark, root).path
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
         self.default_layer = default_layer
-        self.in_catalog = in_catalog
+        self.catalog = Catalog(spark, prefix and _identifier(prefix)) if in_catalog else None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse for a trial run. It stays out of the catalog and is not kept."""
         return cls(spark, scratch_path(spark), in_catalog=False)
 
+    @classmethod
+    @contextmanager
+    def scratch_in_catalog(cls, spark: SparkSession) -> Iterator[Warehouse]:
+        """A ``scratch`` warehouse with schemas of its own, which are dropped on leaving."""
+        warehouse = cls.scratch(spark)
+        catalog = Catalog(spark, f"trial_{uuid.uuid4().hex}_", home=scratch_path(spark))
+        warehouse.catalog = catalog
+        try:
+            yield warehouse
+        finally:
+            warehouse.catalog = None
+            for layer in catalog.layers():
+                spark.sql(f"DROP SCHEMA {catalog.sql_name(layer)} CASCADE")
+
     def table(self, name: str, layer: str | None = None) -> Table:
         """The table ``layer.name``, whether or not it exists. A name may include its own layer."""
         if "." in name:
@@ -93,12 +117,46 @@ class Warehouse:
         layer = (layer or "").strip() or self.default_layer
         return Table(self, _identifier(layer), _identifier(name))
 
+    def layers(self) -> list[str]:
+        """The layers to which anything has been written."""
+        return [name for name in self._folder.names() if re.fullmatch(_NAME, name, re.ASCII)]
+
+    def tables(self, layer: str) -> list[Table]:
+        """The tables of a layer that have been built."""
+        names = self._folder.child(_identifier(layer)).names()
+        named = (self.table(name, layer) for name in names if re.fullmatch(_NAME, name, re.ASCII))
+        return [table for table in named if table.exists()]
+
     def read(self, name: str, layer: str | None = None) -> DataFrame:
-        """The rows of a table of this warehouse, or else of the catalog's table of that name."""
-        table = self.table(name, layer)
-        if not table.exists() and self.spark.catalog.tableExists(str(table)):
-            return self.spark.table(str(table))
-        return table.read()
+        """The rows of a table of this warehouse, or else of whatever SQL means by ``name``.
+
+        That may be a view or a table in any format and catalog, and its name may be quoted.
+        """
+        names = [name]
+        if re.fullmatch(rf"({_NAME}\.)?{_NAME}", name, re.ASCII):
+            table = self.table(name, layer)
+            if table.exists():
+                return table.read()
+            names.insert(0, (self.catalog or Catalog(self.spark)).sql_name(table.layer, table.name))
+        for candidate in names:
+            if self.spark.catalog.tableExists(candidate):
+                return self.spark.table(candidate)
+        raise LookupError(f"there is no table named {name}")
+
+    def declare(self, descriptions: Descriptions) -> None:
+        """Store descriptions for the tables and columns that enter the catalog from now on."""
+        for layer in descriptions.layers:
+            _identifier(layer)
+        stored = self.declarations()
+        if descriptions not in (Descriptions(), stored[0]):
+            file = f"{len(stored):08d}.json"
+            self._folder.child(_DECLARATIONS).write_text(file, descriptions.to_json())
+
+    def declarations(self) -> list[Descriptions]:
+        """The stored descriptions, the latest first and the standard ones last."""
+        folder = self._folder.child(_DECLARATIONS)
+        files = [name for name in reversed(folder.names()) if name.endswith(".json")]
+        return [*(Descriptions.from_json(folder.read_text(name)) for name in files), STANDARD]
 
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job keeps its progress: beside the tables that it writes."""
@@ -197,6 +255,10 @@ class Table:
         """Make sure that the table can take such rows, creating it if it is absent."""
         self._build_for(schema, partition_by)
 
+    def announce(self, overriding: Descriptions = Descriptions()) -> None:
+        """Bring the catalog entry in line with the current build, and give it these texts."""
+        self._refresh(self.require(), overriding)
+
     def recover(self) -> Build | None:
         """Complete a change that was interrupted. A writer calls this before it reads the table."""
         build = self.current()
@@ -294,18 +356,22 @@ class Table:
         log.info("published %s at %s", self, build.path)
         return build
 
-    def _refresh(self, build: Build) -> None:
-        if self.warehouse.in_catalog:
+    def _refresh(self, build: Build, overriding: Descriptions = Descriptions()) -> None:
+        if catalog := self.warehouse.catalog:
             catalog.register(
-                self.spark, self.layer, self.name, build.path, build.schema, build.partition_by
+                self.layer,
+                self.name,
+                build.path,
+                build.schema,
+                build.partition_by,
+                declared=self.warehouse.declarations(),
+                overriding=overriding,
             )
 
     def _refresh_partitions(self, build: Build, filled: Collection, emptied: Collection) -> None:
-        if not self.warehouse.in_catalog:
-            return
-        if catalog.lies_at(self.spark, self.layer, self.name, build.path):
-            column = build.partition_by
-            catalog.change_partitions(self.spark, self.layer, self.name, column, filled, emptied)
+        catalog = self.warehouse.catalog
+        if catalog and catalog.lies_at(self.layer, self.name, build.path):
+            catalog.change_partitions(self.layer, self.name, build.partition_by, filled, emptied)
         else:
             self._refresh(build)
 
@@ -313,7 +379,8 @@ class Table:
         return [name for name in self._folder.names() if re.fullmatch(r"\d{8}-\w+", name)]
 
     def _new_build_folder(self) -> NewFolder:
-        if self.warehouse.in_catalog and catalog.is_managed(self.spark, self.layer, self.name):
+        catalog = self.warehouse.catalog
+        if catalog and catalog.is_managed(self.layer, self.name):
             raise BuildError(f"the catalog entry {self} belongs to someone else")
         number = max((int(name[:8]) for name in self._build_names()), default=0) + 1
         return NewFolder(self.spark, f"{self._folder.path}/{number:08d}-{uuid.uuid4().hex[:8]}")
@@ -362,7 +429,7 @@ def _file_names(build: Build, files: Collection[tuple]) -> list[str]:
 
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9]\w*", name, re.ASCII):
+    if not re.fullmatch(_NAME, name, re.ASCII):
         raise ValueError(f"{name!r} is not a name made of letters, digits and underscores")
     return name.lower()
 

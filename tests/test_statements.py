@@ -45,5 +45,5 @@ def test_a_query_returns_what_its_statement_says(results, folders, name, rows):
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
 @pytest.mark.parametrize("rows", ["empty"])
 def test_the_other_queries_cope_without_rows(results, name, rows):
-    summary_rows = {"approx_distinct_keys": 1, "log_quality_runs": 2}
+    summary_rows = {"approx_distinct_keys": 1, "log_quality_runs": 2, "describe_layers": 70}
     assert results[name, rows].result().num_rows == summary_rows.get(name, 0)
