@@ -9,6 +9,7 @@ import argparse
 import inspect
 import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -16,11 +17,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from curbline.jobs import checking, dictionary, incremental, marts
+from curbline.jobs import checking, dictionary, incremental, layers, marts, publishing
 from curbline.jobs.bronze import BRONZE_CHECKS, BRONZE_LAYER, Bronze
 from curbline.jobs.load import LoadError, load_file
 from curbline.jobs.refresh import Refresh
 from curbline.operators.checks import declare
+from curbline.operators.sql_checks import SqlCheck
 from curbline.plans import trips
 from curbline.plans.feed import FEED_SCHEMA, NOTICE_SCHEMA
 from curbline.queries.catalogue import QUERIES
@@ -60,6 +62,27 @@ class Commands:
             return refresh.build(options.stop_after)
         return refresh.run().checks
 
+    def refresh_all(self) -> checking.CheckReport:
+        """Rebuild every layer from a trip file, and log the verdicts and the tables' sizes."""
+        options, run_id = self.options, self.options.run_id or uuid.uuid4().hex
+        log.info("to resume this run after a stop, pass --run-id %s", run_id)
+        lookups = self._read(options.zones), self._read(options.codes)
+        chosen = {"run_id": run_id, "layer": options.layer, "quarantine": options.quarantine}
+        return layers.refresh_all(self._warehouse(), options.file, *lookups, **chosen).checks
+
+    def offer(self) -> publishing.OfferReport:
+        """Build a file's bronze tables aside, and publish them unless a SQL check is in error."""
+        options, checks = self.options, publishing.STANDARD_CHECKS
+        if options.checks:
+            checks = [*map(SqlCheck.declare, json.loads(options.checks.read_text()))]
+        source = self._read(options.file)
+        lookups = {publishing.ZONES_TABLE: self._read(options.zones)}
+        try:
+            return publishing.offer(self._bronze(), options.name, source, checks, lookups)
+        except publishing.OfferBlocked as blocked:
+            log.error("%s", blocked)
+            return blocked.report
+
     def load(self) -> None:
         """Replace a raw table by a trip file."""
         report = load_file(self._warehouse(), self.options.file, self.options.table)
@@ -119,8 +142,7 @@ class Commands:
         bronze, options = self._bronze(), self.options
         lookups = self._read(options.zones), self._read(options.codes)
         inputs = marts.MartInputs(bronze.clean.read(), *lookups)
-        for name in options.only or marts.MARTS:
-            marts.build_mart(bronze.warehouse, name, inputs)
+        marts.build_marts(bronze.warehouse, options.only or list(marts.MARTS), inputs)
 
     def follow_files(self) -> None:
         """Split landing trip files as they come, and keep repeated keys and zone demand current."""
@@ -209,6 +231,8 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[Callable, str] = {
     Commands.refresh: "file --warehouse --layer --run-id --stop-after --quarantine",
+    Commands.refresh_all: "file --warehouse --layer --zones --codes --run-id --quarantine",
+    Commands.offer: "name file --warehouse --layer --zones --checks",
     Commands.load: "file --warehouse --table",
     Commands.bronze: "--warehouse --layer --table",
     Commands.check: "--warehouse --layer --checks",

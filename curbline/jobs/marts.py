@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from curbline.plans import gold, silver
+from curbline.sources.releases import Release
 from curbline.sources.scratch import scratch_scope
 from curbline.sources.warehouse import Table, Warehouse
 
+# The marts end in small stages, during which others can use the cluster.
+_MARTS_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class MartInputs:
@@ -40,3 +45,17 @@ def build_mart(warehouse: Warehouse, name: str, inputs: MartInputs) -> Table:
     with scratch_scope(warehouse.spark):
         table.replace(MARTS[name](inputs))
     return table
+
+
+def build_marts(
+    warehouse: Warehouse, names: Sequence[str], inputs: MartInputs, stamp: str | None = None
+) -> None:
+    """Replace several of ``MARTS`` together. If one cannot be built, none is replaced."""
+
+    def build(name: str) -> None:
+        with scratch_scope(warehouse.spark):
+            release.build(warehouse.table(name), MARTS[name](inputs), stamp)
+
+    with Release(warehouse) as release, ThreadPoolExecutor(_MARTS_AT_ONCE) as pool:
+        list(pool.map(build, dict.fromkeys(names)))
+        release.publish()

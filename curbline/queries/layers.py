@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.jobs import dictionary
+from curbline.jobs import dictionary, layers, publishing
 from curbline.jobs.bronze import Bronze
-from curbline.queries.inputs import EARLIER_LOAD, Inputs
+from curbline.queries.inputs import CODES, EARLIER_LOAD, MONTH, ZONES, Inputs
 from curbline.sources.descriptions import Descriptions
 from curbline.sources.warehouse import Warehouse
 
@@ -23,6 +25,25 @@ BILLING_TERMS = Descriptions(
 )
 
 
+def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every layer from the month's file, and report the rows and trips of each table."""
+    warehouse, inputs = Warehouse.scratch(spark), Inputs(spark, folder)
+    layers.refresh_all(warehouse, inputs.path(MONTH), inputs.read(ZONES), inputs.read(CODES))
+    name = "IF(layer IN ('silver', 'gold'), layer || '_', '') || table_name AS table_name"
+    return layers.size_log(warehouse).read().selectExpr(name, "n_rows", "n_trips")
+
+
+def publish_after_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer the month and then the earlier load for publication, and return the logged outcomes."""
+    bronze, inputs = Bronze(Warehouse.scratch(spark)), Inputs(spark, folder)
+    lookups = {publishing.ZONES_TABLE: inputs.read(ZONES)}
+    for name in (MONTH, EARLIER_LOAD):
+        with suppress(publishing.OfferBlocked):
+            publishing.offer(bronze, name, inputs.read(name), lookups=lookups)
+    outcome = ["check_name", "rows_checked", "failures", "status", "published", "published_rows"]
+    return publishing.offer_log(bronze.warehouse).read().select("source_name", *outcome)
+
+
 def describe_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the layers and bronze tables, rebuild those, and return what the catalog says."""
     raw = Inputs(spark, folder).read(EARLIER_LOAD)

@@ -55,7 +55,8 @@ class Build:
 
     Its ``origin`` is "batch", "stream" if a file sink owns its files, or "adopted" if they lie at
     ``adopted_path`` and belong to someone else. Only writers of the same origin may add to it.
-    ``stamp`` is any text by which a job wants to recognize its own build.
+    ``stamp`` is any text by which a job wants to recognize its own build. One that belongs to a
+    ``release`` is not current before that has been published.
     """
 
     folder: Folder
@@ -64,6 +65,7 @@ class Build:
     stamp: str | None = None
     origin: str = "batch"
     adopted_path: str | None = None
+    release: str | None = None
 
     @property
     def path(self) -> str:
@@ -88,6 +90,7 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
+        self.releases = self._folder.child("_releases")
         self.default_layer = default_layer
         self.catalog = Catalog(spark, prefix and _identifier(prefix)) if in_catalog else None
 
@@ -183,7 +186,9 @@ class Table:
             folder = self._folder.child(name)
             if folder.holds(_DESCRIPTOR):
                 fields = json.loads(folder.read_text(_DESCRIPTOR))
-                return Build(folder, T.StructType.fromJson(fields.pop("schema")), **fields)
+                build = Build(folder, T.StructType.fromJson(fields.pop("schema")), **fields)
+                if build.release is None or self.warehouse.releases.holds(build.release):
+                    return build
         return None
 
     def require(self) -> Build:
@@ -245,6 +250,12 @@ class Table:
             verify(self.spark.read.schema(rows.schema).parquet(folder.path))
         self._publish(folder, rows.schema, partition_by=partition_by, stamp=stamp)
 
+    def draft(self, rows: DataFrame, release: str, stamp: str | None = None) -> Build:
+        """Write ``rows`` as a whole build that waits for its ``releases.Release``."""
+        folder = self._new_build_folder()
+        self._write(rows, None, folder)
+        return _finish_build(folder, rows.schema, release=release, stamp=stamp)
+
     def adopt(self, path: str) -> None:
         """Make existing Parquet files the table, without copying them. They are never changed."""
         path = Folder(self.spark, path).path
@@ -348,10 +359,7 @@ class Table:
         return build
 
     def _publish(self, folder: Folder, schema: T.StructType, **fields: str | None) -> Build:
-        # Spark reads the partition column last.
-        ordered = sorted(schema, key=lambda field: field.name == fields.get("partition_by"))
-        build = Build(folder, T.StructType(ordered), **fields)
-        folder.write_text(_DESCRIPTOR, json.dumps({"schema": build.schema.jsonValue(), **fields}))
+        build = _finish_build(folder, schema, **fields)
         self._refresh(build)
         log.info("published %s at %s", self, build.path)
         return build
@@ -399,6 +407,14 @@ def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return salted.hint("rebalance", partition_by, "_salt").drop("_salt")
 
 
+def _finish_build(folder: Folder, schema: T.StructType, **fields: str | None) -> Build:
+    # Spark reads the partition column last.
+    ordered = sorted(schema, key=lambda field: field.name == fields.get("partition_by"))
+    build = Build(folder, T.StructType(ordered), **fields)
+    folder.write_text(_DESCRIPTOR, json.dumps({"schema": build.schema.jsonValue(), **fields}))
+    return build
+
+
 def _partitions_in(
     folder: Folder, column: str | None, values: Collection | None = None
 ) -> dict[str | None, str]:
