@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from curbline.jobs import checking, dictionary, incremental, layers, marts, publishing
 from curbline.jobs.bronze import BRONZE_CHECKS, BRONZE_LAYER, Bronze
+from curbline.jobs.comparing import compare_tables
 from curbline.jobs.load import LoadError, load_file
 from curbline.jobs.refresh import Refresh
 from curbline.operators.checks import declare
@@ -112,15 +113,14 @@ class Commands:
 
     def append(self) -> None:
         """Add a file's new trips to the bronze tables and the daily totals."""
-        bronze, source = self._bronze(), self._incoming(self.options.file)
-        print(f"appended {incremental.append_new_trips(bronze.staged, source).count()} rows")
-        incremental.pass_on(bronze, incremental.dates_of(source), self.options.quarantine)
+        source = self._read(self.options.file)
+        new = incremental.append_file(self._bronze(), source, self.options.quarantine)
+        print(f"appended {new.count()} rows")
 
     def merge(self) -> None:
         """Apply late trips and corrections to the bronze tables and the daily totals."""
-        bronze, feed = self._bronze(), self._incoming(self.options.feed)
-        dates = incremental.merge_deliveries(bronze.staged, feed)
-        incremental.pass_on(bronze, dates, self.options.quarantine)
+        feed = self._read(self.options.feed)
+        incremental.merge_feed(self._bronze(), feed, self.options.quarantine)
 
     def replay(self) -> None:
         """Move only the rejected trips that the feed has mended to the clean table."""
@@ -172,6 +172,12 @@ class Commands:
         entries = dictionary.data_dictionary(warehouse)
         entries.show(entries.count(), truncate=False)
 
+    def diff(self) -> None:
+        """List the rows that one table gains and loses against another, repeats counted."""
+        found = compare_tables(self._warehouse(), self.options.old, self.options.new)
+        print(f"{found.rows_gained} rows gained, {found.rows_lost} lost")
+        self._deliver(found.differences)
+
     def superseded(self) -> None:
         """List the folders of a table's earlier builds and partitions, which may be removed."""
         for folder in self._warehouse().table(self.options.name).superseded():
@@ -179,7 +185,9 @@ class Commands:
 
     def query(self) -> None:
         """Run a job or report on a folder of input files, outside the warehouse."""
-        result = QUERIES[self.options.query](self.spark, self.options.folder)
+        self._deliver(QUERIES[self.options.query](self.spark, self.options.folder))
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -197,12 +205,6 @@ class Commands:
     def _read(self, path: str) -> DataFrame:
         return read_file(self.spark, path)
 
-    def _incoming(self, path: str) -> DataFrame:
-        rows = self._read(path)
-        if not self.options.quarantine:
-            incremental.require_castable(rows)
-        return rows
-
     def _follow(self, path: str, schema: T.StructType) -> DataFrame:
         return follow_files(self.spark, path, schema)
 
@@ -212,6 +214,8 @@ _ARGUMENTS = {
     "feed": {"help": "a Parquet file or folder of deliveries"},
     "folder": {"help": "the folder with the input files"},
     "name": {},
+    "old": {"help": "a table of the warehouse or the catalog"},
+    "new": {"help": "a table with the same columns"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of %(choices)s"},
     "--warehouse": {"required": True, "help": "the root folder of the tables"},
     "--layer": {"default": BRONZE_LAYER, "help": "the layer of the bronze tables"},
@@ -247,6 +251,7 @@ _COMMANDS: dict[Callable, str] = {
     Commands.follow_files: "folder --warehouse --layer --zones --every",
     Commands.follow_feed: "feed --warehouse --notices --every",
     Commands.describe: "--warehouse --descriptions",
+    Commands.diff: "old new --warehouse --output",
     Commands.superseded: "name --warehouse",
     Commands.query: "query folder --output",
 }

@@ -47,6 +47,28 @@ def layer_balance(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> Data
     )
 
 
+def daily_balance(
+    staged: DataFrame, clean: DataFrame, rejected: DataFrame, quarantined: DataFrame
+) -> DataFrame:
+    """Each table's rows per pickup date, and the clean money. The last three should add up."""
+    tables = {"staged": staged, "clean": clean, "rejected": rejected, "quarantined": quarantined}
+    no_amount = F.lit(None).cast(trips.MONEY)
+    rows = union_all(
+        [
+            table.select(
+                trips.pickup_date(table),
+                F.lit(name).alias("kind"),
+                (F.col("total_amount") if name == "clean" else no_amount).alias("amount"),
+            )
+            for name, table in tables.items()
+        ]
+    )
+    return rows.groupBy("pickup_date").agg(
+        *(F.expr(f"count_if(kind = '{name}') AS {name}_rows") for name in tables),
+        F.expr("coalesce(sum(amount), 0.00) AS clean_amount"),
+    )
+
+
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct trip keys and columns of each table, also of an empty one."""
     return union_all(

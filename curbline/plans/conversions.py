@@ -56,3 +56,13 @@ def mixed_epochs(raw: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def clean_with_mended_epochs(raw: DataFrame) -> DataFrame:
+    """The clean trips of a raw table, with each time read in the unit that its size suggests."""
+    mended = {
+        field.source_name: times.from_mixed_epoch(field.source_name)
+        for field in trips.FIELDS
+        if field.name in trips.TIME_COLUMNS
+    }
+    return trips.clean_from_source(raw.withColumns(mended)).drop("trip_id")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.jobs import checking, incremental
 from curbline.jobs.bronze import Bronze
-from curbline.plans import feed, trips
+from curbline.operators.joins import union_all
+from curbline.plans import balances, feed, trips
 from curbline.queries.inputs import EARLIER_LOAD, FEED, MONTH, NEXT_MONTH, NOTICES, Inputs
+from curbline.sources.scratch import materialize
 from curbline.sources.warehouse import Table, Warehouse
 
 
@@ -46,10 +49,27 @@ def rebuild_clean_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     staged = _staged_month(inputs)
     bronze = Bronze(staged.warehouse)
+    incremental.split_dates(bronze, [])
     incremental.split_dates(bronze, incremental.merge_deliveries(staged, inputs.read(FEED)))
     return bronze.clean.read().drop(incremental.DATE)
 
 
+def keep_layers_in_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the month, append the next and merge the feed; balance the tables after each step."""
+    bronze, inputs = Bronze(Warehouse.scratch(spark)), Inputs(spark, folder)
+    steps = {
+        "load": (incremental.load_first_file, MONTH),
+        "append": (incremental.append_file, NEXT_MONTH),
+        "merge": (incremental.merge_feed, FEED),
+    }
+    reports = []
+    for step, (job, name) in steps.items():
+        job(bronze, inputs.read(name), quarantine=True)
+        balance = balances.daily_balance(*(t.read() for t in [*bronze.tables(), bronze.quarantine]))
+        reports.append(materialize(balance.select(F.lit(step).alias("step"), "*")))
+    return union_all(reports)
+
+
 def preview_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the feed would do to each trip that it delivers."""
     inputs = Inputs(spark, folder)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.jobs import dictionary, layers, publishing
 from curbline.jobs.bronze import Bronze
+from curbline.jobs.comparing import compare_tables
+from curbline.plans import conversions, trips
 from curbline.queries.inputs import CODES, EARLIER_LOAD, MONTH, ZONES, Inputs
 from curbline.sources.descriptions import Descriptions
 from curbline.sources.warehouse import Warehouse
@@ -44,6 +46,14 @@ def publish_after_checks(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.offer_log(bronze.warehouse).read().select("source_name", *outcome)
 
 
+def diff_table_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the clean trips would gain and lose by mended epochs and dropped copies."""
+    warehouse, raw = Warehouse.scratch(spark), Inputs(spark, folder).read(EARLIER_LOAD)
+    warehouse.table("current").replace(trips.clean_from_source(raw).drop("trip_id"))
+    warehouse.table("proposed").replace(conversions.clean_with_mended_epochs(raw).distinct())
+    return compare_tables(warehouse, "current", "proposed").differences
+
+
 def describe_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the layers and bronze tables, rebuild those, and return what the catalog says."""
     raw = Inputs(spark, folder).read(EARLIER_LOAD)
