@@ -11,25 +11,27 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from curbline.jobs import checking, dictionary, incremental, layers, marts, publishing
+from curbline.jobs import checking, compacting, dictionary, incremental, layers, marts, publishing
 from curbline.jobs.bronze import BRONZE_CHECKS, BRONZE_LAYER, Bronze
 from curbline.jobs.comparing import compare_tables
 from curbline.jobs.load import LoadError, load_file
 from curbline.jobs.refresh import Refresh
 from curbline.operators.checks import declare
 from curbline.operators.sql_checks import SqlCheck
-from curbline.plans import trips
+from curbline.plans import restatements, trips
 from curbline.plans.feed import FEED_SCHEMA, NOTICE_SCHEMA
 from curbline.queries.catalogue import QUERIES
 from curbline.session import build_session
 from curbline.sources.descriptions import Descriptions
 from curbline.sources.files import follow_files, read_file
+from curbline.sources.literals import small_frame
 from curbline.sources.warehouse import BuildError, Warehouse
 from curbline.streaming import deliveries, landing
 from curbline.streaming.closing import HourCloser
@@ -130,13 +132,18 @@ class Commands:
 
     def backfill(self) -> None:
         """Load or reload one source of the history table."""
-        history = incremental.history_table(self._warehouse())
-        incremental.backfill(history, self.options.name, self._read(self.options.file))
+        history, options = incremental.history_table(self._warehouse()), self.options
+        incremental.backfill(history, options.name, self._read(options.file), options.rescue)
 
     def versions(self) -> None:
         """Rebuild the table of every delivered version of every trip."""
         incremental.build_version_history(self._warehouse(), self._read(self.options.feed))
 
+    def as_of(self) -> None:
+        """List the delivered trips as they stood at the given wall-clock times."""
+        cutoffs = small_frame(self.spark, zip(self.options.at), "as_of timestamp_ntz")
+        self._deliver(restatements.trips_as_of(self._read(self.options.feed), cutoffs))
+
     def marts(self) -> None:
         """Rebuild the silver and gold tables from the stored clean table."""
         bronze, options = self._bronze(), self.options
@@ -178,6 +185,12 @@ class Commands:
         print(f"{found.rows_gained} rows gained, {found.rows_lost} lost")
         self._deliver(found.differences)
 
+    def compact(self) -> None:
+        """Merge the small files of a table without changing its rows."""
+        target = self.options.megabytes * 2**20
+        report = compacting.compact(self._warehouse(), self.options.name, target)
+        print(f"{report.files_before} files became {report.files_after}")
+
     def superseded(self) -> None:
         """List the folders of a table's earlier builds and partitions, which may be removed."""
         for folder in self._warehouse().table(self.options.name).superseded():
@@ -223,6 +236,9 @@ _ARGUMENTS = {
     "--run-id": {"help": "the id of a stopped run to resume, or of a new one"},
     "--stop-after": {"metavar": "TABLE", "help": "build no table after this one"},
     "--quarantine": {"action": "store_true", "help": "set oversized trips aside"},
+    "--rescue": {"action": "store_true", "help": "keep undeclared columns in extra_columns"},
+    "--at": {"nargs": "+", "required": True, "type": datetime.fromisoformat, "metavar": "TIME"},
+    "--megabytes": {"type": int, "default": 128, "help": "the size of file to aim at"},
     "--checks": {"type": Path, "help": "a JSON list of check declarations"},
     "--descriptions": {"type": Path, "help": "a JSON object of layers, tables and columns"},
     "--zones": {"required": True, "help": "the Parquet file of zones"},
@@ -245,13 +261,15 @@ _COMMANDS: dict[Callable, str] = {
     Commands.append: "file --warehouse --layer --quarantine",
     Commands.merge: "feed --warehouse --layer --quarantine",
     Commands.replay: "feed --warehouse --layer --quarantine",
-    Commands.backfill: "name file --warehouse",
+    Commands.backfill: "name file --warehouse --rescue",
     Commands.versions: "feed --warehouse",
+    Commands.as_of: "feed --at --output",
     Commands.marts: "--warehouse --layer --zones --codes --only",
     Commands.follow_files: "folder --warehouse --layer --zones --every",
     Commands.follow_feed: "feed --warehouse --notices --every",
     Commands.describe: "--warehouse --descriptions",
     Commands.diff: "old new --warehouse --output",
+    Commands.compact: "name --warehouse --megabytes",
     Commands.superseded: "name --warehouse",
     Commands.query: "query folder --output",
 }

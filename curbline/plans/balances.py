@@ -69,6 +69,17 @@ def daily_balance(
     )
 
 
+def daily_storage(staged: DataFrame) -> DataFrame:
+    """Per pickup date of a stored staged table: its rows, valid trips, distinct keys and files."""
+    located = staged.select("*", F.col("_metadata.file_path").alias("file"))
+    return located.groupBy(trips.pickup_date(staged)).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(trips.is_valid()).alias("n_valid"),
+        F.count_distinct("trip_id").alias("n_keys"),
+        F.count_distinct("file").alias("n_files"),
+    )
+
+
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct trip keys and columns of each table, also of an empty one."""
     return union_all(

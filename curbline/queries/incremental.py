@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from curbline.jobs import checking, incremental
 from curbline.jobs.bronze import Bronze
+from curbline.operators.extras import EXTRA_COLUMNS, extra_values
 from curbline.operators.joins import union_all
-from curbline.plans import balances, feed, trips
+from curbline.plans import balances, feed, restatements, trips
 from curbline.queries.inputs import EARLIER_LOAD, FEED, MONTH, NEXT_MONTH, NOTICES, Inputs
 from curbline.sources.scratch import materialize
 from curbline.sources.warehouse import Table, Warehouse
@@ -30,6 +31,14 @@ def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
     return _first(history.read(), "source_name")
 
 
+def rescue_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage both months with their undeclared columns kept, and list each stored row's extras."""
+    history, inputs = incremental.history_table(Warehouse.scratch(spark)), Inputs(spark, folder)
+    for name in (MONTH, NEXT_MONTH):
+        incremental.backfill(history, name, inputs.read(name), rescue=True)
+    return extra_values(history.read().select("source_name", "trip_id", EXTRA_COLUMNS))
+
+
 def append_new_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Add the next month to the month's staged table, and return the rows that were new."""
     inputs = Inputs(spark, folder)
@@ -95,6 +104,18 @@ def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trips_at_week_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered trip as it stood at the start of every Monday after a week of deliveries."""
+    deliveries = Inputs(spark, folder).read(FEED)
+    monday = F.next_day(F.col("received_at").cast("date"), "Monday").cast("timestamp_ntz")
+    return restatements.trips_as_of(deliveries, deliveries.select(monday.alias("as_of")))
+
+
+def report_totals_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily totals of the delivered trips as a report would have shown them on each day."""
+    return restatements.daily_totals_as_of(Inputs(spark, folder).read(FEED))
+
+
 def refresh_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Store the month's daily totals, bring them up to date with the feed, and return them."""
     inputs = Inputs(spark, folder)

@@ -33,6 +33,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def data_files(self) -> dict[str, int]:
+        """The bytes of each file that Spark would read here, in ascending order of names."""
+        files = (entry for entry in self._system.listStatus(self._path) if entry.isFile())
+        sizes = sorted((entry.getPath().getName(), entry.getLen()) for entry in files)
+        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -31,6 +31,11 @@ def are_pending(folder: Folder) -> bool:
     return folder.holds(_PENDING)
 
 
+def pending(folder: Folder) -> list[Sequence[str]]:
+    """The renames of an unfinished change, made or not. The last one puts the list itself away."""
+    return json.loads(folder.read_text(_PENDING))
+
+
 def finish(folder: Folder) -> None:
     """Make the renames that are still pending. Only the folder's one writer may call this."""
     if not are_pending(folder):
@@ -41,7 +46,7 @@ def finish(folder: Folder) -> None:
         if folder.holds(source) and not folder.holds(target):
             folder.move(source, target)
 
-    *moves, closing = json.loads(folder.read_text(_PENDING))
+    *moves, closing = pending(folder)
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         for wave in _waves(moves):
             list(pool.map(rename, wave))

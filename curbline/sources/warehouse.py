@@ -38,6 +38,7 @@ log = logging.getLogger(__name__)
 _DESCRIPTOR = "_table.json"
 _DECLARATIONS = "_descriptions"
 _SUPERSEDED = "_superseded"
+_REWRITE = "_rewrite"
 _NAME = r"[A-Za-z0-9]\w*"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SALTS = 8
@@ -205,18 +206,22 @@ class Table:
         """The stored rows, or those of the given ``partitions``, without listing the others."""
         build = self.require()
         if moves.are_pending(build.folder):
-            raise LookupError(f"table {self} is half changed; let its job end or run it again")
-        reader = self.spark.read.schema(build.schema)
+            return self._read_half_changed(build, partitions)
         if partitions is None:
-            return reader.parquet(build.path)
+            return self.spark.read.schema(build.schema).parquet(build.path)
         names = _partitions_in(build.folder, build.partition_by, partitions).values()
-        return reader.option("basePath", build.path).parquet(*(f"{build.path}/{n}" for n in names))
+        return self._read_entries(build, build.path, names)
 
     def read_files(self, files: Collection[tuple]) -> DataFrame:
         """The rows of some files, each given as (partition value, file name)."""
         build = self.require()
-        reader = self.spark.read.schema(build.schema).option("basePath", build.path)
-        return reader.parquet(*(f"{build.path}/{name}" for name in _file_names(build, files)))
+        return self._read_entries(build, build.path, _file_names(build, files))
+
+    def files(self) -> Iterator[tuple[str | None, dict[str, int]]]:
+        """One partition after another, as its value in text and the bytes of its files by name."""
+        build = self.require()
+        for value, prefix in _file_prefixes(build.folder, build.partition_by).items():
+            yield value, Folder(self.spark, f"{build.path}/{prefix}").data_files()
 
     def partitions(self) -> list[str | None]:
         """The values that the table has a partition for, as text."""
@@ -302,6 +307,25 @@ class Table:
         """Add ``rows``, as they are spread over tasks, and retire ``files``, all in one change."""
         self._change(rows, column, replacing=None, files=files)
 
+    def rewrite_files(
+        self, rows: DataFrame, files: Collection[tuple], verify: Callable[[DataFrame], None]
+    ) -> None:
+        """Replace ``files`` by others with the same ``rows``, unless ``verify`` raises on those.
+
+        As the old and the new files are equally right, the table can be read while half changed.
+        """
+        build = self.require()
+        folder = NewFolder(self.spark, f"{build.folder.path}/{_REWRITE}-{uuid.uuid4().hex}")
+        self._write(rows, build.partition_by, folder)
+        arriving = _files_in(folder, build.partition_by)
+        try:
+            verify(self._read_entries(build, folder.path, arriving))
+        except Exception:
+            folder.remove()
+            raise
+        self._swap(build, folder, _file_names(build, files), arriving)
+        self._refresh_partitions(build, (), ())
+
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, by Spark's file sink."""
         build = self._build_for(stream.schema, None, origin="stream")
@@ -311,8 +335,7 @@ class Table:
         self, rows: DataFrame, column: str, replacing: Collection | None, files: Collection = ()
     ) -> None:
         build = self._build_for(rows.schema, column)
-        change = f"_change-{uuid.uuid4().hex}"
-        folder = NewFolder(self.spark, f"{build.path}/{change}")
+        folder = NewFolder(self.spark, f"{build.path}/_change-{uuid.uuid4().hex}")
         self._write(rows, column, folder)
         written = _partitions_in(folder, column)
         if replacing is None:
@@ -321,15 +344,38 @@ class Table:
         else:
             arriving = list(written.values())
             leaving = _partitions_in(build.folder, column, [*written, *replacing]).values()
+        self._swap(build, folder, leaving, arriving)
+        emptied = {
+            None if value is None else str(value) for value in replacing or ()
+        } - set(written)
+        self._refresh_partitions(build, written, emptied)
+
+    def _swap(
+        self, build: Build, folder: NewFolder, leaving: Collection[str], arriving: Collection[str]
+    ) -> None:
+        """Retire some entries of the build, and move others in from the change's ``folder``."""
+        change = folder.path.rpartition("/")[2]
         renames = [(name, f"{self._retire_to(build, name, change)}/{name}") for name in leaving]
         renames += [(f"{change}/{name}", name) for name in arriving]
         moves.make(build.folder, renames, record_as=f"{change}/_moves.json")
         self._made_here.update(f"{build.path}/{name}" for name in arriving)
         folder.remove()
-        emptied = {
-            None if value is None else str(value) for value in replacing or ()
-        } - set(written)
-        self._refresh_partitions(build, written, emptied)
+
+    def _read_entries(self, build: Build, base: str, names: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(build.schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{name}" for name in names))
+
+    def _read_half_changed(self, build: Build, partitions: Collection | None) -> DataFrame:
+        """The files as an interrupted rewrite will leave them, from wherever they lie now."""
+        *renames, (_, record) = moves.pending(build.folder)
+        change = record.partition("/")[0]
+        if not change.startswith(_REWRITE):
+            raise LookupError(f"table {self} is half changed; let its job end or run it again")
+        leaving, parts = {source for source, _ in renames}, []
+        for folder in (build.folder, build.folder.child(change)):
+            names = _files_in(folder, build.partition_by, partitions) - leaving
+            parts.append(self._read_entries(build, folder.path, names))
+        return DataFrame.unionByName(*parts)
 
     def _retire_to(self, build: Build, name: str, change: str) -> str:
         """A stream would fill the disk unless the partitions and files it wrote were dropped."""
@@ -437,11 +483,25 @@ def _partitions_in(
     return {value: name for value, name in names.items() if wanted is None or value in wanted}
 
 
+def _file_prefixes(
+    folder: Folder, column: str | None, values: Collection | None = None
+) -> dict[str | None, str]:
+    """What precedes the file names of each partition. Without a ``column`` there is only one."""
+    if column is None:
+        return {None: ""}
+    return {value: f"{name}/" for value, name in _partitions_in(folder, column, values).items()}
+
+
+def _files_in(folder: Folder, column: str | None, values: Collection | None = None) -> set[str]:
+    prefixes = _file_prefixes(folder, column, values).values()
+    return {prefix + name for prefix in prefixes for name in folder.child(prefix).data_files()}
+
+
 def _file_names(build: Build, files: Collection[tuple]) -> list[str]:
     if not files:
         return []
-    folders = _partitions_in(build.folder, build.partition_by, {value for value, _ in files})
-    return [f"{folders[None if value is None else str(value)]}/{name}" for value, name in files]
+    prefixes = _file_prefixes(build.folder, build.partition_by, {value for value, _ in files})
+    return [prefixes[None if value is None else str(value)] + name for value, name in files]
 
 
 def _identifier(name: str) -> str:
