@@ -11,6 +11,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import datetime
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from curbline.jobs import checking, compacting, dictionary, incremental, layers, marts, publishing
 from curbline.jobs.bronze import BRONZE_CHECKS, BRONZE_LAYER, Bronze
 from curbline.jobs.comparing import compare_tables
-from curbline.jobs.load import LoadError, load_file
+from curbline.jobs.load import LoadError, load_file, load_text
 from curbline.jobs.refresh import Refresh
 from curbline.operators.checks import declare
 from curbline.operators.sql_checks import SqlCheck
@@ -32,6 +33,7 @@ from curbline.session import build_session
 from curbline.sources.descriptions import Descriptions
 from curbline.sources.files import follow_files, read_file
 from curbline.sources.literals import small_frame
+from curbline.sources.text_files import TEXT_FORMATS
 from curbline.sources.warehouse import BuildError, Warehouse
 from curbline.streaming import deliveries, landing
 from curbline.streaming.closing import HourCloser
@@ -87,9 +89,14 @@ class Commands:
             return blocked.report
 
     def load(self) -> None:
-        """Replace a raw table by a trip file."""
-        report = load_file(self._warehouse(), self.options.file, self.options.table)
-        print(f"read {report.rows_read} rows, loaded {report.rows_loaded}")
+        """Replace a raw table by a trip file. Malformed CSV or JSON records are set aside."""
+        warehouse, options = self._warehouse(), self.options
+        if options.format in TEXT_FORMATS:
+            schema = T.StructType.fromDDL(options.schema) if options.schema else trips.FILE_SCHEMA
+            report = load_text(warehouse, options.file, options.format, schema, options.table)
+        else:
+            report = load_file(warehouse, options.file, options.table)
+        print("read {} rows, loaded {}, set {} aside".format(*astuple(report)))
 
     def bronze(self) -> None:
         """Rebuild the staged, clean and rejected tables from a raw table or any catalog table."""
@@ -233,6 +240,8 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the root folder of the tables"},
     "--layer": {"default": BRONZE_LAYER, "help": "the layer of the bronze tables"},
     "--table": {"default": trips.RAW_TABLE, "help": "a raw table, or any table as SQL names it"},
+    "--format": {"choices": ["parquet", *TEXT_FORMATS], "default": "parquet"},
+    "--schema": {"help": "the columns of a text file, as 'name type, ...', if not the usual ones"},
     "--run-id": {"help": "the id of a stopped run to resume, or of a new one"},
     "--stop-after": {"metavar": "TABLE", "help": "build no table after this one"},
     "--quarantine": {"action": "store_true", "help": "set oversized trips aside"},
@@ -253,7 +262,7 @@ _COMMANDS: dict[Callable, str] = {
     Commands.refresh: "file --warehouse --layer --run-id --stop-after --quarantine",
     Commands.refresh_all: "file --warehouse --layer --zones --codes --run-id --quarantine",
     Commands.offer: "name file --warehouse --layer --zones --checks",
-    Commands.load: "file --warehouse --table",
+    Commands.load: "file --warehouse --table --format --schema",
     Commands.bronze: "--warehouse --layer --table",
     Commands.check: "--warehouse --layer --checks",
     Commands.dedupe: "--warehouse --layer",

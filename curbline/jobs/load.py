@@ -7,10 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbline.operators.columns import encode_raw
 from curbline.plans import trips
 from curbline.sources.files import read_file
+from curbline.sources.releases import Release
+from curbline.sources.scratch import materialize_counted, scratch_scope
+from curbline.sources.text_files import read_records
 from curbline.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,16 +30,22 @@ class LoadError(RuntimeError):
 class LoadReport:
     rows_read: int
     rows_loaded: int
+    rows_set_aside: int = 0
 
     @property
     def counts_match(self) -> bool:
-        return self.rows_read == self.rows_loaded
+        return self.rows_read == self.rows_loaded + self.rows_set_aside
 
 
 def raw_table(warehouse: Warehouse, name: str = trips.RAW_TABLE) -> Table:
     return warehouse.table(name, RAW_LAYER)
 
 
+def malformed_table(warehouse: Warehouse, name: str = trips.RAW_TABLE) -> Table:
+    """Where the records lie that could not be loaded into the raw table ``name``."""
+    return raw_table(warehouse, f"{name}_quarantine")
+
+
 def load_file(
     warehouse: Warehouse, path: str, table: str = trips.RAW_TABLE, *, stamp: str | None = None
 ) -> LoadReport:
@@ -57,3 +67,32 @@ def load_file(
     report = LoadReport(rows_read=read.get["rows"], rows_loaded=read.get["rows"])
     log.info("loaded %s into %s: %s", path, target, report)
     return report
+
+
+def load_text(
+    warehouse: Warehouse,
+    path: str,
+    file_format: str,
+    schema: T.StructType = trips.FILE_SCHEMA,
+    table: str = trips.RAW_TABLE,
+) -> LoadReport:
+    """Like ``load_file``, for "csv" or "json" files as ``text_files`` describes them.
+
+    Sound records replace the raw table. Malformed ones replace its ``malformed_table``, with their
+    file, line, fault and original text. The two change together or not at all.
+    """
+    spark = warehouse.spark
+    with scratch_scope(spark), Release(warehouse) as release:
+        records, count = materialize_counted(read_records(spark, path, file_format, schema))
+        sound = encode_raw(records.where("fault IS NULL").select("values.*"))
+        malformed = records.where("fault IS NOT NULL").drop("values")
+        report = LoadReport(
+            rows_read=count,
+            rows_loaded=release.build(raw_table(warehouse, table), sound).count(),
+            rows_set_aside=release.build(malformed_table(warehouse, table), malformed).count(),
+        )
+        if not report.counts_match:
+            raise LoadError(f"{table} does not match {path}: {report}")
+        release.publish()
+    log.info("loaded %s into %s: %s", path, table, report)
+    return report

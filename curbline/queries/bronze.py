@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     loads = {name: load_file(warehouse, inputs.path(name), name) for name in (MONTH, NEXT_MONTH)}
     return small_frame(
         spark,
-        [(name, *astuple(load), load.counts_match) for name, load in loads.items()],
+        [(n, load.rows_read, load.rows_loaded, load.counts_match) for n, load in loads.items()],
         "source_name string, rows_read bigint, rows_loaded bigint, counts_match boolean",
     )
 
