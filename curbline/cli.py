@@ -11,6 +11,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import astuple
 from datetime import datetime
 from pathlib import Path
@@ -37,6 +38,9 @@ from curbline.sources.text_files import TEXT_FORMATS
 from curbline.sources.warehouse import BuildError, Warehouse
 from curbline.streaming import deliveries, landing
 from curbline.streaming.closing import HourCloser
+from curbline.streaming.metrics import MeteredLoad, progress_logged
+from curbline.streaming.overdue import OverdueWatch
+from curbline.streaming.recent import HORIZON, RecentDeliveries
 from curbline.streaming.running import Runner, wait_for
 
 log = logging.getLogger("curbline")
@@ -179,6 +183,23 @@ class Commands:
             HourCloser(runner.warehouse).start(runner, self.options.feed),
         )
 
+    def follow_metered(self) -> None:
+        """Split landing trip files, log every increment, and reconcile the log with the tables."""
+        load = MeteredLoad(self._bronze())
+        wait_for(load.start(self._runner(), self._follow(self.options.folder, trips.FILE_SCHEMA)))
+        load.reconciliation().show(truncate=False)
+
+    def follow_recent(self) -> None:
+        """Store each delivery once with bounded state, and then readmit those that came late."""
+        job = RecentDeliveries(self._warehouse(), self.options.horizon)
+        wait_for(job.start(self._runner(), self._follow(self.options.feed, FEED_SCHEMA)))
+        print(f"readmitted {job.readmit()} late deliveries")
+
+    def follow_overdue(self) -> None:
+        """Raise an alert for each batch that is incomplete a day after its first sign."""
+        watch = OverdueWatch(self._warehouse())
+        wait_for(watch.start(self._runner(), self.options.feed, self.options.notices))
+
     def describe(self) -> None:
         """Create the layers, store the descriptions in a JSON file, and show the dictionary."""
         warehouse, file = self._warehouse(), self.options.descriptions
@@ -255,6 +276,8 @@ _ARGUMENTS = {
     "--notices": {"required": True, "help": "the folder in which batch notices land"},
     "--only": {"nargs": "+", "choices": list(marts.MARTS), "metavar": "TABLE"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--horizon": {"default": HORIZON, "help": "for how long deliveries are remembered"},
+    "--progress": {"action": "store_true", "help": "log micro-batches in the monitoring layer"},
     "--output": {"help": "write the result to this new Parquet folder"},
 }
 
@@ -274,8 +297,11 @@ _COMMANDS: dict[Callable, str] = {
     Commands.versions: "feed --warehouse",
     Commands.as_of: "feed --at --output",
     Commands.marts: "--warehouse --layer --zones --codes --only",
-    Commands.follow_files: "folder --warehouse --layer --zones --every",
-    Commands.follow_feed: "feed --warehouse --notices --every",
+    Commands.follow_files: "folder --warehouse --layer --zones --every --progress",
+    Commands.follow_feed: "feed --warehouse --notices --every --progress",
+    Commands.follow_metered: "folder --warehouse --layer --every --progress",
+    Commands.follow_recent: "feed --warehouse --horizon --every --progress",
+    Commands.follow_overdue: "feed --warehouse --notices --every --progress",
     Commands.describe: "--warehouse --descriptions",
     Commands.diff: "old new --warehouse --output",
     Commands.compact: "name --warehouse --megabytes",
@@ -292,7 +318,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, progress=False)
         for argument in arguments.split():
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -304,7 +330,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
     spark = spark or build_session(options.master)
     try:
-        report = options.command(Commands(spark, options))
+        with ExitStack() as listeners:
+            if options.progress:
+                listeners.enter_context(progress_logged(Warehouse(spark, options.warehouse)))
+            report = options.command(Commands(spark, options))
     except (BuildError, LoadError, LookupError, OSError, ValueError, PySparkException) as error:
         log.error("%s", error)
         return JOB_FAILED

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from curbline.sources.warehouse import Warehouse
 
 MICRO_BATCH = "micro_batch"
 
-# No job drops late rows, so state is never evicted and must live on disk rather than in the heap.
+# No job drops late rows, so most state is never evicted and must live on disk, not in the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,11 +44,19 @@ class Runner:
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         when = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.warehouse.checkpoint(name))
+        checkpoint = self.warehouse.checkpoint(name)
+        # A session's streams need distinct names, also if they serve different warehouses.
+        writer = writer.queryName(f"{name}@{zlib.crc32(checkpoint.encode()):08x}")
+        writer = writer.option("checkpointLocation", checkpoint)
         # A stream copies the session's settings as it starts.
         with _defaulting(self.warehouse.spark, _STATE_SETTINGS):
             return writer.trigger(**when).start()
 
+    @staticmethod
+    def stream_name(query_name: str) -> str:
+        """The name that was given to ``start``, from the one under which Spark reports."""
+        return query_name.partition("@")[0]
+
     def for_each_batch(
         self, name: str, stream: DataFrame, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
@@ -65,18 +74,22 @@ class Runner:
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first occurs.
+    """Each distinct row of a stream once, in the micro-batch in which it first occurs."""
+    return sightings(stream).where("is_new").select(stream.columns)
+
+
+def sightings(stream: DataFrame) -> DataFrame:
+    """The distinct rows of each micro-batch, and whether a row ``is_new`` to the stream.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines copies
     before the shuffle. In update mode it emits the rows that a micro-batch has touched, and a row
     is new if it has been seen at only one batch time, which Spark keeps the same on a retry.
     """
-    seen = (
+    return (
         stream.withColumn("_seen", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+        .agg(F.expr("min(_seen) = max(_seen) AS is_new"))
     )
-    return seen.where("_first = _last").select(stream.columns)
 
 
 def per_micro_batch(schema: T.StructType) -> T.StructType:
