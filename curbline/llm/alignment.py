@@ -8,26 +8,25 @@ tokens correspond. A is a byte-level BPE of the ``tokenizers`` library and B a S
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays
 from curbline.llm.arrays import Batches, binaries, flat_bytes, offsets_of
-from curbline.llm.frames import valid_text
+from curbline.llm.frames import valid_text, working_space
+from curbline.llm.pair_index import PairIndex
 from curbline.llm.piece_model import PieceModel
 from curbline.llm.pieces import PieceEncoder
 from curbline.llm.tokenizing import Encoder
 
-_COLUMNS = (
-    "doc_id long, n_a long, n_b long, n_groups long, groups string,"
-    " link_a array<int>, link_b array<int>"
-)
+_COLUMNS = "doc_id long, n_a long, n_b long, n_groups long, groups string"
 
 # What follows an id in ``groups``: another of its side, B's side, the next group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
@@ -48,6 +47,35 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, model_b: str) -> DataFrame:
     proportional to it. Every row comes back, also one with a null or repeated id, and no rows give
     no rows. Other columns are ignored.
     """
+    align = arrays.task(_aligner(tokenizer_a, model_b))
+    return _texts(docs).mapInArrow(align, f"{_COLUMNS}, link_a array<int>, link_b array<int>")
+
+
+def score_alignments(
+    docs: DataFrame,
+    tokenizer_a: str,
+    model_b: str,
+    of_groups: Callable[[Column], Column] = lambda groups: groups,
+) -> DataFrame:
+    """The rows of ``align_tokens``, with the ``PairIndex.scores`` of their links in place of those.
+
+    Every row is a document, whatever its id, so copies count again. The ``groups`` are several
+    times as long as the text, and ``of_groups`` may reduce them before they are stored.
+    """
+
+    def condense(document: Column) -> Column:
+        return document.withField("groups", of_groups(document["groups"]))
+
+    with working_space(docs.sparkSession) as keep:
+        index = PairIndex.build(_texts(docs), _aligner(tokenizer_a, model_b), _COLUMNS, condense)
+        return keep(index.scores())
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), valid_text())
+
+
+def _aligner(tokenizer_a: str, model_b: str) -> Callable[[Batches], Batches]:
     model = PieceModel.read(model_b)
     encoder_a, encoder_b = Encoder(tokenizer_a, special_tokens=False), PieceEncoder(model)
     bytes_a, bytes_b = pa.array(_byte_level_surfaces(tokenizer_a)), pa.array(model.surfaces)
@@ -58,7 +86,6 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, model_b: str) -> DataFrame:
         spaced = arrays.prefixed(plain, prefix)
         return pa.record_batch({"doc_id": batch["doc_id"], "text": spaced, "plain": plain})
 
-    @arrays.task
     def align(batches: Batches) -> Batches:
         numbers = range(max(len(bytes_a), len(bytes_b)))
         labels = pa.array([f"{number}{end}" for number in numbers for end in _SEPARATORS])
@@ -69,7 +96,7 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, model_b: str) -> DataFrame:
             columns = _aligned(a.only(is_exact), b.only(is_exact), labels)
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
-    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(align, _COLUMNS)
+    return align
 
 
 class _Tokens(NamedTuple):

@@ -11,7 +11,7 @@ However frequent a pair is, it has one row per block, and no block is larger tha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count, pairwise
@@ -19,15 +19,14 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from curbline.functions.names import quoted
 from curbline.llm import arrays
 from curbline.llm.arrays import Batches, binaries, flat_bytes, flat_lists, offsets_of, run_bounds
-from curbline.llm.frames import grouped_by, working_space
+from curbline.llm.frames import grouped_by
 from curbline.operators.joins import look_up
 from curbline.sources.scratch import materialize_counted, materialize_parts
 
@@ -45,25 +44,6 @@ _POSTINGS = "a_id int, b_id int, places binary, holders binary, planes array<bin
 _SCORES = ("n_links", "n_best", "count_sum", "n_private")
 
 
-def score_links(aligned: DataFrame, block_slots: int = BLOCK_SLOTS) -> DataFrame:
-    """Judge each document's links, ``link_a`` and ``link_b``, by those of the whole corpus.
-
-    A pair's count is the number of links, in all rows, that have its two ids. Each row comes back
-    with these in place of its links:
-
-    - ``n_links``;
-    - ``n_best``, its links whose count is the highest of their B id, ties included;
-    - ``count_sum``, the sum of its links' counts;
-    - ``n_private``, its links whose pair occurs in no other row.
-
-    Every row is a document, whatever its id, so copies count again. One whose lists are null or
-    empty gets zeros, one with very many links ends its block, and no rows give no rows. Other
-    columns are kept, unless they are named like a score.
-    """
-    with working_space(aligned.sparkSession) as keep:
-        return keep(PairIndex.build(aligned.drop(*_SCORES), block_slots).scores())
-
-
 @dataclass(frozen=True)
 class PairIndex:
     """``postings`` per pair and block, and the ``document`` in each slot of each block."""
@@ -72,29 +52,38 @@ class PairIndex:
     documents: DataFrame
 
     @classmethod
-    def build(cls, aligned: DataFrame, block_slots: int = BLOCK_SLOTS) -> PairIndex:
-        """Index the links in one pass without a shuffle; the other columns become ``document``.
-
-        Both tables come from the same write, so they agree on the slots even if a task is repeated.
+    def build(
+        cls,
+        rows: DataFrame,
+        link: Callable[[Batches], Batches],
+        columns: str,
+        condense: Callable[[Column], Column] = lambda document: document,
+        block_slots: int = BLOCK_SLOTS,
+    ) -> PairIndex:
+        """Index the links of ``rows`` in one pass without a shuffle.
+
+        Links are several times as large as their text, so they never leave the task: ``link`` turns
+        its rows into documents with the lists ``link_a`` and ``link_b`` and further ``columns``.
+        Those are stored as one struct, after ``condense``. Both tables come from the same write, so
+        they agree on the slots even if a task is repeated.
         """
         if not 0 < block_slots <= BLOCK_SLOTS:
             raise ValueError(f"a block has 1 to {BLOCK_SLOTS} slots")
-        others = F.struct(*(quoted(name) for name in aligned.columns if name not in _LINKS))
-        rows = aligned.select(*_LINKS, others.alias("document"))
         schema = T.StructType.fromDDL(f"part string, block long, {_POSTINGS}, slot int")
-        schema.add("document", rows.schema["document"].dataType.toNullable())
+        schema.add("document", T.StructType.fromDDL(columns))
         layout = to_arrow_schema(schema)
 
         @arrays.task
         def index(batches: Batches) -> Batches:
             numbers = count(TaskContext.get().partitionId() << 32)
-            for number, (documents, keys) in zip(numbers, _blocks(batches, block_slots)):
+            for number, (documents, keys) in zip(numbers, _blocks(link(batches), block_slots)):
                 slots = {"slot": np.arange(len(documents)), "document": documents}
                 yield _padded(layout, "documents", number, slots)
                 if len(keys):
                     yield _padded(layout, "postings", number, _postings(keys))
 
-        parts = materialize_parts(rows.mapInArrow(index, schema), "part", ["postings", "documents"])
+        indexed = rows.mapInArrow(index, schema).withColumn("document", condense(F.col("document")))
+        parts = materialize_parts(indexed, "part", ["postings", "documents"])
         return cls(
             parts["postings"].drop("slot", "document"),
             parts["documents"].select("block", "slot", "document"),
@@ -112,7 +101,16 @@ class PairIndex:
         return counts.withColumn("is_best", F.col("n_links") == highest)
 
     def scores(self) -> DataFrame:
-        """The pairs' counts, handed back through their postings to the documents that hold them."""
+        """The pairs' counts, handed back through their postings to the documents that hold them.
+
+        A pair's count is the number of links, in all documents, that have its two ids. Each
+        document comes back with these, which are zero if its lists were null or empty:
+
+        - ``n_links``;
+        - ``n_best``, its links whose count is the highest of their B id, ties included;
+        - ``count_sum``, the sum of its links' counts;
+        - ``n_private``, its links whose pair occurs in no other document.
+        """
         counts, size = materialize_counted(self.pair_counts())
         postings = look_up(self.postings.drop("holders"), counts, _PAIR, "inner", size)
         columns = ", ".join(f"{name} long" for name in ("block", "slot", *_SCORES))
@@ -128,7 +126,7 @@ def _blocks(batches: Batches, block_slots: int) -> Iterator[tuple[pa.Array, np.n
     for batch in arrays.list_slices(batches, "link_a"):
         while batch.num_rows:
             taken, batch = batch[: block_slots - used], batch[block_slots - used :]
-            documents.append(taken["document"])
+            documents.append(taken.drop_columns(list(_LINKS)).to_struct_array())
             keys.append(_link_keys(taken, used))
             used += taken.num_rows
             if used == block_slots or sum(map(len, keys)) >= _BLOCK_LINKS:

@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm import mixing, token_counts, token_store, toxicity
-from curbline.llm.alignment import align_tokens
+from curbline.llm.alignment import score_alignments
 from curbline.llm.chat import read_windows
 from curbline.llm.decontamination import contamination
 from curbline.llm.embedding_dedup import near_duplicate_vectors
 from curbline.llm.frames import read_table, working_space
 from curbline.llm.near_dedup import near_duplicates
-from curbline.llm.pair_index import score_links
 from curbline.llm.passage_dedup import repeated_passages
 from curbline.llm.piece_model import DEFAULT_MODEL
 from curbline.llm.pieces import decode_pieces, encode_pieces
@@ -98,12 +97,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How each document's tokens under two tokenizers line up, and how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
     docs = read_table(spark, folder, "documents")
-    aligned = align_tokens(docs, tokenizer_file(), tokenizer_file(DEFAULT_MODEL))
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    scores = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    scores = score_alignments(docs, tokenizer_file(), tokenizer_file(DEFAULT_MODEL), digest)
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    return scores.select("doc_id", *counts, "groups_sha256", "n_private")
+    return scores.selectExpr("doc_id", *counts, "groups AS groups_sha256", "n_private")
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,13 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from curbline.llm import queries
-from curbline.llm.alignment import align_tokens
-from curbline.llm.pair_index import PairIndex, score_links
+from curbline.llm.alignment import align_tokens, score_alignments
+from curbline.llm.pair_index import PairIndex
 from curbline.llm.piece_model import DEFAULT_MODEL, SPACE_MARK
 from curbline.llm.tokenizing import tokenizer_file
 from curbline.operators import joins
@@ -111,9 +110,10 @@ def linked() -> list[dict]:
     return [dict(zip(("doc_id", "link_a", "link_b"), row)) for row in rows]
 
 
-def frame_of(spark, rows: list[dict]):
+def index_of(spark, rows: list[dict], **options) -> PairIndex:
     values = [tuple(row.values()) for row in rows]
-    return table(spark, values, doc_id=pa.int64(), link_a=IDS, link_b=IDS)
+    frame = table(spark, values, doc_id=pa.int64(), link_a=IDS, link_b=IDS).select(*rows[0])
+    return PairIndex.build(frame, iter, "doc_id long", **options)
 
 
 def test_groups_and_links_follow_the_bytes(spark):
@@ -121,22 +121,22 @@ def test_groups_and_links_follow_the_bytes(spark):
     texts = ["Unbelievable  café\n", f"a{SPACE_MARK}mark", "<|endoftext|><s>", "🙂漢\0", " ", long]
     rows = with_odd_rows(texts)
     found = align_tokens(documents(spark, rows), *FILES).toArrow().to_pylist()
-    assert as_bag(found) == as_bag([{"doc_id": n, **aligned(text)} for n, text in rows])
+    wanted = [{"doc_id": doc_id, **aligned(text)} for doc_id, text in rows]
+    assert as_bag(found) == as_bag(wanted)
+    scores = score_alignments(documents(spark, rows), *FILES).toArrow().to_pylist()
+    assert as_bag(scores) == as_bag(scored(wanted))
     assert aligned(texts[1])["n_a"] == 0 < aligned(texts[2])["n_groups"] - 3
 
 
 @pytest.mark.parametrize(("block_slots", "broadcast"), [(2048, 10**6), (13, 0)])
 def test_scores_equal_plain_counts(spark, linked, block_slots, broadcast, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", broadcast)
-    clashing = {name: F.lit("extra") for name in ("n_best", "slot", "document", "a_id")}
-    scores = score_links(frame_of(spark, linked).withColumns(clashing), block_slots)
-    wanted = scored(linked)
-    assert as_bag(scores.select(*wanted[0]).toArrow().to_pylist()) == as_bag(wanted)
-    assert scores.select("slot", "block", "document").distinct().collect() == [("extra",) * 3]
+    scores = index_of(spark, linked, block_slots=block_slots).scores()
+    assert as_bag(scores.toArrow().to_pylist()) == as_bag(scored(linked))
 
 
 def test_bitmaps_count_documents_and_links(spark, linked):
-    index = PairIndex.build(frame_of(spark, linked), block_slots=64)
+    index = index_of(spark, linked, block_slots=64)
     links = [[*zip(row["link_a"] or [], row["link_b"] or [])] for row in linked]
     counts = Counter(pair for pairs in links for pair in pairs)
     holders = Counter(pair for pairs in links for pair in set(pairs))
@@ -148,12 +148,12 @@ def test_bitmaps_count_documents_and_links(spark, linked):
 
 def test_links_without_both_ids_are_refused(spark):
     with pytest.raises(PySparkException, match="every link needs two ids"):
-        score_links(frame_of(spark, [{"doc_id": 1, "link_a": [1, None], "link_b": [1, 2]}]))
+        index_of(spark, [{"doc_id": 1, "link_a": [1, None], "link_b": [1, 2]}])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_links_at_all(spark, rows):
-    scores = score_links(align_tokens(documents(spark, rows), *FILES))
+    scores = score_alignments(documents(spark, rows), *FILES)
     assert [row.count_sum for row in scores.collect()] == [0] * len(rows)
 
 
