@@ -24,27 +24,34 @@ from curbline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceMod
 # The more text is taken at a time, the smaller is the share of its words that are distinct.
 LOT_BYTES = 2 * 2**20
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
 # Python decodes each byte that is not UTF-8 as a lone surrogate, for which U+FFFD is put.
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, *, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` that the SentencePiece library gives each ``text``.
 
     No begin or end id is added. Every row comes back, also one with a null or repeated id, and no
     rows give no rows. Null and empty texts have no ids, and broken UTF-8 is read as U+FFFD. A text
     of any length is encoded whole, in memory proportional to it. Other columns are ignored.
+
+    A ``round_trip`` adds the ``text`` that ``decode_pieces`` would give, made in the same task.
     """
-    encoder = PieceEncoder(PieceModel.read(model_file))
+    model = PieceModel.read(model_file)
+    encoder, decoder = PieceEncoder(model), PieceDecoder(model) if round_trip else None
 
     @arrays.task
     def encode(batches: Batches) -> Batches:
         for batch in arrays.text_slices(batches, "text", LOT_BYTES):
             ids = arrays.lists(*encoder.encode(batch["text"]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield encoded.append_column("text", decoder.decode(ids)) if decoder else encoded
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return texts.mapInArrow(encode, _DECODED if round_trip else _ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -62,7 +69,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
             yield batch.append_column("text", decoder.decode(batch["ids"]))
 
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").try_cast("array<int>"))
-    return ids.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return ids.mapInArrow(decode, _DECODED)
 
 
 class PieceEncoder:

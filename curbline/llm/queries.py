@@ -20,7 +20,7 @@ from curbline.llm.frames import read_table, working_space
 from curbline.llm.near_dedup import near_duplicates
 from curbline.llm.passage_dedup import repeated_passages
 from curbline.llm.piece_model import DEFAULT_MODEL
-from curbline.llm.pieces import decode_pieces, encode_pieces
+from curbline.llm.pieces import encode_pieces
 from curbline.llm.repair import summarize_repairs
 from curbline.llm.suffix_dedup import remove_repeats
 from curbline.llm.tokenizing import tokenizer_file
@@ -110,7 +110,7 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     docs, model = read_table(spark, folder, "documents"), tokenizer_file(DEFAULT_MODEL)
-    digests = decode_pieces(encode_pieces(docs, model), model).select(
+    digests = encode_pieces(docs, model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
