@@ -9,13 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# An alignment goes on past an edit of up to this many words if this many then agree again.
-_LONGEST_SKIP = 6
-_WORDS_TO_RESUME = 3
-_SKIPS = sorted(
-    ((x, y) for x in range(_LONGEST_SKIP + 1) for y in range(_LONGEST_SKIP + 1) if x or y),
-    key=lambda skip: (max(skip), abs(skip[0] - skip[1])),
-)
+# Unless a passage needs the words, it grows past an edit only if it gains more than this many.
+_WORDS_PER_EDIT = 3
+_UNREACHABLE = 10_000
 
 
 class Run(NamedTuple):
@@ -34,6 +30,21 @@ class Passage(NamedTuple):
     edits: int
 
 
+class Extensions(NamedTuple):
+    """For each number of words by which a chain's end could grow, so as to end in equal words: the
+    least ``edits``, and the ``source_words`` then taken. Several ends make rows of a table.
+    """
+
+    edits: np.ndarray
+    source_words: np.ndarray
+
+    def of(self, row: int) -> Extensions:
+        return Extensions(self.edits[row], self.source_words[row])
+
+
+_FIXED_END = Extensions(np.zeros(1, int), np.zeros(1, int))
+
+
 class PrefixMaximum:
     """A Fenwick tree that gives the greatest item among its first slots in logarithmic time."""
 
@@ -115,51 +126,91 @@ def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def extensions(text: np.ndarray, source: np.ndarray) -> Extensions:
+    """Banded alignments that go outwards from the ends of many chains at once.
+
+    Each column holds the words beyond one end, nearest first, padded with unequal values.
+    ``source`` is longer than ``text`` by the most words that the two may drift apart.
+    """
+    (steps, count), drift = text.shape, len(source) - len(text)
+    offsets = np.arange(-drift, drift + 1, dtype=np.int16)
+    costs = np.tile(np.where(offsets < 0, _UNREACHABLE, offsets)[:, None], count)
+    source = np.concatenate([np.zeros((drift, count), source.dtype), source])
+    edits = np.full((steps + 1, count), _UNREACHABLE, np.int32)
+    edits[0], taken = 0, np.zeros_like(edits)
+    for step, words in enumerate(text, start=1):
+        differs = source[step - 1 : step + 2 * drift] != words
+        matching = np.flatnonzero(~differs.all(axis=0))
+        ending = np.where(differs[:, matching], _UNREACHABLE, costs[:, matching])
+        edits[step, matching] = ending.min(axis=0)
+        taken[step, matching] = step + offsets[ending.argmin(axis=0)]
+        above, costs = costs, costs + differs
+        np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+        for skip in (2**power for power in range((2 * drift).bit_length())):
+            np.minimum(costs[skip:], costs[:-skip] + skip, out=costs[skip:])
+    return Extensions(edits.T, taken.T)
+
+
+def least_edits_to_grow(before: Extensions, after: Extensions, words: np.ndarray) -> np.ndarray:
+    """For each row, the edits that it takes to grow by at least so many ``words`` in all."""
+    at_least = np.minimum.accumulate(after.edits[:, ::-1], axis=1)[:, ::-1]
+    rest = np.maximum(words[:, None] - np.arange(before.edits.shape[1]), 0)
+    return (before.edits + np.take_along_axis(at_least, rest, axis=1)).min(axis=1)
+
+
 def align(
-    text: np.ndarray, source: np.ndarray, chain: Sequence[Run], min_words: int, min_identity: float
+    text: np.ndarray,
+    source: np.ndarray,
+    chain: Sequence[Run],
+    ends: tuple[Extensions, Extensions],
+    min_words: int,
+    min_identity: float,
 ) -> Iterator[Passage]:
     """The passages along a chain that are long and alike enough.
 
-    The chain is reduced to its exact matches and extended at both ends, and the gaps between
-    matches cost their edit distance. If the whole is too unlike, it is divided at its costliest
-    gap.
+    The chain is reduced to its exact matches, the gaps between which cost their edit distance, and
+    grown at its ``ends``. If the whole is too unlike, it is divided at its costliest gap.
     """
-    matches = list(_exact_matches(text, source, chain))
-    if not matches:
-        return
-    first, last = matches[0], matches[-1]
-    x, y = last.x + last.length, last.y + last.length
-    before = _extension(text[: first.x][::-1].tolist(), source[: first.y][::-1].tolist())
-    after = _extension(text[x:].tolist(), source[y:].tolist())
-    matches = [
-        *(
-            Run(first.x - run.x - run.length, first.y - run.y - run.length, run.length)
-            for run in before[::-1]
-        ),
-        *matches,
-        *(Run(x + run.x, y + run.y, run.length) for run in after),
-    ]
+    first, last = chain[0], chain[-1]
+    closing = Run(last.x + last.length, last.y + last.length, 0)
+    matches = [first._replace(length=0), *_exact_matches(text, source, chain), closing]
     costs = [
         edit_distance(text[a.x + a.length : b.x].tolist(), source[a.y + a.length : b.y].tolist())
         for a, b in pairwise(matches)
     ]
-    parts = [(0, len(matches) - 1)]
+    parts = [(0, len(costs))]
     while parts:
         low, high = parts.pop()
         first, last = matches[low], matches[high]
-        found = Passage(
-            first.x, last.x + last.length, first.y, last.y + last.length, sum(costs[low:high])
-        )
-        length = found.end - found.start
-        if length < min_words:
-            continue
-        if 1 - found.edits / max(length, found.source_end - found.source_start) >= min_identity:
+        spans = first.x, last.x + last.length, first.y, last.y + last.length
+        core = Passage(*spans, sum(costs[low:high]))
+        before = ends[0] if low == 0 else _FIXED_END
+        after = ends[1] if high == len(costs) else _FIXED_END
+        if found := _grown(core, before, after, min_words, min_identity):
             yield found
-        else:
+        elif core.edits and core.end - core.start >= min_words:
             worst = max(range(low, high), key=lambda gap: (costs[gap], -abs(2 * gap - low - high)))
             parts += [(worst + 1, high), (low, worst)]
 
 
+def _grown(
+    core: Passage, before: Extensions, after: Extensions, min_words: int, min_identity: float
+) -> Passage | None:
+    """The best of the ways to extend both ends that make a passage, if there are any."""
+    left, right = (np.flatnonzero(end.edits < _UNREACHABLE) for end in (before, after))
+    left, right = left.repeat(len(right)), np.tile(right, len(left))
+    start, end = core.start - left, core.end + right
+    source_start = core.source_start - before.source_words[left]
+    source_end = core.source_end + after.source_words[right]
+    edits = core.edits + before.edits[left] + after.edits[right]
+    longer = np.maximum(end - start, source_end - source_start).clip(min=1)
+    fitting = np.flatnonzero((end - start >= min_words) & (1 - edits / longer >= min_identity))
+    if not len(fitting):
+        return None
+    best = fitting[(end - start - _WORDS_PER_EDIT * edits)[fitting].argmax()]
+    return Passage(*(int(values[best]) for values in (start, end, source_start, source_end, edits)))
+
+
 def _exact_matches(text: np.ndarray, source: np.ndarray, chain: Sequence[Run]) -> Iterator[Run]:
     """The runs without their overlaps, divided where a word differs."""
     x_done = y_done = 0
@@ -173,26 +224,3 @@ def _exact_matches(text: np.ndarray, source: np.ndarray, chain: Sequence[Run]) -
             if until - after > 1:
                 yield Run(x + after + 1, y + after + 1, until - after - 1)
         x_done, y_done = x + length, y + length
-
-
-def _extension(text: list[int], source: list[int]) -> list[Run]:
-    """Exact matches from the start of both lists on, for as long as small edits bridge them."""
-    runs, x, y = [], 0, 0
-    while True:
-        length = 0
-        for word, other in zip(text[x:], source[y:]):
-            if word != other:
-                break
-            length += 1
-        if length:
-            runs.append(Run(x, y, length))
-        x, y = x + length, y + length
-        for skip_x, skip_y in _SKIPS:
-            ahead = text[x + skip_x : x + skip_x + _WORDS_TO_RESUME]
-            if len(ahead) == _WORDS_TO_RESUME and ahead == source[
-                y + skip_y : y + skip_y + _WORDS_TO_RESUME
-            ]:
-                x, y = x + skip_x, y + skip_y
-                break
-        else:
-            return runs

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.arrays import (
@@ -53,7 +53,14 @@ def unexplained_repeats(
         explained.withColumn("is_explained", F.lit(True))
     )
     span = F.struct("start", "end", "is_explained")
-    marked = words.join(spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "doc_id")
+    is_open = F.expr("NOT is_explained AND (end <= reached) IS NOT TRUE")
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    spans = spans.withColumn("reached", F.expr("max(IF(is_explained, end, NULL))").over(in_order))
+    gathered = spans.groupBy("doc_id").agg(
+        F.collect_list(span).alias("spans"), F.bool_or(is_open).alias("is_open")
+    )
+    gathered = materialize(gathered.where("is_open").drop("is_open"))
+    marked = look_up(words, gathered.select("doc_id"), ["doc_id"], "semi").join(gathered, "doc_id")
     wanted = materialize(marked.mapInArrow(partial(_open_windows, width), _WINDOWS))
 
     held = words.mapInArrow(partial(_held_windows, width, _bitmap(wanted)), _WINDOWS)

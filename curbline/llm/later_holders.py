@@ -1,79 +1,86 @@
-"""Sources that are the first holder of none of the seeds that a copy shares with them.
+"""Sources that are the first holder of hardly any of the seeds that a copy shares with them.
 
-Such a source is itself made of fragments of earlier documents, and its copy has the same fragments
-side by side. Two neighbouring fragments are a junction. An unexplained junction is matched to all
-its earlier holders, of which those with the very same fragments and spacing count once.
+Such a source is itself a patchwork of fragments of earlier documents, each too short to be a
+passage, and its copy has chains to the same fragments. So the fragments serve as seeds in their
+turn: each of them, alone and with each neighbour, leads to the first patchwork that holds it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import salted_join
-from curbline.sources.scratch import materialize
+from curbline.operators.joins import look_up
+from curbline.sources.scratch import materialize, materialize_counted
 
-# The fragments of a junction, each placed at ``x`` in the document and ``y`` in its first holder.
-_SIDES = ("a", "b")
+# Fragments of one holder are taken for the same if they touch the same cell of this many words.
+_CELL_WORDS = 16
+_NEIGHBOURS = 3
 
 
-def later_matches(chained: DataFrame, explained: DataFrame, reach: int, slack: int) -> DataFrame:
-    """Chains (doc_id, source_id, x, y, length) to the later holders of unexplained junctions.
+def later_anchors(chained: DataFrame, min_words: int, seed_words: int, slack: int) -> DataFrame:
+    """Anchors (doc_id, x, source_id, y) from the short chains to the patchworks that share them.
 
-    ``chained`` has the chains to first holders, and ``explained`` the spans (doc_id, start, end)
-    that need no source. Fragments are neighbours within ``reach`` words, and edits may have moved
-    them against each other by ``slack``.
+    Edits may have moved neighbouring fragments against each other by ``slack`` words.
     """
-    junctions = materialize(_junctions(chained, reach))
-    width = 2 * slack + 1
-    shift = F.expr("(a.x - a.y) - (b.x - b.y)")
+    fragments = materialize(_fragments(chained, min_words, seed_words, slack))
+    keyed = fragments.withColumn("key", F.explode("keys")).drop("keys")
+    first = F.min(F.struct("doc_id", "longest")).alias("patchwork")
+    patchworks, size = materialize_counted(keyed.where("in_patchwork").groupBy("key").agg(first))
+    led = look_up(keyed, patchworks, ["key"], "inner", size).where("patchwork.doc_id < doc_id")
+    runs = led.selectExpr("doc_id", "patchwork", "inline(runs)").distinct()
 
-    def key(moved: int) -> Column:
-        return F.xxhash64("a.holder", "b.holder", F.floor((shift + moved) / width))
-
-    shape = F.xxhash64("a.y", "a.length", "b.y", "b.length", shift)
-    holders = junctions.groupBy(key(0).alias("key"), shape.alias("shape")).agg(
-        F.min(F.struct("doc_id", "a", "b")).alias("source")
-    )
-    spans = explained.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    is_explained = F.expr("exists(spans, s -> s.start <= a.x AND b.x + b.length <= s.end)")
-    wanted = junctions.join(spans, "doc_id", "left").where(~F.coalesce(is_explained, F.lit(False)))
-    keys = F.explode(F.array_distinct(F.array(key(-slack), key(slack))))
-    wanted = materialize(wanted.select("doc_id", "a", "b", keys.alias("key")))
-
-    pairs = salted_join(wanted, holders.drop("shape"), ["key"], "inner")
-    a, b = map(_common_run, _SIDES)
-    pairs = pairs.where("source.doc_id < doc_id").where((a.length > 0) & (b.length > 0))
-    runs = pairs.select(
-        "doc_id", F.col("source.doc_id").alias("source_id"), F.inline(F.array(a, b))
-    )
-    # Runs on one diagonal that start close together would grow into the same passage.
-    near = (F.expr("x - y").alias("diagonal"), F.expr(f"x div {reach}").alias("part"))
-    longest = runs.groupBy("doc_id", "source_id", *near).agg(
-        F.max(F.struct("length", "x", "y")).alias("run")
+    ours, theirs = F.struct("y", "length"), F.col("patchwork.longest")
+    low = F.greatest(ours.y, theirs.y)
+    high = F.least(ours.y + ours.length, theirs.y + theirs.length) - seed_words
+    shared = runs.where(low <= high).withColumn("seed", F.explode(F.array(low, high)))
+    return shared.select(
+        "doc_id",
+        F.expr("x + seed - y AS x"),
+        F.col("patchwork.doc_id").alias("source_id"),
+        (theirs.x + F.col("seed") - theirs.y).alias("y"),
     )
-    columns = (F.array(f"run.{name}").alias(name) for name in ("x", "y", "length"))
-    return longest.select("doc_id", "source_id", *columns)
-
-
-def _junctions(chained: DataFrame, reach: int) -> DataFrame:
-    """Every fragment ``a`` of a document with each ``b`` that begins in it or ``reach`` after."""
-    runs = chained.select("doc_id", "source_id", F.inline(F.arrays_zip("x", "y", "length")))
-    fragment = F.struct("x", "y", "length", F.col("source_id").alias("holder"))
-    runs = runs.select("doc_id", fragment.alias("a"))
-    parts = F.expr(f"sequence(a.x div {reach}, (a.x + a.length + {reach}) div {reach})")
-    later = runs.select("doc_id", F.col("a").alias("b"), F.expr(f"a.x div {reach} AS part"))
-    pairs = runs.withColumn("part", F.explode(parts)).join(later, ["doc_id", "part"])
-    return pairs.where(f"a.x < b.x AND b.x <= a.x + a.length + {reach}").drop("part")
-
-
-def _common_run(side: str) -> Column:
-    """The words of one fragment that both the document and the source have."""
-    ours, theirs = F.col(side), F.col(f"source.{side}")
-    start = F.greatest(ours.y, theirs.y)
-    end = F.least(ours.y + ours.length, theirs.y + theirs.length)
-    return F.struct(
-        (ours.x + start - ours.y).alias("x"),
-        (theirs.x + start - theirs.y).alias("y"),
-        (end - start).alias("length"),
+
+
+def _fragments(chained: DataFrame, min_words: int, seed_words: int, slack: int) -> DataFrame:
+    """The short chains with their ``keys``, and whether they tile ``min_words`` with others."""
+    runs = F.arrays_zip("length", "x", "y")
+    short = chained.select(
+        "doc_id",
+        "source_id",
+        runs.alias("runs"),
+        F.array_max(runs).alias("longest"),
+        F.expr("x[0] AS start"),
+        F.expr("element_at(x, -1) + element_at(length, -1) AS end"),
+    ).where(f"end - start < {min_words}")
+
+    in_order = Window.partitionBy("doc_id").orderBy("start", "source_id", "longest")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    mark = F.struct("source_id", "start", F.expr("longest.x - longest.y AS diagonal"))
+    nexts = [F.lead(mark, steps + 1).over(in_order) for steps in range(_NEIGHBOURS)]
+    placed = short.withColumns(
+        {"is_apart": F.col("start") >= reached + seed_words, "neighbours": F.array(*nexts)}
+    ).withColumn("patch", F.count_if("is_apart").over(in_order))
+    patch = Window.partitionBy("doc_id", "patch")
+    patch_words = F.max("end").over(patch) - F.min("start").over(patch)
+
+    def junctions(other: Column) -> Column:
+        shift = other.diagonal - mark.diagonal
+        cells = (F.floor((shift + moved) / (slack + 1)) for moved in (0, slack))
+        return F.array(*(F.xxhash64(other.source_id, cell) for cell in cells))
+
+    near = F.filter("neighbours", lambda other: other.start < F.col("start") + min_words)
+    contexts = F.array_union(F.expr("array(0L)"), F.flatten(F.transform(near, junctions)))
+    ends = ("longest.y", "longest.y + longest.length - 1")
+    cells = F.sequence(*(F.expr(f"({end}) div {_CELL_WORDS}") for end in ends))
+
+    def keys_in(context: Column) -> Column:
+        return F.transform(cells, lambda cell: F.xxhash64("source_id", cell, context))
+
+    return placed.select(
+        "doc_id",
+        "runs",
+        "longest",
+        (patch_words >= min_words).alias("in_patchwork"),
+        F.flatten(F.transform(contexts, keys_in)).alias("keys"),
     )

@@ -1,19 +1,18 @@
 """Passages that a document repeats, exactly or with small edits, from an earlier one.
 
 This is seed, chain and align, as used for genomes. Every run of a few words is a seed, short enough
-that some survive the edits that a passage may have. Each seed is joined to its first holder, which
-keeps the matches linear in the corpus however many documents share a passage.
-What this leaves unexplained goes to ``later_holders``, and exact repeats to ``exact_repeats``.
+that some survive the edits that a passage may have. ``seeding`` joins each seed to its first
+holder, which keeps the matches linear in the corpus however many documents share a passage, and
+``later_holders`` adds the sources that this hides. Most matches are chance, and are told by their
+few seeds before any text is fetched. ``exact_repeats`` finally checks that no exact repeat is lost.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +21,23 @@ from pyspark.sql import functions as F
 
 from curbline.llm.arrays import (
     Batches,
-    binaries,
-    hashed_grams,
-    hashed_words,
+    flat_bytes,
+    flat_lists,
+    lists,
     mix,
-    ranges,
+    offsets_of,
     run_bounds,
-    sliding_minimum,
     task,
     text_slices,
     whole_groups,
 )
-from curbline.llm.chaining import Run, align, chains
+from curbline.llm.chaining import Run, align, chains, extensions, least_edits_to_grow
 from curbline.llm.exact_repeats import unexplained_repeats
 from curbline.llm.frames import grouped_by, texts_by_id, valid_text, working_space
-from curbline.llm.later_holders import later_matches
+from curbline.llm.later_holders import later_anchors
+from curbline.llm.seeding import ANCHOR, anchors_by_lot, first_holder_anchors, stored_words
 from curbline.operators.joins import look_up, salted_join
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import materialize, materialize_counted
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,53 +53,50 @@ _PASSAGES = pa.schema(
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """Any ``seed_words + seed_window - 1`` words that two texts share give them a common seed.
-
-    Ten edits in 50 words leave four equal words in a row, but not always five.
-    """
+    """Ten edits in 50 words leave seven seeds of four words, but not always one of five."""
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 4
-    seed_window: int = 1
+    # A chain needs this many seeds. The common ones of a passage lead to other documents.
+    min_seeds: int = 3
     gap_cost: float = 0.25
-    # Repeated seeds further apart than this belong to different stretches of a document.
+    # Seeds further apart than this belong to different stretches of a document.
     max_gap: int = 48
 
+    @property
+    def slack(self) -> int:
+        """The most edits in a passage of the least length, whose source may be that much longer."""
+        return math.floor(self.min_words * (1 - self.min_identity) / self.min_identity)
+
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """One row per passage of ``doc_id`` that repeats one of the earlier document ``source_id``.
 
     ``start`` to ``end`` and ``source_start`` to ``source_end`` count words from 0, the end
     excluded. ``edits`` is the number of words changed in the alignment, and ``identity`` the share
-    that is not. Words are split at ASCII white space and compared with A to Z lower-cased. Every
-    word of an exact repeat of ``min_words`` lies in a passage. An edited copy is followed for as
-    long as three words in a row agree again, so edits near its ends can leave it too short. It is
-    also missed if its only seeds lie in fragments that an earlier text than its source has as well
-    and in the same arrangement.
-
-    Null, empty and short texts have no passages, nor has the first of several copies. Rows without
-    an id are left out, and rows that share one are one document, that with the greatest text. Other
-    columns are ignored, and no rows give no rows.
+    that is not. Words are split at ASCII white space and compared with A to Z lower-cased. A
+    passage begins and ends with equal words. Every word of an exact repeat of ``min_words`` lies in
+    one. An edited copy is missed if nearly all the seeds that its edits spare are so common that
+    they have other first holders than its source.
+
+    Null, empty and short texts have no passages, nor has the first of several copies. A very long
+    text is seeded and aligned whole, in memory proportional to it. Rows without an id are left out,
+    and rows that share one are one document, that with the greatest text. Other columns are
+    ignored, and no rows give no rows.
     """
     with working_space(docs.sparkSession) as keep:
-        texts = texts_by_id(docs)
-        chained = _seed_chains(texts, settings)
-        ids = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-        involved = look_up(texts, materialize(ids.distinct()), ["doc_id"], "semi")
-        words = materialize(involved.mapInArrow(_word_hashes, "doc_id long, words binary"))
-
-        aligned = materialize(_aligned(chained, words, settings))
-        slack = math.ceil(settings.min_words * (1 - settings.min_identity))
-        later = materialize(later_matches(chained, aligned, settings.min_words, slack))
-        aligned = aligned.unionByName(materialize(_aligned(later, words, settings)))
-
-        # All seeds of an exact repeat are in chains, and each of its words is near one of them.
-        start, end = _extent("x", settings.seed_window - 1)
-        suspected = chained.select("doc_id", start.alias("start"), end.alias("end"))
-        exact = unexplained_repeats(
-            words, suspected, aligned.select(suspected.columns), settings.min_words
-        )
+        words, word_count = stored_words(texts_by_id(docs))
+        seeded = _seed_chains(words, word_count, settings)
+        words, chained = words.drop("lot"), seeded.where("source_id IS NOT NULL")
+        later = later_anchors(chained, settings.min_words, settings.seed_words, settings.slack)
+        later = grouped_by(later, "doc_id").mapInArrow(partial(_rechain, settings), _ddl(_CHAINS))
+        aligned = materialize(_aligned(chained.unionByName(materialize(later)), words, settings))
+
+        unbroken = seeded.where("source_id IS NULL")
+        suspected = unbroken.selectExpr("doc_id", "x[0] AS start", "x[0] + length[0] AS end")
+        explained = aligned.select(suspected.columns)
+        exact = unexplained_repeats(words, suspected, explained, settings.min_words)
         passages = _outermost(aligned.unionByName(exact.withColumn("edits", F.lit(0))))
         length = F.expr("greatest(end - start, source_end - source_start)")
         return keep(passages.withColumn("identity", 1 - F.col("edits") / length))
@@ -113,31 +109,24 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.mapInArrow(_without_spans, "doc_id long, text string")
 
 
-def _seed_chains(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    with working_space(texts.sparkSession) as keep:
-        schema = "seed long, doc_id long, x int, is_first boolean"
-        # There is a seed for every word, so computing them twice is cheaper than storing them.
-        seeds = texts.mapInArrow(partial(_seeds, settings), schema)
-        holders = seeds.where("is_first").groupBy("seed").agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("x", "doc_id").alias("y"),
-            F.count("*").alias("n"),
-        )
-        shared = materialize(holders.where("n > 1").drop("n"))
-        anchors = look_up(seeds.drop("is_first"), shared, ["seed"], "inner")
-        anchors = anchors.where("doc_id != source_id").drop("seed")
-        return keep(
-            grouped_by(anchors, "doc_id", "x").mapInArrow(partial(_chain, settings), _ddl(_CHAINS))
-        )
+def _seed_chains(words: DataFrame, word_count: int, settings: PassageSettings) -> DataFrame:
+    with working_space(words.sparkSession) as keep:
+        anchors = first_holder_anchors(words, word_count, settings.seed_words)
+        return keep(anchors.mapInArrow(partial(_chain, settings), _ddl(_CHAINS)))
 
 
 def _aligned(chained: DataFrame, words: DataFrame, settings: PassageSettings) -> DataFrame:
     """Only the words around a chain go on. One source may serve a great many chains."""
-    sources = words.withColumnRenamed("doc_id", "source_id")
-    found = salted_join(chained, sources, ["source_id"], "inner")
-    found = found.withColumns(_around("y", "source", settings.min_words)).drop("words")
-    found = found.join(words, "doc_id").withColumns(_around("x", "text", settings.min_words))
-    return found.drop("words").mapInArrow(partial(_align, settings), _ddl(_PASSAGES))
+
+    def words_of(side: str) -> DataFrame:
+        ids, size = materialize_counted(chained.select(side).distinct())
+        return look_up(words.withColumnRenamed("doc_id", side), ids, [side], "semi", size)
+
+    found = salted_join(chained, words_of("source_id"), ["source_id"], "inner")
+    found = found.withColumns(_around("y", "source", settings.min_words + settings.slack))
+    found = found.drop("words").join(words_of("doc_id"), "doc_id")
+    found = found.withColumns(_around("x", "text", settings.min_words)).drop("words")
+    return found.mapInArrow(partial(_align, settings), _ddl(_PASSAGES))
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -150,15 +139,10 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return reached.where("reached IS NULL OR end > reached").drop("reached")
 
 
-def _extent(axis: str, margin: int) -> tuple[Column, Column]:
-    """The start and end of the words from ``margin`` before a chain to as many after it."""
-    first = F.greatest(F.col(axis)[0] - margin, F.lit(0))
-    return first, F.element_at(axis, -1) + F.element_at("length", -1) + margin
-
-
 def _around(axis: str, name: str, margin: int) -> dict[str, Column]:
-    """The four-byte hashes of the words in a chain's ``_extent``, and the place of the first."""
-    first, end = _extent(axis, margin)
+    """The hashes of a chain's words and ``margin`` more at each end, and the place of the first."""
+    first = F.greatest(F.col(axis)[0] - margin, F.lit(0))
+    end = F.element_at(axis, -1) + F.element_at("length", -1) + margin
     return {name: F.substring("words", 4 * first + 1, 4 * (end - first)), f"{name}_first": first}
 
 
@@ -171,104 +155,109 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows)) or [[]] * len(schema), schema)
 
 
-@task
-def _seeds(settings: PassageSettings, batches: Batches) -> Batches:
-    span = settings.seed_words + settings.seed_window - 1
-    for batch in text_slices(batches, "text"):
-        words, offsets = hashed_words(batch["text"])
-        grams, counts = hashed_grams(words, offsets, settings.seed_words), np.diff(offsets)
-        windows = ranges(
-            offsets[:-1], np.where(counts >= max(settings.min_words, span), counts - span + 1, 0)
-        )
-        # The low half of a ranked hash says where it stands.
-        ranked = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
-        places = sliding_minimum(ranked, settings.seed_window)[windows].astype(np.uint32)
-        places = places[run_bounds(places)[:-1]]
-        owners = np.searchsorted(offsets, places, "right") - 1
-        seeds = grams[places]
-        is_first = np.zeros(len(places), bool)
-        is_first[np.unique(seeds ^ mix(owners.astype(np.uint64)), return_index=True)[1]] = True
-        yield pa.record_batch(
-            {
-                "seed": seeds.view(np.int64),
-                "doc_id": batch["doc_id"].take(owners),
-                "x": (places - offsets[owners]).astype(np.int32),
-                "is_first": is_first,
-            }
-        )
-
-
 @task
 def _chain(settings: PassageSettings, batches: Batches) -> Batches:
-    for batch in whole_groups(batches, "doc_id"):
-        doc, source, x, y = (batch[name].to_numpy() for name in ("doc_id", "source_id", "x", "y"))
-        stretches = run_bounds(doc, np.cumsum(np.diff(x, prepend=0) > settings.max_gap))
-        rows, least = [], _least_seeds(settings)
-        for low, high in pairwise(stretches.tolist()):
-            if high - low >= least:
-                found = _stretch_chains(source[low:high], x[low:high], y[low:high], settings)
-                rows += [(doc[low], source_id, *zip(*chain)) for source_id, chain in found]
-        yield _batch(rows, _CHAINS)
-
-
-def _least_seeds(settings: PassageSettings) -> int:
-    """The seeds that any passage shares with its source, as an edit breaks only those it is in."""
-    kept = 1 - (1 - settings.min_identity) * settings.seed_words
-    unbroken = math.floor(settings.min_words * kept) - settings.seed_words + 1
-    return max(unbroken, 1) if settings.seed_window == 1 else 1
-
-
-def _stretch_chains(
-    source: np.ndarray, x: np.ndarray, y: np.ndarray, settings: PassageSettings
-) -> Iterator[tuple[int, list[Run]]]:
-    """The chains of a stretch to each of its sources, except those inside another's exact run."""
-    order = np.lexsort((x, x - y, source))
-    source, x, y = source[order], x[order], y[order]
-    bounds = run_bounds(source, x - y, np.cumsum(np.diff(x, prepend=0) > settings.max_gap))
-    first, lengths = bounds[:-1], x[bounds[1:] - 1] - x[bounds[:-1]] + settings.seed_words
-    runs = list(map(Run, x[first].tolist(), y[first].tolist(), lengths.tolist()))
-    found = [
-        (int(source[first[low]]), chain)
-        for low, high in pairwise(run_bounds(source[first]).tolist())
-        for chain in chains(sorted(runs[low:high]), settings.gap_cost, settings.seed_words - 1)
-    ]
-    long_runs = [run for run in runs if run.length >= settings.min_words]
-    for source_id, chain in found:
-        start, end = chain[0].x, chain[-1].x + chain[-1].length
-        if end - start >= settings.min_words or not any(
-            run.x < start and end < run.x + run.length for run in long_runs
-        ):
-            yield source_id, chain
+    """The chains to first holders, and, without a source, the long stretches of unbroken seeds."""
+    for anchors in anchors_by_lot(batches):
+        doc, x, source, y = (anchors[name].copy() for name in ANCHOR.names)
+        yield _chains_of(doc, x, source, y, settings, settings.min_seeds)
+        bounds = run_bounds(doc, x - np.arange(len(x)))
+        lengths = np.diff(bounds) + settings.seed_words - 1
+        is_long = lengths >= settings.min_words
+        first, one_each = bounds[:-1][is_long], np.arange(is_long.sum() + 1)
+        runs = (lists(values, one_each) for values in (x[first], y[first], lengths[is_long]))
+        columns = [doc[first], pa.nulls(len(first)), *runs]
+        yield pa.record_batch(columns, _CHAINS.names).cast(_CHAINS)
 
 
 @task
-def _word_hashes(batches: Batches) -> Batches:
-    for batch in text_slices(batches, "text"):
-        words, offsets = hashed_words(batch["text"])
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "words": binaries(words.astype(np.uint32), offsets)}
-        )
+def _rechain(settings: PassageSettings, batches: Batches) -> Batches:
+    for batch in whole_groups(batches, "doc_id"):
+        yield _chains_of(*(batch[name].to_numpy() for name in ANCHOR.names), settings, min_seeds=1)
+
+
+def _chains_of(
+    doc: np.ndarray,
+    x: np.ndarray,
+    source: np.ndarray,
+    y: np.ndarray,
+    settings: PassageSettings,
+    min_seeds: int,
+) -> pa.RecordBatch:
+    """Chain each stretch of anchors between two documents, once those on a diagonal are runs."""
+
+    def pieces(x: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+        return run_bounds(*keys, np.cumsum(np.diff(x, prepend=0) > settings.max_gap))
+
+    pair = mix(mix(doc.astype(np.uint64)) + source.astype(np.uint64))
+    order = np.argsort(pair + x.astype(np.uint64))
+    sizes = np.diff(pieces(x[order], pair[order]))
+    order, sizes = order[np.repeat(sizes >= min_seeds, sizes)], sizes[sizes >= min_seeds]
+    stretch, diagonal = np.repeat(np.arange(len(sizes)), sizes), x - y
+    order = order[np.argsort((stretch << 32) + diagonal[order], kind="stable")]
+    bounds = pieces(x[order], stretch, diagonal[order])
+    first, last, seeds = order[bounds[:-1]], order[bounds[1:] - 1], np.diff(bounds)
+    runs = np.column_stack([x[first], y[first], x[last] - x[first] + settings.seed_words])
+
+    edges = run_bounds(stretch[bounds[:-1]])
+    is_single = np.diff(edges) == 1
+    members = edges[:-1][is_single].tolist()
+    counts = [1] * len(members)
+    for low, high in zip(edges[:-1][~is_single].tolist(), edges[1:][~is_single].tolist()):
+        numbers = {Run(*run): n for n, run in enumerate(runs[low:high].tolist(), start=low)}
+        for chain in chains(sorted(numbers), settings.gap_cost, settings.seed_words - 1):
+            if sum(seeds[numbers[run]] for run in chain) >= min_seeds:
+                members += map(numbers.get, chain)
+                counts.append(len(chain))
+    offsets = offsets_of(counts)
+    heads = first[members][offsets[:-1]]
+    columns = (lists(values, offsets) for values in runs[members].T)
+    return pa.record_batch([doc[heads], source[heads], *columns], _CHAINS)
 
 
 @task
 def _align(settings: PassageSettings, batches: Batches) -> Batches:
+    """All ends are extended at once. Only the chains that can grow long enough are then aligned."""
+    least = settings.min_words, settings.min_identity
     for batch in text_slices(batches, "text"):
-        rows = []
-        for row in batch.to_pylist():
+        flanks = zip(
+            _flanks(batch, "x", "text", settings.min_words, padding=-1),
+            _flanks(batch, "y", "source", settings.min_words + settings.slack, padding=-2),
+        )
+        before, after = (extensions(*pair) for pair in flanks)
+        start, end = _extents(batch, "x")
+        edits = least_edits_to_grow(before, after, settings.min_words - (end - start))
+        promising, rows = np.flatnonzero(edits <= settings.slack), []
+        for number, row in zip(promising, batch.take(promising).to_pylist()):
             text, source = (np.frombuffer(row[name], np.uint32) for name in ("text", "source"))
             dx, dy = row["text_first"], row["source_first"]
-            chain = [
-                Run(x - dx, y - dy, length)
-                for x, y, length in zip(row["x"], row["y"], row["length"])
-            ]
-            for found in align(text, source, chain, settings.min_words, settings.min_identity):
-                spans = (
-                    found.start + dx, found.end + dx, found.source_start + dy, found.source_end + dy
-                )
-                rows.append((row["doc_id"], row["source_id"], *spans, found.edits))
+            runs = zip(row["x"], row["y"], row["length"])
+            chain = [Run(x - dx, y - dy, length) for x, y, length in runs]
+            ends = before.of(number), after.of(number)
+            for found in align(text, source, chain, ends, *least):
+                rows.append((row["doc_id"], row["source_id"], *np.add(found, (dx, dx, dy, dy, 0))))
         yield _batch(rows, _PASSAGES)
 
 
+def _extents(batch: pa.RecordBatch, axis: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each chain starts and ends in one of its two documents."""
+    (starts, offsets), (lengths, _) = flat_lists(batch[axis]), flat_lists(batch["length"])
+    starts, lengths = starts.to_numpy(), lengths.to_numpy()
+    return starts[offsets[:-1]], (starts + lengths)[offsets[1:] - 1]
+
+
+def _flanks(batch: pa.RecordBatch, axis: str, name: str, count: int, padding: int) -> list:
+    """The ``count`` words before all chains and those after, nearest first, a column per chain."""
+    data, offsets = flat_bytes(batch[name])
+    words, low, high = data.view(np.uint32), offsets[:-1] // 4, offsets[1:] // 4
+    start, end = (at - batch[f"{name}_first"].to_numpy() + low for at in _extents(batch, axis))
+    steps = np.arange(count)[:, None]
+    return [
+        np.where((low <= at) & (at < high), words.take(at, mode="clip"), np.int64(padding))
+        for at in (start - 1 - steps, end + steps)
+    ]
+
+
 @task
 def _without_spans(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):

@@ -1,11 +1,14 @@
 import random
+from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbline.llm import exact_repeats
-from curbline.llm.chaining import Run, chain_scores, edit_distance
+from curbline.llm import exact_repeats, seeding
+from curbline.llm.chaining import Run, chain_scores, edit_distance, extensions
 from curbline.llm.passage_dedup import remove_passages, repeated_passages
 from tests.llm.samples import by_id, documents, edited, keyed, prose, split_words, with_odd_rows
 
@@ -40,6 +43,69 @@ def test_the_fenwick_tree_finds_the_best_chains(runs):
     assert chain_scores(runs, 0.25, 2)[0] == pytest.approx(wanted)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 3), min_size=36, max_size=36))
+def test_extensions_are_the_cheapest_that_end_in_equal_words(words):
+    text, source = words[:12], words[12:]
+    found = extensions(np.array([text]).T, np.array([source]).T).of(0)
+    for size in range(1, len(text) + 1):
+        ends = [n + 1 for n, word in enumerate(source[: size + 12]) if word == text[size - 1]]
+        costs = {end: slow_distance(text[:size], source[:end]) for end in ends}
+        if costs:
+            assert found.edits[size] == costs[found.source_words[size]] == min(costs.values())
+        else:
+            assert found.edits[size] > len(words)
+
+
+def test_every_seed_is_anchored_to_its_first_holder(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "LOT_WORDS", 300)
+    monkeypatch.setattr(seeding, "BUCKET_SEEDS", 200)
+    rng, first, wanted = random.Random(20), {}, []
+    texts = [prose(rng, rng.randrange(120), vocabulary=6) for _ in range(80)]
+    for doc_id, words in enumerate(texts, start=-5):
+        for x in range(len(words) - 3):
+            source_id, y = first.setdefault(tuple(words[x : x + 4]), (doc_id, x))
+            wanted += [(doc_id, x, source_id, y)] * (source_id != doc_id)
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts, start=-5)]
+    stored = seeding.stored_words(documents(spark, rows).select("doc_id", "text"))
+    packed = seeding.first_holder_anchors(*stored, seed_words=4).toArrow()
+    lots = list(seeding.anchors_by_lot(packed.to_batches()))
+    assert len(lots) > 10 and sorted(np.concatenate(lots).tolist()) == wanted
+
+
+def holds_a_passage(copy: list[str], source: list[str]) -> bool:
+    """Whether some 50 words or more, between equal ends, are at least 80% alike."""
+    equal = [(x, y) for x, a in enumerate(copy) for y, b in enumerate(source) if a == b]
+    return any(
+        edit_distance(copy[x : u + 1], source[y : v + 1]) <= (max(u - x, v - y) + 1) / 5
+        for (x, y), (u, v) in product(equal, reversed(equal))
+        if u - x >= 49 and v > y
+    )
+
+
+def recall_by_case(spark, trials: int) -> dict[tuple, tuple[int, int]]:
+    """Copies found and due, by whether excerpts precede the source, length and edits in percent."""
+    rng, texts, planted = random.Random(21), [], {}
+    for case in [*product((False, True), (50, 60, 100), (5, 10, 20))] * trials:
+        has_excerpts, length, percent = case
+        source = prose(rng, length, vocabulary=10**9)
+        copy = edited(rng, source, length * percent // 100)
+        excerpts = [source[at : at + 40] for at in range(0, length - 20, 20)] * has_excerpts
+        texts += [prose(rng, 15) + words + prose(rng, 15) for words in (*excerpts, source, copy)]
+        if holds_a_passage(copy, source):
+            planted[len(texts) - 1, len(texts) - 2] = case
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    pairs = {(row.doc_id, row.source_id) for row in repeated_passages(docs).collect()}
+    assert all(holds_a_passage(texts[copy], texts[source]) for copy, source in pairs - {*planted})
+    found = Counter(case for pair, case in planted.items() if pair in pairs)
+    return {case: (found[case], due) for case, due in sorted(Counter(planted.values()).items())}
+
+
+def test_recall_against_a_brute_force_aligner(spark):
+    for case, (found, due) in recall_by_case(spark, trials=100).items():
+        assert found >= 0.9 * due > 10, case
+
+
 def test_planted_passages_are_found_and_nothing_else(spark):
     rng = random.Random(7)
     source, common = prose(rng, 3000), prose(rng, 60)
