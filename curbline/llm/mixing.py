@@ -2,7 +2,8 @@
 
 A source that must give 2.4 times its size gives every document twice, and a sample for the rest.
 The sample has a fixed size in words, so a source meets its target far more closely than it would
-if each document tossed a coin.
+if each document tossed a coin. Where a long document straddles the end of the sample all the same,
+the source is drawn again, as in rejective sampling (Fuller, 2009).
 """
 
 from __future__ import annotations
@@ -13,12 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.frames import one_row_per_id, text_or_empty, working_space
-from curbline.operators.joins import join_nulls_equal, look_up
+from curbline.operators.joins import join_nulls_equal, look_up, union_all
 from curbline.operators.ordered import MAX_GROUP_ROWS, Ordering
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import materialize, materialize_counted
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The numbers of the draws that are made together for the sources that are not yet near enough.
+DRAWS = (range(1), range(1, 8), range(8, 128))
+_LEAST_SLICE_ROWS = 500
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: ``cycle`` dealt out in order of code points, null last."""
@@ -37,6 +42,7 @@ def plan_mix(
     share: float = 1.0,
     max_repeats: int = 3,
     preference: Column | None = None,
+    tolerance: float = 0.005,
     seed: int = 0,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
@@ -46,11 +52,13 @@ def plan_mix(
     more than ``max_repeats`` times its size; the excess goes to the others by weight. Within a
     source, a document's chance of the last copy is proportional to its positive ``preference``, by
     default the logarithm of its size, as longer documents give longer contexts. Chances come from a
-    hash of ``doc_id`` and ``seed``, so reruns agree, and equal ranks go by id.
+    hash of ``doc_id`` and ``seed``, so reruns agree, and equal ranks go by id. A source takes the
+    first of its ``DRAWS`` that is within ``tolerance`` of its target, or else the nearest.
 
-    A null text has size 0 and gets only the certain copies. Null is a source like any other, and
-    one without a weight gives nothing. Rows without an id are left out, and rows that share one are
-    one document, that with the greatest text. Other columns are ignored; no rows give no rows.
+    A null text has size 0 and gets only the certain copies; a very long one is taken whole or not
+    at all, like any other. Null is a source too, and one without a weight gives nothing. Rows
+    without an id are left out, and rows that share one are one document, that with the greatest
+    text. Other columns are ignored; no rows give no rows.
     """
     size = F.regexp_count("text", F.lit(WORD)).cast("long")
     liking = (F.lit(None) if preference is None else preference).cast("double").alias("liking")
@@ -59,7 +67,7 @@ def plan_mix(
             F.col("doc_id").cast("long"), F.col("source").cast("string"), text_or_empty(), liking
         )
         rows = one_row_per_id(rows, "doc_id", "text")
-        sized = materialize(rows.select("doc_id", "source", size.alias("size"), "liking"))
+        sized, count = materialize_counted(rows.withColumn("size", size).drop("text"))
         usable = F.when(F.col("liking").between(1e-100, 1e100), F.col("liking")).otherwise(1e-100)
         sized = sized.withColumn(
             "liking", F.log2(F.col("size") + 2) if preference is None else usable
@@ -67,7 +75,9 @@ def plan_mix(
 
         sources = materialize(_targets(sized, weights, share, max_repeats))
         placed = look_up(sized, sources, ["source"], "inner")
-        drawn = _draw(_ranked(placed, seed), sources, max_group_rows)
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slice_rows = min(max(count // tasks, _LEAST_SLICE_ROWS), max_group_rows)
+        drawn = _draw(_with_chances(sized, sources), tolerance, seed, slice_rows)
         copies = F.col("whole") + F.coalesce("drawn", F.lit(0))
         marked = placed.join(drawn.select("doc_id", F.lit(1).alias("drawn")), "doc_id", "left")
         taken = (copies * F.col("size")).alias("taken")
@@ -120,35 +130,63 @@ def _words_per_weight(sources: DataFrame, cap: Column, share: float) -> float:
         level = raised
 
 
-def _ranked(placed: DataFrame, seed: int) -> DataFrame:
-    """Documents that may get one more copy, with their random odds over their inclusion odds."""
-    chance = F.expr("remainder * liking / liked_size")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
-    # A chance of one or more has infinite odds, and so the first rank.
-    rank = uniform / (1 - uniform) * F.greatest(1 - chance, F.lit(0.0)) / chance
-    open_to_draw = placed.where("size > 0 AND remainder > 0")
-    return open_to_draw.select("doc_id", "source", "size", rank.alias("rank"))
-
-
-def _draw(ranked: DataFrame, sources: DataFrame, max_group_rows: int) -> DataFrame:
-    """The documents of lowest rank that fill each source's remainder.
+def _with_chances(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """The documents that may get one more copy, with chances at which they fill the remainder.
 
-    The first that does not fit may be long and leave a wide gap. The others are then drawn in the
-    same order, those that fit the gap first, for as long as they bring the total nearer.
+    A chance is the liking times its source's ``level``. Where that reaches 1, the document is
+    certain and the level rises for the others, until no more become certain.
     """
-    ordering = Ordering(["source"], ["too_long", "rank", "doc_id"], max_group_rows)
-
-    def with_reach(rows: DataFrame) -> DataFrame:
-        return ordering.apply(
-            materialize(rows), lambda part: ordering.with_running_sum(part, "reach", F.col("size"))
+    worded = sized.where("size > 0")
+    levels = sources.where("remainder > 0").selectExpr(
+        "source", "target", "remainder", "remainder / liked_size AS level", "0L AS certain"
+    )
+    is_certain = "liking * level >= 1"
+    raised = F.expr("greatest(level, try_divide(remainder - now_certain, liked_size))")
+    while True:
+        placed = look_up(worded, levels, ["source"], "inner")
+        sums = materialize(
+            placed.groupBy(levels.columns).agg(
+                F.expr(f"sum(IF({is_certain}, size, 0)) AS now_certain"),
+                F.expr(f"sum(IF({is_certain}, 0, size * liking)) AS liked_size"),
+            )
         )
-
-    remainders = sources.select("source", "remainder", F.lit(False).alias("too_long"))
-    ranked = materialize(with_reach(look_up(ranked, remainders, ["source"], "inner")))
-    fits = F.col("reach") <= F.col("remainder")
-    gap = F.min("remainder") - F.sum(F.when(fits, F.col("size")).otherwise(0))
-    gaps = materialize(ranked.groupBy("source").agg(gap.alias("gap")))
-    small = look_up(ranked.where(~fits), gaps, ["source"], "inner").where("size < 2 * gap")
-    small = small.withColumn("too_long", F.expr("size > gap")).drop("reach")
-    filling = with_reach(small).where("reach - size / 2 <= gap")
-    return ranked.where(fits).select("doc_id").unionByName(filling.select("doc_id"))
+        if sums.where("now_certain > certain").isEmpty():
+            chance = "least(liking * level, 1) AS chance"
+            return placed.selectExpr("doc_id", "source", "size", "target", "remainder", chance)
+        levels = sums.withColumns({"level": raised, "certain": F.col("now_certain")})
+        levels = levels.drop("now_certain", "liked_size")
+
+
+def _draw(documents: DataFrame, tolerance: float, seed: int, slice_rows: int) -> DataFrame:
+    """The ids in each source's accepted sample."""
+    samples, misses = [], []
+    for draws in DRAWS:
+        samples.append(materialize(_samples(documents, draws, seed, slice_rows)))
+        off = F.abs(F.min("remainder") - F.expr("sum(IF(is_taken, size, 0))")) / F.min("target")
+        judged = samples[-1].groupBy("source", "draw")
+        misses.append(materialize(judged.agg(F.greatest(off, F.lit(tolerance)).alias("miss"))))
+        nearest = misses[-1].groupBy("source").agg(F.min("miss").alias("miss"))
+        again, count = materialize_counted(nearest.where(F.col("miss") > tolerance).drop("miss"))
+        if not count:
+            break
+        documents = look_up(documents, again, ["source"], "semi", count)
+    best = F.min(F.struct("miss", "draw"))["draw"].alias("draw")
+    accepted, count = materialize_counted(union_all(misses).groupBy("source").agg(best))
+    taken = union_all(samples).where("is_taken")
+    return look_up(taken, accepted, ["source", "draw"], "semi", count).select("doc_id")
+
+
+def _samples(documents: DataFrame, draws: range, seed: int, slice_rows: int) -> DataFrame:
+    """Each document in each ``draw``, with whether it ``is_taken``.
+
+    Documents are ranked by their random odds over their inclusion odds, which puts certain ones
+    first, and taken for as long as they bring the total nearer to the remainder.
+    """
+    lot = F.xxhash64(F.lit(seed), "draw", "doc_id")
+    uniform, chance = (F.shiftrightunsigned(lot, 12) + 0.5) / 2**52, F.col("chance")
+    repeated = documents.withColumn("draw", F.explode(F.lit(list(draws))))
+    ranked = repeated.withColumn("rank", uniform / (1 - uniform) * (1 - chance) / chance)
+    ordering, size = Ordering(["source", "draw"], ["rank", "doc_id"], slice_rows), F.col("size")
+    summed = ordering.apply(ranked, lambda part: ordering.with_running_sum(part, "reach", size))
+    is_taken = F.expr("reach - size / 2 <= remainder")
+    return summed.withColumn("is_taken", is_taken).drop("chance", "rank", "reach")

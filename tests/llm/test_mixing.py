@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.llm.mixing import apply_mix, cyclic_weights, plan_mix
+from curbline.llm import queries
+from curbline.llm.mixing import DRAWS, apply_mix, cyclic_weights, plan_mix
 from tests.llm.samples import keyed, table
 
 
@@ -63,6 +64,60 @@ def test_chances_follow_the_preference_and_the_sample_has_a_fixed_size(spark):
     assert sum(n % 2 == 0 for n in taken) / 1200 == pytest.approx(0.74, abs=0.05)
 
 
+def pareto_sample(sizes: dict, likings: dict, uniforms: dict, remainder: float) -> set[int]:
+    chances = dict.fromkeys(sizes, 0.0)
+    while True:
+        free = [n for n in sizes if chances[n] < 1]
+        rest = remainder - sum(sizes.values()) + sum(sizes[n] for n in free)
+        level = rest / sum(sizes[n] * likings[n] for n in free)
+        chances |= {n: min(level * likings[n], 1) for n in free}
+        if all(chances[n] < 1 for n in free):
+            break
+    ranks = {n: uniforms[n] / (1 - uniforms[n]) * (1 - chances[n]) / chances[n] for n in sizes}
+    order = sorted(sizes, key=lambda n: (ranks[n], n))
+    prefixes = (order[:count] for count in range(len(order), -1, -1))
+    return set(min(prefixes, key=lambda taken: abs(sum(map(sizes.get, taken)) - remainder)))
+
+
+@pytest.mark.parametrize("tolerance", [1.0, 0.001])
+def test_the_draw_is_that_of_a_plain_pareto_sampler(spark, tolerance):
+    rng = random.Random(22)
+    sizes = {n: int(rng.paretovariate(1) * 20) for n in range(60)}
+    likings, remainder = {n: 2.0 ** (n % 9) for n in sizes}, 0.6125 * sum(sizes.values())
+    lots = spark.sql(
+        "SELECT draw, id, shiftrightunsigned(xxhash64(0, draw, id), 12) FROM range(60)"
+        f" LATERAL VIEW explode(sequence(0, {DRAWS[-1][-1]})) AS draw"
+    ).collect()
+    uniforms = [{} for _ in range(DRAWS[-1].stop)]
+    for draw, doc_id, lot in lots:
+        uniforms[draw][doc_id] = (lot + 0.5) / 2**52
+    samples = [pareto_sample(sizes, likings, drawn, remainder) for drawn in uniforms]
+    misses = [max(abs(sum(map(sizes.get, taken)) / remainder - 1), tolerance) for taken in samples]
+
+    docs = corpus(spark, [(n, "w " * size, "s") for n, size in sizes.items()])
+    options = {"share": 0.6125, "preference": F.expr("pow(2, doc_id % 9)"), "tolerance": tolerance}
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), **options)
+    assert set(keyed(plan.where("copies = 1"))) == samples[misses.index(min(misses))]
+
+
+def test_a_very_long_text_is_taken_if_the_target_needs_it(spark):
+    docs = corpus(spark, [(n, "w " * (1000 if n else 300_000), "s") for n in range(100)])
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), share=0.8).collect()
+    assert sum(row.taken for row in plan) == pytest.approx(plan[0].target, rel=0.005)
+
+
+def test_small_sources_come_near_their_targets_if_whole_copies_can(spark, data_root):
+    plan = queries.source_mix(spark, str(data_root / "sf0.001")).collect()
+    for source in {row.source for row in plan}:
+        own = [row for row in plan if row.source == source]
+        target, size = own[0].target, own[0].source_size
+        possible = {target // size * size}
+        for row in own:
+            possible |= {total + row.size for total in possible}
+        least = min(abs(total - target) for total in possible)
+        assert abs(sum(row.taken for row in own) - target) <= max(least, 0.02 * target)
+
+
 def test_a_source_without_a_weight_gives_nothing_and_copies_are_rows(spark):
     docs = corpus(spark, [(1, "a b", "kept"), (2, "c d", "other")])
     weights = table(spark, [("kept", 1.0)], source=pa.string(), weight=pa.float64())
