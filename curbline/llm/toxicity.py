@@ -2,7 +2,8 @@
 
 Folding undoes the usual disguises, so that "1d10t" and its spelling in Cyrillic letters both match
 "idiot". A 1 may stand for an i or an l, and a plain number is no disguise. A lexicon can be written
-by hand, or learnt from labelled documents in any language.
+by hand, or learnt from labelled documents. A term starts where a word does, so in a script without
+spaces it is found only after a mark or a line break.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import math
 import re
 import string
 import unicodedata
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbline.llm.arrays import Batches, task, text_slices
+from curbline.llm.families import copy_families
 from curbline.llm.frames import valid_text, working_space
 from curbline.operators.joins import look_up
 from curbline.sources.scratch import materialize
@@ -52,9 +53,8 @@ _SUBSTITUTED = bytes.maketrans(
 # What the automaton reads: as a 1 can be either letter, it does not tell l from i.
 _SKELETON = _SUBSTITUTED.replace(b"l", b"i")
 
-# The lengths of the word beginnings that are tried as stems, and the longest word tried whole.
+# The lengths of the word beginnings that are tried as stems.
 _STEM_LENGTHS = (3, 8)
-_LONGEST_WORD = 40
 # As evidence for a term, a document that keeps repeating it counts only this many times.
 _COUNTED_USES = 3
 
@@ -104,7 +104,8 @@ def score_toxicity(
     so 1 - w matches of it in every ``innocent_words`` are free. Only the text decides.
 
     Rows are scored one by one without a shuffle, so null and repeated ids stay as they are. A null
-    or empty text scores 0. Other columns are ignored, and no rows give no rows.
+    or empty text scores 0, and a very long one is scanned whole. Other columns are ignored, and no
+    rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), valid_text())
     matched = rows.mapInArrow(
@@ -131,15 +132,18 @@ def learn_lexicon(
     ``min_precision`` of its uses in toxic ones is tried on a fixed sample of at most
     ``max_examples`` toxic families. A term weighs the square of that share, so one that clean
     texts use too must recur to condemn a text. Null labels are ignored, and a document labelled
-    both ways counts as toxic. Without documents of both kinds the result is ``start``.
+    both ways counts as toxic. Rows that share an id count as one family, rows without one are left
+    out, and so are other columns. Texts of any length are read whole, and null ones are empty.
+    Without documents of both kinds the result is ``start``.
     """
     verdicts = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
     with working_space(docs.sparkSession):
         verdicts = materialize(verdicts.agg((F.max("toxic").cast("int") > 0).alias("toxic")))
-        labelled = look_up(docs.select("doc_id", valid_text()), verdicts, ["doc_id"], "inner")
-        texts = labelled.select("toxic", "text")
-        families = texts.mapInArrow(_families, "toxic boolean, family long").distinct()
-        families = materialize(families)
+        rows = docs.select(F.col("doc_id").cast("long"), valid_text())
+        members = copy_families(look_up(rows, verdicts.drop("toxic"), ["doc_id"], "semi"))
+        members = materialize(members.join(verdicts, "doc_id"))
+        texts = look_up(rows, members, ["doc_id"], "inner").drop("doc_id")
+        families = materialize(members.select("toxic", "family").distinct())
         toxic_count, count = families.agg(F.count_if("toxic"), F.count("*")).first()
         if toxic_count in (0, count):
             return start
@@ -164,7 +168,7 @@ def _term_usage(labelled: DataFrame) -> DataFrame:
     words = labelled.mapInArrow(_distinct_words, "toxic boolean, family long, words array<string>")
     counts = (
         words.select("toxic", "family", F.explode("words").alias("word"))
-        .where(F.length("word").between(3, _LONGEST_WORD))
+        .where(F.length("word") >= _STEM_LENGTHS[0])
         .distinct()
         .groupBy("word")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
@@ -297,37 +301,19 @@ def _weigh(lexicon: Lexicon, innocent_words: int, batches: Batches) -> Batches:
         )
 
 
-def _family(folded: str) -> int:
-    """Near copies mostly share their least word triple, so it names a family that counts once."""
-    words = folded.encode().split()
-    triples = map(b" ".join, zip(words, words[1:], words[2:]))
-    return min(map(zlib.crc32, triples), default=zlib.crc32(folded.encode()))
-
-
-@task
-def _families(batches: Batches) -> Batches:
-    for batch in text_slices(batches, "text"):
-        families = [_family(fold(text)) for text in batch["text"].to_pylist()]
-        yield pa.record_batch({"toxic": batch["toxic"], "family": families})
-
-
 @task
 def _distinct_words(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
-        folded = [fold(text) for text in batch["text"].to_pylist()]
-        families, words = list(map(_family, folded)), [list(set(t.split(" "))) for t in folded]
-        yield pa.record_batch({"toxic": batch["toxic"], "family": families, "words": words})
+        words = [list(set(fold(text).split(" "))) for text in batch["text"].to_pylist()]
+        yield pa.record_batch({"toxic": batch["toxic"], "family": batch["family"], "words": words})
 
 
 @task
 def _counted_words(batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
-        families, words = [], []
-        for spelt in map(_spelt, batch["text"].to_pylist()):
-            families.append(_family(_translated(spelt, _SUBSTITUTED)))
-            words.append(list(Counter(spelt.split(" ")).items()))
-        words = pa.array(words, pa.map_(pa.string(), pa.int32()))
-        yield pa.record_batch({"family": families, "words": words})
+        counts = [Counter(_spelt(text).split(" ")) for text in batch["text"].to_pylist()]
+        words = pa.array(counts, pa.map_(pa.string(), pa.int32()))
+        yield pa.record_batch({"family": batch["family"], "words": words})
 
 
 @task
