@@ -17,6 +17,9 @@ from curbline.operators.ordered import MAX_GROUP_ROWS, Ordering
 
 OPEN, CLOSE = "<turn>", "</turn>\n"
 
+# A system turn is copied once for every so many window numbers, which then go to one task.
+_WINDOWS_PER_PART = 256
+
 
 def escape(text: Column) -> Column:
     """Disarm the turn markers in ``text``, and whatever could be taken for a disarmed one."""
@@ -31,9 +34,9 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def estimate_tokens(text: Column) -> Column:
-    """About what a subword tokenizer gives: up to four letters or digits, or any other mark."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
+def most_tokens(text: Column) -> Column:
+    """The bytes of a text, which no byte-level tokenizer can exceed, whatever the language."""
+    return F.octet_length(text)
 
 
 def format_windows(
@@ -41,7 +44,7 @@ def format_windows(
     *,
     budget: int = 2048,
     history: int = 512,
-    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    count_tokens: Callable[[Column], Column] = most_tokens,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """The windows of ``conversations`` (conv_id, turn, role, text), each a run of whole turns.
@@ -51,7 +54,8 @@ def format_windows(
     turn is new in exactly one window. Later windows first repeat the conversation's opening system
     turn and up to ``history`` tokens of the turns before them, ``n_repeated`` turns in all. The
     loss covers the texts of new assistant turns only. No turn is cut, so a window is
-    ``over_budget`` if its one new turn and the system turn alone exceed ``budget``.
+    ``over_budget`` if its one new turn and the system turn alone exceed ``budget``. The default count
+    of tokens is a safe bound; one that is closer for your tokenizer fills the windows better.
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. Turns without a number
     come last. Rows with the same number all stay, ordered by role and text. Other columns are
@@ -89,8 +93,12 @@ def format_windows(
         .where("earliest IS NOT NULL")
         .withColumn("turns", F.expr("filter(turns, t -> t.is_new OR t.start >= earliest)"))
     )
-    opening = placed.where("is_system").select("conv_id", _turn(F.lit(False)).alias("opening"))
-    windows = join_nulls_equal(windows, opening, ["conv_id"], "left")
+    parts = F.expr(f"explode(sequence(0, (2 * (total div stride) + 1) div {_WINDOWS_PER_PART}))")
+    opening = placed.where("is_system").select(
+        "conv_id", parts.alias("part"), _turn(F.lit(False)).alias("opening")
+    )
+    windows = windows.withColumn("part", F.expr(f"window div {_WINDOWS_PER_PART}"))
+    windows = join_nulls_equal(windows, opening, ["conv_id", "part"], "left")
     turns = F.expr("IF(opening IS NULL OR window = 0, turns, array_prepend(turns, opening))")
     return _rendered(windows.withColumn("turns", turns), budget)
 

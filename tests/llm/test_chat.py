@@ -6,9 +6,12 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from curbline.llm.chat import format_windows, read_windows
+from curbline.llm.frames import read_table
 from curbline.llm.queries import conversation_digests
+from curbline.llm.tokenizing import tokenizer_file
 from tests.llm.samples import keyed, table
 
 AWKWARD = [
@@ -83,6 +86,20 @@ def test_windows_keep_the_budget_the_system_turn_and_recent_history(spark):
     assert done == len(rows) and any(row.n_repeated > 1 for row in found)
 
 
+def test_a_real_tokenizer_never_exceeds_the_count(spark, data_root):
+    windows = format_windows(read_table(spark, data_root / "sf0.1", "conversations")).collect()
+    encodings = Tokenizer.from_file(tokenizer_file()).encode_batch([row.text for row in windows])
+    for row, encoding in zip(windows, encodings):
+        assert len(encoding) <= row.n_tokens and (row.over_budget or row.n_tokens <= 2048)
+    assert any(row.n_repeated > 1 for row in windows)
+
+
+def test_every_window_of_a_very_long_conversation_has_the_system_turn(spark):
+    rows = [(1, n, "user" if n else "system", "x" * 30) for n in range(2000)]
+    windows = format_windows(conversations(spark, rows), budget=120).collect()
+    assert len(windows) >= 1999 and all(row.text.startswith("<turn>system") for row in windows)
+
+
 def test_a_short_conversation_is_one_window_without_python(spark):
     windows = format_windows(
         conversations(spark, [(1, 1, "assistant", "Hi"), (1, 0, "user", "<turn>")])
