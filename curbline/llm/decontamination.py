@@ -58,7 +58,7 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
 
     ``start`` is where the rarest term puts the phrase. Each other term must stand within ``slop``
     words of its place, and ``displacement`` is the furthest that any had to be sought: 0 for an
-    exact phrase, more for a proximity match.
+    exact phrase, more for a proximity match. No word of a document stands for two of the phrase.
     """
     terms = phrases.select("phrase", "terms").distinct().select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
@@ -76,24 +76,32 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     found = materialize(_intersect(found, index, plan.where("rank = 2"), slop))
     in_question = look_up(index, materialize(found.select("doc_id").distinct()), ["doc_id"], "semi")
     found = _intersect(found, in_question, plan.where("rank > 2"), slop)
+    if slop:
+        found = _with_distinct_words(materialize(found), in_question, plan, slop)
     return found.select(*_MATCH, "length", "displacement")
 
 
-def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
+def contamination(
+    docs: DataFrame, items: DataFrame, width: int = 10, slop: int = 0, near: int | None = None
+) -> DataFrame:
     """For each document: ``doc_id``, ``n_words``, ``n_hit``, its ``item_ids`` and ``contaminated``.
 
     A word is hit if it lies in an occurrence of ``width`` consecutive words of one of the ``items``
-    (item_id, text), or of all of a shorter item. Case and punctuation play no part.
-
-    A null or empty text has no words, in either table. An item without an id causes hits but is not
-    listed, and items that share an id are all searched. Documents without an id are left out, and
-    rows that share one are one document, that with the greatest text. Other columns are ignored.
-    Without items nothing is hit, and without documents there are no rows.
+    (item_id, text), or of all of a shorter item. Case and punctuation play no part. Words may be
+    ``slop`` places off. With ``near``, a wider slop, ``n_near`` counts the further matches that it
+    would allow, which hit nothing.
+
+    A null or empty text has no words, in either table, and a very long one is indexed whole. An
+    item without an id causes hits but is not listed, and items that share an id are all searched.
+    Documents without an id are left out, and rows that share one are one document, that with the
+    greatest text. Other columns are ignored. Without items nothing is hit, and without documents
+    there are no rows.
     """
     with working_space(docs.sparkSession) as keep:
         phrases = materialize(item_phrases(items, width))
         index = materialize(build_index(docs, phrases.select(F.explode("terms").alias("term"))))
-        matches = materialize(search(index, phrases, slop))
+        found = materialize(search(index, phrases, max(slop, near or 0)))
+        matches = found.where(F.col("displacement") <= slop)
 
         lengths = index.where(F.col("term") == F.xxhash64(F.lit(_END)))
         lengths = lengths.select("doc_id", F.col("position").cast("long").alias("n_words"))
@@ -107,15 +115,18 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
         )
 
         report = lengths.join(hits, "doc_id", "left").join(sources, "doc_id", "left")
-        return keep(
-            report.selectExpr(
-                "doc_id",
-                "n_words",
-                "coalesce(n_hit, 0) AS n_hit",
-                "coalesce(item_ids, array()) AS item_ids",
-                "n_hit IS NOT NULL AS contaminated",
-            )
+        report = report.selectExpr(
+            "doc_id",
+            "n_words",
+            "coalesce(n_hit, 0) AS n_hit",
+            "coalesce(item_ids, array()) AS item_ids",
+            "n_hit IS NOT NULL AS contaminated",
         )
+        if near is not None:
+            further = found.where(F.col("displacement") > slop).groupBy("doc_id")
+            report = report.join(further.agg(F.count("*").alias("n_near")), "doc_id", "left")
+            report = report.fillna(0, ["n_near"])
+        return keep(report)
 
 
 def _words(text: str) -> Column:
@@ -146,3 +157,31 @@ def _intersect(found: DataFrame, index: DataFrame, terms: DataFrame, slop: int)
     )
     # A phrase that has none of these terms, being too short, needs nothing more.
     return confirmed.unionByName(look_up(found, terms.select("phrase"), ["phrase"], "anti"))
+
+
+def _with_distinct_words(
+    found: DataFrame, index: DataFrame, plan: DataFrame, slop: int
+) -> DataFrame:
+    """The matches in which each occurrence of a repeated term can have a word of its own.
+
+    From left to right, each takes the first free word within reach, which succeeds if any choice
+    does. The occurrence that set the match's start keeps its word.
+    """
+    repeated = plan.groupBy("phrase", "term").agg(
+        F.expr("array_sort(collect_list(IF(rank > 1, offset, NULL))) AS offsets"),
+        F.expr("max(IF(rank = 1, offset, NULL)) AS fixed"),
+    )
+    repeated = materialize(repeated.where("size(offsets) + int(fixed IS NOT NULL) > 1"))
+    around = f"explode(sequence(offsets[0] - {slop}, element_at(offsets, -1) + {slop})) AS place"
+    probes = look_up(found, repeated, ["phrase"], "inner").selectExpr("*", around)
+    probes = probes.where("NOT place <=> fixed").withColumn("position", F.expr("start + place"))
+    held = probes.join(index, ["doc_id", "position", "term"], "semi")
+    places = held.groupBy(*_MATCH, "term").agg(F.collect_list("place").alias("places"))
+
+    take = "(taken, offset) -> array_min(filter(places, p -> p > taken AND abs(p - offset) <= d))"
+    fits = f"d -> aggregate(offsets, {-slop - 1}, {take}) IS NOT NULL"
+    needed = f"coalesce(array_min(filter(sequence(0, {slop}), {fits})), {slop + 1})"
+    terms = look_up(found, repeated, ["phrase"], "left").join(places, [*_MATCH, "term"], "left")
+    furthest = F.expr(f"max(greatest(displacement, IF(term IS NULL, 0, {needed})))")
+    judged = terms.groupBy(*_MATCH, "length").agg(furthest.alias("displacement"))
+    return judged.where(F.col("displacement") <= slop)

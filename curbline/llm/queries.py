@@ -43,9 +43,8 @@ def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words within ten consecutive words of a benchmark item, and the items."""
-    report = contamination(
-        *(read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    )
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    report = contamination(docs, items, near=1)
     listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",
@@ -54,6 +53,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
+        "n_near",
     )
 
 

@@ -1,5 +1,7 @@
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -66,3 +68,27 @@ def test_proximity_matches_say_how_far_a_term_was_out_of_place(spark):
     found = {slop: keyed(search(index, phrases, slop)) for slop in (0, 1)}
     assert {n: row["displacement"] for n, row in found[0].items()} == {0: 0}
     assert {n: row["displacement"] for n, row in found[1].items()} == {0: 0, 1: 1}
+
+
+def test_proximity_matches_use_each_word_once(spark):
+    rng, slop = random.Random(25), 2
+    texts = [["w0"], *(prose(rng, 9, vocabulary=4) for _ in range(40))]
+    items = [["w0", "w0"], *(prose(rng, 4, vocabulary=3) for _ in range(12))]
+    counts, wanted = Counter(word for words in texts for word in words), []
+    for (item_id, item), (doc_id, words) in product(enumerate(items), enumerate(texts)):
+        rarest, best = min(range(len(item)), key=lambda offset: counts[item[offset]]), {}
+        for places in product(*([n for n, w in enumerate(words) if w == term] for term in item)):
+            start = places[rarest] - rarest
+            furthest = max(abs(place - start - offset) for offset, place in enumerate(places))
+            if len(set(places)) == len(item) and furthest <= best.get(start, slop):
+                best[start] = furthest
+        wanted += [(item_id, doc_id, *match) for match in best.items()]
+
+    docs, listed = ([(n, " ".join(w)) for n, w in enumerate(rows)] for rows in (texts, items))
+    docs, listed = documents(spark, docs), benchmark(spark, listed)
+    phrases = item_phrases(listed, 10)
+    found = search(materialize(build_index(docs)), phrases, slop).join(phrases, "phrase")
+    assert sorted(found["item_id", "doc_id", "start", "displacement"].collect()) == sorted(wanted)
+    report = contamination(docs, listed, near=slop).collect()
+    assert {row.doc_id for row in report if row.n_near} == {m[1] for m in wanted if m[3]}
+    assert {row.doc_id for row in report if row.n_hit} == {m[1] for m in wanted if not m[3]}
