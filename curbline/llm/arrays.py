@@ -92,6 +92,13 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def each_group(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """Like ``whole_groups``, but with a batch of its own for every key."""
+    for batch in whole_groups(batches, key):
+        for low, high in pairwise(run_bounds(batch[key].to_numpy())):
+            yield batch[low:high]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries end to end, and the offset of each."""
     values = values.cast(pa.large_binary())

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found within the cells of a spherical k-means (as in SemDeDup).
 
 Two close vectors may lie on either side of a border, so each vector joins its few nearest cells,
-and a pair counts in the first cell that both have joined.
+and a pair counts in the first cell that both have joined. Where one bounded sample cannot give as
+many cells as the vectors need, each cell is divided by a k-means of its own, fitted in a task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from curbline.llm.arrays import (
     Batches,
+    each_group,
     flat_lists,
     join_roots,
     lists,
@@ -32,6 +34,7 @@ from curbline.sources.scratch import materialize
 
 _ITERATIONS = 8
 _SAMPLED_PER_CELL = 16
+_ASSIGNED_PER_BLOCK = 4096
 # Vectors are scored against the centroids in strips of so many products, which fit in the cache.
 _STRIP_PRODUCTS = 2**18
 
@@ -49,8 +52,8 @@ def near_duplicate_vectors(
     Vectors are linked if they share one of their ``probes`` nearest cells and their cosine, in
     double precision, reaches ``threshold``. A component is named after its smallest id, which is
     kept. The centroids are fitted on a fixed sample of at most ``max_sample_values`` numbers, which
-    also bounds their size; every vector is assigned. Copies are compared only once, and a cell of
-    more than ``block_vectors`` is compared block by block in separate tasks.
+    also bounds their size, as are those that divide a cell; every vector is assigned. Copies are
+    compared only once, and a cell of more than ``block_vectors`` is compared block by block.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing
     and is kept. Vectors of different lengths do not link. Rows without an id are left out, and rows
@@ -72,9 +75,8 @@ def near_duplicate_vectors(
                 F.first("embedding").alias("embedding"),
             )
         )
-        vectors = distinct.drop(*halves)
-        centroids = fit_centroids(vectors, probes, max_sample_values)
-        found = materialize(_compare_in_cells(vectors, centroids, probes, threshold, block_vectors))
+        assigned = assign_cells(distinct.drop(*halves), probes, max_sample_values)
+        found = materialize(_compare_in_cells(assigned, threshold, block_vectors))
         edges = found.where("node != root").selectExpr("node AS src", "root AS dst").distinct()
         neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
         judged = (
@@ -100,26 +102,63 @@ def near_duplicate_vectors(
         )
 
 
-def fit_centroids(vectors: DataFrame, probes: int, max_sample_values: int) -> np.ndarray:
-    """Unit centroids for ``vectors`` (node, embedding), of their most common length.
+def assign_cells(vectors: DataFrame, probes: int, max_sample_values: int) -> DataFrame:
+    """The stored ``vectors`` (node, copies, embedding) with the numbers of their nearest ``cells``.
 
     Assigning costs more with more cells and comparing with fewer; the two balance at about
-    ``probes`` times the square root of the number of vectors.
+    ``probes`` times the square root of the number of vectors. Centroids have the commonest length.
     """
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    common = lengths.orderBy(F.desc("count"), "length").first()
-    if common is None:
-        return np.ones((1, 1))
-    length, count = common
-    wanted = math.ceil(probes * math.sqrt(count) / 2) * _SAMPLED_PER_CELL
-    size = max(min(wanted, count, max_sample_values // length), 1)
+    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
+    wanted, most = math.ceil(probes * math.sqrt(count) / 2), max(max_sample_values // length, 1)
+    size = min(wanted * _SAMPLED_PER_CELL, count, most)
     lot = F.pmod(F.xxhash64("node"), F.lit(count))
     drawn = vectors.where((F.size("embedding") == length) & (lot < 1.1 * size + 10))
     sample = drawn.orderBy(lot, "node").limit(size).select("embedding").toArrow()
-    if not sample.num_rows:
-        return np.ones((1, length))
-    sample = _unit_rows(sample["embedding"].combine_chunks(), length).astype(np.float32)
+    centroids = _spherical_k_means(sample["embedding"].combine_chunks(), length)
 
+    assign = partial(_assign, centroids, min(probes, len(centroids)))
+    schema = "node long, copies long, embedding array<double>, cells array<int>"
+    assigned = materialize(vectors.select("node", "copies", "embedding").mapInArrow(assign, schema))
+    if 2 * most > min(wanted * _SAMPLED_PER_CELL, count):
+        return assigned
+    # Finer cells part more close pairs, so a vector joins twice as many of them.
+    return materialize(_subdivided(assigned, length, 2 * probes, 4 * wanted, most))
+
+
+def _subdivided(
+    assigned: DataFrame, length: int, probes: int, wanted: int, max_sampled: int
+) -> DataFrame:
+    """Divide the cells into ``wanted`` parts in all, of which each vector joins its nearest."""
+    members = assigned.select("node", "embedding", F.explode("cells").alias("cell"))
+    sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("size")))
+    share = wanted * _SAMPLED_PER_CELL / sizes.agg(F.sum("size")).first()[0]
+    members = look_up(members, sizes, ["cell"], "inner")
+
+    members = members.withColumn("lot", F.pmod(F.xxhash64("cell", "node"), "size"))
+    drawn = members.where(F.col("lot") < F.least(share * F.col("size"), F.lit(max_sampled)))
+    fit = partial(_fit_cells, length, max_sampled)
+    fitted = grouped_by(drawn, "cell", "lot", "node").mapInArrow(fit, "cell int, centroids binary")
+
+    # Each block of a cell's members is led by a copy of that cell's centroids.
+    last_block = F.expr(f"(size - 1) div {_ASSIGNED_PER_BLOCK}")
+    leaders = sizes.join(materialize(fitted), "cell", "left")
+    leaders = leaders.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+    members = members.withColumn("block", F.expr(f"lot div {_ASSIGNED_PER_BLOCK}"))
+    both = leaders.unionByName(members, allowMissingColumns=True)
+    blocks = grouped_by(both.withColumn("task", F.xxhash64("cell", "block")), "task", "node")
+    score = partial(_score_parts, length, probes, math.ceil(max_sampled / _SAMPLED_PER_CELL))
+    scored = blocks.mapInArrow(score, "node long, part long, cosine float")
+    nearest = F.sort_array(F.collect_list(F.struct("cosine", "part")), asc=False)["part"]
+    chosen = scored.groupBy("node").agg(F.slice(nearest, 1, probes).alias("cells"))
+    return assigned.drop("cells").join(chosen, "node")
+
+
+def _spherical_k_means(embeddings: pa.ListArray, length: int) -> np.ndarray:
+    """Unit centroids for a sample in random order, one for every few of its vectors."""
+    if not len(embeddings):
+        return np.zeros((1, length), np.float32)
+    sample = _unit_rows(embeddings, length).astype(np.float32)
     centroids = sample[: math.ceil(len(sample) / _SAMPLED_PER_CELL)].copy()
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
@@ -129,13 +168,8 @@ def fit_centroids(vectors: DataFrame, probes: int, max_sample_values: int) -> np
     return centroids
 
 
-def _compare_in_cells(
-    vectors: DataFrame, centroids: np.ndarray, probes: int, threshold: float, block_vectors: int
-) -> DataFrame:
+def _compare_in_cells(assigned: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """From each task, the linked vectors' ``neighbours`` and the ``root`` of their group."""
-    schema = "node long, copies long, embedding array<double>, cells array<int>"
-    assign = partial(_assign, centroids, min(probes, len(centroids)))
-    assigned = materialize(vectors.select("node", "copies", "embedding").mapInArrow(assign, schema))
     members = assigned.select(
         "*", F.size("embedding").alias("length"), F.explode("cells").alias("cell")
     )
@@ -178,6 +212,33 @@ def _assign(centroids: np.ndarray, probes: int, batches: Batches) -> Batches:
         yield batch.append_column("cells", lists(cells.ravel(), probes * np.arange(len(batch) + 1)))
 
 
+@task
+def _fit_cells(length: int, max_sampled: int, batches: Batches) -> Batches:
+    for sample in each_group(batches, "cell"):
+        centroids = _spherical_k_means(sample["embedding"][:max_sampled], length)
+        yield pa.record_batch({"cell": sample["cell"][:1], "centroids": [centroids.tobytes()]})
+
+
+@task
+def _score_parts(length: int, probes: int, most_parts: int, batches: Batches) -> Batches:
+    for block in each_group(batches, "task"):
+        (leader,), members = block[:1].to_pylist(), block[1:]
+        if not members.num_rows:
+            continue
+        # A cell of which nothing was sampled stays whole.
+        packed = leader["centroids"] or bytes(4 * length)
+        centroids = np.frombuffer(packed, np.float32).reshape(-1, length)
+        units = _unit_rows(members["embedding"], length).astype(np.float32)
+        for parts in _nearest_cells(units, centroids, min(probes, len(centroids))).T:
+            yield pa.record_batch(
+                {
+                    "node": members["node"],
+                    "part": leader["cell"] * most_parts + parts.astype(np.int64),
+                    "cosine": np.einsum("ij,ij->i", units, centroids[parts]),
+                }
+            )
+
+
 @task
 def _compare(threshold: float, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "task"):

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -185,9 +185,7 @@ def _padded(layout: pa.Schema, part: str, block: int, columns: dict) -> pa.Recor
 
 @arrays.task
 def _sum_scores(batches: Batches) -> Batches:
-    for batch in arrays.whole_groups(batches, "block"):
-        for low, high in pairwise(run_bounds(batch["block"].to_numpy())):
-            yield _block_scores(batch[low:high])
+    yield from map(_block_scores, arrays.each_group(batches, "block"))
 
 
 def _block_scores(postings: pa.RecordBatch) -> pa.RecordBatch:

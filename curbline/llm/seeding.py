@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +65,7 @@ def first_holder_anchors(words: DataFrame, word_count: int, seed_words: int) ->
 
 def anchors_by_lot(batches: Batches) -> Iterator[np.ndarray]:
     """Each lot's anchors to earlier documents. Those of a document are together and ascend."""
-    for messages in _groups(batches, "lot"):
+    for messages in arrays.each_group(batches, "lot"):
         anchors = flat_bytes(messages["records"])[0].view(ANCHOR)
         places = _place(anchors["doc_id"], anchors["x"])
         order = np.argsort(places)
@@ -84,12 +83,6 @@ def _place(doc_id: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(doc_id.astype(np.uint64)) + word.astype(np.uint64)
 
 
-def _groups(batches: Batches, key: str) -> Batches:
-    for batch in arrays.whole_groups(batches, key):
-        for low, high in pairwise(run_bounds(batch[key].to_numpy())):
-            yield batch[low:high]
-
-
 def _records(kind: np.dtype, *columns: np.ndarray) -> np.ndarray:
     return np.asarray(np.rec.fromarrays(columns, kind))
 
@@ -97,7 +90,7 @@ def _records(kind: np.dtype, *columns: np.ndarray) -> np.ndarray:
 @arrays.task
 def _send_seeds(width: int, buckets: int, passes: int, number: int, batches: Batches) -> Batches:
     """One pass's distinct seeds by bucket, and the lot's own anchors in a bucket below zero."""
-    for lot in _groups(batches, "lot"):
+    for lot in arrays.each_group(batches, "lot"):
         lot = lot.sort_by("doc_id")
         data, offsets = flat_bytes(lot["words"])
         offsets = offsets // 4
@@ -131,7 +124,7 @@ def _send_seeds(width: int, buckets: int, passes: int, number: int, batches: Bat
 
 @arrays.task
 def _answer(batches: Batches) -> Batches:
-    for messages in _groups(batches, "bucket"):
+    for messages in arrays.each_group(batches, "bucket"):
         if messages["bucket"][0].as_py() < 0:
             yield messages.select(["lot", "records"])
             continue

@@ -1,8 +1,10 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from curbline.llm.embedding_dedup import near_duplicate_vectors
+from curbline.llm.embedding_dedup import assign_cells, near_duplicate_vectors
 from tests.llm.samples import components, keyed, table
 
 
@@ -29,16 +31,34 @@ def test_a_crowd_in_many_blocks_with_copies_counts_every_link_once(spark):
     ) == brute_force(vectors)
 
 
-def test_recall_of_pairs_near_the_threshold(spark):
+@pytest.mark.parametrize("settings", [{}, {"max_sample_values": 64 * 512}])
+def test_recall_of_pairs_near_the_threshold(spark, settings):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(2000, 64))
     vectors = np.vstack([base, base + 0.45 * rng.normal(size=base.shape)])
-    found, wanted = search(spark, list(enumerate(vectors.tolist()))), brute_force(vectors)
+    found = search(spark, list(enumerate(vectors.tolist())), **settings)
+    wanted = brute_force(vectors)
     assert all(found[n][0] <= wanted[n][0] for n in wanted)
     links = [sum(count for count, _ in result.values()) for result in (found, wanted)]
     assert links[0] >= 0.95 * links[1] > 2000
 
 
+def test_wide_vectors_get_more_cells_than_one_sample_could_give(spark):
+    def products_and_recall(pairs: int) -> tuple[float, float]:
+        rng = np.random.default_rng(3)
+        base = rng.normal(size=(pairs, 768))
+        vectors = np.vstack([base, base + 0.47 * rng.normal(size=base.shape)])
+        rows = {"node": range(2 * pairs), "copies": [1] * 2 * pairs, "embedding": list(vectors)}
+        assigned = assign_cells(spark.createDataFrame(pa.table(rows)), 6, 768 * 800)
+        cells = [set(row.cells) for row in assigned.select("node", "cells").sort("node").collect()]
+        sizes = Counter(cell for joined in cells for cell in joined)
+        met = [bool(a & b) for a, b in zip(cells, cells[pairs:])]
+        return sum(size**2 for size in sizes.values()) / pairs, np.mean(met)
+
+    (few, recall_of_few), (many, recall_of_many) = map(products_and_recall, (1500, 6000))
+    assert many < 2.6 * few and min(recall_of_few, recall_of_many) >= 0.95
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None, 2.0], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10, [1.0, 2.0]), (11, [1e300, 2e300]), (12, [1e-310, 2e-310]), (13, [-1.0, -2.0])]
