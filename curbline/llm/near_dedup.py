@@ -3,7 +3,9 @@
 1. Every document's shingle set gets a MinHash signature, and equal sets are collapsed.
 2. Independent trees branch the documents by selected minwise tokens until their nodes are small.
 3. Small nodes compare all their sketches, and what looks alike forms a cluster of candidates.
-4. Within a cluster the full sets decide. Only edges that span its links ever leave a task.
+4. A crowd that minwise tokens cannot part, like the pages of one template, branches on the tokens
+   that are rarest within it.
+5. Within a cluster the full sets decide. Only edges that span its links ever leave a task.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.arrays import (
@@ -48,6 +50,8 @@ _DENSITY_BITS = 32
 # A block of candidates also ends at about this many shingles, and is multiplied in such strips.
 _BLOCK_SHINGLES = 500_000
 _STRIP = 8192
+# A cluster with more blocks of unsettled documents than this is branched before it is compared.
+_FEW_BLOCKS = 2
 
 _EDGES = "src long, dst long"
 _SIGNED = "doc_id long, n_shingles long, set_hash binary, signature array<int>, sketch binary"
@@ -69,8 +73,9 @@ def near_duplicates(
     full sets of 64-bit shingle hashes. About ``node_docs`` documents are compared at once.
 
     A text shorter than a shingle is one shingle. A null or empty text has none, links with nothing
-    and is kept. Rows without an id are left out, and rows that share one are one document, that
-    with the greatest text. Other columns are ignored, and no rows give no rows.
+    and is kept; a very long one is compared by all of its shingles. Rows without an id are left
+    out, and rows that share one are one document, that with the greatest text. Other columns are
+    ignored, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
@@ -96,8 +101,7 @@ def near_duplicates(
 
         members = clusters.selectExpr("node AS doc_id", "component AS cluster")
         members = materialize(members.join(worded.select("doc_id", "n_shingles"), "doc_id"))
-        confirm = partial(_confirm, shingle_words, threshold)
-        components = _confirmed_components(members, texts, confirm, node_docs)
+        components = _confirmed_components(members, texts, shingle_words, threshold, node_docs)
 
         placed = signed.join(copies, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("node")
@@ -174,14 +178,17 @@ def _children(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _confirmed_components(
-    members: DataFrame, texts: DataFrame, confirm: partial, block_docs: int
+    members: DataFrame, texts: DataFrame, width: int, threshold: float, block_docs: int
 ) -> DataFrame:
     """The (node, component) of the documents that their full sets link within their clusters.
 
     A large cluster is first dealt into blocks twice over, which connects nearly all of a group of
     near copies at a linear cost. Whatever then lies outside its largest component is compared with
     the whole cluster, block by block, so no link that could join two components is passed over.
+    If that is much, the cluster is first branched by its rare shingles, which loses no link either.
     """
+    confirm = partial(_confirm, width, threshold)
+    outside = F.col("component") != F.col("largest")
 
     def blocks_for(wanted: Column) -> Column:
         shingles = F.sum(F.when(wanted, F.col("n_shingles")).otherwise(0))
@@ -194,6 +201,17 @@ def _confirmed_components(
         dealt = wanted.select(F.explode("tasks").alias("task"), "doc_id", "text")
         return materialize(grouped_by(dealt, "task", "doc_id").mapInArrow(confirm, _EDGES))
 
+    def unsettled_among(labelled: DataFrame) -> DataFrame:
+        """The members of clusters that are not one component, with the blocks outside and in it."""
+        counts = labelled.groupBy("cluster", "component").count().groupBy("cluster")
+        largest = counts.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+        labelled = look_up(labelled, materialize(largest), ["cluster"], "inner")
+        sizes = labelled.groupBy("cluster").agg(
+            blocks_for(outside).alias("open"), blocks_for(~outside).alias("closed")
+        )
+        sizes = materialize(sizes.where("open > 0"))
+        return materialize(look_up(labelled, sizes, ["cluster"], "inner"))
+
     sizes = materialize(members.groupBy("cluster").agg(blocks_for(F.lit(True)).alias("blocks")))
     deals = (F.pmod(F.xxhash64(F.lit(deal), "doc_id"), "blocks") for deal in range(2))
     dealt = look_up(members, sizes, ["cluster"], "inner").withColumn(
@@ -205,24 +223,49 @@ def _confirmed_components(
     divided = look_up(members, sizes.where("blocks > 1").select("cluster"), ["cluster"], "semi")
     labelled = divided.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    counts = labelled.groupBy("cluster", "component").count().groupBy("cluster")
-    largest = counts.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    labelled = look_up(labelled, materialize(largest), ["cluster"], "inner")
-    outside = F.col("component") != F.col("largest")
-    sizes = labelled.groupBy("cluster").agg(
-        blocks_for(outside).alias("open"), blocks_for(~outside).alias("closed")
-    )
-    sizes = materialize(sizes.where("open > 0"))
-    if sizes.isEmpty():
+    unsettled = unsettled_among(labelled)
+    crowded = unsettled.where(F.col("open") > _FEW_BLOCKS).select("doc_id", "cluster")
+    if not crowded.isEmpty():
+        branches = _branch_by_rare_shingles(crowded, texts, width, threshold)
+        branched = unsettled_among(materialize(labelled.drop("cluster").join(branches, "doc_id")))
+        unsettled = unsettled.where(F.col("open") <= _FEW_BLOCKS).unionByName(branched)
+    if unsettled.isEmpty():
         return components
     lot = F.xxhash64("doc_id")
     block = F.when(outside, F.pmod(lot, "open")).otherwise(F.col("open") + F.pmod(lot, "closed"))
-    unsettled = look_up(labelled, sizes, ["cluster"], "inner")
     paired = in_block_pairs(unsettled, block, F.expr("open + closed"), F.col("open"))
     more = links(paired.withColumn("task", F.xxhash64("cluster", "low", "high")))
     return connected_components(edges.unionByName(more).distinct())
 
 
+def _branch_by_rare_shingles(
+    members: DataFrame, texts: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """The smaller ``cluster`` of each member that can have a link at all, by prefix filtering.
+
+    Order a cluster's shingles from rare to common. Two documents share nothing before the first
+    shingle that they share, so the shingles from it on must be enough for a link. That leaves a
+    document ``room`` only for partners up to some size, and at a template's shingles for none.
+    """
+    place, schema = ["cluster", "shingle"], "doc_id long, cluster long, shingles array<long>"
+    sets = look_up(texts, members, ["doc_id"], "inner")
+    sets = materialize(sets.mapInArrow(partial(_list_shingles, width), schema)).selectExpr(
+        "doc_id", "cluster", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
+    shared = materialize(sets.groupBy(place).count().where("count > 1"))
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    room = F.row_number().over(common_first) * (1 + 1 / threshold) - F.col("size") + 1e-6
+    entries = look_up(sets, shared, place, "inner").withColumn("room", room)
+    entries = materialize(entries.where(F.col("room") >= threshold * F.col("size")))
+    # The smaller document of a link has room for one of its own size.
+    extremes = ("min(doc_id) AS hub", "min(size) AS least", "max(room) AS most")
+    hubs = entries.where("room >= size").groupBy(place).agg(*map(F.expr, extremes))
+    viable = look_up(entries, materialize(hubs), place, "inner")
+    viable = viable.where("least <= room AND size <= most AND doc_id != hub")
+    branches = connected_components(viable.selectExpr("doc_id AS src", "hub AS dst").distinct())
+    return branches.selectExpr("node AS doc_id", "component AS cluster")
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts end to end, and the offset of each text's set."""
     words, offsets = hashed_words(texts)
@@ -236,6 +279,14 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[firsts], np.searchsorted(firsts, offsets)
 
 
+@task
+def _list_shingles(width: int, batches: Batches) -> Batches:
+    for batch in text_slices(batches, "text"):
+        shingles, offsets = _shingle_sets(batch["text"], width)
+        members = batch.select(["doc_id", "cluster"])
+        yield members.append_column("shingles", lists(shingles.view(np.int64), offsets))
+
+
 @task
 def _sign(width: int, batches: Batches) -> Batches:
     multipliers = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from curbline.llm import frames, near_dedup
 from curbline.llm.near_dedup import near_duplicates, tree_count
 from tests.llm.samples import (
     by_id,
@@ -69,6 +70,31 @@ def test_groups_far_larger_than_a_node_lose_no_link(spark):
     )
 
 
+def test_the_pages_of_a_template_are_not_all_compared(spark, monkeypatch):
+    rng, shuffled = random.Random(26), []
+    template = prose(rng, 154)
+    own = [prose(rng, 50, vocabulary=10**9) for _ in range(2000)]
+    own += [words[:25] + prose(rng, 25) for words in own[:40]]
+
+    def counting(rows, key, *order):
+        shuffled.extend([rows.count()] if "text" in rows.columns else [])
+        return frames.grouped_by(rows, key, *order)
+
+    monkeypatch.setattr(near_dedup, "grouped_by", counting)
+    docs = documents(spark, [(n, " ".join(template + words)) for n, words in enumerate(own)])
+    copies = keyed(near_duplicates(docs, node_docs=64).where("NOT kept"))
+    assert {n: row["component_id"] for n, row in copies.items()} == {2000 + n: n for n in range(40)}
+    assert sum(shuffled) <= 2.1 * len(own)
+
+
+def test_a_crowd_of_all_sizes_around_the_threshold_loses_no_link(spark):
+    rng = random.Random(27)
+    template, snippets = prose(rng, 64), [prose(rng, rng.randint(2, 14)) for _ in range(60)]
+    texts = [template + sum(rng.sample(snippets, rng.randint(2, 4)), []) for _ in range(250)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    assert 50 < len(set(assert_like_brute_force(spark, rows, node_docs=8).values())) < 230
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     assert_like_brute_force(spark, rows)
