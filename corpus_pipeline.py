@@ -2,8 +2,9 @@
 
 Each stage is a function of (spark, docs, sf_dir). ``sf_dir`` is the folder of input tables, and
 ``docs`` is what the stage before kept. All but the last return the columns of ``documents`` and
-ignore any others. Null and empty texts pass every filter, and no rows give no rows. The first stage
-leaves out rows without an id and keeps one of those that share an id, that with the greatest text.
+ignore any others. Null and empty texts pass every filter, very long ones are judged whole, and no
+rows give no rows. All but the last stage leave out rows without an id and keep one of those that
+share an id, that with the greatest text. The last stores every row, as the mix repeats documents.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from curbline.llm.mixing import apply_mix
 from curbline.llm.near_dedup import near_duplicates
 from curbline.llm.toxicity import score_toxicity
 from curbline.operators.joins import look_up
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import Iterate
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,10 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each is written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``; each is written as Parquet and read again by the next.
+
+    A stage's table is removed as soon as the next has been written.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), Iterate()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
 
 
