@@ -85,9 +85,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, max_key_pieces: int =
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_key_pieces: int = 8192) -> DataFrame:
     """For each document: ``doc_id``, ``n_bytes``, its repeated ``spans`` and the bytes ``kept``.
 
-    Texts are UTF-8 bytes, and a span may end inside a character. A null text is empty, and one
-    shorter than ``min_bytes`` stays whole. Rows without an id are left out, and rows that share one
-    are one document, that with the greatest text. Other columns are ignored; no rows give no rows.
+    Texts are UTF-8 bytes, and a span may end inside a character. A null text is empty, one shorter
+    than ``min_bytes`` stays whole, and a very long one is searched whole. Rows without an id are
+    left out, and rows that share one are one document, that with the greatest text. Other columns
+    are ignored; no rows give no rows.
     """
     spans = repeated_spans(docs, min_bytes, max_key_pieces)
     marked = _bytes_by_id(docs).join(spans, "doc_id", "left")

@@ -46,7 +46,8 @@ def count_tokens(
     null bound is the text's own.
 
     Rows are counted one by one without a shuffle, so null and repeated ids stay as they are. A null
-    or empty text has no tokens and no lines, a null list no sections. Other columns are ignored.
+    or empty text has no tokens and no lines, a null list no sections. A very long text is encoded
+    whole. Other columns are ignored, and no rows give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")

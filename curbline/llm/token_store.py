@@ -40,11 +40,12 @@ def write_tokens(
 ) -> None:
     """Encode every ``text``, append ``end_id``, and write the ids in ascending ``doc_id`` order.
 
-    ``path`` must not exist. A null or empty text is stored as the end id alone. Every row is
-    written: rows that share an id follow each other in a fixed order, and rows without one come
-    first. Other columns are ignored, and a table without rows gives a store without rows. Texts are
-    sorted before they are encoded, since they are smaller than their ids. A file holds about
-    ``file_docs`` documents, or fewer if cores would otherwise be idle.
+    ``path`` must not exist. A null or empty text is stored as the end id alone, and a very long one
+    as one row like any other. Every row is written: rows that share an id follow each other in a
+    fixed order, and rows without one come first. Other columns are ignored, and a table without
+    rows gives a store without rows. Texts are sorted before they are encoded, since they are
+    smaller than their ids. A file holds about ``file_docs`` documents, or fewer if cores would
+    otherwise be idle.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     ties = {"content": F.xxhash64("text"), "reader": F.spark_partition_id()}

@@ -1,10 +1,13 @@
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from curbline.llm.frames import read_table
 from curbline.sources.scratch import materialize
 from tests.llm.samples import ODD_TEXTS, edited, prose, table
 
@@ -49,6 +52,31 @@ def test_each_stage_takes_effect_and_run_is_all_of_them(spark, folder):
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(docs.collect())
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_ids_clashing_columns_and_a_very_long_text(spark, folder, name, stage):
+    book, item = prose(random.Random(28), 200_000), read_table(spark, folder, "benchmark").first()
+    texts = [(1, " ".join(book)), (2, " ".join([*book, item.text])), (3, "a b"), (3, "a b")]
+    texts += [(3, None), (None, "no id"), (4, None), (5, "1d10t")]
+    docs = table(spark, [(n, text, None, "only", None) for n, text in texts], **TYPES)
+    found = stage(spark, docs, folder)
+    lost = {"toxicity": [5], "near_dedup": [2], "decontamination": [2], "mixing": []}
+    wanted = {1, 2, 3, 4, 5} - set(lost[name]) if name in lost else [n for n, _ in texts]
+    assert Counter(row.doc_id for row in found.select("doc_id").collect()) == Counter(wanted)
+    assert name not in lost or found.where("doc_id = 1").first() == (*texts[0], None, "only", None)
+
+
+def test_earlier_stages_are_not_kept(spark, folder, monkeypatch):
+    files = []
+
+    def stage(spark, docs, folder):
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    assert corpus_pipeline.run(spark, folder).count() > 0
+    assert [file.exists() for file in files] == [True, False, False]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_no_rows(spark, folder, stage):
     assert stage(spark, table(spark, [], **TYPES), folder).count() == 0
