@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import look_up
+from curbline.operators.joins import look_up, union_all
 from curbline.operators.ordered import Ordering
 from curbline.sources.scratch import materialize, materialize_counted
 
@@ -51,14 +51,23 @@ def csv_records(lines: DataFrame, width: int, max_lines: int) -> DataFrame:
     Lines are joined only if the result is well formed and has at most ``max_lines``. So a line
     whose quote is never closed stays a record of its own, as do its neighbours.
     """
-    spans = materialize(_spans(lines, max_lines))
-    parts = _of_spans(lines, spans, "inner").groupBy("file", "first", "last")
+    looks_whole = (_occurrences('"') % 2 == 0) & (_occurrences(",") >= width - 1)
+    parts = materialize(lines.where(~looks_whole))
+    covered = materialize(_covered(_spans(parts, max_lines)))
+    # A line within a quoted field seldom looks like a record, so such lines can be broadcast.
+    hidden, size = materialize_counted(covered.select(_PLACE).join(parts, _PLACE, "anti"))
+    others = lines.where(looks_whole)
+    if size:
+        parts = parts.unionByName(materialize(look_up(others, hidden, _PLACE, "semi", size)))
+        others = look_up(others, hidden, _PLACE, "anti", size)
+
     in_order = F.array_sort(F.collect_list(F.struct("line", "text")))
-    joined = parts.agg(F.array_join(in_order["text"], "\n").alias("text"))
+    spanned = parts.join(covered, _PLACE).groupBy("file", "first", "last")
+    joined = spanned.agg(F.array_join(in_order["text"], "\n").alias("text"))
     whole = materialize(joined.where(F.size(csv_fields(F.col("text"))) == width))
-    chosen = materialize(_without_overlaps(whole))
+    chosen = _without_overlaps(whole)
     longer = chosen.selectExpr("file", "first AS line", "text")
-    return _of_spans(lines, chosen, "anti").unionByName(longer)
+    return union_all([others, parts.join(_covered(chosen), _PLACE, "anti"), longer])
 
 
 def csv_fields(record: Column) -> Column:
@@ -79,9 +88,8 @@ def csv_fields(record: Column) -> Column:
 def _spans(lines: DataFrame, max_lines: int) -> DataFrame:
     """The ``first`` and ``last`` line wherever one opens a quote and the next odd one closes it."""
     text = F.col("text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     roles = [text.rlike(_OPENS).alias("opens"), text.rlike(_CLOSES).alias("closes")]
-    odd = materialize(lines.where(quotes % 2 == 1).select(*_PLACE, *roles))
+    odd = lines.where(_occurrences('"') % 2 == 1).select(*_PLACE, *roles)
     ordering, mark = Ordering(["file"], ["line"]), F.struct("line", "closes")
     followed = ordering.apply(odd, lambda rows: ordering.with_next(rows, "next", mark))
     return followed.where(f"opens AND next.closes AND next.line - line < {max_lines}").selectExpr(
@@ -89,9 +97,12 @@ def _spans(lines: DataFrame, max_lines: int) -> DataFrame:
     )
 
 
-def _of_spans(lines: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    covered = spans.selectExpr("file", "first", "last", "explode(sequence(first, last)) AS line")
-    return look_up(lines, covered, _PLACE, how)
+def _occurrences(mark: str) -> Column:
+    return F.octet_length("text") - F.octet_length(F.replace("text", F.lit(mark)))
+
+
+def _covered(spans: DataFrame) -> DataFrame:
+    return spans.selectExpr("file", "first", "last", "explode(sequence(first, last)) AS line")
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
@@ -104,4 +115,4 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
     starts_run = F.expr("int(continues IS NULL)")
     runs = in_file.apply(marked, lambda rows: in_file.with_running_sum(rows, "run", starts_run))
     counted = in_run.apply(runs, lambda rows: in_run.with_running_sum(rows, "place", F.lit(1)))
-    return counted.where("place % 2 = 1").select(spans.columns)
+    return materialize(counted.where("place % 2 = 1").select(spans.columns))

@@ -12,9 +12,12 @@ from pyspark.sql import types as T
 
 from curbline import BuildError
 from curbline.jobs.load import LoadReport, load_file, load_text, malformed_table, raw_table
+from curbline.operators import joins
 from curbline.sources.text_files import read_records
+from curbline.sources.text_lines import csv_records, read_lines
 from tests.building import FILE, awkward_trips, write
 from tests.comparing import rows_of
+from tests.test_plans import plan_of
 
 COLUMNS = "id bigint, note string, at timestamp_ntz, fare double"
 NOTES = [None, "", "NULL", " pad ", ",", '"', "\n", "\r\n", "\r", '"\n"', "\\", "\0", "é🚕\u2028"]
@@ -83,6 +86,15 @@ def test_malformed_csv_records_harm_no_neighbour(read):
     }
 
 
+def test_single_lines_are_not_shuffled_beside_many_longer_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 100)
+    rows = [(n, "two\nlines" if n % 4 == 0 else "one line") for n in range(2000)]
+    (tmp_path / "landed").write_text(as_csv(rows))
+    records = csv_records(read_lines(spark, str(tmp_path / "landed")), width=2, max_lines=9)
+    single_lines = plan_of(records).split("Union")[1].split("FileScan")[0]
+    assert "Exchange" not in single_lines and records.count() == len(rows)
+
+
 def test_malformed_json_records_harm_no_neighbour(read):
     malformed = [
         '{"id":1',
