@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.jobs.bronze import Bronze
-from curbline.operators.sql_checks import ERROR, OUTCOME_COLUMNS, WARN, Outcome, SqlCheck, evaluate
+from curbline.operators.extras import pack_extras
+from curbline.operators.joins import union_all
+from curbline.operators.sql_checks import ERROR, PASS, WARN, Outcome, SqlCheck, evaluate
 from curbline.plans import trips
 from curbline.sources.literals import small_frame
 from curbline.sources.releases import Release
@@ -24,6 +26,10 @@ log = logging.getLogger(__name__)
 
 ZONES_TABLE = "taxi_zones"
 
+_OUTCOME_COLUMNS = (
+    "check_name string, table_name string, rows_checked bigint, failures bigint, status string"
+)
+
 STANDARD_CHECKS = (
     SqlCheck(
         "invalid_trip",
@@ -68,7 +74,7 @@ class OfferReport:
         return not self.checks_with(ERROR)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return small_frame(spark, self.verdicts, OUTCOME_COLUMNS)
+        return small_frame(spark, self.verdicts, _OUTCOME_COLUMNS)
 
 
 class OfferBlocked(RuntimeError):
@@ -84,6 +90,11 @@ def offer_log(warehouse: Warehouse) -> Table:
     return warehouse.table("offers", "monitoring")
 
 
+def failure_log(warehouse: Warehouse) -> Table:
+    """The rows that failed the checks which store them, each as a variant ``failure``."""
+    return warehouse.table("offer_failures", "monitoring")
+
+
 def offer(
     bronze: Bronze,
     source_name: str,
@@ -98,8 +109,9 @@ def offer(
     Either way the outcomes are logged under ``source_name``, in place of an earlier offer's.
     """
     with Release(bronze.warehouse) as release:
-        offered = _build_aside(release, bronze, source)
-        report = OfferReport(source_name, evaluate(checks, {**(lookups or {}), **offered}))
+        tables = {**(lookups or {}), **_build_aside(release, bronze, source)}
+        report = OfferReport(source_name, evaluate(checks, tables))
+        _log_failures(bronze.warehouse, report, checks, tables)
         if report.passed:
             release.publish()
     _log_offer(bronze, report)
@@ -121,6 +133,22 @@ def _build_aside(release: Release, bronze: Bronze, source: DataFrame) -> dict[st
     }
 
 
+def _log_failures(
+    warehouse: Warehouse,
+    report: OfferReport,
+    checks: Sequence[SqlCheck],
+    tables: Mapping[str, DataFrame],
+) -> None:
+    if not any(check.store_failures for check in checks):
+        return
+    parts = [warehouse.spark.sql("SELECT '' AS check_name, parse_json('0') AS failure LIMIT 0")]
+    for check, outcome in zip(checks, report.verdicts):
+        if check.store_failures and outcome.failures and outcome.status != PASS:
+            rows = pack_extras(check.violations(tables), declared=[]).toDF("failure")
+            parts.append(rows.withColumn("check_name", F.lit(check.name)))
+    failure_log(warehouse).replace_partition(union_all(parts), "source_name", report.source_name)
+
+
 def _log_offer(bronze: Bronze, report: OfferReport) -> None:
     published_rows = bronze.clean.read().count() if bronze.clean.exists() else 0
     entries = report.to_frame(bronze.warehouse.spark).withColumns(

@@ -28,7 +28,8 @@ class SqlCheck:
     """``sql`` is a query that returns one row for each failure in ``table``.
 
     A limit is a number of rows, or a share of the table's rows such as ``"0.1%"``. It is passed
-    only by strictly more failures, and never if it is None.
+    only by strictly more failures, and never if it is None. With ``store_failures``, a job keeps
+    the failing rows for inspection whenever a limit is passed.
     """
 
     name: str
@@ -36,6 +37,7 @@ class SqlCheck:
     sql: str
     warn_above: int | str | None = 0
     error_above: int | str | None = 0
+    store_failures: bool = False
 
     def __post_init__(self):
         for limit in (self.warn_above, self.error_above):
@@ -78,11 +80,6 @@ class Outcome(NamedTuple):
     status: str
 
 
-OUTCOME_COLUMNS = (
-    "check_name string, table_name string, rows_checked bigint, failures bigint, status string"
-)
-
-
 def evaluate(checks: Sequence[SqlCheck], tables: Mapping[str, DataFrame]) -> list[Outcome]:
     """One outcome per check, in their order. Only counts reach the driver.
 

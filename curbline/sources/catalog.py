@@ -136,6 +136,11 @@ class Catalog:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(table)
 
+    def forget(self, layer: str, name: str) -> None:
+        """Remove the entry of an external table. Its files stay."""
+        if not self.is_managed(layer, name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(layer, name)}")
+
     def change_partitions(
         self, layer: str, name: str, column: str, filled: Collection, emptied: Collection
     ) -> None:

@@ -14,7 +14,7 @@ class Release:
 
     Each build names its release, and counts as finished only once the release's marker exists. One
     file therefore switches all the tables, and an application that dies earlier has changed none.
-    Their catalog entries follow one after another.
+    Their catalog entries follow one after another, and if one cannot, the release is withdrawn.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -26,9 +26,8 @@ class Release:
         return self
 
     def __exit__(self, *_) -> None:
-        if not self.warehouse.releases.holds(self.id):
-            for _, draft in self._drafts:
-                draft.folder.remove()
+        for _, draft in self._drafts:
+            draft.folder.remove()
 
     def build(self, table: Table, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Write the table's next contents where no reader looks, and return them as stored."""
@@ -37,7 +36,20 @@ class Release:
         return table.spark.read.schema(draft.schema).parquet(draft.path)
 
     def publish(self) -> None:
-        tables = [table for table, _ in self._drafts]
+        # From here on a reader may have opened the builds, so they stay whatever happens.
+        tables, self._drafts = [table for table, _ in self._drafts], []
         self.warehouse.releases.write_text(self.id, "\n".join(map(str, tables)))
-        for table in tables:
-            table.announce()
+        for count, table in enumerate(tables, start=1):
+            try:
+                table.announce()
+            except Exception:
+                self._withdraw(tables[:count])
+                raise
+
+    def _withdraw(self, announced: list[Table]) -> None:
+        self.warehouse.releases.move(self.id, f"{self.id}.withdrawn")
+        for table in announced:
+            if table.exists():
+                table.announce()
+            else:
+                self.warehouse.catalog.forget(table.layer, table.name)

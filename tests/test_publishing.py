@@ -1,5 +1,6 @@
 """Checks written as SQL, offers that they block, and the refresh of all layers."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,6 +12,7 @@ from curbline.jobs import layers, marts, publishing
 from curbline.jobs.bronze import Bronze
 from curbline.jobs.publishing import OfferBlocked, offer, offer_log
 from curbline.operators.sql_checks import SqlCheck, evaluate
+from curbline.sources.catalog import Catalog
 from curbline.sources.releases import Release
 from tests.building import CODES, ZONES, frame, trip, trip_on, write
 from tests.comparing import column, rows_of
@@ -109,6 +111,37 @@ def test_readers_keep_the_published_tables_while_an_offer_is_checked(spark, monk
         assert (sizes(bronze), spark.table(published).count()) == ([2, 1, 1], 1)
 
 
+def test_the_rows_that_blocked_an_offer_can_be_inspected(spark, warehouse):
+    bronze, checks = Bronze(warehouse), [replace(REJECTS, store_failures=True)]
+    with pytest.raises(OfferBlocked):
+        offer(bronze, "january", month(spark, 1, 2), checks)
+    failures = publishing.failure_log(warehouse)
+    shown = failures.read().selectExpr("check_name", "failure:reason_flag::string")
+    assert rows_of(shown) == [("rejects", "Invalid trip_distance")] * 2
+    offer(bronze, "january", month(spark, 3, 0), checks)
+    assert failures.read().count() == 0
+
+
+def test_a_release_that_the_catalog_refuses_midway_is_withdrawn(spark, monkeypatch):
+    with Warehouse.scratch_in_catalog(spark) as warehouse:
+        kept, new, refused = (warehouse.table(name, "gold") for name in ("kept", "new", "refused"))
+        kept.replace(spark.range(1))
+        register = Catalog.register
+
+        def refusing(catalog: Catalog, layer: str, name: str, *arguments, **options) -> None:
+            assert name != "refused", "the metastore is down"
+            register(catalog, layer, name, *arguments, **options)
+
+        monkeypatch.setattr(Catalog, "register", refusing)
+        with pytest.raises(AssertionError, match="metastore"), Release(warehouse) as release:
+            for table in (kept, new, refused):
+                release.build(table, spark.range(2))
+            release.publish()
+        assert (kept.read().count(), new.exists(), refused.exists()) == (1, False, False)
+        assert warehouse.catalog.table_names("gold") == ["kept"]
+        assert spark.table(warehouse.catalog.sql_name("gold", "kept")).count() == 1
+
+
 def test_a_release_that_died_before_its_marker_changes_no_table(spark, warehouse):
     tables = [warehouse.table("one"), warehouse.table("two")]
     died, finished = Release(warehouse), Release(warehouse)
