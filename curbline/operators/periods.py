@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.names import quoted
 from curbline.functions.times import epoch_micros
 from curbline.operators.joins import look_up
 from curbline.operators.ordered import MAX_GROUP_ROWS, Ordering
@@ -40,8 +41,7 @@ def holding_at(periods: DataFrame, moments: DataFrame) -> DataFrame:
     joins its bucket of every size, and the two meet in an equi-join.
     """
     (name,) = moments.columns
-    moments = materialize(moments.dropna().distinct())
-    moment = _micros(name)
+    moments, moment = materialize(moments.toDF("_moment").dropna().distinct()), _micros("_moment")
     count, earliest, latest = moments.agg(F.count("*"), F.min(moment), F.max(moment)).first()
     earliest, latest = (earliest, latest) if count else (0, 0)
     widths = [(latest - earliest) // max(count, 1) + 1]
@@ -67,7 +67,8 @@ def holding_at(periods: DataFrame, moments: DataFrame) -> DataFrame:
     spread = moments.withColumn("_width", F.explode(F.array(*sizes)))
     spread = spread.withColumn("_bucket", bucket(moment))
     joined = look_up(placed, spread, ["_width", "_bucket"], "inner", count * len(widths))
-    return joined.where(moment.between(first, last)).select(name, *periods.columns)
+    holding = joined.where(moment.between(first, last))
+    return holding.select(F.col("_moment").alias(name), *map(quoted, periods.columns))
 
 
 def _micros(column: str) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from curbline.jobs import merging
 from curbline.jobs.bronze import Bronze
 from curbline.operators.joins import union_all
 from curbline.plans import trips
@@ -35,6 +36,8 @@ _PROGRESS_COLUMNS = (
     f"stream string, {MICRO_BATCH} bigint, started_at string, duration_ms bigint,"
     " rows_read bigint, state_bytes bigint, state_rows_updated bigint, state_rows_evicted bigint"
 )
+# A stream's progress is stored on shelves of so many rows, of which a write reads only one.
+_ROWS_PER_SHELF = 256
 _SECONDS_TO_DRAIN = 60
 
 
@@ -110,13 +113,13 @@ def progress_logged(warehouse: Warehouse) -> Iterator[None]:
 class ProgressLog(StreamingQueryListener):
     """One row per stream and micro-batch: its duration, its input, and how its state changed.
 
-    Each row has a partition of its own, which a repeated micro-batch replaces. Spark reports a
-    micro-batch only after it is done, so an application that is killed can miss its last rows.
+    A repeated micro-batch replaces its row. Spark reports a micro-batch only after it is done, so
+    an application that is killed can miss its last rows.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.table = progress_table(warehouse)
-        self.table.create(self._frame([]).schema.add("entry", "string"), partition_by="entry")
+        self.table.create(self._frame([]).schema, partition_by="shelf")
         self._running: set = set()
         self._changed = threading.Condition()
 
@@ -128,9 +131,8 @@ class ProgressLog(StreamingQueryListener):
         progress, states = event.progress, event.progress.stateOperators
         if progress.runId not in self._running:
             return
-        stream = Runner.stream_name(progress.name or str(progress.id))
         entry = (
-            stream,
+            Runner.stream_name(progress.name or str(progress.id)),
             progress.batchId,
             progress.timestamp,
             progress.batchDuration,
@@ -139,7 +141,7 @@ class ProgressLog(StreamingQueryListener):
             sum(state.numRowsUpdated for state in states),
             sum(state.numRowsRemoved for state in states),
         )
-        self.table.replace_partition(self._frame([entry]), "entry", f"{stream}-{progress.batchId}")
+        merging.upsert(self.table, self._frame([entry]), ["stream", MICRO_BATCH], "shelf")
 
     def onQueryTerminated(self, event) -> None:
         with self._changed:
@@ -154,4 +156,5 @@ class ProgressLog(StreamingQueryListener):
 
     def _frame(self, entries: list[tuple]) -> DataFrame:
         rows = small_frame(self.table.spark, entries, _PROGRESS_COLUMNS)
-        return rows.withColumn("started_at", F.col("started_at").cast("timestamp"))
+        shelf = F.expr(f"stream || '-' || ({MICRO_BATCH} div {_ROWS_PER_SHELF})")
+        return rows.withColumns({"started_at": F.to_timestamp("started_at"), "shelf": shelf})

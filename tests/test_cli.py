@@ -7,7 +7,7 @@ import pytest
 from curbline import Warehouse
 from curbline.cli import CHECK_FAILED, JOB_FAILED, main
 from curbline.jobs.marts import MARTS
-from tests.building import FEED, at, delivery, frame, trip, trip_on, write
+from tests.building import FEED, ZONES, at, delivery, frame, trip, trip_on, write
 from tests.comparing import assert_same, column, expected
 
 
@@ -120,6 +120,60 @@ def test_streams_run_side_by_side(run, spark, awkward_folder, tmp_path, settings
     assert Warehouse(spark, str(tmp_path / "warehouse")).table("gold.closed_hours").exists()
 
 
+def test_an_offer_is_published_or_blocked(run, spark, tmp_path):
+    zones, checks = write(tmp_path / "zones.parquet", [], ZONES), tmp_path / "checks.json"
+    file = write(tmp_path / "trips.parquet", [trip(), trip_on(1, fare_amount=-5.0)])
+    offer = ("offer", "january", file, "--zones", zones, "--layer", "offered")
+    assert run(*offer) == CHECK_FAILED
+    assert not spark.catalog.tableExists("offered.stg_taxi_trips_clean")
+    refunds = "SELECT * FROM stg_taxi_trips_clean WHERE fare_amount < 0"
+    declared = {"name": "refunds", "table": "stg_taxi_trips_clean", "sql": refunds}
+    checks.write_text(json.dumps([declared | {"error_above": "50%"}]))
+    assert run(*offer, "--checks", checks) == 0
+    assert spark.table("offered.stg_taxi_trips_clean").count() == 2
+    assert column(spark.table("monitoring.offers"), "status") == ["warn"]
+
+
+def test_all_layers_are_refreshed_and_described(run, spark, awkward_folder, tmp_path, capsys):
+    zones, codes = awkward_folder / "taxi_zones.parquet", awkward_folder / "trip_codes.parquet"
+    file, texts = write(tmp_path / "trips.parquet", [trip()]), tmp_path / "descriptions.json"
+    assert run("refresh-all", file, "--zones", zones, "--codes", codes) == 0
+    assert spark.table("monitoring.table_sizes").count() == 13
+    texts.write_text(json.dumps({"tables": {"gold.top_routes": "For the planning office"}}))
+    assert run("describe", "--descriptions", texts) == 0
+    assert spark.catalog.getTable("gold.top_routes").description in capsys.readouterr().out
+
+
+def test_text_is_loaded_compared_and_compacted(run, spark, tmp_path, capsys):
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    for name, text in (("old", '{"n": 1}\n{"n": "one"}'), ("new", '{"n": 2}\n{"n": 2}')):
+        (landed / name).write_text(text)
+        assert run("load", landed, "--format", "json", "--schema", "n int", "--table", name) == 0
+    assert run("compact", "raw.new") == run("diff", "raw.old", "raw.new") == 0
+    printed = capsys.readouterr().out
+    assert "read 4 rows, loaded 3, set 1 aside" in printed
+    assert "2 files became 1" in printed and "2 rows gained, 0 lost" in printed
+    assert column(spark.table("raw.new"), "n") == [1, 2, 2]
+
+
+def test_streams_log_their_progress(run, spark, awkward_folder, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    files = {path.stem: path for path in awkward_folder.iterdir()}
+    assert run("follow-metered", files["yellow_trips"], "--progress") == 0
+    assert run("follow-recent", files["trip_feed"], "--horizon", "1 day") == 0
+    assert run("follow-overdue", files["trip_feed"], "--notices", files["feed_batches"]) == 0
+    assert column(spark.table("monitoring.stream_progress"), "stream") == ["bronze_increments"]
+    assert spark.table("monitoring.overdue_batches").count() == 8
+
+
+def test_trips_are_listed_as_of_a_time(spark, tmp_path):
+    versions = [delivery(n, at(days=n), trip(passenger_count=float(n))) for n in (1, 2, 3)]
+    feed, output = write(tmp_path / "feed.parquet", versions, FEED), str(tmp_path / "result")
+    assert main(["as-of", feed, "--at", "2023-01-03T12:00", "--output", output], spark) == 0
+    assert column(spark.read.parquet(output), "passenger_count") == [2]
+
+
 def test_a_query_writes_its_result(spark, awkward_folder, tmp_path):
     output = str(tmp_path / "result")
     arguments = ["query", "rule_overlap_counts", str(awkward_folder), "--output", output]
