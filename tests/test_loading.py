@@ -5,7 +5,7 @@ import pytest
 
 from curbline import Warehouse
 from curbline.jobs import load
-from curbline.sources import catalog
+from curbline.sources.catalog import Catalog
 from tests.building import FILE, retyped, trip, tuples, write
 from tests.comparing import column, rows_of
 
@@ -39,7 +39,7 @@ def test_a_change_tells_the_catalog_only_of_its_own_partitions(spark, tmp_path,
 
     table = Warehouse(spark, str(tmp_path / "warehouse")).table("changes.parts")
     table.replace(rows((1, "a"), (2, "b")), partition_by="part")
-    monkeypatch.setattr(catalog, "register", lambda *_: pytest.fail("registered anew"))
+    monkeypatch.setattr(Catalog, "register", lambda *_, **__: pytest.fail("registered anew"))
     table.append(rows((3, None), (4, "c/d")), "part")
     table.replace_partitions(rows((5, "b")), "part", ["a"])
     assert rows_of(spark.table("changes.parts")) == [(3, None), (4, "c/d"), (5, "b")]
