@@ -3,7 +3,8 @@
 Each task numbers its documents in blocks of up to 2,048 slots. For every pair and block, one row
 of postings holds multiplicity planes: plane k has a document's bit set if bit k is set in its
 number of links with that pair. The planes OR-merged are the bitmap of the pair's holders. So the
-pair's documents are a population count, and its links a sum of shifted population counts.
+pair's documents are a population count, and its links a sum of shifted population counts. Blocks
+share no document, so the counts of a pair's blocks add up without their bitmaps being shuffled.
 
 Bitmaps are compressed by leaving out the bytes without a holder; ``places`` says which are left.
 However frequent a pair is, it has one row per block, and no block is larger than a task can hold.
