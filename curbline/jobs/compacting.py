@@ -8,8 +8,9 @@ work grows with the fragments and not with the table, and a large partition is s
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,16 @@ from curbline.sources.warehouse import BuildError, Table, Warehouse
 log = logging.getLogger(__name__)
 
 TARGET_BYTES = 128 * 2**20
-# About this many files are replaced in one change. What is done stays done if a later one fails.
+# Up to this many files are replaced in one change. What is done stays done if a later one fails.
 FILES_PER_CHANGE = 10_000
+# Copies of a row compress to almost nothing, but still take a task's time. So a row counts as at
+# least this many bytes.
+_LEAST_ROW_BYTES = 4
 
 _PLACE = ["_partition", "_file"]
 
-Bin = list[tuple[str | None, str]]
+# A file is named by its partition value, as text, and its own name.
+File = tuple[str | None, str]
 
 
 @dataclass(frozen=True)
@@ -53,9 +58,11 @@ def compact(warehouse: Warehouse, name: str, target_bytes: int = TARGET_BYTES) -
     table.recover()
     counts = [_count_files(table)]
     while len(counts) == 1 or counts[-1] < counts[-2]:
-        for bins in _changes(_bins(table, target_bytes)):
-            with scratch_scope(table.spark):
-                _rewrite(table, bins)
+        fragments = _fragments(table, target_bytes)
+        while sizes := dict(islice(fragments, FILES_PER_CHANGE)):
+            if bins := list(_bins(_weights(table, sizes), target_bytes)):
+                with scratch_scope(table.spark):
+                    _rewrite(table, bins)
         counts.append(_count_files(table))
     log.info("compacted %s from %d files to %d", table, counts[0], counts[-1])
     return CompactionReport(counts[0], counts[-1])
@@ -65,41 +72,48 @@ def _count_files(table: Table) -> int:
     return sum(len(sizes) for _, sizes in table.files())
 
 
-def _bins(table: Table, target_bytes: int) -> Iterator[Bin]:
+def _fragments(table: Table, target_bytes: int) -> Iterator[tuple[File, int]]:
+    """The small files, with their bytes, of the partitions that have several."""
     for partition, sizes in table.files():
+        small = {(partition, name): size for name, size in sizes.items() if 2 * size < target_bytes}
+        if len(small) > 1:
+            yield from small.items()
+
+
+def _weights(table: Table, sizes: dict[File, int]) -> dict[File, int]:
+    counted = _located(table, list(sizes)).groupBy(_PLACE).count().collect()
+    rows = {(partition, name): count for partition, name, count in counted}
+    return {file: max(size, rows.get(file, 0) * _LEAST_ROW_BYTES) for file, size in sizes.items()}
+
+
+def _bins(weights: dict[File, int], target_bytes: int) -> Iterator[list[File]]:
+    small = (file for file, weight in weights.items() if 2 * weight < target_bytes)
+    for _, partition in groupby(small, key=lambda file: file[0]):
         files, filled = [], 0
-        for name, size in sizes.items():
-            if 2 * size >= target_bytes:
-                continue
-            if filled + size > target_bytes:
+        for file in partition:
+            if filled + weights[file] > target_bytes:
                 yield files
                 files, filled = [], 0
-            files.append((partition, name))
-            filled += size
+            files.append(file)
+            filled += weights[file]
         if len(files) > 1:
             yield files
 
 
-def _changes(bins: Iterable[Bin]) -> Iterator[list[Bin]]:
-    change, count = [], 0
-    for files in bins:
-        change.append(files)
-        count += len(files)
-        if count >= FILES_PER_CHANGE:
-            yield change
-            change, count = [], 0
-    if change:
-        yield change
+def _located(table: Table, files: list[File]) -> DataFrame:
+    """The rows of ``files``, each with its own file."""
+    column = table.require().partition_by
+    partition = F.col(quoted(column)) if column else F.lit(None)
+    place = [partition.cast("string"), F.col("_metadata.file_name")]
+    return table.read_files(files).withColumns(dict(zip(_PLACE, place)))
 
 
-def _rewrite(table: Table, bins: list[Bin]) -> None:
+def _rewrite(table: Table, bins: list[list[File]]) -> None:
     numbered = [(*file, number) for number, files in enumerate(bins) for file in files]
     plan = small_frame(table.spark, numbered, "_partition string, _file string, _bin int")
-    files, column = [entry[:2] for entry in numbered], table.require().partition_by
-    rows = table.read_files(files)
-    partition = F.col(quoted(column)) if column else F.lit(None)
-    place = dict(zip(_PLACE, [partition.cast("string"), F.col("_metadata.file_name")]))
-    binned = look_up(rows.withColumns(place), plan, _PLACE, "inner", len(files))
+    files = [entry[:2] for entry in numbered]
+    located = _located(table, files)
+    rows, binned = located.drop(*_PLACE), look_up(located, plan, _PLACE, "inner", len(files))
 
     def verify(written: DataFrame) -> None:
         plain_names = [f"column{number}" for number in range(len(rows.columns))]

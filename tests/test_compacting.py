@@ -54,6 +54,15 @@ def test_files_come_near_the_target_size(spark, warehouse):
     assert list(table.files()) == [(None, sizes)]
 
 
+def test_copies_are_not_gathered_in_one_task_however_well_they_compress(spark, warehouse):
+    table = warehouse.table("copies")
+    table.replace(spark.range(0, 800_000, numPartitions=16).selectExpr("0 AS id"))
+    assert compact(warehouse, "copies", target_bytes=800_000) == CompactionReport(16, 4)
+    files = list(table.files())
+    compact(warehouse, "copies", target_bytes=800_000)
+    assert (list(table.files()), table.read().count()) == (files, 800_000)
+
+
 @pytest.mark.parametrize("renames_made", [0, 1, 7, 9])
 def test_the_table_stays_readable_if_compaction_dies(warehouse, monkeypatch, renames_made):
     table, move, calls = fragmented(warehouse), Folder.move, itertools.count()
