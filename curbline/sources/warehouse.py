@@ -323,7 +323,12 @@ class Table:
         except Exception:
             folder.remove()
             raise
-        self._swap(build, folder, _file_names(build, files), arriving)
+        try:
+            self._swap(build, folder, _file_names(build, files), arriving)
+        except Exception:
+            # SQL users see the files as they lie, so the renames get a second try at once.
+            self.recover()
+            raise
         self._refresh_partitions(build, (), ())
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -82,6 +82,23 @@ def test_the_table_stays_readable_if_compaction_dies(warehouse, monkeypatch, ren
     assert rows_of(table.read()) == rows
 
 
+def test_sql_users_see_the_whole_table_after_a_failed_rename(spark, monkeypatch):
+    move, calls = Folder.move, itertools.count()
+
+    def failing_once(folder: Folder, source: str, target: str) -> None:
+        if next(calls) == 3:
+            raise OSError("the store is busy")
+        move(folder, source, target)
+
+    with Warehouse.scratch_in_catalog(spark) as warehouse:
+        table, name = fragmented(warehouse), warehouse.catalog.sql_name("bronze", "things")
+        rows = rows_of(spark.table(name))
+        monkeypatch.setattr(Folder, "move", failing_once)
+        with pytest.raises(OSError, match="busy"):
+            compact(warehouse, str(table))
+        assert rows_of(spark.table(name)) == rows
+
+
 def test_files_that_lost_a_row_never_enter_the_table(warehouse, monkeypatch):
     table, look_up = fragmented(warehouse), compacting.look_up
     monkeypatch.setattr(compacting, "look_up", lambda *given: look_up(*given).dropna(subset="id"))
