@@ -81,17 +81,17 @@ class Commands:
 
     def offer(self) -> publishing.OfferReport:
         """Build a file's bronze tables aside, and publish them unless a SQL check is in error."""
-        options, checks = self.options, publishing.STANDARD_CHECKS
-        if options.checks:
-            checks = [*map(SqlCheck.declare, json.loads(options.checks.read_text()))]
-        source = self._read(options.file)
-        lookups = {publishing.ZONES_TABLE: self._read(options.zones)}
+        name, source = self.options.name, self._read(self.options.file)
         try:
-            return publishing.offer(self._bronze(), options.name, source, checks, lookups)
+            return publishing.offer(self._bronze(), name, source, *self._sql_checks())
         except publishing.OfferBlocked as blocked:
             log.error("%s", blocked)
             return blocked.report
 
+    def audit(self) -> publishing.OfferReport:
+        """Run the SQL checks of an offer on the tables that are already published."""
+        return publishing.audit(self._bronze(), *self._sql_checks())
+
     def load(self) -> None:
         """Replace a raw table by a trip file. Malformed CSV or JSON records are set aside."""
         warehouse, options = self._warehouse(), self.options
@@ -234,6 +234,14 @@ class Commands:
         else:
             result.show()
 
+    def _sql_checks(self) -> tuple[Sequence[SqlCheck], dict[str, DataFrame]]:
+        """The declared or standard checks, and the lookup tables that they may use."""
+        file = self.options.checks
+        lookups = {publishing.ZONES_TABLE: self._read(self.options.zones)}
+        if file is None:
+            return publishing.STANDARD_CHECKS, lookups
+        return [*map(SqlCheck.declare, json.loads(file.read_text()))], lookups
+
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 

@@ -122,6 +122,16 @@ def offer(
     return report
 
 
+def audit(
+    bronze: Bronze,
+    checks: Sequence[SqlCheck] = STANDARD_CHECKS,
+    lookups: Mapping[str, DataFrame] | None = None,
+) -> OfferReport:
+    """Run the same checks on the published tables, say after a merge. Nothing is changed."""
+    published = {table.name: table.read() for table in bronze.tables()}
+    return OfferReport(bronze.layer, evaluate(checks, {**(lookups or {}), **published}))
+
+
 def _build_aside(release: Release, bronze: Bronze, source: DataFrame) -> dict[str, DataFrame]:
     staged = release.build(bronze.staged, trips.stage(source))
     if bronze.quarantine.exists():

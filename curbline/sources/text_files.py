@@ -5,8 +5,9 @@ type. So is one with more decimals than the type holds, where a cast would round
 
 - CSV has a header with the schema's names in their order, ignoring case. An empty field is null,
   ``""`` is the empty string, and ``NULL`` is that word.
-- JSON has one object on each line. A null or absent key is null, and undeclared keys are ignored.
-  Text and times are quoted and numbers are not, except for NaN and the infinities.
+- JSON has one object on each line. A null or absent key is null, and keys that the schema does not
+  have, in exactly that spelling, are ignored. Text and times are quoted and numbers are not, except
+  for NaN and the infinities.
 """
 
 from __future__ import annotations

@@ -132,6 +132,8 @@ def test_an_offer_is_published_or_blocked(run, spark, tmp_path):
     assert run(*offer, "--checks", checks) == 0
     assert spark.table("offered.stg_taxi_trips_clean").count() == 2
     assert column(spark.table("monitoring.offers"), "status") == ["warn"]
+    audit = ("audit", "--zones", zones, "--layer", "offered")
+    assert (run(*audit), run(*audit, "--checks", checks)) == (CHECK_FAILED, 0)
 
 
 def test_all_layers_are_refreshed_and_described(run, spark, awkward_folder, tmp_path, capsys):
