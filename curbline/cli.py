@@ -293,6 +293,7 @@ _COMMANDS: dict[Callable, str] = {
     Commands.refresh: "file --warehouse --layer --run-id --stop-after --quarantine",
     Commands.refresh_all: "file --warehouse --layer --zones --codes --run-id --quarantine",
     Commands.offer: "name file --warehouse --layer --zones --checks",
+    Commands.audit: "--warehouse --layer --zones --checks",
     Commands.load: "file --warehouse --table --format --schema",
     Commands.bronze: "--warehouse --layer --table",
     Commands.check: "--warehouse --layer --checks",
