@@ -27,6 +27,8 @@ from curbline.sources.scratch import materialize
 LOT_WORDS = 2**20
 BUCKET_SEEDS = 2**19
 PASSES = 4
+# A bucket has a megabyte or two of answers, too little for a file of its own.
+_BUCKETS_PER_FILE = 64
 
 # A seed at word ``x`` of a document, and an anchor from there to word ``y`` of its first holder.
 _SEED = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("x", "i4")])
@@ -54,12 +56,13 @@ def first_holder_anchors(words: DataFrame, word_count: int, seed_words: int) ->
     """Packed anchors, with all those of a lot side by side, for ``anchors_by_lot``."""
     passes = min(math.ceil(word_count / BUCKET_SEEDS), PASSES) or 1
     buckets = math.ceil(word_count / BUCKET_SEEDS / passes) or 1
-    answers = []
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    answers, files = [], max(buckets // _BUCKETS_PER_FILE, cores)
     for number in range(passes):
         send = partial(_send_seeds, seed_words, buckets, passes, number)
         sent = words.mapInArrow(send, "bucket long, lot long, records binary")
-        answered = grouped_by(sent, "bucket").mapInArrow(_answer, "lot long, records binary")
-        answers.append(materialize(answered))
+        gathered = grouped_by(sent, "bucket").coalesce(files)
+        answers.append(materialize(gathered.mapInArrow(_answer, "lot long, records binary")))
     return grouped_by(union_all(answers), "lot")
 
 
