@@ -54,8 +54,8 @@ def format_windows(
     turn is new in exactly one window. Later windows first repeat the conversation's opening system
     turn and up to ``history`` tokens of the turns before them, ``n_repeated`` turns in all. The
     loss covers the texts of new assistant turns only. No turn is cut, so a window is
-    ``over_budget`` if its one new turn and the system turn alone exceed ``budget``. The default count
-    of tokens is a safe bound; one that is closer for your tokenizer fills the windows better.
+    ``over_budget`` if its one new turn and the system turn alone exceed ``budget``. The default
+    count of tokens is a safe bound; one that is closer for your tokenizer fills the windows better.
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. Turns without a number
     come last. Rows with the same number all stay, ordered by role and text. Other columns are
