@@ -9,7 +9,7 @@ from curbline.jobs import checking, incremental
 from curbline.jobs.bronze import Bronze
 from curbline.operators.extras import EXTRA_COLUMNS, extra_values
 from curbline.operators.joins import union_all
-from curbline.plans import balances, feed, restatements, trips
+from curbline.plans import balances, feed, restatements, successions, trips
 from curbline.queries.inputs import EARLIER_LOAD, FEED, MONTH, NEXT_MONTH, NOTICES, Inputs
 from curbline.sources.scratch import materialize
 from curbline.sources.warehouse import Table, Warehouse
@@ -94,6 +94,11 @@ def replay_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def time_to_mend_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rejected delivery beside the next valid one of its trip, and how long that took."""
+    return successions.mending_times(Inputs(spark, folder).read(FEED))
+
+
 def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version that the feed has delivered, and show what corrections can change."""
     deliveries = Inputs(spark, folder).read(FEED)

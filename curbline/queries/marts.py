@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.jobs.bronze import Bronze
 from curbline.jobs.marts import MartInputs, build_mart
-from curbline.plans import gold
+from curbline.plans import gold, successions
 from curbline.queries.inputs import CODES, ZONES, Inputs
 from curbline.sources.warehouse import Warehouse
 
@@ -60,6 +60,11 @@ def gold_peak_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder, "gold.peak_fleet")
 
 
+def match_previous_dropoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean trip beside its vendor's latest dropoff in its pickup zone, within an hour."""
+    return successions.previous_dropoffs(Inputs(spark, folder).clean())
+
+
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Zones scored by where the flow of trips leads in the long run. Nothing is stored."""
     return gold.zone_flow_rank(Inputs(spark, folder).valid())
