@@ -13,41 +13,44 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\u2581"
 
 # Piece types and field numbers of the model's protocol buffer.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, _UNUSED, BYTE = range(1, 7)
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _TYPE = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 _BPE = 2
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """For every id, the bytes that it stands for, its score and its type."""
+    """For every id, the bytes that it stands for, its score and its type.
+
+    A model that ``squeezes_spaces`` drops them at both ends of a text and keeps one of each run.
+    """
 
     surfaces: list[bytes]
     scores: list[float]
     kinds: list[int]
     adds_space: bool
+    squeezes_spaces: bool
 
     @classmethod
     def read(cls, path: str) -> PieceModel:
-        """Read a BPE model with byte fallback. One that would need other steps is refused."""
+        """Read a BPE model. One that would need other steps is refused."""
         model = list(_fields(Path(path).read_bytes()))
         pieces = [dict(_fields(value)) for number, value in model if number == _PIECES]
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(model).get(part, b"")))
+            dict(_fields(b"".join(value for number, value in model if number == part)))
             for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         kinds = [piece.get(_TYPE, NORMAL) for piece in pieces]
         obstacles = {
             "is not a BPE model": trainer.get(_MODEL_TYPE) != _BPE,
-            "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "has unused pieces": _UNUSED in kinds,
             "maps characters": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
-            "does not keep spaces in front of words": trainer.get(_SPACE_AS_SUFFIX)
-            or normalizer.get(_SQUEEZES_SPACES, True)
-            or not normalizer.get(_MARKS_SPACES, True),
+            "puts spaces after words": trainer.get(_SPACE_AS_SUFFIX),
+            "has unmarked spaces": not normalizer.get(_MARKS_SPACES, True)
+            or any(b" " in piece[_TEXT] for piece in pieces),
         }
         if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
             raise ValueError(f"{path} is not supported: it {' and '.join(found)}")
@@ -57,6 +60,7 @@ class PieceModel:
             scores=[struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces],
             kinds=kinds,
             adds_space=bool(normalizer.get(_ADDS_SPACE, True)),
+            squeezes_spaces=bool(normalizer.get(_SQUEEZES_SPACES, True)),
         )
 
     def ids_of(self, kind: int) -> dict[bytes, int]:
@@ -65,7 +69,7 @@ class PieceModel:
 
 
 def _surface(text: bytes, kind: int, unknown: bytes) -> bytes:
-    if kind == NORMAL:
+    if kind in (NORMAL, USER_DEFINED):
         return text.replace(SPACE_MARK.encode(), b" ")
     if kind == BYTE:
         return bytes([int(text.strip(b"<>"), 16)])

@@ -7,7 +7,9 @@ spans, and merges each distinct word of a few megabytes of text once, by ``merge
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,15 @@ from curbline.llm import arrays
 from curbline.llm.arrays import Batches, binaries, flat_bytes, offsets_of
 from curbline.llm.frames import valid_text
 from curbline.llm.merge_rounds import PART_SYMBOLS, MergeTable, merge_long_words, merge_words
-from curbline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
+from curbline.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+)
 
 # The more text is taken at a time, the smaller is the share of its words that are distinct.
 LOT_BYTES = 2 * 2**20
@@ -76,7 +86,8 @@ class PieceEncoder:
     """Encodes arrays of texts.
 
     The symbols that are merged are ids. A character that is no piece gets a number above all ids,
-    and is spelled out in byte pieces if it is still alone at the end.
+    and is spelled out in byte pieces if it is still alone at the end. A model without byte pieces
+    has one unknown id for each run of such characters. A user-defined piece is a word of its own.
     """
 
     def __init__(self, model: PieceModel):
@@ -95,7 +106,14 @@ class PieceEncoder:
         characters = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
         self._character_ids = np.full(max(characters) + 2, -1, np.int32)
         self._character_ids[list(characters)] = list(characters.values())
-        self._byte_ids = np.array([n for _, n in sorted(model.ids_of(BYTE).items())], np.int32)
+        self._unknown, self._squeezes = model.kinds.index(UNKNOWN), model.squeezes_spaces
+        byte_ids = [number for _, number in sorted(model.ids_of(BYTE).items())]
+        self._byte_ids = np.array(byte_ids or [self._unknown] * 256, np.int32)
+
+        fixed = model.ids_of(USER_DEFINED)
+        self._fixed_words = pa.array(list(fixed), pa.binary())
+        self._fixed_ids = pa.array([np.int32(n).tobytes() for n in fixed.values()], pa.binary())
+        self._fixed = re.compile(b"|".join(map(re.escape, sorted(fixed, key=len, reverse=True))))
 
         # Whether a word ends between two bytes: not inside a character, nor inside any piece.
         self._parts = np.ones((256, 256), bool)
@@ -105,15 +123,38 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null ``texts`` end to end, and the offset of each text's."""
-        spaced = arrays.prefixed(pc.replace_substring(texts, SPACE_MARK, " "), self._prefix)
-        data, offsets = flat_bytes(spaced)
+        data, offsets = flat_bytes(self._spaced(texts))
+        cuts = self._word_bounds(data, offsets)
+        words = binaries(data, cuts).dictionary_encode()
+        ids, ends = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        return self._one_per_unknown(ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
+
+    def _spaced(self, texts: pa.Array) -> pa.Array:
+        """A space mark in a text counts as a space, but is squeezed only at the text's end."""
+        if self._squeezes:
+            texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
+            texts = pc.utf8_rtrim(texts, f" {SPACE_MARK}")
+        return arrays.prefixed(pc.replace_substring(texts, SPACE_MARK, " "), self._prefix)
+
+    def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Of user-defined pieces that overlap, the leftmost and then the longest is cut out."""
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._parts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binaries(data, cuts).dictionary_encode()
-        ids, ends = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
-        return ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4
+        if len(self._fixed_words):
+            found = (self._fixed.finditer(data, *text) for text in pairwise(offsets))
+            spans = [match.span() for matches in found for match in matches]
+            starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+            is_cut[arrays.ranges(starts, ends - starts)] = False
+            is_cut[starts] = is_cut[ends] = True
+        return np.flatnonzero(is_cut)
+
+    def _one_per_unknown(
+        self, ids: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        unknown = np.flatnonzero(ids == self._unknown)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as binary."""
@@ -121,7 +162,8 @@ class PieceEncoder:
         short = self._merged(words.filter(~is_long), merge_words)
         long = self._merged(words.filter(is_long), merge_long_words)
         places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
-        return pa.concat_arrays([short, long]).take(places)
+        fixed = self._fixed_ids.take(pc.index_in(words, self._fixed_words))
+        return pc.coalesce(fixed, pa.concat_arrays([short, long]).take(places))
 
     def _merged(self, words: pa.Array, merge: Callable) -> pa.Array:
         data, offsets = flat_bytes(words)
@@ -145,12 +187,14 @@ class PieceDecoder:
 
     def __init__(self, model: PieceModel):
         self._size, self._kinds = len(model.kinds), np.array(model.kinds, np.int8)
-        added = b" " * model.adds_space
+        added = b" " * (model.adds_space or model.squeezes_spaces)
         opening = [
-            surface.removeprefix(added) if kind == NORMAL else surface
+            surface.removeprefix(added) if kind in (NORMAL, USER_DEFINED) else surface
             for surface, kind in zip(model.surfaces, model.kinds)
         ]
         self._surfaces = pa.array([*model.surfaces, *opening])
+        # The ids after which a text has begun, so that later pieces keep their spaces.
+        self._begins = np.array([*map(bool, opening if model.squeezes_spaces else model.surfaces)])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list, or null if the list is null or holds anything but ids."""
@@ -160,9 +204,9 @@ class PieceDecoder:
         ids = np.where(is_foreign, 0, ids)
         kinds = self._kinds[ids]
 
-        visible = np.append(np.flatnonzero(kinds != CONTROL), len(ids))
-        firsts = visible[np.searchsorted(visible, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += self._size
+        visible = np.append(np.flatnonzero(self._begins[ids]), len(ids))
+        begun = np.minimum(visible[np.searchsorted(visible, offsets[:-1])] + 1, offsets[1:])
+        ids[arrays.ranges(offsets[:-1], begun - offsets[:-1])] += self._size
         data, ends = flat_bytes(self._surfaces.take(ids))
 
         # Bytes on either side of a control id do not form one character.

@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from curbline.llm import merge_rounds, queries
+from curbline.llm import merge_rounds, piece_model, queries
 from curbline.llm.arrays import lists, offsets_of
 from curbline.llm.merge_rounds import MergeTable, merge_long_words, merge_words
-from curbline.llm.piece_model import DEFAULT_MODEL, SPACE_MARK, PieceModel
+from curbline.llm.piece_model import BYTE, DEFAULT_MODEL, SPACE_MARK, USER_DEFINED, PieceModel
 from curbline.llm.pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from curbline.llm.tokenizing import tokenizer_file
 from tests.llm.samples import documents, keyed, prose, table, with_odd_rows
@@ -94,6 +95,46 @@ def test_any_ids_decode_as_in_the_library():
     assert decoded.to_pylist() == [LIBRARY.decode(ids) for ids in rows]
 
 
+def field(number: int, value: int | bytes) -> bytes:
+    """One field of a protocol buffer."""
+
+    def varint(n: int) -> bytes:
+        return bytes([n]) if n < 0x80 else bytes([n & 0x7F | 0x80]) + varint(n >> 7)
+
+    if isinstance(value, bytes):
+        return varint(number << 3 | 2) + varint(len(value)) + value
+    return varint(number << 3) + varint(value)
+
+
+def model_with(adds_space: bool, squeezes: bool, has_bytes: bool, fixed: list[str]) -> bytes:
+    """The usual vocabulary under other settings, with the ``fixed`` pieces as user-defined ones."""
+    kept = [
+        field(number, value)
+        for number, value in piece_model._fields(Path(MODEL).read_bytes())
+        if has_bytes or not (number == 1 and value.endswith(field(3, BYTE)))
+    ]
+    added = [field(1, field(1, piece.encode()) + field(3, USER_DEFINED)) for piece in fixed]
+    trainer, normalizer = field(35, has_bytes), field(3, adds_space) + field(4, squeezes)
+    return b"".join([*kept, *added, field(2, trainer), field(3, normalizer)])
+
+
+@pytest.mark.parametrize("options", [*product([False, True], repeat=3)], ids=str)
+def test_other_settings_and_user_defined_pieces(tmp_path, options):
+    fixed = ["<turn>", "<turn>\n", "n><", "\n\n", "eä", "🙂🙂", f"{SPACE_MARK}<tool>"]
+    path = tmp_path / "other.model"
+    path.write_bytes(model_with(*options, fixed))
+    library, model = SentencePieceProcessor(model_file=str(path)), PieceModel.read(str(path))
+    rng, parts = random.Random(7), [*PARTS, *fixed, " ", "  ", "<tool>", "<tu", "rn>", "\U0001d11e"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(4000)]
+    encoded = lists(*PieceEncoder(model).encode(pa.array(texts))).to_pylist()
+    assert encoded == library.encode(texts)
+
+    odd_ids = [0, 1, library.piece_to_id(SPACE_MARK), library.piece_to_id(SPACE_MARK * 2)]
+    rows = [[*rng.choices(odd_ids, k=rng.randrange(4)), *ids] for ids in encoded]
+    decoded = PieceDecoder(model).decode(pa.array(rows, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) for ids in rows]
+
+
 def test_every_odd_row_makes_the_round_trip(spark):
     long = " ".join(prose(random.Random(3), 400_000))
     rows = with_odd_rows(["  two  spaces ", f"a{SPACE_MARK}mark", "</s>", long])
