@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays
@@ -71,6 +71,28 @@ def score_alignments(
         return keep(index.scores())
 
 
+def map_vocabulary(docs: DataFrame, tokenizer_a: str, model_b: str) -> DataFrame:
+    """For each ``b_id`` that the texts use, the ``a_id``s that it is linked with, and how firmly.
+
+    Beside the ``PairIndex.pair_counts``, a pair has its ``link_share`` of all links of its B id,
+    and its ``document_share`` of the documents with that id. The link shares of an id add up to 1,
+    so they can weigh A's embeddings into one for it. Rows count as in ``score_alignments``, and
+    texts without tokens give no pairs.
+    """
+
+    def condense(document: Column) -> Column:
+        return document.dropFields("groups")
+
+    with working_space(docs.sparkSession) as keep:
+        index = PairIndex.build(_texts(docs), _aligner(tokenizer_a, model_b), _COLUMNS, condense)
+        holders = index.token_documents("b_id").withColumnRenamed("n_documents", "n_holders")
+        shares = {
+            "link_share": F.col("n_links") / F.sum("n_links").over(Window.partitionBy("b_id")),
+            "document_share": F.col("n_documents") / F.col("n_holders"),
+        }
+        return keep(index.pair_counts().join(holders, "b_id").withColumns(shares).drop("n_holders"))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), valid_text())
 

@@ -101,6 +101,29 @@ class PairIndex:
         highest = F.max("n_links").over(Window.partitionBy("b_id"))
         return counts.withColumn("is_best", F.col("n_links") == highest)
 
+    def token_documents(self, side: str) -> DataFrame:
+        """For each id of one ``side``, ``a_id`` or ``b_id``, the ``n_documents`` that link it.
+
+        A document may hold an id in several pairs, so their bitmaps are OR-merged before they are
+        counted. That happens block by block, however frequent the id is.
+        """
+        merged = _or_merged(self.postings, F.col(side))
+        documents = F.sum(F.bitmap_count("holders")).alias("n_documents")
+        return merged.groupBy(F.col("key").alias(side)).agg(documents)
+
+    def documents_with(self, pairs: DataFrame) -> DataFrame:
+        """Each document that links any of the ``pairs``, once. Unknown pairs find nothing."""
+        wanted, size = materialize_counted(pairs.select(_PAIR).distinct())
+        merged = _or_merged(look_up(self.postings, wanted, _PAIR, "semi", size), F.lit(0))
+
+        def byte_of(column: str) -> Column:
+            return F.expr(f"int(conv(hex(substr({column}, bit div 8 + 1, 1)), 16, 10))")
+
+        bits = merged.selectExpr("*", "explode(sequence(0, 8 * length(holders) - 1)) AS bit")
+        held = bits.where(F.bit_get(byte_of("holders"), F.col("bit") % 8) == 1)
+        slots = held.select("block", (byte_of("places") * 8 + F.col("bit") % 8).alias("slot"))
+        return self.documents.join(slots, ["block", "slot"], "semi").select("document.*")
+
     def scores(self) -> DataFrame:
         """The pairs' counts, handed back through their postings to the documents that hold them.
 
@@ -184,6 +207,31 @@ def _padded(layout: pa.Schema, part: str, block: int, columns: dict) -> pa.Recor
     return pa.record_batch(filled).cast(layout)
 
 
+def _or_merged(postings: DataFrame, key: Column) -> DataFrame:
+    """Per block, one bitmap of the holders of all pairs that share a ``key``."""
+    bitmaps = postings.select("block", key.cast("long").alias("key"), "places", "holders")
+    return grouped_by(bitmaps, "block").mapInArrow(_merge_bitmaps, bitmaps.schema)
+
+
+@arrays.task
+def _merge_bitmaps(batches: Batches) -> Batches:
+    for bitmaps in arrays.each_group(batches, "block"):
+        (places, bounds), (holders, _) = map(flat_bytes, (bitmaps["places"], bitmaps["holders"]))
+        keys = np.repeat(bitmaps["key"].to_numpy(), np.diff(bounds))
+        order = np.lexsort((places, keys))
+        starts = run_bounds(keys[order], places[order])[:-1]
+        keys, places = keys[order[starts]], places[order[starts]]
+        bounds = run_bounds(keys)
+        yield pa.record_batch(
+            {
+                "block": pa.repeat(bitmaps["block"][0], len(bounds) - 1),
+                "key": keys[bounds[:-1]],
+                "places": binaries(places, bounds),
+                "holders": binaries(np.bitwise_or.reduceat(holders[order], starts), bounds),
+            }
+        )
+
+
 @arrays.task
 def _sum_scores(batches: Batches) -> Batches:
     yield from map(_block_scores, arrays.each_group(batches, "block"))

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from curbline.llm import queries
-from curbline.llm.alignment import align_tokens, score_alignments
+from curbline.llm.alignment import align_tokens, map_vocabulary, score_alignments
 from curbline.llm.pair_index import PairIndex
 from curbline.llm.piece_model import DEFAULT_MODEL, SPACE_MARK
 from curbline.llm.tokenizing import tokenizer_file
@@ -146,6 +146,38 @@ def test_bitmaps_count_documents_and_links(spark, linked):
     assert index.postings.where("a_id = 50000").count() == blocks < 12
 
 
+@pytest.mark.parametrize("block_slots", [2048, 13])
+def test_merged_bitmaps_count_and_find_a_document_once(spark, linked, block_slots):
+    index = index_of(spark, linked, block_slots=block_slots)
+    for side, links in (("a_id", "link_a"), ("b_id", "link_b")):
+        holders = Counter(number for row in linked for number in set(row[links] or []))
+        assert dict(index.token_documents(side).collect()) == holders
+
+    pairs = [*((a, b) for a in range(6) for b in range(20, 60)), (1, 999), (1, 999), (None, 7)]
+    asked = table(spark, pairs, a_id=pa.int32(), b_id=pa.int32())
+    wanted = [row for row in linked if {*zip(row["link_a"] or [], row["link_b"] or [])} & {*pairs}]
+    found = [row.doc_id for row in index.documents_with(asked).collect()]
+    assert Counter(found) == Counter(row["doc_id"] for row in wanted)
+    assert index.documents_with(asked.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("texts", [[], ["Unbelievable café", "believable cafés", "able café able"]])
+def test_a_vocabulary_map_shares_out_each_id(spark, texts):
+    rows = with_odd_rows(texts) if texts else []
+    links = [[*zip(row["link_a"], row["link_b"])] for row in (aligned(text) for _, text in rows)]
+    counts = Counter(pair for pairs in links for pair in pairs)
+    wanted = {
+        (a, b): (
+            count / sum(n for (_, other), n in counts.items() if other == b),
+            sum((a, b) in pairs for pairs in links)
+            / sum(b in {other for _, other in pairs} for pairs in links),
+        )
+        for (a, b), count in counts.items()
+    }
+    found = map_vocabulary(documents(spark, rows), *FILES).collect()
+    assert {(row.a_id, row.b_id): (row.link_share, row.document_share) for row in found} == wanted
+
+
 def test_links_without_both_ids_are_refused(spark):
     with pytest.raises(PySparkException, match="every link needs two ids"):
         index_of(spark, [{"doc_id": 1, "link_a": [1, None], "link_b": [1, 2]}])
