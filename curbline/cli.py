@@ -42,6 +42,7 @@ from curbline.streaming.metrics import MeteredLoad, progress_logged
 from curbline.streaming.overdue import OverdueWatch
 from curbline.streaming.recent import HORIZON, RecentDeliveries
 from curbline.streaming.running import Runner, wait_for
+from curbline.streaming.unmended import DELAY_HOURS, GRACE_HOURS, RejectWatch
 
 log = logging.getLogger("curbline")
 
@@ -92,6 +93,10 @@ class Commands:
         """Run the SQL checks of an offer on the tables that are already published."""
         return publishing.audit(self._bronze(), *self._sql_checks())
 
+    def withdraw(self) -> None:
+        """Take back the published offer of that name, and restore the tables from before it."""
+        publishing.withdraw(self._bronze(), self.options.name)
+
     def load(self) -> None:
         """Replace a raw table by a trip file. Malformed CSV or JSON records are set aside."""
         warehouse, options = self._warehouse(), self.options
@@ -200,6 +205,11 @@ class Commands:
         watch = OverdueWatch(self._warehouse())
         wait_for(watch.start(self._runner(), self.options.feed, self.options.notices))
 
+    def follow_rejects(self) -> None:
+        """Raise an alert for each rejected trip that no valid delivery mends in time."""
+        watch = RejectWatch(self._warehouse(), self.options.grace, self.options.delay)
+        wait_for(watch.start(self._runner(), self.options.feed))
+
     def describe(self) -> None:
         """Create the layers, store the descriptions in a JSON file, and show the dictionary."""
         warehouse, file = self._warehouse(), self.options.descriptions
@@ -285,6 +295,8 @@ _ARGUMENTS = {
     "--only": {"nargs": "+", "choices": list(marts.MARTS), "metavar": "TABLE"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--horizon": {"default": HORIZON, "help": "for how long deliveries are remembered"},
+    "--grace": {"type": int, "default": GRACE_HOURS, "help": "hours for a trip to be mended"},
+    "--delay": {"type": int, "default": DELAY_HOURS, "help": "hours that a delivery may land late"},
     "--progress": {"action": "store_true", "help": "log micro-batches in the monitoring layer"},
     "--output": {"help": "write the result to this new Parquet folder"},
 }
@@ -294,6 +306,7 @@ _COMMANDS: dict[Callable, str] = {
     Commands.refresh_all: "file --warehouse --layer --zones --codes --run-id --quarantine",
     Commands.offer: "name file --warehouse --layer --zones --checks",
     Commands.audit: "--warehouse --layer --zones --checks",
+    Commands.withdraw: "name --warehouse --layer",
     Commands.load: "file --warehouse --table --format --schema",
     Commands.bronze: "--warehouse --layer --table",
     Commands.check: "--warehouse --layer --checks",
@@ -311,6 +324,7 @@ _COMMANDS: dict[Callable, str] = {
     Commands.follow_metered: "folder --warehouse --layer --every --progress",
     Commands.follow_recent: "feed --warehouse --horizon --every --progress",
     Commands.follow_overdue: "feed --warehouse --notices --every --progress",
+    Commands.follow_rejects: "feed --warehouse --grace --delay --every --progress",
     Commands.describe: "--warehouse --descriptions",
     Commands.diff: "old new --warehouse --output",
     Commands.compact: "name --warehouse --megabytes",

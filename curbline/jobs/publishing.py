@@ -19,7 +19,7 @@ from curbline.operators.joins import union_all
 from curbline.operators.sql_checks import ERROR, PASS, WARN, Outcome, SqlCheck, evaluate
 from curbline.plans import trips
 from curbline.sources.literals import small_frame
-from curbline.sources.releases import Release
+from curbline.sources.releases import Release, withdraw_release
 from curbline.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def offer(
     layer still means the published table, so a check can compare the two. Warnings do not block.
     Either way the outcomes are logged under ``source_name``, in place of an earlier offer's.
     """
-    with Release(bronze.warehouse) as release:
+    with Release(bronze.warehouse, source_name) as release:
         tables = {**(lookups or {}), **_build_aside(release, bronze, source)}
         report = OfferReport(source_name, evaluate(checks, tables))
         _log_failures(bronze.warehouse, report, checks, tables)
@@ -132,6 +132,17 @@ def audit(
     return OfferReport(bronze.layer, evaluate(checks, {**(lookups or {}), **published}))
 
 
+def withdraw(bronze: Bronze, source_name: str) -> None:
+    """Take back the published offer of ``source_name``, say after an audit has found it faulty.
+
+    All bronze tables return together to what they held before it. That is refused if the offer is
+    not the current one, or if a table has been rebuilt, appended to or merged into since. The log
+    keeps the offer's outcomes, and marts that were built from it stay until they are rebuilt.
+    """
+    restored = withdraw_release(bronze.staged, source_name)
+    log.info("withdrew %s from %s", source_name, ", ".join(map(str, restored)))
+
+
 def _build_aside(release: Release, bronze: Bronze, source: DataFrame) -> dict[str, DataFrame]:
     staged = release.build(bronze.staged, trips.stage(source))
     if bronze.quarantine.exists():

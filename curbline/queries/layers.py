@@ -46,6 +46,15 @@ def publish_after_checks(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.offer_log(bronze.warehouse).read().select("source_name", *outcome)
 
 
+def withdraw_published_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the month, then the earlier load by mistake; undo that and return the clean table."""
+    bronze, inputs = Bronze(Warehouse.scratch(spark)), Inputs(spark, folder)
+    for name in (MONTH, EARLIER_LOAD):
+        publishing.offer(bronze, name, inputs.read(name), checks=[])
+    publishing.withdraw(bronze, EARLIER_LOAD)
+    return bronze.clean.read()
+
+
 def diff_table_builds(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the clean trips would gain and lose by mended epochs and dropped copies."""
     warehouse, raw = Warehouse.scratch(spark), Inputs(spark, folder).read(EARLIER_LOAD)

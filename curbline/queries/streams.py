@@ -12,6 +12,7 @@ from curbline.sources.warehouse import Warehouse
 from curbline.streaming import deliveries, landing
 from curbline.streaming.closing import HourCloser
 from curbline.streaming.running import MICRO_BATCH, Runner, wait_for
+from curbline.streaming.unmended import RejectWatch
 
 
 def stream_stage_and_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +66,14 @@ def stream_batch_completion(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.completed_batches_table(runner.warehouse).read().drop("shelf")
 
 
+def stream_unmended_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raise an alert for each rejected trip of the feed that is not mended within a day."""
+    runner = Runner(Warehouse.scratch(spark))
+    watch = RejectWatch(runner.warehouse)
+    wait_for(watch.start(runner, Inputs(spark, folder).path(FEED)))
+    return watch.alerts.read()
+
+
 def stream_close_hours_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each pickup hour's totals a day after it ends, and count what came too late."""
     runner = _runner(spark)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from curbline.sources.warehouse import Build, Table, Warehouse
+from curbline.sources.warehouse import Build, BuildError, Table, Warehouse
 
 
 class Release:
@@ -17,9 +18,9 @@ class Release:
     Their catalog entries follow one after another, and if one cannot, the release is withdrawn.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, name: str = ""):
         self.warehouse = warehouse
-        self.id = uuid.uuid4().hex
+        self.id = _prefix(name) + uuid.uuid4().hex
         self._drafts: list[tuple[Table, Build]] = []
 
     def __enter__(self) -> Release:
@@ -43,13 +44,36 @@ class Release:
             try:
                 table.announce()
             except Exception:
-                self._withdraw(tables[:count])
+                _withdraw(self.warehouse, self.id, tables[:count])
                 raise
 
-    def _withdraw(self, announced: list[Table]) -> None:
-        self.warehouse.releases.move(self.id, f"{self.id}.withdrawn")
-        for table in announced:
-            if table.exists():
-                table.announce()
-            else:
-                self.warehouse.catalog.forget(table.layer, table.name)
+
+def withdraw_release(table: Table, name: str) -> list[Table]:
+    """Undo the release called ``name`` that made ``table`` current, and return all its tables.
+
+    They go back to their builds before it, together and without a row being copied, and those that
+    it created cease to exist. If any has been built again since, nothing changes. The name keeps a
+    repeated call from undoing the release before.
+    """
+    warehouse, release = table.warehouse, table.require().release
+    if not (release or "").startswith(_prefix(name)):
+        raise BuildError(f"{table} is not as {name} published it")
+    tables = [*map(warehouse.table, warehouse.releases.read_text(release).splitlines())]
+    if rebuilt := [str(other) for other in tables if other.require().release != release]:
+        raise BuildError(f"{name} cannot be withdrawn; rebuilt since: {', '.join(rebuilt)}")
+    _withdraw(warehouse, release, tables)
+    return tables
+
+
+def _withdraw(warehouse: Warehouse, release: str, announced: list[Table]) -> None:
+    warehouse.releases.move(release, f"{release}.withdrawn")
+    for table in announced:
+        if table.exists():
+            table.announce()
+        elif warehouse.catalog:
+            warehouse.catalog.forget(table.layer, table.name)
+
+
+def _prefix(name: str) -> str:
+    """How the ids of releases with this name begin. The name itself may not suit a file."""
+    return f"{sha256(name.encode()).hexdigest()[:16]}-"

@@ -134,6 +134,9 @@ def test_an_offer_is_published_or_blocked(run, spark, tmp_path):
     assert column(spark.table("monitoring.offers"), "status") == ["warn"]
     audit = ("audit", "--zones", zones, "--layer", "offered")
     assert (run(*audit), run(*audit, "--checks", checks)) == (CHECK_FAILED, 0)
+    (published,) = column(spark.table("monitoring.offers"), "source_name")
+    withdraw = ("withdraw", published, "--layer", "offered")
+    assert (run(*withdraw), run(*withdraw)) == (0, JOB_FAILED)
 
 
 def test_all_layers_are_refreshed_and_described(run, spark, awkward_folder, tmp_path, capsys):
@@ -167,6 +170,9 @@ def test_streams_log_their_progress(run, spark, awkward_folder, settings):
     assert run("follow-overdue", files["trip_feed"], "--notices", files["feed_batches"]) == 0
     assert column(spark.table("monitoring.stream_progress"), "stream") == ["bronze_increments"]
     assert spark.table("monitoring.overdue_batches").count() == 8
+    assert run("follow-rejects", files["trip_feed"]) == 0
+    alerts = spark.table("monitoring.unmended_rejects")
+    assert_same(alerts, expected("stream_unmended_rejects", awkward_folder))
 
 
 def test_trips_are_listed_as_of_a_time(spark, tmp_path):
