@@ -18,7 +18,7 @@ from curbline.sources.warehouse import Warehouse
 
 MICRO_BATCH = "micro_batch"
 
-# No job drops late rows, so most state is never evicted and must live on disk, not in the heap.
+# Most jobs take rows however late, so their state is never evicted and must live on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
