@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
+from curbline.sources.folders import Folder
 from curbline.sources.warehouse import Build, BuildError, Table, Warehouse
 
 
@@ -39,7 +41,9 @@ class Release:
     def publish(self) -> None:
         # From here on a reader may have opened the builds, so they stay whatever happens.
         tables, self._drafts = [table for table, _ in self._drafts], []
-        self.warehouse.releases.write_text(self.id, "\n".join(map(str, tables)))
+        current = {str(table): table.current() for table in tables}
+        replaced = {name: build and build.folder.path for name, build in current.items()}
+        self.warehouse.releases.write_text(self.id, json.dumps(replaced))
         for count, table in enumerate(tables, start=1):
             try:
                 table.announce()
@@ -52,15 +56,19 @@ def withdraw_release(table: Table, name: str) -> list[Table]:
     """Undo the release called ``name`` that made ``table`` current, and return all its tables.
 
     They go back to their builds before it, together and without a row being copied, and those that
-    it created cease to exist. If any has been built again since, nothing changes. The name keeps a
-    repeated call from undoing the release before.
+    it created cease to exist. If any has been built again since, or has lost its earlier build,
+    nothing changes. The name keeps a repeated call from undoing the release before.
     """
     warehouse, release = table.warehouse, table.require().release
     if not (release or "").startswith(_prefix(name)):
         raise BuildError(f"{table} is not as {name} published it")
-    tables = [*map(warehouse.table, warehouse.releases.read_text(release).splitlines())]
+    replaced = json.loads(warehouse.releases.read_text(release))
+    tables = [*map(warehouse.table, replaced)]
     if rebuilt := [str(other) for other in tables if other.require().release != release]:
         raise BuildError(f"{name} cannot be withdrawn; rebuilt since: {', '.join(rebuilt)}")
+    earlier = [Folder(table.spark, path) for path in replaced.values() if path]
+    if gone := [folder.path for folder in earlier if not folder.names()]:
+        raise BuildError(f"{name} cannot be withdrawn; removed since: {', '.join(gone)}")
     _withdraw(warehouse, release, tables)
     return tables
 

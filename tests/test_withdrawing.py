@@ -1,5 +1,8 @@
 """Taking back an offer after it has been published."""
 
+import shutil
+from urllib.parse import urlparse
+
 import pytest
 
 from curbline import BuildError, Warehouse
@@ -42,3 +45,14 @@ def test_later_changes_are_never_lost_with_an_offer(spark, warehouse):
     with pytest.raises(BuildError, match="is not as january published it"):
         withdraw(bronze, "january")
     assert sizes(bronze) == [5, 2, 1]
+
+
+def test_an_offer_stays_if_retention_has_taken_an_earlier_build(spark, warehouse):
+    bronze = Bronze(warehouse)
+    offer(bronze, "january", month(spark, 3, 1), checks=[])
+    offer(bronze, "february", month(spark, 5, 2), checks=[])
+    (earlier,) = bronze.rejected.superseded()
+    shutil.rmtree(urlparse(earlier).path)
+    with pytest.raises(BuildError, match="removed since"):
+        withdraw(bronze, "february")
+    assert sizes(bronze) == [7, 5, 2]
