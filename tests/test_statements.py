@@ -23,7 +23,8 @@ def results(request, spark, folders):
     def run(name: str, rows: str):
         return QUERIES[name](spark, str(folders[rows])).toArrow()
 
-    selected = (test for test in request.session.items if "results" in test.fixturenames)
+    own = (test for test in request.session.items if test.path == request.path)
+    selected = (test for test in own if "results" in test.fixturenames)
     cases = [(test.callspec.params["name"], test.callspec.params["rows"]) for test in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {case: pool.submit(run, *case) for case in cases}
