@@ -53,11 +53,18 @@ def row_differences(old: DataFrame, new: DataFrame, buckets: int = BUCKETS) -> D
     return counts.where("old_rows != new_rows").select(*values, *COUNTS).toDF(*old.columns, *COUNTS)
 
 
-def _uneven_buckets(both: DataFrame) -> DataFrame:
-    """The hashes are summed in halves. A sum that overflows all the same is null, and so uneven."""
+def marks_cancel() -> Column:
+    """Whether a group holds each ``mark`` as often with a ``sign`` of 1 as with one of -1.
+
+    The hashes are summed in halves. A sum that overflows all the same is null, and so uneven.
+    """
     halves = ("shiftright(mark, 32)", "shiftright(shiftleft(mark, 32), 32)")
     cancels = " AND ".join(f"try_sum(sign * {half}) <=> 0" for half in halves)
-    sums = both.groupBy("bucket").agg(F.expr(f"sum(sign) = 0 AND {cancels} AS is_even"))
+    return F.expr(f"sum(sign) = 0 AND {cancels}")
+
+
+def _uneven_buckets(both: DataFrame) -> DataFrame:
+    sums = both.groupBy("bucket").agg(marks_cancel().alias("is_even"))
     return sums.where("NOT is_even").select("bucket")
 
 
