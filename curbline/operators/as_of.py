@@ -2,19 +2,28 @@
 
 A join on the key would pair every row with every event of that key first. Here both tables are
 merged into one order instead, in which each row takes the last event that it has passed. A hot key
-is sorted in slices, and only one event for each slice is carried to the next.
+is sorted in slices, and only one event for each slice is carried to the next. The slices are fixed
+beforehand, so both tables are shuffled once and never written.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
 from curbline.functions.times import epoch_micros
-from curbline.operators.ordered import MAX_GROUP_ROWS, Ordering
+from curbline.operators.joins import look_up
+from curbline.operators.ordered import MAX_GROUP_ROWS
+from curbline.sources.scratch import materialize
+
+# A task sorts about this many rows at most, which it can do in memory.
+ROWS_PER_TASK = 1_000_000
+
+_SAMPLED_PER_SLICE = 50
 
 
 def as_of_join(
@@ -38,6 +47,7 @@ def as_of_join(
 
     A row comes back once for each time that it is given. It gets nulls if it has no event, as when
     its time or one of its keys is null. The tables must share no column name but the keys.
+    They are read more than once, so costly ones should be materialized.
     """
     if not keys:
         raise ValueError("an as-of join needs a key, if only a constant one")
@@ -53,14 +63,17 @@ def as_of_join(
             F.struct(*map(quoted, columns)).alias(name),
         )
 
-    winner = (F.min if forward else F.max)("_event").alias("columns")
-    winners = placed(events, event_time, added, "_event").groupBy(*names, "_at")
-    winners = winners.agg(F.struct("_at", winner).alias("_event"))
     asking = placed(rows, row_time, rows.columns, "_row")
-    merged = asking.unionByName(winners, allowMissingColumns=True)
+    happening = placed(events, event_time, added, "_event")
+    merged = asking.unionByName(happening, allowMissingColumns=True)
     merged = merged.withColumn("_goes_second", F.col("_event" if strict else "_row").isNotNull())
-    ordering, event = Ordering(names, ["_at", "_goes_second"], max_group_rows), F.col("_event")
-    passed = ordering.apply(merged, lambda part: ordering.with_latest(part, "_met", event))
+    winner = (F.min if forward else F.max)("_event")
+    sliced = _in_slices(merged, names, winner, max_group_rows)
+    winner_last = F.desc("_event") if forward else F.asc("_event")
+    in_order = Window.partitionBy(*names, "_slice").orderBy("_at", "_goes_second", winner_last)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    event = F.when(F.col("_event").isNotNull(), F.struct("_at", F.col("_event").alias("columns")))
+    passed = sliced.withColumn("_met", F.last(event, ignorenulls=True).over(so_far))
 
     is_near = F.lit(True) if within is None else F.col("_at") - F.col("_met._at") <= within
     matched = passed.where("_row IS NOT NULL").select(
@@ -70,5 +83,70 @@ def as_of_join(
     return matched.select("_row.*", "_event.*").unionByName(unplaced, allowMissingColumns=True)
 
 
+def _in_slices(
+    merged: DataFrame, keys: Sequence[str], winner: Column, slice_rows: int
+) -> DataFrame:
+    """Every merged row with its ``_slice``, and in each slice the last event of those before it.
+
+    A sample only picks where a key is cut: any cuts give the same matches. Rows of one time are
+    told apart by the task that reads them, so that a cut can separate copies.
+    """
+    step = min(_SAMPLED_PER_SLICE, slice_rows)
+    placed = _with_place(merged, F.spark_partition_id())
+    sample = placed.select(*keys, "_place").sample(step / slice_rows, seed=0)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
+    picked = F.collect_list(F.when(F.col("_rank") % step == 0, F.col("_place")))
+    ranked = sample.withColumn("_rank", rank).groupBy(*keys)
+    cuts = materialize(ranked.agg(F.sort_array(picked).alias("_cuts"), F.count("*").alias("_rows")))
+    sampled, count, most = cuts.selectExpr(
+        "sum(_rows)", "sum(size(_cuts))", "max(size(_cuts))"
+    ).first()
+
+    if count:
+        cuts = cuts.where("size(_cuts) > 0").drop("_rows")
+        events = merged.where("_event IS NOT NULL").drop("_row")
+        # All events of one time count for the first slice that any of them could be in.
+        early = look_up(_with_place(events, F.lit(-1)), cuts, keys, "inner", count)
+        carried = _carried(events, _with_slice(early, most), keys, winner, count)
+        sliced = _with_slice(look_up(placed, cuts, keys, "left", count), most)
+        sliced = sliced.drop("_place", "_cuts").unionByName(carried, allowMissingColumns=True)
+    else:
+        sliced = merged.withColumn("_slice", F.lit(0))
+    tasks = math.ceil((sampled or 0) * slice_rows / step / ROWS_PER_TASK)
+    if tasks > int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return sliced.repartition(tasks, *keys, "_slice")
+    return sliced
+
+
+def _with_place(rows: DataFrame, task: Column) -> DataFrame:
+    return rows.withColumn("_place", F.struct("_at", "_goes_second", task.alias("_task")))
+
+
+def _with_slice(rows: DataFrame, most: int) -> DataFrame:
+    """Add how many of a row's ``_cuts``, ``most`` at most, it has reached, by a binary search."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    for power in reversed(range(most.bit_length())):
+        is_reached = f"get(_cuts, _slice + {2**power - 1}) <= _place"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({is_reached}, {2**power}, 0)"))
+    return rows
+
+
+def _carried(
+    events: DataFrame, sliced: DataFrame, keys: Sequence[str], winner: Column, cut_count: int
+) -> DataFrame:
+    """The last event of each slice, repeated for the later ones up to the next that has events.
+
+    Its time is found first and its columns then, since a greatest struct would sort all events.
+    """
+    followed = sliced.withColumn("_last_slice", F.size("_cuts")).where("_slice < _last_slice")
+    edges = followed.groupBy(*keys, "_slice", "_last_slice").agg(F.max("_at").alias("_at"))
+    last = look_up(events, materialize(edges), [*keys, "_at"], "inner", cut_count)
+    winners = last.groupBy(*edges.columns, "_goes_second").agg(winner.alias("_event"))
+    following = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    reaching = winners.withColumn("_last_slice", F.coalesce(following, "_last_slice"))
+    served = F.explode(F.sequence(F.col("_slice") + 1, "_last_slice"))
+    return reaching.withColumn("_slice", served).drop("_last_slice")
+
+
 def _all_known(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))

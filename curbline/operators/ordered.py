@@ -63,15 +63,6 @@ class Ordering:
         """Add the following row's ``value``, which must never be null; null for a last row."""
         return self._with_neighbour(rows, name, value, F.lead, F.min_by)
 
-    def with_latest(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the last ``value`` that is not null, up to and including each row."""
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        filled = rows.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
-        edge = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        carried = self._carried(rows, edge, F.last(_CARRIED, ignorenulls=True).over(earlier))
-        return self._attach(filled, carried, name, F.coalesce(name, _CARRIED))
-
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of the non-null ``value`` over the group up to and including each row."""
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,8 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from curbline.functions import times
+from curbline.operators import as_of
 from curbline.operators.as_of import as_of_join
 from curbline.plans import successions, trips
 from tests.building import FEED, at, delivery, frame, trip, tuples
@@ -32,6 +35,8 @@ def scan(row: tuple, events: list[tuple], forward: bool, strict: bool, within: i
         (False, True, None, 40),
         (True, False, 3 * times.SECOND, 40),
         (True, True, 0, 10_000),
+        (False, False, None, 3),
+        (True, True, None, 1),
     ],
 )
 def test_the_join_equals_a_scan(spark, forward, strict, within, max_group_rows):
@@ -56,6 +61,28 @@ def test_the_join_equals_a_scan(spark, forward, strict, within, max_group_rows):
     assert sorted(rows_of(joined), key=str) == sorted(wanted, key=str)
 
 
+def test_a_hot_key_is_sliced_without_writing_its_rows(spark, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path: str) -> None:
+        parquet(writer, path)
+        written.append(spark.read.parquet(path).count())
+
+    def moment(seconds: str):
+        return F.lit(at()).cast("timestamp_ntz") + F.expr(f"make_dt_interval(0, 0, 0, {seconds})")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(as_of, "ROWS_PER_TASK", 2000)
+    numbers = spark.range(20_000, numPartitions=20).withColumn("key", F.lit(1))
+    rows = numbers.withColumn("asked", moment("IF(id % 2 = 0, 700, id)"))
+    events = numbers.select("key", F.col("id").alias("value"), moment("id % 2 * 9000").alias("at"))
+    joined = as_of_join(rows, events, ["key"], "asked", "at", max_group_rows=500)
+    wanted = [(n, 19_999 if n % 2 and n >= 9000 else 19_998) for n in range(20_000)]
+    assert rows_of(joined.select("id", "value")) == wanted
+    assert sum(written) < 200
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 5000
+
+
 def test_empty_sides_and_awkward_names(spark):
     rows = tuples(spark, [(1, 2, at())], ROWS).toDF("_row", "a.key", "_at")
     events = tuples(spark, [(2, 3, at())], EVENTS).toDF("a.key", "_event", "the time")
