keep_layers_in_step: scan the staged table less often to split it

Symptom: After each append or merge, the clean, rejected and quarantine tables each read the changed staged dates again and again, although the last two hold few of those rows.
Evidence: On 2.8 million trips the job read 103,653,590 rows in 141 scans and 196 stages. Each table scanned staged to probe, to sum, twice to compare and again to write.
Fix: One scan sets aside the rows that are not clean, for both small tables. Probe and sums share a pass, which is skipped for new dates and those a merge changed heavily. Counts by date are passed on instead of taken again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2348 -> 3054 s, shuffle 1.75 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 25.26 -> 13.44 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 11533 -> 10047 s, shuffle 10.76 -> 10.41 GB, spill 0.00 -> 0.00 GB, read 146.50 -> 78.04 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 3960 -> 3447 s, shuffle 2.35 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 32.47 -> 18.83 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -226,10 +226,10 @@ class Table:
         for value, prefix in _file_prefixes(build.folder, build.partition_by).items():
             yield value, Folder(self.spark, f"{build.path}/{prefix}").data_files()
 
-    def partitions(self) -> list[str | None]:
-        """The values that the table has a partition for, as text."""
+    def partitions(self, among: Collection | None = None) -> list[str | None]:
+        """The values that the table has a partition for, as text: all, or those ``among`` some."""
         build = self.require()
-        return list(_partitions_in(build.folder, build.partition_by))
+        return list(_partitions_in(build.folder, build.partition_by, among))
 
     def superseded(self) -> list[str]:
         """The folders of earlier builds and replaced partitions, which no new reader will open."""

@@ -1,6 +1,7 @@
 """Loads, appends and merges move few rows besides those that they store."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from curbline.jobs import incremental
@@ -8,9 +9,10 @@ from curbline.jobs.bronze import Bronze
 from curbline.operators.row_masks import possible_matches
 from curbline.plans import trips
 from curbline.sources.writing import MAX_OPEN_FILES, allow_open_files
-from tests.building import FEED, at, delivery, frame, trip_on, tuples
+from tests.building import FEED, at, delivery, frame, trip, trip_on, tuples, write
 from tests.comparing import column, rows_of
 from tests.test_plans import plan_of
+from tests.watching import watched_reads
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -74,6 +76,45 @@ def test_only_slightly_changed_dates_are_compared_in_full(spark, warehouse, monk
     assert rows_of(clean) == rows_of(trips.clean(bronze.staged.read()))
 
 
+def assert_in_step(bronze: Bronze) -> None:
+    staged = bronze.staged.read()
+    tables = bronze.clean, bronze.quarantine, bronze.rejected
+    for table, rows in zip(tables, [*trips.split_uncastable(staged), trips.rejected(staged)]):
+        assert rows_of(table.read().drop(incremental.DATE)) == rows_of(rows)
+
+
+@pytest.mark.parametrize("changes_are_known", [True, False])
+def test_a_much_changed_date_is_split_in_three_scans(spark, warehouse, changes_are_known):
+    bronze = Bronze(warehouse)
+    stored = [*zones_on([0], range(2000)), *zones_on([0], [2000], trip_distance=0.0)]
+    incremental.load_first_file(bronze, frame(spark, stored), quarantine=True)
+    changes = [*zones_on([0], range(2, 2001), tip_amount=3.0), *zones_on([0], [0], extra=1e9)]
+    changes += zones_on([0], [1], trip_distance=None)
+    feed = frame(spark, [delivery(n, at(days=5), row) for n, row in enumerate(changes)], FEED)
+    dates = incremental.merge_deliveries(bronze.staged, feed)
+    with watched_reads() as reads:
+        incremental.split_dates(bronze, dates if changes_are_known else list(dates))
+    assert_in_step(bronze)
+    assert reads.of(f"/{trips.STAGED_TABLE}/") == 3
+    assert reads.of(f"/{trips.CLEAN_TABLE}/") == (0 if changes_are_known else 1)
+
+
+def test_an_append_keeps_odd_rows_in_step_and_counts_its_file_once(spark, warehouse, tmp_path):
+    def odd(zone: int | None) -> list[dict]:
+        faults = [{}, {"pickup_datetime": None}, {"vendor_id": None, "extra": 1e9}]
+        return [trip(pu_location_id=zone, **fault) for fault in faults] * 2
+
+    bronze = Bronze(warehouse)
+    incremental.load_first_file(bronze, frame(spark, []), quarantine=True)
+    for number, rows in enumerate([odd(None), [], [*odd(None), *odd(1), trip_on(1)]]):
+        source = spark.read.parquet(write(tmp_path / f"landed{number}.parquet", rows))
+        with watched_reads() as reads:
+            incremental.append_file(bronze, source, quarantine=True)
+        assert_in_step(bronze)
+    assert bronze.staged.read().count() == 13
+    assert reads.of("/landed") == 4
+
+
 def test_a_filter_of_keys_keeps_every_match_and_few_others(spark):
     rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
     wanted = [None, *range(10, 5000, 50)]
