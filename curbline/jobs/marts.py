@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from curbline.plans import gold, silver
 from curbline.sources.releases import Release
-from curbline.sources.scratch import scratch_scope
+from curbline.sources.scratch import materialize, scratch_scope
 from curbline.sources.warehouse import Table, Warehouse
 
 # The marts end in small stages, during which others can use the cluster.
@@ -19,25 +19,36 @@ _MARTS_AT_ONCE = 4
 
 @dataclass(frozen=True)
 class MartInputs:
-    """Clean trips and the two lookup tables; a mart that needs no lookup may go without."""
+    """Clean trips and the two lookup tables; a mart that needs no lookup may go without.
+
+    ``totals`` are the ``gold.pickup_totals`` of the trips, if those have been computed already.
+    """
 
     clean: DataFrame
     zones: DataFrame | None = None
     codes: DataFrame | None = None
+    totals: DataFrame | None = None
 
 
 MARTS: dict[str, Callable[[MartInputs], DataFrame]] = {
     "silver.enriched_trips": lambda i: silver.enriched_trips(i.clean, i.zones, i.codes),
-    "gold.daily_revenue": lambda i: gold.daily_revenue(i.clean),
-    "gold.revenue_rollup": lambda i: gold.revenue_rollup(i.clean, i.zones),
-    "gold.payment_mix": lambda i: gold.payment_mix(i.clean, i.zones, i.codes),
+    "gold.daily_revenue": lambda i: gold.daily_revenue(i.clean, i.totals),
+    "gold.revenue_rollup": lambda i: gold.revenue_rollup(i.clean, i.zones, i.totals),
+    "gold.payment_mix": lambda i: gold.payment_mix(i.clean, i.zones, i.codes, i.totals),
     "gold.route_stats": lambda i: gold.route_stats(i.clean),
     "gold.top_routes": lambda i: gold.top_routes(i.clean, i.zones),
     "gold.zone_hourly_flow": lambda i: gold.zone_hourly_flow(i.clean),
-    "gold.zone_weekly_trend": lambda i: gold.zone_weekly_trend(i.clean),
+    "gold.zone_weekly_trend": lambda i: gold.zone_weekly_trend(i.clean, i.totals),
     "gold.peak_fleet": lambda i: gold.peak_fleet(i.clean),
 }
 
+_FROM_TOTALS = {
+    "gold.daily_revenue",
+    "gold.revenue_rollup",
+    "gold.payment_mix",
+    "gold.zone_weekly_trend",
+}
+
 
 def build_mart(warehouse: Warehouse, name: str, inputs: MartInputs) -> Table:
     """Replace the table ``name``, which is one of ``MARTS``."""
@@ -50,12 +61,18 @@ def build_mart(warehouse: Warehouse, name: str, inputs: MartInputs) -> Table:
 def build_marts(
     warehouse: Warehouse, names: Sequence[str], inputs: MartInputs, stamp: str | None = None
 ) -> None:
-    """Replace several of ``MARTS`` together. If one cannot be built, none is replaced."""
+    """Replace several of ``MARTS`` together. If one cannot be built, none is replaced.
+
+    Those that only add up trips by their pickup share one scan of the trips.
+    """
 
     def build(name: str) -> None:
         with scratch_scope(warehouse.spark):
             release.build(warehouse.table(name), MARTS[name](inputs), stamp)
 
-    with Release(warehouse) as release, ThreadPoolExecutor(_MARTS_AT_ONCE) as pool:
-        list(pool.map(build, dict.fromkeys(names)))
-        release.publish()
+    with scratch_scope(warehouse.spark):
+        if inputs.totals is None and len(_FROM_TOTALS.intersection(names)) > 1:
+            inputs = replace(inputs, totals=materialize(gold.pickup_totals(inputs.clean)))
+        with Release(warehouse) as release, ThreadPoolExecutor(_MARTS_AT_ONCE) as pool:
+            list(pool.map(build, dict.fromkeys(names)))
+            release.publish()

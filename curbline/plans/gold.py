@@ -2,11 +2,13 @@
 
 Trips are always counted first. Lookups and windows then work on the counts, whose number depends
 on the calendar and the zones and not on how many trips a zone or vendor has.
+
+A table that is given ``totals``, the ``pickup_totals`` of its clean trips, reads only those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import times
@@ -15,27 +17,37 @@ from curbline.operators.ordered import quantile_rank, values_at_ranks
 from curbline.plans import trips
 from curbline.plans.silver import with_payment_label, with_zone
 
+_SUMS = {
+    "miles": "trip_distance",
+    "fares": "fare_amount",
+    "tips": "tip_amount",
+    "tolls": "tolls_amount",
+    "revenue": "total_amount",
+}
+
+
+def pickup_totals(clean: DataFrame) -> DataFrame:
+    """Trips, miles and money per day, vendor, pickup zone and way of paying.
+
+    Trips that are ``tippable``, and so count for the tip rate, are kept apart from the others.
+    """
+    keys = ["pickup_date", "vendor_id", "pu_location_id", "payment_type", "tippable"]
+    return _as_totals(clean).groupBy(keys).agg(*_added_up())
 
-def daily_revenue(clean: DataFrame) -> DataFrame:
+
+def daily_revenue(clean: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Trips, miles and exact money per day and vendor, with the revenue of the month so far."""
-    sums = {
-        "miles": "trip_distance",
-        "fares": "fare_amount",
-        "tips": "tip_amount",
-        "tolls": "tolls_amount",
-        "revenue": "total_amount",
-    }
-    days = clean.groupBy(trips.pickup_date(clean), "vendor_id").agg(
-        F.count("*").alias("trips"), *(F.sum(column).alias(name) for name, column in sums.items())
-    )
+    days = _as_totals(clean, totals).groupBy("pickup_date", "vendor_id").agg(*_added_up())
     month = Window.partitionBy("vendor_id", F.trunc("pickup_date", "month")).orderBy("pickup_date")
     return days.withColumn("revenue_to_date", F.sum("revenue").over(month))
 
 
-def revenue_rollup(clean: DataFrame, zones: DataFrame) -> DataFrame:
+def revenue_rollup(
+    clean: DataFrame, zones: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Trips and revenue at the ``grain`` of pickup zones, of boroughs and of the whole city."""
-    per_zone = clean.groupBy("pu_location_id").agg(
-        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+    per_zone = _as_totals(clean, totals).groupBy("pu_location_id").agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")
     )
     rolled = (
         with_zone(per_zone, zones, "pu_location_id", borough="borough")
@@ -50,13 +62,14 @@ def revenue_rollup(clean: DataFrame, zones: DataFrame) -> DataFrame:
     return rolled.select("grain", "borough", "pu_location_id", "trips", "revenue")
 
 
-def payment_mix(clean: DataFrame, zones: DataFrame, codes: DataFrame) -> DataFrame:
+def payment_mix(
+    clean: DataFrame, zones: DataFrame, codes: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Each way of paying's share of a borough's pickups, and its tips as a share of fares."""
-    tippable = F.expr("tip_amount IS NOT NULL AND fare_amount > 0")
-    per_zone = clean.groupBy("pu_location_id", "payment_type").agg(
-        F.count("*").alias("trips"),
-        F.sum(F.when(tippable, F.col("tip_amount"))).alias("tips"),
-        F.sum(F.when(tippable, F.col("fare_amount"))).alias("fares"),
+    per_zone = _as_totals(clean, totals).groupBy("pu_location_id", "payment_type").agg(
+        F.sum("trips").alias("trips"),
+        F.sum(F.when(F.col("tippable"), F.col("tips"))).alias("tips"),
+        F.sum(F.when(F.col("tippable"), F.col("fares"))).alias("fares"),
     )
     per_borough = (
         with_zone(per_zone, zones, "pu_location_id", borough="borough")
@@ -130,12 +143,13 @@ def zone_hourly_flow(clean: DataFrame) -> DataFrame:
     )
 
 
-def zone_weekly_trend(clean: DataFrame) -> DataFrame:
+def zone_weekly_trend(clean: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Each zone's daily trips beside those of the past seven days and of a week earlier."""
     days = (
-        clean.where("pu_location_id IS NOT NULL")
-        .groupBy("pu_location_id", trips.pickup_date(clean))
-        .agg(F.count("*").alias("trips"))
+        _as_totals(clean, totals)
+        .where("pu_location_id IS NOT NULL")
+        .groupBy("pu_location_id", "pickup_date")
+        .agg(F.sum("trips").alias("trips"))
     )
     calendar = Window.partitionBy("pu_location_id").orderBy(F.unix_date("pickup_date"))
     week_ago = F.sum("trips").over(calendar.rangeBetween(-7, -7))
@@ -167,3 +181,27 @@ def zone_flow_rank(clean: DataFrame) -> DataFrame:
     return graph.page_rank(flows).selectExpr(
         "node AS location_id", "weight_out AS trips_out", "weight_in AS trips_in", "score"
     )
+
+
+def _as_totals(clean: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """The ``totals`` if there are any, and otherwise each trip as a total of its own."""
+    if totals is not None:
+        return totals
+    return clean.select(
+        trips.pickup_date(clean),
+        "vendor_id",
+        "pu_location_id",
+        "payment_type",
+        F.expr("(tip_amount IS NOT NULL AND fare_amount > 0) IS TRUE AS tippable"),
+        F.lit(1).alias("trips"),
+        *(F.col(column).alias(name) for name, column in _SUMS.items()),
+    )
+
+
+def _added_up() -> list[Column]:
+    """The sums of a group, in the same types whether its rows are trips or totals."""
+    amounts = [
+        F.sum(name).cast(f"decimal(20,{trips.CLEAN_TYPES[column].scale})").alias(name)
+        for name, column in _SUMS.items()
+    ]
+    return [F.sum("trips").alias("trips"), *amounts]
