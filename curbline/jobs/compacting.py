@@ -12,11 +12,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
-from curbline.operators.differences import row_differences
+from curbline.operators.differences import Checksum, observe_checksum, row_differences
 from curbline.operators.joins import look_up
 from curbline.sources.literals import small_frame
 from curbline.sources.scratch import scratch_scope
@@ -60,9 +61,10 @@ def compact(warehouse: Warehouse, name: str, target_bytes: int = TARGET_BYTES) -
     while len(counts) == 1 or counts[-1] < counts[-2]:
         fragments = _fragments(table, target_bytes)
         while sizes := dict(islice(fragments, FILES_PER_CHANGE)):
-            if bins := list(_bins(_weights(table, sizes), target_bytes)):
+            row_counts = _count_rows(table, list(sizes))
+            if bins := list(_bins(_weights(sizes, row_counts), target_bytes)):
                 with scratch_scope(table.spark):
-                    _rewrite(table, bins)
+                    _rewrite(table, bins, row_counts)
         counts.append(_count_files(table))
     log.info("compacted %s from %d files to %d", table, counts[0], counts[-1])
     return CompactionReport(counts[0], counts[-1])
@@ -80,10 +82,14 @@ def _fragments(table: Table, target_bytes: int) -> Iterator[tuple[File, int]]:
             yield from small.items()
 
 
-def _weights(table: Table, sizes: dict[File, int]) -> dict[File, int]:
-    counted = _located(table, list(sizes)).groupBy(_PLACE).count().collect()
+def _count_rows(table: Table, files: list[File]) -> dict[File, int]:
+    counted = _located(table, files).groupBy(_PLACE).count().collect()
     rows = {(partition, name): count for partition, name, count in counted}
-    return {file: max(size, rows.get(file, 0) * _LEAST_ROW_BYTES) for file, size in sizes.items()}
+    return {file: rows.get(file, 0) for file in files}
+
+
+def _weights(sizes: dict[File, int], row_counts: dict[File, int]) -> dict[File, int]:
+    return {file: max(size, row_counts[file] * _LEAST_ROW_BYTES) for file, size in sizes.items()}
 
 
 def _bins(weights: dict[File, int], target_bytes: int) -> Iterator[list[File]]:
@@ -108,17 +114,32 @@ def _located(table: Table, files: list[File]) -> DataFrame:
     return table.read_files(files).withColumns(dict(zip(_PLACE, place)))
 
 
-def _rewrite(table: Table, bins: list[list[File]]) -> None:
+def _rewrite(table: Table, bins: list[list[File]], row_counts: dict[File, int]) -> None:
+    """Merge each bin's files. The scan that copies their rows also takes their checksum."""
     numbered = [(*file, number) for number, files in enumerate(bins) for file in files]
     plan = small_frame(table.spark, numbered, "_partition string, _file string, _bin int")
     files = [entry[:2] for entry in numbered]
-    located = _located(table, files)
-    rows, binned = located.drop(*_PLACE), look_up(located, plan, _PLACE, "inner", len(files))
+    located, seen = _located(table, files), Observation()
+    rows, size = located.drop(*_PLACE), sum(row_counts[file] for file in files)
+    copied = observe_checksum(located, rows.columns, seen)
+    binned = look_up(copied, plan, _PLACE, "inner", len(files))
 
     def verify(written: DataFrame) -> None:
         plain_names = [f"column{number}" for number in range(len(rows.columns))]
-        if not row_differences(rows.toDF(*plain_names), written.toDF(*plain_names), 1).isEmpty():
+        old, new = rows.toDF(*plain_names), written.toDF(*plain_names)
+        if not row_differences(old, new, 1, _whole_checksum(seen, size)).isEmpty():
             raise BuildError(f"the compacted files of {table} do not hold the same rows")
 
     merged = binned.repartitionById(len(bins), "_bin").drop(*_PLACE, "_bin")
     table.rewrite_files(merged, files, verify)
+
+
+def _whole_checksum(seen: Observation, size: int) -> Checksum | None:
+    """The checksum, if it covers exactly ``size`` rows. A task that is run again counts twice."""
+    try:
+        sums = seen.get
+    except Py4JJavaError:
+        # Spark drops the observation of a query that turns out to have no rows.
+        return None
+    is_whole = sums.get("rows") == size and None not in sums.values()
+    return Checksum(**sums) if is_whole else None

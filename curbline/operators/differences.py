@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +24,17 @@ _EXACT_TIMES = {
 }
 
 
-def row_differences(old: DataFrame, new: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+class Checksum(NamedTuple):
+    """A number of rows, and the sums of the two halves of their hashes."""
+
+    rows: int = 0
+    high: int = 0
+    low: int = 0
+
+
+def row_differences(
+    old: DataFrame, new: DataFrame, buckets: int = BUCKETS, old_checksum: Checksum | None = None
+) -> DataFrame:
     """Each distinct row whose number differs, with its ``old_rows`` and ``new_rows``.
 
     Columns are matched by name and must have equal types. Null equals null, text is compared
@@ -30,7 +43,11 @@ def row_differences(old: DataFrame, new: DataFrame, buckets: int = BUCKETS) -> D
     Two builds usually agree in nearly all rows, so those are not shuffled. A first pass deals the
     rows' hashes to ``buckets``, where equal rows of the two sides cancel. Only the buckets with a
     remainder are compared row by row. A difference is missed if 64-bit sums cancel by chance.
+
+    With one bucket, the ``old_checksum`` can stand in for ``old`` in the first pass.
     """
+    if old_checksum is not None and buckets != 1:
+        raise ValueError("a checksum cannot be dealt to several buckets")
     _require_same_columns(old, new)
     values = [f"value{number}" for number in range(len(old.columns))]
     keys = [_comparable(name, field.dataType) for name, field in zip(values, old.schema)]
@@ -40,7 +57,7 @@ def row_differences(old: DataFrame, new: DataFrame, buckets: int = BUCKETS) -> D
 
     both = signed(old, -1).union(signed(new, 1)).withColumn("mark", fingerprint(keys))
     both = both.withColumn("bucket", F.pmod(F.xxhash64("mark"), F.lit(buckets)))
-    uneven, size = materialize_counted(_uneven_buckets(both))
+    uneven, size = materialize_counted(_uneven_buckets(both, old_checksum))
     counts = (
         look_up(both if size else both.limit(0), uneven, ["bucket"], "semi", size)
         .groupBy(*keys)
@@ -53,18 +70,36 @@ def row_differences(old: DataFrame, new: DataFrame, buckets: int = BUCKETS) -> D
     return counts.where("old_rows != new_rows").select(*values, *COUNTS).toDF(*old.columns, *COUNTS)
 
 
-def marks_cancel() -> Column:
+def observe_checksum(rows: DataFrame, columns: Sequence[str], seen: Observation) -> DataFrame:
+    """The same ``rows``. The query that reads them also takes the ``Checksum`` of ``columns``."""
+    keys = [_comparable(quoted(name), rows.schema[name].dataType) for name in columns]
+    sums = [F.count("*"), *map(F.try_sum, _halves("_checksum_mark"))]
+    marked = rows.withColumn("_checksum_mark", fingerprint(keys))
+    named = (total.alias(name) for total, name in zip(sums, Checksum._fields))
+    return marked.observe(seen, *named).drop("_checksum_mark")
+
+
+def marks_cancel(absent: Checksum = Checksum()) -> Column:
     """Whether a group holds each ``mark`` as often with a ``sign`` of 1 as with one of -1.
 
     The hashes are summed in halves. A sum that overflows all the same is null, and so uneven.
+    ``absent`` stands for further rows with a sign of -1.
     """
-    halves = ("shiftright(mark, 32)", "shiftright(shiftleft(mark, 32), 32)")
-    cancels = " AND ".join(f"try_sum(sign * {half}) <=> 0" for half in halves)
-    return F.expr(f"sum(sign) = 0 AND {cancels}")
+    sums = [F.sum("sign"), *(F.try_sum(F.col("sign") * half) for half in _halves("mark"))]
+    rows, high, low = (total.eqNullSafe(wanted) for total, wanted in zip(sums, absent))
+    return rows & high & low
+
+
+def _halves(mark: str) -> list[Column]:
+    return [F.shiftright(mark, 32), F.shiftright(F.shiftleft(mark, 32), 32)]
 
 
-def _uneven_buckets(both: DataFrame) -> DataFrame:
-    sums = both.groupBy("bucket").agg(marks_cancel().alias("is_even"))
+def _uneven_buckets(both: DataFrame, old_checksum: Checksum | None) -> DataFrame:
+    if old_checksum is None:
+        sums = both.groupBy("bucket").agg(marks_cancel().alias("is_even"))
+    else:
+        is_even = marks_cancel(old_checksum).alias("is_even")
+        sums = both.where("sign > 0").agg(F.expr("0L AS bucket"), is_even)
     return sums.where("NOT is_even").select("bucket")
 
 
@@ -73,7 +108,9 @@ def _is_nested(kind: T.DataType) -> bool:
 
 
 def _comparable(name: str, kind: T.DataType) -> Column:
-    return F.to_json(F.struct(name), _EXACT_TIMES) if _is_nested(kind) else F.col(name)
+    if _is_nested(kind):
+        return F.to_json(F.named_struct(F.lit("value"), name), _EXACT_TIMES)
+    return F.col(name)
 
 
 def _require_same_columns(old: DataFrame, new: DataFrame) -> None:

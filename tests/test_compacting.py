@@ -3,6 +3,7 @@
 import itertools
 
 import pytest
+from pyspark.sql import Observation
 
 from curbline import BuildError, Table, Warehouse
 from curbline.jobs import compacting, incremental
@@ -12,6 +13,7 @@ from curbline.plans import balances
 from curbline.sources.folders import Folder
 from tests.building import FEED, at, delivery, frame, trip, tuples
 from tests.comparing import column, rows_of
+from tests.watching import watched_reads
 
 
 def fragmented(warehouse: Warehouse) -> Table:
@@ -107,6 +109,53 @@ def test_files_that_lost_a_row_never_enter_the_table(warehouse, monkeypatch):
     assert file_counts(table) == {"whole": 1, "a b/c": 3, None: 3}
 
 
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rows: rows.replace(1, 2, "id"),
+        lambda rows: rows.fillna(0, "id"),
+        lambda rows: rows.where("id > 5"),
+    ],
+    ids=["changed", "filled", "emptied"],
+)
+def test_files_with_other_rows_never_enter_the_table(warehouse, monkeypatch, damage):
+    table, look_up = fragmented(warehouse), compacting.look_up
+    monkeypatch.setattr(compacting, "look_up", lambda *given: damage(look_up(*given)))
+    with pytest.raises(BuildError, match="do not hold the same rows"):
+        compact(warehouse, str(table))
+    assert file_counts(table) == {"whole": 1, "a b/c": 3, None: 3}
+
+
+def test_fragments_are_not_read_again_to_verify_them(spark, warehouse):
+    table = warehouse.table("odd")
+    odd = ["nullif(id % 2, 0) AS `a.b`", "double('NaN') AS mark", "map('k', array(id % 2)) AS sign"]
+    table.replace(spark.range(0, 12, numPartitions=4).selectExpr(*odd, "string(NULL) AS text"))
+    rows, fragment = sorted(map(str, table.read().collect())), table.read().inputFiles()[0]
+    with watched_reads() as reads:
+        assert compact(warehouse, "odd") == CompactionReport(4, 1)
+    assert sorted(map(str, table.read().collect())) == rows
+    assert reads.of(fragment) == 2
+
+
+def test_a_checksum_that_counted_rows_twice_is_not_used(warehouse, monkeypatch):
+    table, get = fragmented(warehouse), Observation.get.fget
+    rows = rows_of(table.read())
+    doubled = property(lambda seen: {name: 2 * value for name, value in get(seen).items()})
+    monkeypatch.setattr(Observation, "get", doubled)
+    fragment = table.read([None]).inputFiles()[0]
+    with watched_reads() as reads:
+        assert compact(warehouse, str(table)) == CompactionReport(7, 3)
+    assert (rows_of(table.read()), reads.of(fragment)) == (rows, 3)
+
+
+def test_files_without_rows_are_merged_too(spark, warehouse):
+    table, nothing = warehouse.table("empty"), spark.range(0)
+    table.replace(nothing)
+    nothing.write.mode("append").parquet(table.require().path)
+    assert compact(warehouse, "empty") == CompactionReport(2, 1)
+    assert table.read().count() == 0
+
+
 def test_appends_and_merges_go_on_afterwards(spark, warehouse):
     staged = Bronze(warehouse).staged
     for zone in (1, 2):
